@@ -1,0 +1,31 @@
+"""Counting offending rows, with one scan per table however many checks there are."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from tollbook.functions.columns import named, quoted
+
+
+def count_conditions(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
+    """One row with a column per condition: the number of rows that meet it."""
+    return rows.agg(*named(**{name: f"count_if({test})" for name, test in conditions.items()}))
+
+
+def as_rows(counts: DataFrame, label: str, value: str) -> DataFrame:
+    """Turn one row of counts into a row per count."""
+    pairs = ", ".join(f"{quoted(name)}, {name}" for name in counts.columns)
+    return counts.selectExpr(f"stack({len(counts.columns)}, {pairs}) AS ({label}, {value})")
+
+
+def count_orphans(children: DataFrame, parents: DataFrame, key: str, name: str) -> DataFrame:
+    """One row and column: the number of children whose key is null or has no parent."""
+    per_key = children.groupBy(key).count()
+    # An anti join would be moved below the count, and then shuffle every row of a hot key.
+    matched = per_key.join(parents.selectExpr(key, "true AS found"), key, "left")
+    return matched.agg(*named(**{name: "coalesce(sum(IF(found, 0, count)), 0)"}))
+
+
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key values that several rows hold, with their `count`. Nulls count as equal."""
+    return rows.groupBy(*key).count().where("count > 1")
