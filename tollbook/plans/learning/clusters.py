@@ -43,7 +43,8 @@ def merchant_behaviour_clusters(
             for name, value in _COORDINATES.items()
         ),
     ).collect()[0]
-    if moments.merchants == 0:
+    if not any(moments[name][1] for name in _COORDINATES):
+        # All merchants are alike, if there are any, and k-means needs two different points.
         return derive(merchants, cluster_id="0")
 
     scaled = {name: _standardized(value, *moments[name]) for name, value in _COORDINATES.items()}

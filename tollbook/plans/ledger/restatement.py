@@ -38,15 +38,12 @@ def restate_touched_months(
     versions = current_versions(feed).where("amount IS NOT NULL").select(*RAW_PAYMENT)
     incoming = materialize(with_pricing_month(versions), "incoming")
     replaced, kept = find_overlap(with_pricing_month(ledger), incoming)
-    touched = materialize(_touched_months(incoming, replaced, kept, tiers), "touched")
     restated = kept.select(*incoming.columns).unionByName(incoming)
+    months = materialize(_compare_months(incoming, replaced, kept, tiers), "months")
 
-    stored = Release(spark, output)
-    pending = touched
-    if PRICING in stored:
-        pending = touched.join(stored[PRICING], [*PROVIDER_MONTH, "digest"], "left_anti")
-    months = sorted(month for (month,) in pending.select("pricing_month").distinct().collect())
-    for step in batched(months, months_per_step):
+    pending = _pending(months, Release(spark, output))
+    calendar = sorted(month for (month,) in pending.select("pricing_month").distinct().collect())
+    for step in batched(calendar, months_per_step):
         first, last = date_literal(step[0]), date_literal(step[-1])
         with publishing(spark, output) as release:
             _recost(
@@ -55,15 +52,24 @@ def restate_touched_months(
                 pending.where(f"pricing_month >= {first} AND pricing_month <= {last}"),
             )
 
-    columns = [*PROVIDER_MONTH, *_FIGURES, "restated_cost"]
-    pricing = Release(spark, output).get(PRICING, derive(touched, restated_cost=total("NULL")))
-    return pricing.join(touched, PROVIDER_MONTH, "left_semi").select(*columns)
+    pricing = Release(spark, output).get(PRICING, derive(months, restated_cost=total("NULL")))
+    touched = pricing.join(months.where("is_touched"), PROVIDER_MONTH, "left_semi")
+    return touched.select(*PROVIDER_MONTH, *_FIGURES, "restated_cost")
 
 
-def _touched_months(
+def _pending(months: DataFrame, stored: Release) -> DataFrame:
+    """The touched provider-months that are not stored yet, and the stored ones that are outdated."""
+    if PRICING not in stored:
+        return months.where("is_touched")
+    digests = stored[PRICING].selectExpr(*PROVIDER_MONTH, "digest AS stored_digest")
+    compared = months.join(digests, PROVIDER_MONTH, "left")
+    return materialize(compared.where("coalesce(digest <> stored_digest, is_touched)"), "pending")
+
+
+def _compare_months(
     incoming: DataFrame, replaced: DataFrame, kept: DataFrame, tiers: DataFrame
 ) -> DataFrame:
-    """Volume and cost before, and volume and tier after, wherever a payment arrives or leaves."""
+    """Each provider-month before and after, and whether a payment arrives in it or leaves it."""
     booked = [*incoming.columns, "payment_system_fee_amount", "true AS before"]
     rows = union_all(
         [
@@ -81,10 +87,9 @@ def _touched_months(
             content=f"bit_xor(xxhash64({', '.join(RAW_PAYMENT)})) FILTER (WHERE after)",
         )
     )
-    tiered = assign_tiers(months.where("is_touched"), tiers, "restated_volume")
-    return tiered.select("*", "tier.*").selectExpr(
-        *PROVIDER_MONTH, *_FIGURES, f"xxhash64(content, {', '.join(_FIGURES)}) AS digest"
-    )
+    tiered = assign_tiers(months, tiers, "restated_volume").select("*", "tier.*")
+    digest = f"xxhash64(content, {', '.join(_FIGURES)})"
+    return tiered.selectExpr(*PROVIDER_MONTH, *_FIGURES, "is_touched", f"{digest} AS digest")
 
 
 def _valid_total(money: str, state: str) -> str:
@@ -103,8 +108,10 @@ def _recost(release: Draft, payments: DataFrame, months: DataFrame) -> None:
         partition_by=["pricing_month"],
     )
     costs = recosted.groupBy(*PROVIDER_MONTH).agg(*named(cost="sum(payment_system_fee_amount)"))
-    pricing = derive(
-        months.join(costs, PROVIDER_MONTH, "left"),
-        restated_cost=f"IF(volume_tier_id IS NULL, NULL, {total_or_zero('cost')})",
+    pricing = months.join(costs, PROVIDER_MONTH, "left").selectExpr(
+        *PROVIDER_MONTH,
+        *_FIGURES,
+        f"IF(volume_tier_id IS NULL, NULL, {total_or_zero('cost')}) AS restated_cost",
+        "digest",
     )
-    release.upsert(PRICING, pricing.drop("cost"), PROVIDER_MONTH)
+    release.upsert(PRICING, pricing, PROVIDER_MONTH)

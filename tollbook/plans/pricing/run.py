@@ -141,7 +141,7 @@ def _write_months(release: Draft, months: DataFrame) -> None:
 
 def _export_and_load(release: Draft, table: str) -> None:
     priced, files = release[table], release.attach(f"{table}.csv")
-    write_csv(priced, files)
+    write_csv(priced.selectExpr(*delivered_columns(table)), files)
     loaded = release.write(table, read_table_csv(release.spark, files, table))
 
     money = [name for name in priced.columns if name.endswith(("amount", "volume"))]
