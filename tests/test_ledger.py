@@ -124,6 +124,6 @@ def test_the_checked_ledger_is_stored_by_month_without_its_bad_rows(spark, book,
     )
     assert (payment_id, margin) == (1, Decimal("0.01")) and "payment_month=2024-01-01" in file
     assert rows_of(published["quarantined_payments"], "payment_id", "broken_rules") == [
-        (3, "unknown_account,amount"),
-        (4, "unknown_tariff"),
+        (3, ["unknown_account", "amount"]),
+        (4, ["unknown_tariff"]),
     ]

@@ -12,7 +12,7 @@ from tests.support.csv_by_hand import read_record, split_fields, typed_value
 from tests.support.results import in_order, rows_of
 from tests.support.tables import read_rows, write_tables
 from tollbook.errors import StorageError
-from tollbook.functions.csv_text import parse_value
+from tollbook.functions.csv_text import is_plain, split_record, typed_field
 from tollbook.model import rules, schemas
 from tollbook.model.schemas import MODEL, MONTHLY_PRICING, delivered_columns, primary_key
 from tollbook.plans.loading.deliveries import read_delivery
@@ -114,8 +114,12 @@ def key_holders(by_hand: list) -> Counter:
 
 def test_values_are_typed_strictly(spark):
     kinds = [schemas.ID, schemas.MONEY, schemas.RATE, schemas.DATE, schemas.TIME, schemas.FLAG]
+    formulas = [
+        typed_field(f"({split_record('text', f'array({kind!r})', is_plain('text', [kind]))})[0]", kind)
+        for kind in kinds
+    ]
     texts = literal_table(spark, {"text": "STRING"}, zip(ODD_TEXTS))
-    for text, *values in texts.selectExpr("text", *(parse_value("text", k) for k in kinds)).collect():
+    for text, *values in texts.selectExpr("text", *formulas).collect():
         assert values == [or_none(typed_value, text, kind) for kind in kinds], text
 
 
@@ -236,10 +240,10 @@ def test_a_delivery_replaces_all_tables_or_none(spark, book, output):
 
     published = Release(spark, output)
     assert rows_of(published["refused_records"], "record_text", "reasons") == [
-        ("+3,2,B,5,4,0.02", "repeated:primary_key,value:band_not_empty"),
-        ("1,1,77,2024-01-01 00:00:00,new,text", "orphan:requested_payment_system_id"),
-        ("2,1", "field_count"),
-        ("3,2,A,0,,0.02", "repeated:primary_key"),
+        ("+3,2,B,5,4,0.02", ["repeated:primary_key", "value:band_not_empty"]),
+        ("1,1,77,2024-01-01 00:00:00,new,text", ["orphan:requested_payment_system_id"]),
+        ("2,1", ["field_count"]),
+        ("3,2,A,0,,0.02", ["repeated:primary_key"]),
     ]
     assert rows_of(published["tariffs"], "tariff_name") == [("Plus",)]
     assert rows_of(published["payments"], "platform_margin_rate") == [(Decimal("0.008"),)]

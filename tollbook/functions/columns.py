@@ -27,6 +27,11 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def array(formulas: Iterable[str]) -> str:
+    """The array of the formulas' values."""
+    return f"array({', '.join(formulas)})"
+
+
 def choose(key: str, formulas: Mapping[str, object]) -> str:
     """The formula listed for the text in `key`; null for any other text."""
     branches = " ".join(f"WHEN {quoted(text)} THEN {value}" for text, value in formulas.items())
@@ -40,9 +45,9 @@ def first_label(conditions: Mapping[str, str]) -> str:
 
 
 def all_labels(conditions: Mapping[str, str]) -> str:
-    """The labels of all conditions that hold, separated by commas; empty if none does."""
-    labels = ", ".join(f"IF({test}, {quoted(label)}, NULL)" for label, test in conditions.items())
-    return f"concat_ws(',', {labels})"
+    """The array of the labels of all conditions that hold."""
+    labels = array(f"IF({test}, {quoted(label)}, NULL)" for label, test in conditions.items())
+    return f"array_compact({labels})"
 
 
 def clamp(value: str, lowest: object, highest: object) -> str:

@@ -4,10 +4,16 @@ Spark's CSV reader repairs what it can: it accepts stray quotes, reads "12,50" a
 date for a timestamp. A ledger must refuse such records, so these formulas check the exact form.
 """
 
+from collections.abc import Iterable
+
+from tollbook.functions.columns import choose
 from tollbook.model.schemas import DATE, FLAG, ID, TEXT, TIME
 
 # RFC 4180 fields. The quantifiers are possessive, so matching takes linear time and no stack.
-_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_UNQUOTED = r'[^",\r\n]*+'
+_FIELD = rf'(?>"[^"]*+(?:""[^"]*+)*+"|{_UNQUOTED})'
+
+# How values are spelled. Every type that is not listed, and is not text, is a decimal.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FORMS = {
     ID: r"[+-]?[0-9]++",
@@ -16,49 +22,50 @@ _FORMS = {
     TIME: _DAY + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?",
 }
 _PLAIN_DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_EXPONENT_DECIMAL = _PLAIN_DECIMAL + r"[eE][+-]?[0-9]++"
+_ANY_DECIMAL = _PLAIN_DECIMAL + r"(?:[eE][+-]?[0-9]++)?"
+
+# Stands in for a misspelt value: it is not empty, and no cast accepts it.
+_MISSPELT = "'?'"
 
 
 def _matches(text: str, form: str) -> str:
     return rf"{text} RLIKE r'\A{form}\z'"
 
 
-def split_record(record: str) -> str:
-    """The record's fields, still in their quotes; null if it is not one well-formed record."""
-    return rf"""
-        CASE
-            WHEN NOT (contains({record}, '"') OR contains({record}, '\n')
-                      OR contains({record}, '\r'))
-                THEN split({record}, ',')
-            WHEN {_matches(record, f"{_FIELD}(?:,{_FIELD})*+")}
-                THEN regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1)
-        END"""
+def is_plain(record: str, kinds: Iterable[str]) -> str:
+    """True for the usual record: well spelled throughout, with no quotes and no exponents."""
+    forms = _FORMS | {TEXT: _UNQUOTED}
+    return _matches(record, ",".join(f"(?:{forms.get(kind, _PLAIN_DECIMAL)})?+" for kind in kinds))
 
 
-def unquote(field: str) -> str:
-    """The text of a field. An empty field, quoted or not, is null."""
-    return f"""
+def split_record(record: str, kinds: str, plain: str) -> str:
+    """The record's unquoted fields, ready for `typed_field`; null if its quoting is broken.
+
+    `kinds` is the array of the fields' types. Records for which `plain` holds have passed one
+    check as a whole and are just split; only the others are taken apart field by field.
+    """
+    texts = f"""transform(
+        regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1),
+        field -> IF(startswith(field, '"'),
+                    replace(substring(field, 2, length(field) - 2), '""', '"'), field))"""
+    well_spelled = choose("kind", {kind: _matches("text", form) for kind, form in _FORMS.items()})
+    # Extreme decimals are settled here, because rescaling 1e-999999999 would take hours.
+    screened = f"""
         CASE
-            WHEN {field} IN ('', '""') THEN NULL
-            WHEN startswith({field}, '"')
-                THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
-            ELSE {field}
+            WHEN text = '' OR kind = '{TEXT}' OR {well_spelled} THEN text
+            WHEN kind NOT LIKE 'DECIMAL%' OR NOT {_matches("text", _ANY_DECIMAL)} THEN {_MISSPELT}
+            WHEN abs(DOUBLE(text)) < 1e-30 THEN '0'
+            WHEN abs(DOUBLE(text)) > 1e30 THEN {_MISSPELT}
+            ELSE text
         END"""
-
-
-def parse_value(text: str, kind: str) -> str:
-    """The text as a value of the declared type; null if malformed, impossible or too large."""
-    if kind == TEXT:
-        return text
-    value = f"try_cast({text} AS {kind})"
-    if kind in _FORMS:
-        return f"IF({_matches(text, _FORMS[kind])}, {value}, NULL)"
-    # The magnitude is looked at first because rescaling 1e-999999999 would take hours.
-    magnitude = f"abs(try_cast({text} AS DOUBLE))"
     return f"""
         CASE
-            WHEN {_matches(text, _PLAIN_DECIMAL)} THEN {value}
-            WHEN NOT {_matches(text, _EXPONENT_DECIMAL)} THEN NULL
-            WHEN {magnitude} < 1e-30 THEN CAST(0 AS {kind})
-            WHEN {magnitude} < 1e30 THEN {value}
+            WHEN {plain} THEN split({record}, ',')
+            WHEN {_matches(record, f"{_FIELD}(?:,{_FIELD})*+")}
+                THEN array_compact(zip_with({texts}, {kinds}, (text, kind) -> {screened}))
         END"""
+
+
+def typed_field(field: str, kind: str) -> str:
+    """A field of `split_record` as a value; null if empty, misspelt, impossible or too large."""
+    return f"IF({field} = '', NULL, {field})" if kind == TEXT else f"try_cast({field} AS {kind})"

@@ -30,7 +30,7 @@ def epoch_micros(time: str) -> str:
 
 def date_literal(day: date) -> str:
     """The day as a SQL date."""
-    return f"DATE '{day:%Y-%m-%d}'"
+    return f"DATE '{day.isoformat()}'"
 
 
 def time_literal(time: date | datetime) -> str:

@@ -95,14 +95,14 @@ def roll_up(totals: DataFrame, by: Sequence[str], **aggregates: str) -> DataFram
 
 
 def summarize(
-    payments: DataFrame, by: Sequence[str], distinct: Sequence[str] = ("transacting_accounts",)
+    totals: DataFrame, payments: DataFrame, by: Sequence[str], distinct: Sequence[str]
 ) -> DataFrame:
-    """Every total per group, and the named exact distinct counts over valid payments.
+    """Roll totals up, and add the named exact distinct counts over the valid payments behind them.
 
-    The distinct values are found in passes of their own. In one aggregation, every money column
-    would be shuffled once per account instead of once per group.
+    The distinct values are found in passes of their own. In one aggregation with the totals, every
+    money column would be shuffled once per account instead of once per group.
     """
-    parts = [payment_totals(payments, by)]
+    parts = [totals]
     for name in distinct:
         values = payments.where(VALID).selectExpr(*by, f"{_DISTINCT_COUNTS[name]} AS {name}")
         parts.append(values.distinct())

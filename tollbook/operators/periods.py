@@ -1,77 +1,73 @@
-"""The point-in-time join: which subscription period of an account is in force at an instant."""
+"""The point-in-time join: which subscription period of an account is in force at an instant.
+
+Nearly every account has a handful of periods. These are resolved within one row and joined to the
+events. An account with very many would make that join quadratic, so it takes a route of its own
+that is spread over all tasks and gives the same answer.
+"""
 
 from pyspark.sql import DataFrame
 
 from tollbook import settings
-from tollbook.functions.columns import derive, named
-from tollbook.functions.dates import epoch_micros
+from tollbook.functions.columns import derive, named, union_all
+from tollbook.operators.numbering import with_row_numbers
+from tollbook.operators.sequences import Sequences, running_max
 from tollbook.operators.skew import lookup_join, row_bytes
 from tollbook.sources.scratch import materialize
 
 PERIOD_COLUMNS = ["account_id", "subscription_id", "valid_from", "paid_till"]
 
-# The time grid for crowded accounts: each cell holds 2**4 cells of the next finer level.
-_LEVEL_BITS = 4
-_LEVELS = f"sequence(0, 60, {_LEVEL_BITS})"
+_ACCOUNT = ["account_id"]
 
 
 def attach_period(
-    events: DataFrame, periods: DataFrame, at: str = "created_at", spread_by: str = "payment_id"
+    events: DataFrame, periods: DataFrame, at: str = "created_at", event_id: str = "payment_id"
 ) -> DataFrame:
     """Give each event the terms of its account's period with `valid_from <= at < paid_till`.
 
     The terms are the columns of `periods` beyond `PERIOD_COLUMNS`; they are null where no period
     is in force. Among overlapping periods the latest start, then the highest id, wins. Every event
-    comes out exactly once.
+    comes out exactly once. `event_id` tells an account's events apart.
     """
     terms = [name for name in periods.columns if name not in PERIOD_COLUMNS]
     periods = periods.where("valid_from < paid_till")
     limit = settings.periods_per_account(events.sparkSession)
-    sizes = periods.groupBy("account_id").agg(
+    sizes = periods.groupBy(*_ACCOUNT).agg(
         *named(periods="count(*)", size=f"sum({row_bytes(periods)})")
     )
-    most, size = sizes.selectExpr("max(periods)", "coalesce(sum(size), 0)").collect()[0]
+    most, size = sizes.selectExpr("coalesce(max(periods), 0)", "coalesce(sum(size), 0)").collect()[0]
 
-    def join_timeline(ordinary: DataFrame) -> DataFrame:
-        # Resolving overlaps at most doubles the number of periods.
+    def join_stretches(some_events: DataFrame, few_periods: DataFrame) -> DataFrame:
         return lookup_join(
-            events,
-            _timeline(ordinary, terms),
-            ["account_id"],
+            some_events,
+            _stretches(few_periods, terms),
+            _ACCOUNT,
             "left",
-            spread_by=spread_by,
+            spread_by=event_id,
             where=f"_from <= {at} AND {at} < _till",
+            # Resolving overlaps at most doubles the number of periods.
             lookup_bytes=2 * size,
         ).drop("_from", "_till")
 
-    if most is None or most <= limit:
-        return join_timeline(periods)
+    if most <= limit:
+        return join_stretches(events, periods)
 
-    crowded = materialize(sizes.where(f"periods > {limit}").select("account_id"), "crowded")
-    ordinary_periods, crowded_periods = (
-        lookup_join(periods, crowded, ["account_id"], how, spread_by="subscription_id")
-        for how in ("left_anti", "left_semi")
-    )
-    asking = lookup_join(events, crowded, ["account_id"], "left_semi", spread_by=spread_by)
-    answers = _search_grid(asking.select("account_id", at).distinct(), at, crowded_periods, terms)
-    both = lookup_join(
-        join_timeline(ordinary_periods), answers, ["account_id", at], "left", spread_by=spread_by
+    crowded = sizes.where(f"periods > {limit}").selectExpr(*_ACCOUNT, "true AS _crowded")
+    crowded = materialize(crowded, "crowded")
+    usual_events, crowded_events = _divide(events, crowded, event_id)
+    usual_periods, crowded_periods = _divide(periods, crowded, "subscription_id")
+    changes = _changes_of_terms(crowded_periods, terms, most)
+    return join_stretches(usual_events, usual_periods).unionByName(
+        _latest_change(crowded_events, changes, at, event_id)
     )
-    merged = derive(both, **{term: f"coalesce({term}, _found_{term})" for term in terms})
-    return merged.drop(*(f"_found_{term}" for term in terms))
-
 
-def _ranked(terms: list[str]) -> str:
-    """A period as a struct that compares greater than the periods it beats."""
-    return f"struct(valid_from, subscription_id, paid_till, {', '.join(terms)})"
 
-
-def _timeline(periods: DataFrame, terms: list[str]) -> DataFrame:
+def _stretches(periods: DataFrame, terms: list[str]) -> DataFrame:
     """Cut each account's few periods into stretches that do not overlap, each with its winner."""
-    packed = periods.groupBy("account_id").agg(*named(periods=f"collect_list({_ranked(terms)})"))
+    ranked = f"struct(valid_from, subscription_id, paid_till, {', '.join(terms)})"
+    packed = periods.groupBy(*_ACCOUNT).agg(*named(periods=f"collect_list({ranked})"))
     edges = derive(packed, edges="sort_array(array_union(periods.valid_from, periods.paid_till))")
     stretches = edges.selectExpr(
-        "account_id",
+        *_ACCOUNT,
         """inline(transform(edges, (edge, i) -> named_struct(
             '_from', edge,
             '_till', get(edges, i + 1),
@@ -79,52 +75,62 @@ def _timeline(periods: DataFrame, terms: list[str]) -> DataFrame:
         )))""",
     )
     covered = stretches.where("winner IS NOT NULL")
-    return covered.selectExpr("account_id", "_from", "_till", *(f"winner.{t}" for t in terms))
+    return covered.selectExpr(*_ACCOUNT, "_from", "_till", *(f"winner.{term}" for term in terms))
+
 
+def _divide(rows: DataFrame, crowded: DataFrame, row_id: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the usual accounts, and those of the crowded ones."""
+    marked = lookup_join(rows, crowded, _ACCOUNT, "left", spread_by=row_id)
+    return marked.where("_crowded IS NULL").drop("_crowded"), marked.where("_crowded").drop("_crowded")
 
-def _search_grid(instants: DataFrame, at: str, periods: DataFrame, terms: list[str]) -> DataFrame:
-    """Find the winning period at each instant, for accounts with any number of periods.
 
-    Time is a hierarchy of cells. At every level a period claims the whole cells it covers inside
-    the two parent cells at its ends; what lies between those is claimed at a coarser level. Equal
-    claims collapse to their winner, so an instant meets a fixed number of claims at most.
+def _changes_of_terms(periods: DataFrame, terms: list[str], most_periods: int) -> DataFrame:
+    """The `terms` in force after each start or end of a period, numbered in order as `edge`.
+
+    This is a segment tree as a table. At every level, whose cells are twice as wide as those of the
+    level below, a period claims the first and last cell that it covers whole; together these cover
+    it exactly. A cell keeps its latest claimant, and an edge takes the latest over its own cells.
     """
-    bounds = periods.selectExpr(
-        "account_id",
-        f"{_ranked(terms)} AS period",
-        f"{epoch_micros('valid_from')} AS opens",
-        f"{epoch_micros('paid_till')} AS closes",
+    edges = with_row_numbers(
+        periods.selectExpr("*", "stack(2, valid_from, true, paid_till, false) AS (time, opens)"),
+        [*_ACCOUNT, "time", "opens", "subscription_id"],
+        "edge",
     )
-    spans = derive(
-        derive(bounds, level=f"explode({_LEVELS})"),
-        first_cell="shiftright(opens - 1, level) + 1",
-        last_cell="shiftright(closes, level) - 1",
-    ).where("first_cell <= last_cell")
-    ends = f"array(shiftright(first_cell, {_LEVEL_BITS}), shiftright(last_cell, {_LEVEL_BITS}))"
+    level = f"explode(sequence(0, {(2 * most_periods).bit_length()})) AS level"
     claims = (
-        derive(spans, parent=f"explode(array_distinct({ends}))")
-        .groupBy(
-            "account_id",
-            "level",
-            "parent",
-            *named(
-                low=f"greatest(first_cell, shiftleft(parent, {_LEVEL_BITS}))",
-                high=f"least(last_cell, shiftleft(parent + 1, {_LEVEL_BITS}) - 1)",
-            ),
-        )
-        .agg(*named(period="max(period)"))
-        .select("account_id", "level", "parent", "low", "high", "period.*")
+        edges.groupBy("subscription_id")
+        .agg(*named(opening="min(edge)", closing="max(edge)"))
+        .selectExpr("*", level)
+        .selectExpr("*", "shiftright(opening - 1, level) + 1 AS low", "shiftright(closing, level) - 1 AS high")
+        .where("low <= high")
+        .selectExpr("opening", "level", "stack(2, low, high) AS cell")
+        .groupBy("level", "cell")
+        .agg(*named(opening="max(opening)"))
+    )
+    cells = edges.selectExpr(*_ACCOUNT, "time", "edge", level).selectExpr(
+        "*", "shiftright(edge, level) AS cell"
+    )
+    winners = (
+        lookup_join(cells, materialize(claims, "claims"), ["level", "cell"], "left", spread_by="edge")
+        .groupBy(*_ACCOUNT, "time", "edge")
+        .agg(*named(opening="max(opening)"))
     )
+    openings = edges.where("opens").selectExpr("edge AS opening", *terms)
+    return lookup_join(
+        materialize(winners, "winners"), openings, ["opening"], "left", spread_by="edge"
+    ).selectExpr(*_ACCOUNT, "time", "edge", f"struct({', '.join(terms)}) AS terms")
 
-    levels = derive(derive(instants, micros=epoch_micros(at)), level=f"explode({_LEVELS})")
-    cells = derive(levels, cell="shiftright(micros, level)")
-    met = lookup_join(
-        derive(cells, parent=f"shiftright(cell, {_LEVEL_BITS})"),
-        materialize(claims, "claims"),
-        ["account_id", "level", "parent"],
-        spread_by="micros",
-        where="low <= cell AND cell <= high",
+
+def _latest_change(events: DataFrame, changes: DataFrame, at: str, event_id: str) -> DataFrame:
+    """Sort the events in after the changes up to their instant, and carry the last one forward."""
+    queued = events.selectExpr(
+        *_ACCOUNT, f"{at} AS time", f"{event_id} AS event_id", "struct(*) AS event"
+    )
+    merged = materialize(union_all([changes, queued]), "events-and-changes")
+    return (
+        Sequences.of(merged, _ACCOUNT, ["time", "event_id", "edge"])
+        .preceding(change=running_max("struct(edge, terms)"))
+        .rows()
+        .where("edge IS NULL")
+        .select("event.*", "change.terms.*")
     )
-    winners = met.groupBy("account_id", at).agg(*named(winner=f"max({_ranked(terms)})"))
-    found = (f"winner.{term} AS _found_{term}" for term in terms)
-    return materialize(winners.selectExpr("account_id", at, *found), "periods-in-force")

@@ -8,6 +8,7 @@ from tollbook.functions.columns import named, union_all
 from tollbook.functions.money import total
 from tollbook.operators.sequences import Sequences, running_min, running_sum
 from tollbook.operators.skew import lookup_join
+from tollbook.sources.scratch import materialize
 
 
 def payments_in_ranges(
@@ -30,8 +31,9 @@ def payments_in_ranges(
     events = concerned.selectExpr(
         *key, "payment_id AS id", "1 AS is_payment", "created_at AS time", "amount"
     )
+    timeline = materialize(union_all([ends, events]), "timeline")
     readings = (
-        Sequences.of(union_all([ends, events]), key, ["time", "is_payment", "id", "sign"])
+        Sequences.of(timeline, key, ["time", "is_payment", "id", "sign"])
         .preceding(payments=running_sum("is_payment"), volume=running_sum("amount"))
         .following(next_payment_at=running_min("IF(is_payment = 1, time, NULL)"))
         .rows()

@@ -11,10 +11,12 @@ from tollbook.functions.columns import named
 # 64 bits with both signs give fewer than 90 times this many.
 _RESOLUTION = 1024
 
+Number = int | Decimal
 
-def _histogram(values: DataFrame, origin: int) -> list[Row]:
+
+def _histogram(values: DataFrame, origin: Number) -> list[Row]:
     """Count the values in ascending buckets that widen with the distance from `origin`."""
-    offset = f"CAST(value - ({origin}L) AS DOUBLE)"
+    offset = f"DOUBLE(value - ({origin}))" if origin else "DOUBLE(value)"
     bucket = f"signum({offset}) * floor(log1p(abs({offset})) * {_RESOLUTION})"
     counts = values.groupBy(*named(bucket=bucket)).agg(
         *named(least="min(value)", greatest="max(value)", size="count(*)")
@@ -22,7 +24,7 @@ def _histogram(values: DataFrame, origin: int) -> list[Row]:
     return sorted(counts.drop("bucket").collect())
 
 
-def _descend(values: DataFrame, buckets: list[Row], ranks: list[int]) -> list[int]:
+def _descend(values: DataFrame, buckets: list[Row], ranks: list[int]) -> list[Number]:
     found, passed = [], 0
     for least, greatest, size in buckets:
         inside = [rank - passed for rank in ranks if passed < rank <= passed + size]
@@ -30,26 +32,26 @@ def _descend(values: DataFrame, buckets: list[Row], ranks: list[int]) -> list[in
         if least == greatest or all(rank in (1, size) for rank in inside):
             found += [least if rank == 1 else greatest for rank in inside]
         else:
-            narrowed = values.where(f"value >= {least}L AND value <= {greatest}L")
+            narrowed = values.where(f"value >= {least} AND value <= {greatest}")
             found += _descend(narrowed, _histogram(narrowed, least), inside)
     return found
 
 
-def values_at_ranks(rows: DataFrame, value: str, ranks: Callable[[int], list[int]]) -> list[int]:
-    """The values that an integer formula takes at given positions of its ascending order.
+def values_at_ranks(rows: DataFrame, value: str, ranks: Callable[[int], list[int]]) -> list[Number]:
+    """The values that an integer or money formula takes at given positions of its ascending order.
 
     `ranks` maps the number of non-null values to ascending positions, counted from 1; positions
     that do not exist are skipped. Each pass is a map-side count into a bounded histogram, and the
     next one looks only inside the bucket that holds the position.
     """
-    values = rows.selectExpr(f"CAST({value} AS BIGINT) AS value").where("value IS NOT NULL")
+    values = rows.selectExpr(f"{value} AS value").where("value IS NOT NULL")
     buckets = _histogram(values, 0)
     return _descend(values, buckets, ranks(sum(bucket.size for bucket in buckets)))
 
 
 def exact_median(rows: DataFrame, money: str) -> Decimal | None:
     """The median of a money column, rounded to cents; None if there are no values."""
-    middle = values_at_ranks(rows, f"{money} * 100", lambda n: [(n + 1) // 2, n // 2 + 1])
+    middle = values_at_ranks(rows, money, lambda n: [(n + 1) // 2, n // 2 + 1])
     if not middle:
         return None
-    return (Decimal(sum(middle)) / 200).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    return (sum(middle) / 2).quantize(Decimal("0.01"), ROUND_HALF_UP)

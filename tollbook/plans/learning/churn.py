@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.columns import clamp, derive, named
 from tollbook.functions.dates import date_literal, month_of, months_apart
-from tollbook.operators.measures import with_payment_month
 from tollbook.plans.learning.logistic import LogisticModel, evaluate
 from tollbook.sources.releases import publishing
 from tollbook.sources.scratch import materialize
@@ -15,7 +14,7 @@ from tollbook.sources.tables import Source, read_tables
 HORIZON_MONTHS = 6
 
 # The past dates to learn from, in months before the cutoff. Their outcomes were all known by then.
-_SNAPSHOTS = range(HORIZON_MONTHS, HORIZON_MONTHS + 24, 3)
+_SNAPSHOTS = [HORIZON_MONTHS * step for step in (1, 2, 3, 4)]
 
 _LOOKBACK_MONTHS = [1, 2, 3, 6, 12]
 
@@ -68,28 +67,28 @@ def _snapshots(
     accounts: DataFrame, payments: DataFrame, profiles: DataFrame, today: str
 ) -> DataFrame:
     """Every account that was open at each date, as it looked then, and whether it then closed."""
-    dates = ", ".join(f"add_months({today}, -{months})" for months in [0, *_SNAPSHOTS])
-    as_of = f"explode(array({dates}))"
-
-    monthly = with_payment_month(payments.where(f"NOT is_deleted AND created_at < {today}"))
-    months_ago = months_apart("payment_month", "as_of")
+    counts, snapshots = {}, []
+    for back in [0, *_SNAPSHOTS]:
+        fields = [f"add_months({today}, -{back}) AS as_of"]
+        for months in _LOOKBACK_MONTHS:
+            name = f"payments_{months}_before_{back}"
+            counts[name] = f"count_if(months_ago > {back} AND months_ago <= {back + months})"
+            fields.append(f"coalesce({name}, 0) AS payments_{months}")
+        snapshots.append(f"struct({', '.join(fields)})")
+
+    earliest = f"add_months({today}, -{max(_SNAPSHOTS) + max(_LOOKBACK_MONTHS)})"
     activity = (
-        derive(monthly.groupBy("account_id", "payment_month").count(), as_of=as_of)
-        .where(f"payment_month < as_of AND {months_ago} <= {max(_LOOKBACK_MONTHS)}")
-        .groupBy("account_id", "as_of")
-        .agg(
-            *named(
-                **{f"payments_{n}": f"sum(IF({months_ago} <= {n}, count, 0))" for n in _LOOKBACK_MONTHS}
-            )
-        )
-    )
-    open_accounts = derive(accounts.join(profiles, "account_id", "left"), as_of=as_of).where(
-        "created_at < as_of AND (closed_at IS NULL OR closed_at >= as_of)"
+        payments.where(f"NOT is_deleted AND created_at >= {earliest} AND created_at < {today}")
+        .selectExpr("account_id", f"{months_apart('created_at', today)} AS months_ago")
+        .groupBy("account_id")
+        .agg(*named(**counts))
     )
-    described = derive(
-        open_accounts.join(activity, ["account_id", "as_of"], "left"),
-        age="datediff(as_of, CAST(created_at AS DATE)) / 30.4D",
-        **{f"payments_{n}": f"coalesce(payments_{n}, 0)" for n in _LOOKBACK_MONTHS},
+    described = (
+        accounts.join(profiles, "account_id", "left")
+        .join(activity, "account_id", "left")
+        .selectExpr("*", f"inline(array({', '.join(snapshots)}))")
+        .where("created_at < as_of AND (closed_at IS NULL OR closed_at >= as_of)")
+        .selectExpr("*", "datediff(as_of, CAST(created_at AS DATE)) / 30.4D AS age")
     )
     return described.selectExpr(
         "account_id",

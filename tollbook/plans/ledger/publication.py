@@ -17,7 +17,7 @@ QUARANTINE = "quarantined_payments"
 def with_broken_rules(
     payments: DataFrame, accounts: DataFrame, providers: DataFrame, tariffs: DataFrame
 ) -> DataFrame:
-    """Add `broken_rules`: the constraints a payment breaks, separated by commas, or empty text."""
+    """Add `broken_rules`: the names of the constraints that a payment breaks."""
 
     def known(parent: DataFrame, key: str) -> DataFrame:
         return parent.selectExpr(key, f"true AS known_{key}")
@@ -50,19 +50,19 @@ def publish_checked_ledger(
     with publishing(spark, output) as release:
         release.write_routed(
             checked.hint("rebalance", "payment_month"),
-            f"IF(broken_rules = '', 'payments', '{QUARANTINE}')",
+            f"IF(size(broken_rules) = 0, 'payments', '{QUARANTINE}')",
             {"payments": columns, QUARANTINE: [*columns, "broken_rules"]},
             partition_by=["payment_month"],
         )
 
-    counted = f"FILTER (WHERE broken_rules IS NULL AND {VALID})"
+    counted = f"FILTER (WHERE is_published AND {VALID})"
     return (
-        union_all([release["payments"], release[QUARANTINE]])
+        union_all([derive(release["payments"], is_published="true"), release[QUARANTINE]])
         .groupBy("payment_month")
         .agg(
             *named(
-                published_rows="count_if(broken_rules IS NULL)",
-                quarantined_rows="count(broken_rules)",
+                published_rows="count(is_published)",
+                quarantined_rows="count_if(is_published IS NULL)",
                 gross_payment_volume=total_or_zero(f"sum(amount) {counted}"),
                 platform_transaction_revenue=total_or_zero(f"sum(platform_fee_amount) {counted}"),
             )

@@ -1,5 +1,7 @@
 """Recosting after changes. One late payment can move a provider's whole month to another tier."""
 
+from collections.abc import Sequence
+from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,25 +40,37 @@ def restate_touched_months(
     versions = current_versions(feed).where("amount IS NOT NULL").select(*RAW_PAYMENT)
     incoming = materialize(with_pricing_month(versions), "incoming")
     replaced, kept = find_overlap(with_pricing_month(ledger), incoming)
-    restated = kept.select(*incoming.columns).unionByName(incoming)
-    months = materialize(_compare_months(incoming, replaced, kept, tiers), "months")
+    replaced = materialize(replaced, "replaced")
+
+    stored = Release(spark, output)
+    earlier = stored.get(PRICING, incoming.where("false")).select(*PROVIDER_MONTH)
+    kept = kept.where(_within("created_at", _calendar(union_all([incoming, replaced, earlier]))))
+    months = materialize(_compare_months(incoming, replaced, kept, earlier, tiers), "months")
 
-    pending = _pending(months, Release(spark, output))
-    calendar = sorted(month for (month,) in pending.select("pricing_month").distinct().collect())
-    for step in batched(calendar, months_per_step):
-        first, last = date_literal(step[0]), date_literal(step[-1])
+    restated = kept.select(*incoming.columns).unionByName(incoming)
+    pending = _pending(months, stored)
+    for step in batched(_calendar(pending), months_per_step):
         with publishing(spark, output) as release:
-            _recost(
-                release,
-                restated.where(f"created_at >= {first} AND created_at < add_months({last}, 1)"),
-                pending.where(f"pricing_month >= {first} AND pricing_month <= {last}"),
-            )
+            payments = restated.where(_within("created_at", step))
+            _recost(release, payments, pending.where(_within("pricing_month", step)))
 
     pricing = Release(spark, output).get(PRICING, derive(months, restated_cost=total("NULL")))
     touched = pricing.join(months.where("is_touched"), PROVIDER_MONTH, "left_semi")
     return touched.select(*PROVIDER_MONTH, *_FIGURES, "restated_cost")
 
 
+def _calendar(rows: DataFrame) -> list[date]:
+    return sorted(month for (month,) in rows.select("pricing_month").distinct().collect())
+
+
+def _within(column: str, months: Sequence[date]) -> str:
+    """A plain range over ascending months, which lets the scan skip the rest of the ledger."""
+    if not months:
+        return "false"
+    first, last = date_literal(months[0]), date_literal(months[-1])
+    return f"{column} >= {first} AND {column} < add_months({last}, 1)"
+
+
 def _pending(months: DataFrame, stored: Release) -> DataFrame:
     """The touched provider-months that are not stored yet, and the stored ones that are outdated."""
     if PRICING not in stored:
@@ -67,15 +81,19 @@ def _pending(months: DataFrame, stored: Release) -> DataFrame:
 
 
 def _compare_months(
-    incoming: DataFrame, replaced: DataFrame, kept: DataFrame, tiers: DataFrame
+    incoming: DataFrame, replaced: DataFrame, kept: DataFrame, earlier: DataFrame, tiers: DataFrame
 ) -> DataFrame:
-    """Each provider-month before and after, and whether a payment arrives in it or leaves it."""
+    """Each provider-month before and after, and whether a payment arrives in it or leaves it.
+
+    Those restated `earlier` are included even if their last payment has since moved elsewhere.
+    """
     booked = [*incoming.columns, "payment_system_fee_amount", "true AS before"]
     rows = union_all(
         [
             kept.selectExpr(*booked, "true AS after"),
             replaced.selectExpr(*booked, "false AS after"),
             incoming.selectExpr("*", "false AS before", "true AS after"),
+            earlier.selectExpr("*", "false AS before", "false AS after"),
         ]
     )
     months = rows.groupBy(*PROVIDER_MONTH).agg(

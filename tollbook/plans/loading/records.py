@@ -4,19 +4,26 @@ Records of several tables are handled in one scan, as rows of one wide table wit
 every distinct column name. Each record fills the columns of its own table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tollbook.functions.columns import all_labels, choose, derive, first_label, named
-from tollbook.functions.csv_text import parse_value, split_record, unquote
+from tollbook.functions.columns import all_labels, array, choose, derive, named, quoted
+from tollbook.functions.csv_text import is_plain, split_record, typed_field
 from tollbook.model.rules import breaks, foreign_keys, keys, row_rules
-from tollbook.model.schemas import MODEL, delivered_columns
+from tollbook.model.schemas import FLAG, MODEL, TEXT, delivered_columns
+from tollbook.sources.tables import literal_table
 
 # One value of one key of one table, within one delivery.
 KEY_VALUE = ["delivery_no", "key_table", "key_name", "key_value"]
 
 
+def _by_table(formula: Callable[[str], object], tables: Iterable[str] = MODEL) -> str:
+    """The formula for each record's own table."""
+    return choose("target_table", {table: formula(table) for table in tables})
+
+
 def type_records(records: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Add typed columns to the data records of the given tables, binding fields by position.
 
@@ -29,23 +36,32 @@ def type_records(records: DataFrame, tables: Sequence[str]) -> DataFrame:
         for position, name in enumerate(layout):
             positions.setdefault(name, {})[table] = position
 
-    wanted = ", ".join(f"'{table}'" for table in tables)
-    data = records.where(f"record_no <> 1 AND target_table IN ({wanted})")
-    split = derive(data, fields=split_record("record_text"))
-    unquoted = derive(split, fields=f"transform(fields, field -> {unquote('field')})")
-    texts = unquoted.selectExpr(
-        "*",
-        *(f"get(fields, {choose('target_table', at)}) AS {name}_text" for name, at in positions.items()),
+    data = records.where(f"record_no <> 1 AND target_table IN ({', '.join(map(quoted, tables))})")
+    fields = split_record(
+        "record_text",
+        kinds=_by_table(lambda table: array(map(quoted, layouts[table].values())), tables),
+        plain=_by_table(lambda table: is_plain("record_text", layouts[table].values()), tables),
     )
-    values = texts.selectExpr(
-        "*", *(f"{parse_value(f'{name}_text', kind)} AS {name}" for name, kind in kinds.items())
+    values = {
+        name: typed_field(f"get(fields, {choose('target_table', positions[name])})", kind)
+        for name, kind in kinds.items()
+    }
+    typed = derive(
+        derive(data, fields=fields), filled="transform(fields, field -> field <> '')", **values
     )
 
-    width = choose("target_table", {table: len(layout) for table, layout in layouts.items()})
-    faults = {"broken_quoting": "fields IS NULL", "field_count": f"size(fields) <> {width}"} | {
-        f"malformed:{name}": f"{name} IS NULL AND {name}_text IS NOT NULL" for name in kinds
-    }
-    return values.selectExpr(*records.columns, *kinds, f"{first_label(faults)} AS unreadable")
+    null_columns = _by_table(
+        lambda table: array(f"IF({name} IS NULL, '{name}', NULL)" for name in layouts[table]), tables
+    )
+    malformed = f"zip_with(filled, {null_columns}, (is_filled, name) -> IF(is_filled, name, NULL))"
+    unreadable = f"""
+        CASE
+            WHEN filled IS NULL THEN 'broken_quoting'
+            WHEN size(filled) <> {_by_table(lambda table: len(layouts[table]), tables)}
+                THEN 'field_count'
+            ELSE 'malformed:' || array_min({malformed})
+        END"""
+    return typed.selectExpr(*records.columns, *kinds, f"{unreadable} AS unreadable")
 
 
 def broken_row_rules() -> str:
@@ -57,7 +73,17 @@ def broken_row_rules() -> str:
             {f"{kind}:{name}": breaks(rule) for kind, rules in kinds for name, rule in rules.items()}
         )
 
-    return choose("target_table", {table: broken_in(table) for table in MODEL})
+    return _by_table(broken_in)
+
+
+class _Mention(NamedTuple):
+    """Columns of a record that hold a value of a key, or point at one."""
+
+    columns: list[str]
+    key_table: str
+    key_name: str
+    holds: bool
+    fault: str
 
 
 def key_mentions(typed: DataFrame, with_foreign_keys: bool) -> DataFrame:
@@ -66,28 +92,37 @@ def key_mentions(typed: DataFrame, with_foreign_keys: bool) -> DataFrame:
     `holds` tells the two apart, and `fault` is what to call it if the value turns out to be held
     twice or not at all. A key with a null is no mention.
     """
-
-    def mention(table: str, key_name: str, columns: list[str], holds: bool, fault: str) -> str:
-        value = " || ':' || ".join(f"CAST({name} AS STRING)" for name in columns)
-        return f"""named_struct('key_table', '{table}', 'key_name', '{key_name}',
-                                'key_value', {value}, 'holds', {holds}, 'fault', '{fault}')"""
-
-    def mentions_of(table: str) -> str:
-        mentions = [
-            mention(table, name, columns, True, f"repeated:{name}")
-            for name, columns in keys(table).items()
-        ]
-        if with_foreign_keys:
-            mentions += [
-                mention(parent, "primary_key", [column], False, f"orphan:{column}")
-                for column, parent in foreign_keys(table)
-            ]
-        return f"array({', '.join(mentions)})"
-
-    by_table = choose("target_table", {table: mentions_of(table) for table in MODEL})
-    return typed.selectExpr(
-        "record_id", "delivery_no", f"inline(IF(unreadable IS NULL, {by_table}, NULL))"
-    ).where("key_value IS NOT NULL")
+    mentions = {table: [] for table in MODEL}
+    for table, found in mentions.items():
+        for name, columns in keys(table).items():
+            found.append(_Mention(columns, table, name, True, f"repeated:{name}"))
+        for column, parent in foreign_keys(table) if with_foreign_keys else ():
+            found.append(_Mention([column], parent, "primary_key", False, f"orphan:{column}"))
+
+    def value(mention: _Mention) -> str:
+        return " || ':' || ".join(f"STRING({name})" for name in mention.columns)
+
+    values = _by_table(lambda table: array(map(value, mentions[table])))
+    meanings = literal_table(
+        typed.sparkSession,
+        {"target_table": TEXT, "place": "INT"}
+        | {"key_table": TEXT, "key_name": TEXT, "holds": FLAG, "fault": TEXT},
+        [
+            (table, place, *mention[1:])
+            for table in MODEL
+            for place, mention in enumerate(mentions[table])
+        ],
+    )
+    return (
+        typed.selectExpr(
+            "record_id",
+            "delivery_no",
+            "target_table",
+            f"posexplode(IF(unreadable IS NULL, {values}, NULL)) AS (place, key_value)",
+        )
+        .where("key_value IS NOT NULL")
+        .join(meanings, ["target_table", "place"])
+    )
 
 
 def count_holders(mentions: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ def reload_model_from_csv(
     """
     records = read_table(spark, source, "csv_records")
     typed = type_records(records, list(MODEL))
-    fault = f"coalesce(unreadable, {broken_row_rules()})"
-    staged = materialize(derive(typed, fault=fault).drop("record_text"), "typed-records")
+    checked = derive(typed, faults=f"IF(unreadable IS NULL, {broken_row_rules()}, array(unreadable))")
+    staged = materialize(checked.drop("record_text"), "typed-records")
 
     with publishing(spark, output) as release:
         faults = materialize(_faults(staged), "faults")
@@ -53,14 +53,14 @@ def _faults(staged: DataFrame) -> DataFrame:
     key_faults = lookup_join(
         mentions, offending, KEY_VALUE, spread_by="record_id", where="holds = (holders > 1)"
     )
-    row_faults = staged.where("fault <> ''").select("record_id", "fault", "unreadable")
+    row_faults = staged.selectExpr("record_id", "unreadable", "explode(faults) AS fault")
     return (
         union_all([row_faults, key_faults.select("record_id", "fault")])
         .groupBy("record_id")
         .agg(
             *named(
                 is_readable="count(unreadable) = 0",
-                reasons="array_join(sort_array(collect_list(fault)), ',')",
+                reasons="sort_array(collect_list(fault))",
             )
         )
     )

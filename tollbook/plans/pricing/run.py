@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.errors import DataError
 from tollbook.functions.columns import union_all
 from tollbook.model.schemas import MODEL, MONTHLY_PRICING, RAW_PAYMENT, delivered_columns
-from tollbook.operators.measures import FEES, select_measures, summarize, with_payment_month
+from tollbook.operators.measures import FEES, select_measures
 from tollbook.operators.versions import current_versions
 from tollbook.plans.pricing.steps import assess_payments, price_months
+from tollbook.plans.reports.summaries import summarize_ledger
 from tollbook.session import run_concurrently
 from tollbook.sources.csv_files import read_table_csv, write_csv
 from tollbook.sources.releases import Draft, publishing
@@ -79,7 +80,7 @@ def price_load_and_report(
             spark, lambda table: _export_and_load(release, table), ["payments", MONTHLY_PRICING]
         )
         report = select_measures(
-            summarize(with_payment_month(release["payments"]), ["payment_month"]),
+            summarize_ledger(spark, release, ["payment_month"], all_attempts=True),
             "payment_month",
             "all_attempts",
             "successful_payments",

@@ -21,10 +21,10 @@ from tollbook.sources.tables import Source, read_tables
 
 _MARKET = ["pricing_month", "provider_type"]
 _LANE = ["pricing_month", "payment_system_id", "tariff_id", "lane"]
-_PLACEMENT = ["carrier", "charged_rate", "moved_in_step"]
 
 # The lane of traffic that stays where it is: it has no merchant, or no positive volume.
 _PINNED = -1
+_MAX_TASKS = 64
 
 
 def tier_aware_rerouting(
@@ -36,7 +36,7 @@ def tier_aware_rerouting(
     Margins are client fees less cost at the tier reached, or the booked cost if there is no tier.
     The search ends when no move gains anything, or after `max_steps` moves per market.
     """
-    payments, providers, tiers, conditions = read_tables(
+    payments, *rate_card = read_tables(
         spark,
         source,
         "payments",
@@ -45,39 +45,42 @@ def tier_aware_rerouting(
         "tariff_payment_conditions",
     )
     flows = materialize(_merchant_flows(payments, lanes), "flows")
-    carriers = providers.join(provider_bands(tiers), "payment_system_id", "left").selectExpr(
-        "payment_system_id AS carrier", "provider_type", "is_active", "bands"
-    )
-    rates = listed_rates(conditions)
 
-    unsettled, settled = _booked_lanes(flows, providers, rates), []
+    unsettled, settled = _booked_lanes(flows, *rate_card), []
     for step in range(1, max_steps + 1):
-        moved = materialize(_make_best_moves(unsettled, carriers, rates, step), "lanes")
-        settled.append(moved.where("NOT market_changed").drop("market_changed"))
-        unsettled = moved.where("market_changed").drop("market_changed")
+        moved = materialize(_make_best_moves(unsettled, step), "lanes")
+        settled.append(moved.where("NOT market_changed"))
+        unsettled = moved.where("market_changed")
         if unsettled.isEmpty():
             break
-    routes = materialize(_with_cost_rates(union_all([*settled, unsettled]), carriers), "routes")
+    routes = derive(
+        union_all([*settled, unsettled]),
+        load_before="sum(volume) OVER (PARTITION BY pricing_month, payment_system_id)",
+        load_after="sum(volume) OVER (PARTITION BY pricing_month, carrier)",
+    ).selectExpr(
+        *_LANE,
+        "carrier",
+        "IF(carrier <> payment_system_id, moved_in_step, NULL) AS moved_in_step",
+        "discounts[carrier] AS discount",
+        f"{_cost_rate('payment_system_id', 'load_before')} AS cost_rate_before",
+        f"{_cost_rate('carrier', 'load_after')} AS cost_rate_after",
+    )
 
-    fees_after = "fees + coalesce(volume * (charged_rate - listed_rate), 0)"
-    return flows.join(routes, _LANE, "left").selectExpr(
+    saving = unrounded("volume * coalesce(discount, 0)")
+    return flows.join(materialize(routes, "routes"), _LANE, "left").selectExpr(
         "pricing_month",
         "account_id",
         "tariff_id",
         "payment_system_id AS from_payment_system_id",
         "coalesce(carrier, payment_system_id) AS to_payment_system_id",
-        "IF(carrier <> payment_system_id, moved_in_step, NULL) AS moved_in_step",
+        "moved_in_step",
         "volume",
-        f"{total(f'fees - {unrounded(fees_after)}')} AS merchant_saving",
+        f"{total(saving)} AS merchant_saving",
         f"{_margin('fees', 'cost_rate_before')} AS margin_before",
-        f"{_margin(fees_after, 'cost_rate_after')} AS margin_after",
+        f"{_margin(f'fees - {saving}', 'cost_rate_after')} AS margin_after",
     )
 
 
-def _margin(fees: str, cost_rate: str) -> str:
-    return total(f"{unrounded(fees)} - coalesce(volume * {cost_rate}, booked_cost)")
-
-
 def _merchant_flows(payments: DataFrame, lanes: int) -> DataFrame:
     flows = (
         with_pricing_month(payments.where(VALID))
@@ -94,84 +97,103 @@ def _merchant_flows(payments: DataFrame, lanes: int) -> DataFrame:
     return derive(flows, lane=f"IF({movable}, pmod(xxhash64(account_id), {lanes}), {_PINNED})")
 
 
-def _booked_lanes(flows: DataFrame, providers: DataFrame, rates: DataFrame) -> DataFrame:
-    """The starting point: every lane is carried by the provider it was booked with."""
-    lanes = (
+def _booked_lanes(
+    flows: DataFrame, providers: DataFrame, tiers: DataFrame, conditions: DataFrame
+) -> DataFrame:
+    """The starting point, where each lane's `carrier` is the provider it was booked with.
+
+    A lane takes its market's rate card along, so the steps need no joins. By provider, `bands`
+    holds the tiers and `discounts` what the lane would pay less there, if it may go there at all.
+    """
+    markets = (
+        providers.join(provider_bands(tiers), "payment_system_id", "left")
+        .groupBy("provider_type")
+        .agg(*named(bands="map_from_entries(collect_list(struct(payment_system_id, bands)))"))
+    )
+    rates = listed_rates(conditions)
+    offers = (
+        rates.join(providers.where("is_active"), "payment_system_id")
+        .groupBy("tariff_id")
+        .agg(*named(offers="map_from_entries(collect_list(struct(payment_system_id, listed_rate)))"))
+    )
+    discounts = f"""transform_values(bands, (provider, _) ->
+        CASE
+            WHEN provider = payment_system_id THEN 0
+            WHEN lane <> {_PINNED} AND offers[provider] IS NOT NULL
+                THEN listed_rate - least(listed_rate, offers[provider])
+        END::DECIMAL(8,6))"""
+    return (
         flows.groupBy(*_LANE)
         .agg(*named(volume=total("sum(volume)")))
-        .join(providers.select("payment_system_id", "provider_type"), "payment_system_id")
+        .join(providers, "payment_system_id")
+        .join(markets, "provider_type")
         .join(rates, ["payment_system_id", "tariff_id"], "left")
-    )
-    return derive(
-        lanes,
-        carrier="payment_system_id",
-        charged_rate="listed_rate",
-        moved_in_step="CAST(NULL AS INT)",
+        .join(offers, "tariff_id", "left")
+        .selectExpr(
+            *_LANE,
+            "provider_type",
+            "volume",
+            "bands",
+            f"{discounts} AS discounts",
+            "payment_system_id AS carrier",
+            "CAST(NULL AS INT) AS moved_in_step",
+        )
     )
 
 
-def _make_best_moves(
-    lanes: DataFrame, carriers: DataFrame, rates: DataFrame, step: int
-) -> DataFrame:
+def _make_best_moves(lanes: DataFrame, step: int) -> DataFrame:
     """Make the one move in each market that gains most, if any gains at least a cent.
 
     For each giver and taker the giver's lanes queue up, those that lose least in fees first. A
     move takes the front of one queue, and every length of every queue is priced.
     """
-    takers = carriers.selectExpr("carrier AS taker", "provider_type", "is_active", "bands AS taker_bands")
-    offers = rates.selectExpr("payment_system_id AS taker", "tariff_id", "listed_rate AS offer")
-    allowed = f"is_active AND taker <> carrier AND lane <> {_PINNED} AND offer + listed_rate IS NOT NULL"
+    # Lanes are few but costly to price, so Spark must not merge them into one task by size.
+    tasks = min(lanes.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
     options = derive(
-        lanes.join(carriers.select("carrier", "bands"), "carrier")
-        .join(takers, "provider_type")
-        .join(offers, ["taker", "tariff_id"], "left"),
-        new_rate=f"IF({allowed}, least(listed_rate, offer), NULL)",
-    ).repartition(*_MARKET)
-
-    market = ", ".join(_MARKET)
-    queue = f"""OVER (PARTITION BY {market}, taker, carrier
-                      ORDER BY new_rate - charged_rate DESC, volume, {", ".join(_LANE)})"""
+        lanes.repartition(tasks, *_MARKET).selectExpr("*", "explode(discounts) AS (taker, discount)"),
+        fee_loss="IF(taker = carrier, NULL, discount - discounts[carrier])",
+    )
+    market = f"PARTITION BY {', '.join(_MARKET)}"
+    queue = f"OVER ({market}, taker, carrier ORDER BY fee_loss NULLS LAST, volume, {', '.join(_LANE)})"
     queued = derive(
         options,
-        taker_load=total(f"sum(IF(carrier = taker, volume, 0)) OVER (PARTITION BY {market}, taker)"),
-        giver_load=total(f"sum(volume) OVER (PARTITION BY {market}, taker, carrier)"),
+        taker_load=total(f"sum(IF(carrier = taker, volume, 0)) OVER ({market}, taker)"),
+        giver_load=total(f"sum(volume) OVER ({market}, taker, carrier)"),
         place=f"row_number() {queue}",
         shifted=total(f"sum(volume) {queue}"),
-        fee_change=unrounded(f"sum(volume * (new_rate - charged_rate)) {queue}"),
+        fees_lost=unrounded(f"sum(volume * fee_loss) {queue}"),
     )
-    giver_cost = _cost_change("bands", "giver_load", "-shifted")
-    taker_cost = _cost_change("taker_bands", "taker_load", "shifted")
+    giver_cost = _cost_change("carrier", "giver_load", "-shifted")
+    taker_cost = _cost_change("taker", "taker_load", "shifted")
     priced = derive(
-        queued, gain=f"IF(new_rate IS NULL, NULL, fee_change - {giver_cost} - {taker_cost})"
+        queued, gain=f"IF(fee_loss IS NULL, NULL, -(fees_lost + {giver_cost} + {taker_cost}))"
     )
-    move = "IF(gain >= 0.01, struct(gain, -place AS minus_length, carrier, taker), NULL)"
-    judged = derive(priced, best=f"max({move}) OVER (PARTITION BY {market})")
-
-    leaves = "carrier = best.carrier AND place <= -best.minus_length"
-    # Every lane has one row per taker. Keep the one that says whether it is part of the best move.
-    return judged.where("taker = coalesce(best.taker, carrier)").selectExpr(
-        *(name for name in lanes.columns if name not in _PLACEMENT),
-        f"IF({leaves}, taker, carrier) AS carrier",
-        f"IF({leaves}, new_rate, charged_rate) AS charged_rate",
-        f"IF({leaves}, {step}, moved_in_step) AS moved_in_step",
-        "best IS NOT NULL AS market_changed",
+    move = "IF(gain >= 0.01, struct(-gain, place AS length, carrier, taker), NULL)"
+    # Every lane has one row per taker. The one for the best move's taker says whether it goes.
+    judged = derive(priced, best=f"min({move}) OVER ({market})").where(
+        "taker = coalesce(best.taker, carrier)"
     )
+    goes = "carrier = best.carrier AND place <= best.length"
+    return derive(
+        judged,
+        carrier=f"IF({goes}, taker, carrier)",
+        moved_in_step=f"IF({goes}, {step}, moved_in_step)",
+        market_changed="best IS NOT NULL",
+    ).select(*dict.fromkeys([*lanes.columns, "market_changed"]))
 
 
-def _cost_change(bands: str, load: str, shift: str) -> str:
+def _cost_change(provider: str, load: str, shift: str) -> str:
     """What a provider charges more when its load shifts; null if either load has no tier."""
 
     def cost(volume: str) -> str:
-        rate = f"{tier_at(volume, bands)}.provider_cost_rate"
-        return unrounded(f"IF({volume} = 0, 0, {volume} * {rate})")
+        return unrounded(f"IF({volume} = 0, 0, {volume} * {_cost_rate(provider, volume)})")
 
     return f"({cost(total(f'{load} + {shift}'))} - {cost(load)})"
 
 
-def _with_cost_rates(lanes: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Add the cost rate of each lane where it was booked and where it ends up."""
-    for rate, provider in [("cost_rate_before", "payment_system_id"), ("cost_rate_after", "carrier")]:
-        banded = lanes.join(carriers.selectExpr(f"carrier AS {provider}", "bands"), provider)
-        loaded = derive(banded, load=f"sum(volume) OVER (PARTITION BY pricing_month, {provider})")
-        lanes = derive(loaded, **{rate: f"{tier_at('load')}.provider_cost_rate"}).drop("bands")
-    return lanes.drop("load", "volume")
+def _cost_rate(provider: str, load: str) -> str:
+    return f"{tier_at(load, f'bands[{provider}]')}.provider_cost_rate"
+
+
+def _margin(fees: str, cost_rate: str) -> str:
+    return total(f"{fees} - coalesce(volume * {cost_rate}, booked_cost)")

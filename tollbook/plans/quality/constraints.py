@@ -48,36 +48,31 @@ def stored_key_violations(spark: SparkSession, source: Source) -> DataFrame:
 def foreign_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Orphaned rows, and the distinct ids they point at, under every foreign key.
 
-    Each table is scanned once, and its ids are counted before one join resolves all of them.
+    Each column's ids are counted first, so a hot id is one row when a single join resolves them all.
     """
     book = read_model(spark, source)
-    links = {table: [key for key in foreign_keys(table) if key.parent in book] for table in book}
-    parents = sorted({key.parent for table_keys in links.values() for key in table_keys})
-
-    def pointers_of(table: str) -> DataFrame:
-        pointers = ", ".join(f"'{column}', '{parent}', {column}" for column, parent in links[table])
-        stacked = f"stack({len(links[table])}, {pointers}) AS (rule, parent, id)"
-        return book[table].selectExpr(f"'{table}' AS table_name", stacked)
-
-    pointers = union_all(pointers_of(table) for table in book if links[table])
+    links = [(table, *key) for table in book for key in foreign_keys(table) if key.parent in book]
+    pointers = union_all(
+        book[table]
+        .groupBy(*named(id=column))
+        .count()
+        .selectExpr(f"'{table}' AS table_name", f"'{column}' AS rule", f"'{parent}' AS parent", "*")
+        for table, column, parent in links
+    )
     ids = union_all(
         book[parent].selectExpr(f"'{parent}' AS parent", f"{primary_key(parent)} AS id")
-        for parent in parents
+        for parent in sorted({parent for _, _, parent in links})
     )
-    resolved = (
-        pointers.where("id IS NOT NULL")
-        .groupBy("table_name", "rule", "parent", "id")
-        .count()
-        .join(ids.selectExpr("*", "true AS found"), ["parent", "id"], "left")
-        .selectExpr("table_name", "rule", "IF(found, NULL, count) AS orphans")
+    orphans = (
+        pointers.join(ids.selectExpr("*", "true AS found"), ["parent", "id"], "left")
+        .where("id IS NOT NULL AND found IS NULL")
+        .select("table_name", "rule", "count")
     )
     every_key = literal_table(
-        spark,
-        {"table_name": "STRING", "rule": "STRING"},
-        [(table, key.column) for table in book for key in links[table]],
+        spark, {"table_name": "STRING", "rule": "STRING"}, [link[:2] for link in links]
     )
     return (
-        union_all([resolved, every_key])
+        union_all([orphans, every_key])
         .groupBy("table_name", "rule")
-        .agg(*named(violations="coalesce(sum(orphans), 0)", missing_keys="count(orphans)"))
+        .agg(*named(violations="coalesce(sum(count), 0)", missing_keys="count(count)"))
     )

@@ -12,6 +12,7 @@ from tollbook.functions.money import percent, rate_percent, ratio, total
 from tollbook.model.rules import VALID
 from tollbook.operators.measures import FEES, payment_totals, roll_up, select_measures
 from tollbook.operators.usage import PROVIDER_RANK, primary_providers, provider_usage
+from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, read_tables
 
 _ACCOUNT_ATTRIBUTES = ["account_id", "email", "region", "business_segment", "company_size"]
@@ -31,12 +32,28 @@ def account_main_provider(spark: SparkSession, source: Source) -> DataFrame:
     ).orderBy(F.desc("revenue"), "account_id")
 
 
+def _is_leader(totals: DataFrame, measure: str, top: int) -> str:
+    """A condition for the accounts that rank highest by a measure, ties going to the lowest id.
+
+    The ranking needs one money column only. Everything else is then computed for these few ids.
+    """
+    leaders = totals.orderBy(F.desc(measure), "account_id").limit(top).select("account_id")
+    ids = ", ".join(str(account_id) for (account_id,) in leaders.collect())
+    return f"account_id IN ({ids})" if ids else "false"
+
+
 def top_clients_by_volume(spark: SparkSession, source: Source, *, top: int = 20) -> DataFrame:
     """The merchants with the most valid volume, their main provider and share of all volume."""
     payments, accounts, providers = read_tables(
         spark, source, "payments", "accounts", "payment_systems"
     )
-    usage = provider_usage(payments, payments="count(*)", fees="sum(client_fee_amount)")
+    known = payment_totals(payments.where(VALID), ["account_id"]).join(accounts, "account_id")
+    volumes = materialize(known.select("account_id", "gross_payment_volume"), "volumes")
+    is_leader = _is_leader(volumes, "gross_payment_volume", top)
+
+    usage = provider_usage(
+        payments.where(is_leader), payments="count(*)", fees="sum(client_fee_amount)"
+    )
     rank_if_known = f"IF(payment_system_name IS NOT NULL, {PROVIDER_RANK}, NULL)"
     clients = (
         usage.join(providers, "payment_system_id", "left")
@@ -49,13 +66,11 @@ def top_clients_by_volume(spark: SparkSession, source: Source, *, top: int = 20)
                 total_client_fees=total("sum(fees)"),
             )
         )
-        .join(accounts, "account_id")
+        .join(accounts.where(is_leader), "account_id")
+        .withColumn("all_volume", volumes.selectExpr(total("sum(gross_payment_volume)")).scalar())
     )
-    volumes = payment_totals(payments.where(VALID), ["account_id"])
-    everyone = roll_up(volumes.join(accounts, "account_id", "left_semi"), [])
-    leaders = clients.orderBy(F.desc("gross_payment_volume"), "account_id").limit(top)
     return select_measures(
-        leaders.withColumn("all_volume", everyone.select("gross_payment_volume").scalar()),
+        clients.orderBy(F.desc("gross_payment_volume"), "account_id"),
         *_ACCOUNT_ATTRIBUTES,
         "main_payment_system",
         "successful_payments",
@@ -71,23 +86,29 @@ def top_customers_by_revenue(spark: SparkSession, source: Source, *, top: int =
     payments, accounts, profiles = read_tables(
         spark, source, "payments", "accounts", "account_risk_profiles"
     )
+    valid = payments.where(VALID)
+
+    def described(totals: DataFrame) -> DataFrame:
+        return totals.join(accounts, "account_id").join(profiles, "account_id")
+
+    revenue = "platform_transaction_revenue"
+    is_leader = _is_leader(described(payment_totals(valid, ["account_id"])), revenue, top)
     routes = payment_totals(
-        payments.where(VALID),
+        valid.where(is_leader),
         ["account_id", "payment_system_id", "tariff_id"],
         first_payment_at="min(created_at)",
         last_payment_at="max(created_at)",
     )
-    per_account = roll_up(
+    leaders = roll_up(
         routes,
         ["account_id"],
-        payment_systems_used="CAST(size(collect_set(payment_system_id)) AS BIGINT)",
-        tariffs_used="CAST(size(collect_set(tariff_id)) AS BIGINT)",
+        payment_systems_used="count(DISTINCT payment_system_id)",
+        tariffs_used="count(DISTINCT tariff_id)",
         first_payment_at="min(first_payment_at)",
         last_payment_at="max(last_payment_at)",
     )
-    customers = per_account.join(accounts, "account_id").join(profiles, "account_id")
     return select_measures(
-        customers.orderBy(F.desc("platform_transaction_revenue"), "account_id").limit(top),
+        described(leaders).orderBy(F.desc(revenue), "account_id"),
         *_ACCOUNT_ATTRIBUTES,
         "account_status",
         "risk_level",

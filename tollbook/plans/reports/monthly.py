@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.columns import derive, named
 from tollbook.functions.money import percent, total
-from tollbook.model.rules import VALID
-from tollbook.operators.measures import FEES, select_measures, summarize, with_payment_month
+from tollbook.operators.measures import FEES, select_measures, with_payment_month
+from tollbook.plans.reports.summaries import summarize_ledger
 from tollbook.sources.tables import Source, read_table
 
 
 def monthly_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly traffic, success rate, fees, weighted rates and running totals."""
-    payments = with_payment_month(read_table(spark, source, "payments"))
     return select_measures(
-        summarize(payments, ["payment_month"]),
+        summarize_ledger(spark, source, ["payment_month"], all_attempts=True),
         "payment_month",
         "all_attempts",
         "successful_payments",
@@ -48,9 +47,8 @@ def monthly_status_mix(spark: SparkSession, source: Source) -> DataFrame:
 
 def revenue_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """What merchants took in each month, the commission they paid and what they kept."""
-    valid = with_payment_month(read_table(spark, source, "payments").where(VALID))
     return select_measures(
-        summarize(valid, ["payment_month"]),
+        summarize_ledger(spark, source, ["payment_month"]),
         "date_format(payment_month, 'yyyy-MM') AS payment_month",
         "successful_payments",
         "unique_clients",

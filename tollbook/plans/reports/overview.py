@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.functions.columns import derive, named
 from tollbook.functions.money import cents, percent
 from tollbook.model.rules import VALID
-from tollbook.operators.measures import FEES, select_measures, summarize
+from tollbook.operators.measures import FEES, select_measures
 from tollbook.operators.selection import exact_median
+from tollbook.plans.reports.summaries import summarize_ledger
 from tollbook.sources.tables import Source, read_table
 
 
 def headline_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The platform's economics in one row, with the exact median payment."""
-    valid = read_table(spark, source, "payments").where(VALID)
-    median = exact_median(valid, "amount")
+    median = exact_median(read_table(spark, source, "payments").where(VALID), "amount")
     return select_measures(
-        summarize(valid, [], distinct=["transacting_accounts", "payment_systems_used"]),
+        summarize_ledger(spark, source, [], ["transacting_accounts", "payment_systems_used"]),
         "successful_payments",
         "transacting_accounts",
         "payment_systems_used",

@@ -11,6 +11,7 @@ from tollbook.plans.providers.tier_reports import provider_tier_history
 from tollbook.plans.quality.audits import table_row_counts
 from tollbook.plans.quality.reconciliation import formula_reconciliation, surcharge_reconciliation
 from tollbook.plans.reports import customers, monthly, overview, providers, tariffs
+from tollbook.plans.reports.summaries import with_shared_totals
 from tollbook.session import run_concurrently
 from tollbook.sources.releases import publishing
 from tollbook.sources.tables import Source, literal_table, read_model
@@ -53,6 +54,8 @@ def publish_kpi_packs(
         raise ValueError(f"unknown pack {pack!r}; choose 'all' or one of {', '.join(PACKS)}")
     pack_of = {report: name for name in PACKS if pack in ("all", name) for report in PACKS[name]}
     book = read_model(spark, source)
+    if pack == "all":
+        book = with_shared_totals(book)
 
     with publishing(spark, output) as release:
 

@@ -5,24 +5,19 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.columns import named
 from tollbook.functions.money import percent, rate_percent, total
-from tollbook.model.rules import VALID
-from tollbook.operators.measures import (
-    FEES,
-    payment_totals,
-    select_measures,
-    summarize,
-    with_idle_members,
-)
-from tollbook.sources.tables import Source, read_table, read_tables
+from tollbook.operators.measures import FEES, select_measures, with_idle_members
+from tollbook.plans.reports.summaries import summarize_ledger
+from tollbook.sources.tables import Source, read_table
 
 _PROVIDER = ["payment_system_id"]
 
 
 def provider_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Traffic, success rate, fees and margin of every provider, idle ones included."""
-    payments, providers = read_tables(spark, source, "payments", "payment_systems")
+    providers = read_table(spark, source, "payment_systems")
+    traffic = summarize_ledger(spark, source, _PROVIDER, all_attempts=True)
     return select_measures(
-        with_idle_members(providers, summarize(payments, _PROVIDER), _PROVIDER),
+        with_idle_members(providers, traffic, _PROVIDER),
         "payment_system_id",
         "payment_system_name",
         "provider_type",
@@ -42,8 +37,8 @@ def provider_kpis(spark: SparkSession, source: Source) -> DataFrame:
 
 def provider_volume_share(spark: SparkSession, source: Source) -> DataFrame:
     """Each provider's share of the valid volume that went through known providers."""
-    payments, providers = read_tables(spark, source, "payments", "payment_systems")
-    volumes = payment_totals(payments.where(VALID), _PROVIDER).join(providers, _PROVIDER)
+    providers = read_table(spark, source, "payment_systems")
+    volumes = summarize_ledger(spark, source, _PROVIDER, distinct=[]).join(providers, _PROVIDER)
     share = percent("gross_payment_volume", total("sum(gross_payment_volume) OVER ()"))
     return volumes.selectExpr(
         "payment_system_name", "gross_payment_volume", f"{share} AS payment_volume_share_pct"
@@ -52,9 +47,9 @@ def provider_volume_share(spark: SparkSession, source: Source) -> DataFrame:
 
 def revenue_by_provider(spark: SparkSession, source: Source) -> DataFrame:
     """Merchants' takings, average payment, commission and commission rate by provider."""
-    payments, providers = read_tables(spark, source, "payments", "payment_systems")
+    providers = read_table(spark, source, "payment_systems")
     return select_measures(
-        summarize(payments.where(VALID), _PROVIDER).join(providers, _PROVIDER),
+        summarize_ledger(spark, source, _PROVIDER).join(providers, _PROVIDER),
         "payment_system_name AS payment_system",
         "successful_payments",
         "unique_clients",

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.columns import named
 from tollbook.functions.money import rate_percent
-from tollbook.model.rules import VALID
-from tollbook.operators.measures import FEES, select_measures, summarize, with_idle_members
-from tollbook.sources.tables import Source, read_tables
+from tollbook.operators.measures import FEES, select_measures, with_idle_members
+from tollbook.plans.reports.summaries import summarize_ledger
+from tollbook.sources.tables import Source, read_table, read_tables
 
 
 def tariff_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Transaction economics by the tariff a payment was booked under, idle tariffs included."""
-    payments, tariffs = read_tables(spark, source, "payments", "tariffs")
+    tariffs = read_table(spark, source, "tariffs")
     distinct = ["transacting_accounts", "payment_systems_used"]
-    traffic = summarize(payments.where(VALID), ["tariff_id"], distinct)
+    traffic = summarize_ledger(spark, source, ["tariff_id"], distinct)
     return select_measures(
         with_idle_members(tariffs, traffic, ["tariff_id"]),
         "tariff_id",
@@ -34,12 +34,12 @@ def tariff_kpis(spark: SparkSession, source: Source) -> DataFrame:
 
 def tariff_provider_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Listed rates against actual traffic and margin for every tariff and provider."""
-    payments, conditions, tariffs, providers = read_tables(
-        spark, source, "payments", "tariff_payment_conditions", "tariffs", "payment_systems"
+    conditions, tariffs, providers = read_tables(
+        spark, source, "tariff_payment_conditions", "tariffs", "payment_systems"
     )
     pair = ["tariff_id", "payment_system_id"]
     listed = conditions.join(tariffs, "tariff_id").join(providers, "payment_system_id")
-    matrix = with_idle_members(listed, summarize(payments.where(VALID), pair), pair)
+    matrix = with_idle_members(listed, summarize_ledger(spark, source, pair), pair)
     return select_measures(
         matrix.orderBy("tariff_id", "payment_system_name"),
         "tariff_name",

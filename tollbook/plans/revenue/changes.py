@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.columns import derive
 from tollbook.functions.money import ratio, total
-from tollbook.model.rules import VALID
-from tollbook.operators.measures import payment_totals, summarize, with_payment_month
 from tollbook.operators.months import with_previous_month
-from tollbook.sources.tables import Source, read_table
+from tollbook.plans.reports.summaries import summarize_ledger
+from tollbook.sources.tables import Source
 
 # Each metric as a fraction of two monthly totals, with the unit that its change is stated in.
 _METRICS = {
@@ -27,12 +26,11 @@ def monthly_driver_tree(spark: SparkSession, source: Source) -> DataFrame:
 
     Metrics stay exact fractions until the end, so a change never comes from rounded values.
     """
-    valid = with_payment_month(read_table(spark, source, "payments").where(VALID))
     fractions = ", ".join(
         f"'{metric}', {_hundredths(above)}, {_hundredths(below)}, '{unit}'"
         for metric, (above, below, unit) in _METRICS.items()
     )
-    metrics = summarize(valid, ["payment_month"]).selectExpr(
+    metrics = summarize_ledger(spark, source, ["payment_month"]).selectExpr(
         "payment_month",
         f"stack({len(_METRICS)}, {fractions}) AS (metric, above, below, change_unit)",
     )
@@ -60,8 +58,7 @@ def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
 
     The volume effect is the added volume at last month's margin; the margin effect is the rest.
     """
-    valid = with_payment_month(read_table(spark, source, "payments").where(VALID))
-    months = payment_totals(valid, ["payment_month"]).selectExpr(
+    months = summarize_ledger(spark, source, ["payment_month"], distinct=[]).selectExpr(
         "payment_month", "gross_payment_volume AS volume", "platform_transaction_revenue AS revenue"
     )
     at_old_margin = "(volume - previous.volume) * previous.revenue"

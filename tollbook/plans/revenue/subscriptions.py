@@ -94,7 +94,7 @@ def subscription_revenue_movements(
         )
     )
     prices = derive(
-        attach_period(month_ends, periods, at="instant", spread_by="revenue_month"),
+        attach_period(month_ends, periods, at="instant", event_id="revenue_month"),
         price="coalesce(monthly_price, 0)",
         old_price=(
             "coalesce(lag(monthly_price) OVER (PARTITION BY account_id ORDER BY revenue_month), 0)"
