@@ -39,6 +39,7 @@ _NUDGES = [
 ]
 _AMOUNTS = ["-1.00", "0", "0.01", "1.00", "1.00", "1.01", "0.50", "10", "10", "-10", "987654321.99"]
 _RATES = ["0", "0.000001", "0.014", "0.015005", "0.025", "0.025", "0.025002", "-0.01", "1"]
+_PRICES = ["0", "0.01", "199.99", "-5", "0"]
 _STATUSES = 5 * ["succeeded"] + 4 * ["failed"] + ["refunded", "pending", "SUCCEEDED", "failed "]
 
 
@@ -167,8 +168,13 @@ def awkward_book(seed: int) -> dict[str, list[dict]]:
             for number, floor in enumerate([0, *random.choices([-10, 0, 1, 2, 10, 11, 20], k=4)])
         ],
         "tariffs": [
-            {"tariff_id": key, "tariff_name": f"plan {9 - key}", "monthly_price": price, "is_active": key != 2}
-            for key, price in zip(_TARIFFS, random.sample(["0", "0.01", "199.99", "-5", "0"], 4), strict=True)
+            {
+                "tariff_id": key,
+                "tariff_name": f"plan {9 - key}",
+                "monthly_price": price,
+                "is_active": key != 2,
+            }
+            for key, price in zip(_TARIFFS, random.sample(_PRICES, len(_TARIFFS)), strict=True)
         ],
         "tariff_payment_conditions": [
             {

@@ -19,7 +19,7 @@ _TYPES = {
     schemas.TEXT: (pa.string(), str, "text"),
     schemas.FLAG: (pa.bool_(), bool, False),
     schemas.DATE: (pa.date32(), lambda value: date.fromisoformat(str(value)), "2024-01-01"),
-    schemas.TIME: (pa.timestamp("us"), lambda value: datetime.fromisoformat(str(value)), "2024-01-15"),
+    schemas.TIME: (pa.timestamp("us"), lambda at: datetime.fromisoformat(str(at)), "2024-01-15"),
     schemas.MONEY: (pa.decimal128(18, 2), Decimal, 0),
     schemas.PRICE: (pa.decimal128(14, 2), Decimal, 0),
     schemas.RATE: (pa.decimal128(7, 6), Decimal, 0),

@@ -1,9 +1,10 @@
 import json
+from decimal import Decimal
 
 import pytest
 
+from tests.support.delivery import SOUND_DELIVERY
 from tests.support.results import rows_of
-from tests.test_loading import SOUND_DELIVERY
 from tollbook.catalog import JOBS
 from tollbook.cli import main
 from tollbook.sources.releases import Release
@@ -31,13 +32,28 @@ def test_csv_files_are_loaded_and_then_reported_on(spark, tmp_path, output, caps
 
 def test_options_reach_the_job(book, capsys):
     source = book(payments=[{}], accounts=[{"created_at": "2024-01-01"}])
-    assert main(["platform_profit_and_loss", "--input", source, "--fixed-monthly-cost", "7000"]) == 0
+    overhead = ["--fixed-monthly-cost", "7000"]
+    assert main(["platform_profit_and_loss", "--input", source, *overhead]) == 0
     assert "7305.00" in capsys.readouterr().out
     cut = ["--cuts", "0.25", "0.5", "--as-of", "2024-01-02"]
     assert main(["split_account_periods", "--input", source, *cut]) == 0
     assert "2024-01-01 06:00:00" in capsys.readouterr().out
 
 
+def test_a_rate_card_in_a_file_is_laid_over_the_book(spark, book, tmp_path, output):
+    source = book(payments=[{"amount": "1000", "tariff_id": 5}], rate_offers=[{}])
+    offer = {"tier_floors": [0, 500], "cost_rates": [0.02, 0.0151], "client_rates": [0.03]}
+    card = {
+        "rate_offers": [{"payment_system_id": 1} | offer],
+        "tariffs": [{"tariff_id": 5, "tariff_name": "A", "monthly_price": 9.9, "description": ""}],
+    }
+    file = tmp_path / "card.json"
+    file.write_text(json.dumps(card))
+    assert main(["rate_offer_what_if", "--input", str(file), source, "--output", output]) == 0
+    result = Release(spark, output)["rate_offer_what_if"]
+    assert rows_of(result, "offered_revenue") == [(Decimal("14.90"),)]
+
+
 def test_a_failed_gate_ends_with_an_error(awkward, capsys):
     gate = ["dataset_expectations", "--input", awkward, "--strict", "--expected-rows", "tariffs=9"]
     assert main(gate) == 1

@@ -87,7 +87,8 @@ def test_the_forecast_beats_repeating_last_month(spark, request, data):
         volumes[row["payment_system_id"], row["created_at"].date().replace(day=1)] += row["amount"]
 
     error = naive_error = 0
-    for provider, month, _, actual, forecast, _ in month_end_volume_forecast(spark, folder).collect():
+    forecasts = month_end_volume_forecast(spark, folder).collect()
+    for provider, month, _, actual, forecast, _ in forecasts:
         assert actual == volumes[provider, month]
         error += abs(forecast - actual)
         naive_error += abs(volumes[provider, (month - timedelta(1)).replace(day=1)] - actual)
@@ -164,20 +165,25 @@ def test_the_scorecard_is_the_least_squares_fit(spark, sample, book, output, pai
     if pairs:
         source = book(
             accounts=[{"business_segment": a, "company_size": b} for a, b in pairs],
-            account_risk_profiles=[{"account_id": n, "risk_score": f"0.{n**3}"} for n in range(1, 7)],
+            account_risk_profiles=[
+                {"account_id": n, "risk_score": f"0.{n**3}"} for n in range(1, 7)
+            ],
         )
-    scores = {row["account_id"]: row["risk_score"] for row in read_rows(source, "account_risk_profiles")}
+    profiles = read_rows(source, "account_risk_profiles")
+    scores = {row["account_id"]: row["risk_score"] for row in profiles}
     assessed = [
         (row["business_segment"], row["company_size"], float(scores[row["account_id"]]))
         for row in read_rows(source, "accounts")
-        if row["account_id"] in scores and None not in (row["business_segment"], row["company_size"])
+        if row["account_id"] in scores
+        and None not in (row["business_segment"], row["company_size"])
     ]
     categories = sorted({(factor, row[factor]) for row in assessed for factor in (0, 1)})
-    design = np.array([[row[factor] == value for factor, value in categories] for row in assessed], float)
+    design = np.array([[row[at] == value for at, value in categories] for row in assessed], float)
     best = design @ np.linalg.lstsq(design, [row[2] for row in assessed])[0]
     expected = {row[:2]: value for row, value in zip(assessed, best, strict=True)}
 
-    fitted = {row[:2]: row.fitted_score for row in fit_risk_scorecard(spark, source, output).collect()}
+    result = fit_risk_scorecard(spark, source, output).collect()
+    fitted = {row[:2]: row.fitted_score for row in result}
     assert fitted == pytest.approx(expected, abs=1e-8)
     weights = dict(Release(spark, output)["scorecard_weights"].collect())
     for (segment, size), score in fitted.items():
@@ -202,5 +208,5 @@ def test_clusters_are_tight_and_repeatable(spark, sample):
 
 
 def test_a_lone_merchant_forms_one_cluster(spark, book):
-    source = book(payments=[{"amount": "2"}, {"amount": "3"}, {"amount": "0", "payment_system_id": 2}])
+    source = book(payments=[{"amount": "2"}, {"amount": "3"}, {"payment_system_id": 2}])
     assert rows_of(merchant_behaviour_clusters(spark, source)) == [(1, 2, 5, 1, 0)]

@@ -40,14 +40,20 @@ def test_merging_the_same_feed_again_changes_nothing(spark, book, output):
     assert rows_of(Release(spark, output)["quarantined_versions"], "payment_id") == [(3,)]
 
     feed = read_table(spark, source, "payment_attempts")
-    again = merge_attempts_into_ledger(spark, {"payments": merged, "payment_attempts": feed}, output)
+    again = merge_attempts_into_ledger(
+        spark, {"payments": merged, "payment_attempts": feed}, output
+    )
     assert rows_of(again) == [(*row[:-1], "unchanged") for row in rows_of(merged)]
 
 
 def test_a_later_append_adds_only_what_is_new(spark, book, output):
     source = book(
         payments=[{"payment_id": 10}],
-        payment_attempts=[{"payment_id": 10}, {"payment_id": 70}, {"payment_id": 80, "created_at": JANUARY}],
+        payment_attempts=[
+            {"payment_id": 10},
+            {"payment_id": 70},
+            {"payment_id": 80, "created_at": JANUARY},
+        ],
     )
     first = append_payments_with_ids(spark, source, output)
     assert rows_of(first, "payment_id", "source_payment_id") == [(11, 80), (12, 70)]
@@ -111,7 +117,12 @@ def test_a_payment_that_moves_again_leaves_the_month_it_was_restated_into(spark,
 def test_the_checked_ledger_is_stored_by_month_without_its_bad_rows(spark, book, output):
     rates = {"client_fee_rate": "0.03", "provider_cost_rate": "0.02", "platform_margin_rate": "0.5"}
     source = book(
-        payments=[rates, {"created_at": MARCH}, {"account_id": None, "amount": "-1"}, {"tariff_id": 9}],
+        payments=[
+            rates,
+            {"created_at": MARCH},
+            {"account_id": None, "amount": "-1"},
+            {"tariff_id": 9},
+        ],
         accounts=[{}],
         payment_systems=[{}],
         tariffs=[{}],

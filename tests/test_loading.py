@@ -9,12 +9,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support.csv_by_hand import read_record, split_fields, typed_value
+from tests.support.delivery import SOUND_DELIVERY
 from tests.support.results import in_order, rows_of
 from tests.support.tables import read_rows, write_tables
 from tollbook.errors import StorageError
 from tollbook.functions.csv_text import is_plain, split_record, typed_field
 from tollbook.model import rules, schemas
-from tollbook.model.schemas import MODEL, MONTHLY_PRICING, delivered_columns, primary_key
+from tollbook.model.schemas import MODEL, delivered_columns, primary_key
 from tollbook.plans.loading.deliveries import read_delivery
 from tollbook.plans.loading.export import export_model_csv
 from tollbook.plans.loading.reload import reload_model_from_csv
@@ -27,26 +28,14 @@ ODD_TEXTS = [
     *["0", "-0", "+7", "007", "2.0", " 1", "1 ", "1\n", "١", "1_000", "0x1F", "1d", "-", "."],
     *["9223372036854775807", "9223372036854775808", "-9223372036854775808"],
     *["0.0019999999999999983", "0.005", "-0.005", ".5", "5.", "6.8e-05", "1E+2", "1e", "e1", "nan"],
-    *["Infinity", "9.9999995", "9.9999994", "9999999999999999.995", "0e99", "1e400", "1e-999999999"],
+    *["Infinity", "9.9999995", "9.9999994", "9999999999999999.995"],
+    *["0e99", "1e400", "1e-999999999"],
     *["2024-02-29", "2023-02-29", "0000-01-01", "2024-1-1", "2024-03-10 02:30:00"],
     *["2024-01-01 24:00:00", "2024-01-01T00:00:00", "2024-01-01 00:00:00Z", "2024-01-01 00:00"],
     *["2024-01-01 00:00:00.", "2024-01-01 23:59:59.999999999", "2024-01-01 00:00:60"],
     *["true", "FALSE", "tRuE", "t", "yes", "falſe"],
 ]
 
-SOUND_DELIVERY = {
-    "accounts": ['1,a@x.example,2024-01-01 00:00:00," Port, ""Old""\r\nTown\\",saas,small,active,'],
-    "payment_systems": ['2,bank,acquirer,3e-2,"two\n\nparagraphs",é😀,True'],
-    "payment_system_volume_tiers": ["3,2,A,0,,0.02"],
-    "tariffs": ["4,Plus,100,text,true"],
-    "tariff_payment_conditions": ["5,4,2,0.028,0.0019999999999999983"],
-    "subscriptions": ["6,1,4,2024-01-01 00:00:00,2024-01-01 00:00:00,2025-01-01 00:00:00,active"],
-    "account_risk_profiles": ["7,1,low,0.1,0.001,0.01,0,2024-01-01 00:00:00"],
-    MONTHLY_PRICING: ["8,2,2024-01-01,100,3,0.02"],
-    "payments": ["9,1,2,4,8,2024-01-02 00:00:00,100,0.028,0.02,0,2.8,2,0.8,97.2,succeeded,False"],
-    "checkout_requests": [],
-}
-
 
 def delivery(number: int, **additions: list[str]) -> list[dict]:
     return [
@@ -71,7 +60,8 @@ def damaged(sample, tmp_path_factory):
     def tampered(text: str) -> str:
         if random.random() < 0.5:
             cut = random.randrange(len(text) + 1)
-            return text[:cut] + random.choice(['"', '""', ",", "\n", "\r", "\\", "", ""]) + text[cut:]
+            intruder = random.choice(['"', '""', ",", "\n", "\r", "\\", "", ""])
+            return text[:cut] + intruder + text[cut:]
         fields = text.split(",")
         place = random.randrange(len(fields))
         quoted = f'"{fields[place]}"'
@@ -114,10 +104,8 @@ def key_holders(by_hand: list) -> Counter:
 
 def test_values_are_typed_strictly(spark):
     kinds = [schemas.ID, schemas.MONEY, schemas.RATE, schemas.DATE, schemas.TIME, schemas.FLAG]
-    formulas = [
-        typed_field(f"({split_record('text', f'array({kind!r})', is_plain('text', [kind]))})[0]", kind)
-        for kind in kinds
-    ]
+    fields = {k: split_record("text", f"array('{k}')", is_plain("text", [k])) for k in kinds}
+    formulas = [typed_field(f"({fields[kind]})[0]", kind) for kind in kinds]
     texts = literal_table(spark, {"text": "STRING"}, zip(ODD_TEXTS))
     for text, *values in texts.selectExpr("text", *formulas).collect():
         assert values == [or_none(typed_value, text, kind) for kind in kinds], text
@@ -143,7 +131,7 @@ def test_typed_loads_agree_with_reading_by_hand(spark, damaged, by_hand, output,
     assert rows_of(loaded) == in_order(expected)
     quarantine = Release(spark, output)[f"quarantined_{table}_records"]
     assert rows_of(quarantine.dropna(), "record_id") == in_order(refused)
-    assert {"broken_quoting", "field_count"} < {reason for (reason,) in rows_of(quarantine, "reason")}
+    assert {("broken_quoting",), ("field_count",)} < set(rows_of(quarantine, "reason"))
 
 
 def test_key_violations_agree_with_counting_by_hand(spark, damaged, by_hand):
@@ -178,7 +166,8 @@ def breaks_row_rule(table: str, row: dict) -> bool:
                 and (closed_at is None or closed_at > row["created_at"])
             )
         case "payment_system_volume_tiers":
-            return filled.get("max_monthly_volume", Decimal("Infinity")) <= row["min_monthly_volume"]
+            ceiling = filled.get("max_monthly_volume", Decimal("Infinity"))
+            return ceiling <= row["min_monthly_volume"]
         case "subscriptions":
             ordered = row["purchased_at"] <= row["valid_from"] < row["paid_till"]
             return not ordered or row["status"] not in ("active", "expired", "cancelled")
@@ -187,7 +176,7 @@ def breaks_row_rule(table: str, row: dict) -> bool:
         case "checkout_requests":
             return row["status"] not in ("new", "in_progress", "approved", "rejected")
         case "payments":
-            client, provider, platform, net = (row[name] for name in row if name.endswith("_amount"))
+            client, provider, platform, net = (row[name] for name in row if "_amount" in name)
             is_valid = row["status"] == "succeeded" and not row["is_deleted"]
             return not (
                 row["status"] in ("succeeded", "failed", "refunded", "pending")
@@ -215,7 +204,8 @@ def test_the_reload_report_agrees_with_checking_by_hand(strained_spark, damaged,
 
     counts = {(number, table): [0, 0, 0] for number in (1, 2, 3, 4, 9, 10) for table in MODEL}
     for number, table, _, row in by_hand:
-        for place, counted in enumerate([True, not row, bool(row) and violates(number, table, row)]):
+        verdicts = [True, not row, bool(row) and violates(number, table, row)]
+        for place, counted in enumerate(verdicts):
             counts[number, table][place] += counted
     flawed = {number for (number, _), (_, *faults) in counts.items() if any(faults)}
     accepted = {number for number, *_ in by_hand} - flawed
@@ -249,7 +239,7 @@ def test_a_delivery_replaces_all_tables_or_none(spark, book, output):
     assert rows_of(published["payments"], "platform_margin_rate") == [(Decimal("0.008"),)]
     assert published.notes["live_delivery"] == 1
     assert published.notes["next_ids"] == {
-        table: max((read_record(text, table)[primary_key(table)] for text in records), default=0) + 1
+        table: read_record(records[-1], table)[primary_key(table)] + 1 if records else 1
         for table, records in SOUND_DELIVERY.items()
     }
 
@@ -257,11 +247,13 @@ def test_a_delivery_replaces_all_tables_or_none(spark, book, output):
 def test_files_are_cut_into_records_across_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
-    files = SOUND_DELIVERY | {"accounts": [f"{n}{SOUND_DELIVERY['accounts'][0]}" for n in range(30)]}
+    [account] = SOUND_DELIVERY["accounts"]
+    files = SOUND_DELIVERY | {"accounts": [f"{n}{account}" for n in range(30)]}
     for table, records in files.items():
         (tmp_path / f"{table}.csv").write_bytes("\r\n".join(["header", *records, ""]).encode())
 
-    records = rows_of(read_delivery(session, str(tmp_path), 1), "target_table", "record_no", "record_text")
+    delivered = read_delivery(session, str(tmp_path), 1)
+    records = rows_of(delivered, "target_table", "record_no", "record_text")
     assert [(table, text) for table, number, text in records if number != 1] == [
         (table, text) for table in sorted(files) for text in files[table]
     ]
@@ -273,13 +265,15 @@ def test_an_incomplete_delivery_is_not_read(spark, tmp_path):
 
 
 def test_the_export_reads_back_unchanged(spark, awkward, output):
-    totals = {table: figures for table, *figures in export_model_csv(spark, awkward, output).collect()}
+    report = export_model_csv(spark, awkward, output)
+    totals = {table: figures for table, *figures in report.collect()}
     folders = Release(spark, output).attachments
     for table, stored in read_model(spark, awkward).items():
-        rows = [[None if cell == "" else cell for cell in row.values()] for row in read_rows(awkward, table)]
+        source_rows = read_rows(awkward, table)
+        rows = [[None if cell == "" else cell for cell in row.values()] for row in source_rows]
         assert rows_of(read_csv(spark, folders[f"{table}.csv"], stored.schema)) == in_order(rows)
 
-        cells = [(kind, cell) for row in rows for kind, cell in zip(MODEL[table].values(), row, strict=True)]
+        cells = [cell for row in rows for cell in zip(MODEL[table].values(), row, strict=True)]
         filled = [(kind, cell) for kind, cell in cells if cell is not None]
         assert totals[table] == [
             len(rows),

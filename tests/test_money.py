@@ -21,7 +21,8 @@ def test_ratio_is_the_exact_quotient_rounded_once(spark, scale):
     def money(digits: int) -> Decimal:
         return Decimal(random.randint(-(10**digits), 10**digits)).scaleb(-2)
 
-    pairs = [(money(n), money(m)) for n, m in [(2, 1), (9, 3), (18, 2), (26, 24)] for _ in range(300)]
+    magnitudes = 300 * [(2, 1), (9, 3), (18, 2), (26, 24)]
+    pairs = [(money(above), money(below)) for above, below in magnitudes]
     quotients = literal_table(spark, {"a": TOTAL, "b": TOTAL}, pairs).selectExpr(
         "a", "b", ratio("a", "b", scale, precision=28)
     )

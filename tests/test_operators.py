@@ -9,7 +9,7 @@ import pytest
 from tests.support.results import in_order, rows_of
 from tollbook import settings
 from tollbook.operators.numbering import next_free_id, with_row_numbers
-from tollbook.operators.periods import attach_period
+from tollbook.operators.periods import PERIOD_COLUMNS, attach_period
 from tollbook.operators.selection import exact_median, values_at_ranks
 from tollbook.operators.sequences import Sequences, running_max, running_min, running_sum
 from tollbook.operators.skew import find_hot_keys, lookup_join
@@ -29,7 +29,8 @@ def skewed_facts(session, rows: int):
 
 def test_only_overfull_keys_are_hot(strained_spark):
     facts = skewed_facts(strained_spark, 30_000)
-    hot_keys = {key for (key,) in facts.where(find_hot_keys(facts, ["key"]).condition).select("key").collect()}
+    hot_rows = facts.where(find_hot_keys(facts, ["key"]).condition)
+    hot_keys = {key for (key,) in hot_rows.select("key").collect()}
     assert {7, None} <= hot_keys and len(hot_keys) < 40
     assert find_hot_keys(facts, ["payment_id"]) is None
 
@@ -103,7 +104,7 @@ def test_the_latest_covering_period_is_in_force(session):
         return max(covering)[1] if covering else None
 
     key, time = "BIGINT", "TIMESTAMP_NTZ"
-    period_columns = {"account_id": key, "subscription_id": key, "valid_from": time, "paid_till": time}
+    period_columns = dict(zip(PERIOD_COLUMNS, [key, key, time, time], strict=True))
     result = attach_period(
         literal_table(session, {"payment_id": key, "account_id": key, "created_at": time}, events),
         literal_table(session, period_columns | {"tariff_id": key}, periods),
@@ -141,7 +142,7 @@ def test_values_at_ranks_are_exact_over_all_64_bits(spark):
         (["1.00", "1.01"], "1.01"),
         (["-1.00", "-1.01"], "-1.01"),
         (["5", "5", "5", "9999999999999999.99"], "5"),
-        (["9999999999999999.97", "9999999999999999.98", "9999999999999999.99"], "9999999999999999.98"),
+        ([f"9999999999999999.{cents}" for cents in (97, 98, 99)], "9999999999999999.98"),
     ],
 )
 def test_exact_median(spark, amounts, median):

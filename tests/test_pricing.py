@@ -12,7 +12,7 @@ from tollbook.plans.pricing.risk_scoring import score_risk_profiles
 from tollbook.plans.pricing.run import monthly_pricing, price_load_and_report, price_payments
 from tollbook.sources.releases import Release
 
-FEES = ["client_fee_amount", "payment_system_fee_amount", "platform_fee_amount", "merchant_net_amount"]
+FEES = [name for name in delivered_columns("payments") if name.endswith("_amount")]
 
 TERMS = {
     "subscriptions": [{"paid_till": "2024-06-01"}, {"account_id": 2}],
@@ -96,7 +96,8 @@ def test_the_whole_flow_survives_a_failed_load(spark, book, output, monkeypatch)
     assert margins == [(1, Decimal("0.004")), (2, Decimal("0.011")), (3, Decimal("0.004"))]
     for table in ("payments", MONTHLY_PRICING):
         files = Path(published.attachments[f"{table}.csv"]).glob("*.csv")
-        assert {file.read_text().split("\n")[0] for file in files} == {",".join(delivered_columns(table))}
+        headers = {file.read_text().split("\n")[0] for file in files}
+        assert headers == {",".join(delivered_columns(table))}
 
 
 def test_accounts_off_the_scorecard_are_set_aside(spark, book, output):

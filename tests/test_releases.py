@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -69,9 +70,15 @@ def test_a_table_that_no_row_is_routed_to_is_empty(spark, output):
     assert release["none"].columns == ["label"] and release["none"].isEmpty()
 
 
-def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
-    [file] = materialize(numbers(spark, 1, 1, "a"), "test").inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+def test_intermediate_tables_lie_in_the_checkpoint_folder_until_the_job_ends(spark, output):
+    outside = materialize(numbers(spark, 1, 1, "a"), "test")
+    with publishing(spark, output) as release:
+        inside = materialize(outside, "test")
+        [file] = [Path(urlparse(location).path) for location in inside.inputFiles()]
+        assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        release.write("table", inside)
+    assert not file.exists()
+    assert rows_of(release["table"]) == rows_of(outside) == [(1, "a")]
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -10,6 +10,7 @@ from tollbook.catalog import JOBS, plain_sql
 from tollbook.errors import DataError
 from tollbook.plans.merchants.advice import tariff_break_even
 from tollbook.plans.merchants.lifecycle import split_account_periods
+from tollbook.plans.providers.costing import graduated_provider_cost
 from tollbook.plans.quality.audits import dataset_expectations
 from tollbook.plans.reports.packs import PACKS, publish_kpi_packs
 from tollbook.plans.revenue.changes import monthly_driver_tree, revenue_bridge
@@ -31,7 +32,7 @@ def test_every_report_of_every_pack_is_published_whole(spark, request, output, d
         assert (row_count, volume_total) == (len(rows), sum(volumes) if volumes else None)
 
 
-def test_a_failing_report_keeps_its_whole_pack_from_being_published(spark, awkward, output, monkeypatch):
+def test_a_failing_report_holds_back_its_whole_pack(spark, awkward, output, monkeypatch):
     def broken_report(spark, source):
         raise DataError("broken")
 
@@ -41,18 +42,48 @@ def test_a_failing_report_keeps_its_whole_pack_from_being_published(spark, awkwa
     assert not Release(spark, output)
 
 
+def test_a_month_whose_growth_came_mostly_from_margin(spark, book):
+    months = [
+        ("2023-08-01", "4047841345.58", "17579554.88"),
+        ("2023-09-01", "4336316035.71", "22318248.81"),
+    ]
+    columns = ["created_at", "amount", "platform_fee_amount"]
+    source = book(payments=[dict(zip(columns, month, strict=True)) for month in months])
+    effects = rows_of(revenue_bridge(spark, source), "volume_effect", "margin_effect")
+    assert effects == [(Decimal("1252829.89"), Decimal("3485864.04"))]
+
+    # The rounded rates differ by 0.081, the exact ones by 0.080.
+    tree = monthly_driver_tree(spark, source).where("metric = 'margin_rate'")
+    [margin] = rows_of(tree, "previous_value", "current_value", "change")
+    assert margin == (Decimal("0.434"), Decimal("0.515"), Decimal("0.080"))
+
+
+def test_graduated_pricing_charges_each_band_at_its_own_rate(spark, book):
+    bands = [(0, 10**8, "0.050"), (10**8, 5 * 10**8, "0.047"), (5 * 10**8, None, "0.044")]
+    columns = ["min_monthly_volume", "max_monthly_volume", "provider_cost_rate"]
+    source = book(
+        payments=[{"amount": "595202678.64"}],
+        payment_system_volume_tiers=[dict(zip(columns, band, strict=True)) for band in bands],
+    )
+    costs = rows_of(graduated_provider_cost(spark, source), "whole_volume_cost", "graduated_cost")
+    assert costs == [(Decimal("26188917.86"), Decimal("27988917.86"))]
+
+
 def test_revenue_changes_are_exact_at_very_large_volumes(spark, book):
     largest = Decimal("8000000000000000")
+    later = {"created_at": "2024-02-01", "amount": largest, "platform_fee_amount": largest / 250}
     source = book(
         payments=[
             {"amount": largest, "platform_fee_amount": largest / 200},
-            *2 * [{"created_at": "2024-02-01", "amount": largest, "platform_fee_amount": largest / 250}],
+            later,
+            later,
         ]
     )
     [bridge] = rows_of(revenue_bridge(spark, source))
     assert bridge == (date(2024, 2, 1), largest * 3 / 1000, largest / 200, -largest / 500)
     changes = dict(rows_of(monthly_driver_tree(spark, source), "metric", "change"))
-    assert (changes["revenue"], changes["volume"], changes["margin_rate"]) == (60, 100, Decimal("-0.1"))
+    assert (changes["revenue"], changes["volume"]) == (60, 100)
+    assert changes["margin_rate"] == Decimal("-0.1")
 
 
 def test_a_tariff_breaks_even_where_its_discount_pays_its_price(spark, book):

@@ -22,8 +22,14 @@ def cost_rate(tiers: list[dict], provider: int, volume: Decimal) -> Decimal | No
 
 def test_a_small_market_reaches_the_best_of_all_assignments(spark, book):
     flows = [(1, 900), (2, 100), (2, 500), (3, 40)]
-    bands = [(1, 0, 1000, "0.02"), (1, 1000, None, "0.015"), (2, 0, 500, "0.025"), (2, 500, None, "0.01")]
-    band_columns = ["payment_system_id", "min_monthly_volume", "max_monthly_volume", "provider_cost_rate"]
+    bands = [
+        (1, 0, 1000, "0.02"),
+        (1, 1000, None, "0.015"),
+        (2, 0, 500, "0.025"),
+        (2, 500, None, "0.01"),
+    ]
+    bounds = ["min_monthly_volume", "max_monthly_volume"]
+    band_columns = ["payment_system_id", *bounds, "provider_cost_rate"]
     source = book(
         payments=[
             {"account_id": n, "payment_system_id": provider, "amount": amount}
@@ -46,7 +52,8 @@ def test_a_small_market_reaches_the_best_of_all_assignments(spark, book):
             loads[provider] += amount
         return sum(load * cost_rate(tiers, provider, load) for provider, load in loads.items())
 
-    plan = rows_of(tier_aware_rerouting(spark, source, lanes=64), "account_id", "to_payment_system_id")
+    rerouted = tier_aware_rerouting(spark, source, lanes=64)
+    plan = rows_of(rerouted, "account_id", "to_payment_system_id")
     assert tuple(provider for _, provider in plan) == min(product([1, 2, 3], repeat=4), key=cost)
 
 

@@ -17,7 +17,7 @@ from tollbook.streaming.totals import stream_merchant_balances
 
 
 @pytest.mark.parametrize("stream", SUBJECTS["Streams"], ids=lambda stream: stream.__name__)
-def test_a_stream_resumes_without_losing_or_repeating_rows(spark, book, output, monkeypatch, stream):
+def test_a_stream_resumes_and_counts_every_row_once(spark, book, output, monkeypatch, stream):
     tables = awkward_book(seed=11)
     feed = "payments" if stream is stream_monthly_kpis else "payment_attempts"
     rows = [{"payment_id": number} | row for number, row in enumerate(tables.pop(feed))]
@@ -39,7 +39,8 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, book, output,
     for crash, arrivals in [(crash_before_publishing, []), (crash_after_publishing, [1, 2])]:
         for third in arrivals:
             add_file(source, feed, rows[third::3])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+        interrupted = pytest.raises(StreamingQueryException, match="Interrupted")
+        with monkeypatch.context() as patch, interrupted:
             patch.setattr(Draft, "commit", crash)
             catch_up()
         catch_up()

@@ -1,4 +1,4 @@
-"""The command line. Every job is a command, and its keyword arguments are that command's options."""
+"""The command line. Every job is a command, with its keyword arguments as options."""
 
 import argparse
 import dataclasses
@@ -12,12 +12,13 @@ from typing import get_args, get_origin
 from pyspark.sql import SparkSession
 
 from tollbook.catalog import JOBS, SUBJECTS, Job, purpose
-from tollbook.errors import StorageError, TollbookError
+from tollbook.errors import DataError, StorageError, TollbookError
 from tollbook.plans.loading.deliveries import read_delivery
 from tollbook.plans.loading.reload import reload_model_from_csv
 from tollbook.session import build_session
 from tollbook.sources.releases import Release, publishing
-from tollbook.sources.tables import open_folders
+from tollbook.sources.scratch import temporary_scratch
+from tollbook.sources.tables import open_inputs
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -41,33 +42,40 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     job, spark = arguments.job, _session(arguments)
-    source = open_folders(spark, arguments.input)
+    source = open_inputs(spark, arguments.input)
     options = {option.name: _option_value(option, arguments) for option in _options_of(job)}
-    if _publishes(job):
-        result = job(spark, source, arguments.output, **options)
-    else:
-        result = job(spark, source, **options)
-        if arguments.output:
+    with temporary_scratch(spark):
+        if _publishes(job):
+            result = job(spark, source, arguments.output, **options)
+        elif arguments.output:
             with publishing(spark, arguments.output) as release:
-                result = release.write(job.__name__, result)
-    result.show(arguments.rows, truncate=False)
+                result = release.write(job.__name__, job(spark, source, **options))
+        else:
+            result = job(spark, source, **options)
+        result.show(arguments.rows, truncate=False)
 
 
 def _load(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     delivery_no = Release(spark, arguments.output).notes.get("live_delivery", 0) + 1
-    records = read_delivery(spark, arguments.csv, delivery_no)
-    report = reload_model_from_csv(spark, {"csv_records": records}, arguments.output)
+    with temporary_scratch(spark):
+        records = read_delivery(spark, arguments.csv, delivery_no)
+        report = reload_model_from_csv(spark, {"csv_records": records}, arguments.output)
     report.show(arguments.rows, truncate=False)
     if report.where("accepted").isEmpty():
-        raise TollbookError("the delivery was refused; see the table refused_records")
+        raise DataError("the delivery was refused; see the table refused_records")
 
 
 def _show(arguments: argparse.Namespace) -> None:
     release = Release(_session(arguments), arguments.output)
     if arguments.table is None:
-        contents = {"release": release.number, "tables": list(release), "notes": release.notes}
-        print(json.dumps(contents | {"attachments": release.attachments}, indent=2))
+        contents = {
+            "release": release.number,
+            "tables": {table: release.folders(table) for table in release},
+            "attachments": release.attachments,
+            "notes": release.notes,
+        }
+        print(json.dumps(contents, indent=2))
     elif arguments.table in release:
         release[arguments.table].show(arguments.rows, truncate=False)
     else:
@@ -101,7 +109,7 @@ def _build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command = commands.add_parser(name, parents=[shared], description=inspect.getdoc(job))
         command.add_argument(
-            "--input", nargs="+", required=True, help="folders of tables; the first with one wins"
+            "--input", nargs="+", required=True, help="folders or JSON files; earlier ones win"
         )
         command.add_argument("--output", required=_publishes(job), help="folder to publish to")
         for option in _options_of(job):

@@ -34,7 +34,7 @@ def attach_period(
     sizes = periods.groupBy(*_ACCOUNT).agg(
         *named(periods="count(*)", size=f"sum({row_bytes(periods)})")
     )
-    most, size = sizes.selectExpr("coalesce(max(periods), 0)", "coalesce(sum(size), 0)").collect()[0]
+    [(most, size)] = sizes.selectExpr("max(periods)", "sum(size)").fillna(0).collect()
 
     def join_stretches(some_events: DataFrame, few_periods: DataFrame) -> DataFrame:
         return lookup_join(
@@ -81,7 +81,8 @@ def _stretches(periods: DataFrame, terms: list[str]) -> DataFrame:
 def _divide(rows: DataFrame, crowded: DataFrame, row_id: str) -> tuple[DataFrame, DataFrame]:
     """The rows of the usual accounts, and those of the crowded ones."""
     marked = lookup_join(rows, crowded, _ACCOUNT, "left", spread_by=row_id)
-    return marked.where("_crowded IS NULL").drop("_crowded"), marked.where("_crowded").drop("_crowded")
+    usual = marked.where("_crowded IS NULL")
+    return usual.drop("_crowded"), marked.where("_crowded").drop("_crowded")
 
 
 def _changes_of_terms(periods: DataFrame, terms: list[str], most_periods: int) -> DataFrame:
@@ -101,7 +102,11 @@ def _changes_of_terms(periods: DataFrame, terms: list[str], most_periods: int) -
         edges.groupBy("subscription_id")
         .agg(*named(opening="min(edge)", closing="max(edge)"))
         .selectExpr("*", level)
-        .selectExpr("*", "shiftright(opening - 1, level) + 1 AS low", "shiftright(closing, level) - 1 AS high")
+        .selectExpr(
+            "*",
+            "shiftright(opening - 1, level) + 1 AS low",
+            "shiftright(closing, level) - 1 AS high",
+        )
         .where("low <= high")
         .selectExpr("opening", "level", "stack(2, low, high) AS cell")
         .groupBy("level", "cell")
@@ -110,8 +115,9 @@ def _changes_of_terms(periods: DataFrame, terms: list[str], most_periods: int) -
     cells = edges.selectExpr(*_ACCOUNT, "time", "edge", level).selectExpr(
         "*", "shiftright(edge, level) AS cell"
     )
+    claims = materialize(claims, "claims")
     winners = (
-        lookup_join(cells, materialize(claims, "claims"), ["level", "cell"], "left", spread_by="edge")
+        lookup_join(cells, claims, ["level", "cell"], "left", spread_by="edge")
         .groupBy(*_ACCOUNT, "time", "edge")
         .agg(*named(opening="max(opening)"))
     )

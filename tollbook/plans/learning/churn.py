@@ -19,13 +19,14 @@ _SNAPSHOTS = [HORIZON_MONTHS * step for step in (1, 2, 3, 4)]
 _LOOKBACK_MONTHS = [1, 2, 3, 6, 12]
 
 
-def _usual(months: int) -> str:
-    """The payments one would expect in the last months, at the pace of the last year."""
-    return f"payments_12 * least({months}, age) / least(12, age)"
+def _pace(months: int) -> str:
+    """The last months' payments against those expected at the pace of the whole last year."""
+    expected = f"payments_12 * least({months}, age) / least(12, age)"
+    return f"ln((payments_{months} + 0.5) / ({expected} + 0.5))"
 
 
 _FEATURES = {
-    **{f"pace_{n}": f"ln((payments_{n} + 0.5) / ({_usual(n)} + 0.5))" for n in _LOOKBACK_MONTHS[:-1]},
+    **{f"pace_{months}": _pace(months) for months in _LOOKBACK_MONTHS[:-1]},
     "traffic": "log1p(payments_12)",
     "idle": "IF(payments_3 = 0, 1, 0)",
     "tenure": "log1p(age)",
@@ -49,12 +50,12 @@ def churn_prediction(
     """
     tables = read_tables(spark, source, "accounts", "payments", "account_risk_profiles")
     today = month_of(date_literal(cutoff))
-    snapshots = materialize(_snapshots(*tables, today), "snapshots")
-    history = derive(snapshots.where(f"as_of < {today}"), label="INT(churned)", weight="1")
-    model = LogisticModel.fit(history, list(_FEATURES), prior=20)
-
     with publishing(spark, output) as release:
+        snapshots = materialize(_snapshots(*tables, today), "snapshots")
+        history = derive(snapshots.where(f"as_of < {today}"), label="INT(churned)", weight="1")
+        model = LogisticModel.fit(history, list(_FEATURES), prior=20)
         release.write("churn_model", model.to_table(spark))
+
         scores = snapshots.where(f"as_of = {today}").selectExpr(
             "account_id", "churned", f"{model.probability} AS churn_probability"
         )

@@ -48,14 +48,14 @@ def payment_failure_model(
         **_FEATURES,
     )
     is_past = f"created_at < {time_literal(cutoff)}"
-    examples = materialize(
+    history = (
         described.where(is_past)
         .groupBy("payment_system_id", *_FEATURES, *named(label="INT(failed)"))
-        .agg(*named(weight="count(*)")),
-        "examples",
+        .agg(*named(weight="count(*)"))
     )
 
     with publishing(spark, output) as release:
+        examples = materialize(history, "examples")
         effects = release.write("provider_failure_effects", _provider_effects(examples))
         model = LogisticModel.fit(
             examples.join(effects, "payment_system_id"), [*_FEATURES, "provider_effect"], prior=20

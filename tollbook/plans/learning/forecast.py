@@ -12,10 +12,13 @@ DAYS_SEEN = 15
 
 _RECENT_MONTHS = """OVER (PARTITION BY payment_system_id ORDER BY pricing_month
                           ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)"""
-_ALL_EARLIER_MONTHS = "OVER (ORDER BY pricing_month RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_ALL_EARLIER_MONTHS = """OVER (ORDER BY pricing_month
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
-def month_end_volume_forecast(spark: SparkSession, source: Source, *, year: int = 2025) -> DataFrame:
+def month_end_volume_forecast(
+    spark: SparkSession, source: Source, *, year: int = 2025
+) -> DataFrame:
     """Each provider's month-end volume and tier as forecast after day 15, for a year's months.
 
     The rest of a month is a blend of two guesses: that the month keeps its own daily pace, and

@@ -74,10 +74,10 @@ def evaluate(scored: DataFrame, outcome: str, probability: str) -> dict[str, flo
         negatives += misses
         positives += step.positives
         expected += step.expected
-    rows = negatives + positives
+    rows, pairs = negatives + positives, negatives * positives
     return {
         "rows": rows,
-        "area_under_roc": ordered_pairs / (negatives * positives) if negatives * positives else None,
+        "area_under_roc": ordered_pairs / pairs if pairs else None,
         "observed_share": positives / rows if rows else None,
         "predicted_share": expected / rows if rows else None,
     }

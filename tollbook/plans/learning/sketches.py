@@ -55,4 +55,4 @@ def approx_amount_quantiles(
         f"{clamp(f'estimates[{position}]', 'smallest', 'largest')} AS {name}"
         for position, name in enumerate(_QUANTILES)
     )
-    return months.selectExpr("payment_system_id", "payment_month", "successful_payments", *quantiles)
+    return months.selectExpr("* EXCEPT (estimates, smallest, largest)", *quantiles)

@@ -21,7 +21,13 @@ from tollbook.sources.tables import Source, read_tables
 PAYMENTS = "restated_payments"
 PRICING = "restated_monthly_pricing"
 
-_FIGURES = ["booked_volume", "restated_volume", "booked_cost", "volume_tier_id", "provider_cost_rate"]
+_FIGURES = [
+    "booked_volume",
+    "restated_volume",
+    "booked_cost",
+    "volume_tier_id",
+    "provider_cost_rate",
+]
 
 
 def restate_touched_months(
@@ -72,7 +78,7 @@ def _within(column: str, months: Sequence[date]) -> str:
 
 
 def _pending(months: DataFrame, stored: Release) -> DataFrame:
-    """The touched provider-months that are not stored yet, and the stored ones that are outdated."""
+    """The touched provider-months that are not stored yet, and the stored ones now outdated."""
     if PRICING not in stored:
         return months.where("is_touched")
     digests = stored[PRICING].selectExpr(*PROVIDER_MONTH, "digest AS stored_digest")

@@ -51,7 +51,8 @@ def type_records(records: DataFrame, tables: Sequence[str]) -> DataFrame:
     )
 
     null_columns = _by_table(
-        lambda table: array(f"IF({name} IS NULL, '{name}', NULL)" for name in layouts[table]), tables
+        lambda table: array(f"IF({name} IS NULL, '{name}', NULL)" for name in layouts[table]),
+        tables,
     )
     malformed = f"zip_with(filled, {null_columns}, (is_filled, name) -> IF(is_filled, name, NULL))"
     unreadable = f"""
@@ -68,9 +69,12 @@ def broken_row_rules() -> str:
     """A formula listing the required-field, length and value rules that a typed record breaks."""
 
     def broken_in(table: str) -> str:
-        kinds = row_rules(table).items()
         return all_labels(
-            {f"{kind}:{name}": breaks(rule) for kind, rules in kinds for name, rule in rules.items()}
+            {
+                f"{kind}:{name}": breaks(rule)
+                for kind, rules in row_rules(table).items()
+                for name, rule in rules.items()
+            }
         )
 
     return _by_table(broken_in)

@@ -30,11 +30,12 @@ def reload_model_from_csv(
     each table's next free id.
     """
     records = read_table(spark, source, "csv_records")
-    typed = type_records(records, list(MODEL))
-    checked = derive(typed, faults=f"IF(unreadable IS NULL, {broken_row_rules()}, array(unreadable))")
-    staged = materialize(checked.drop("record_text"), "typed-records")
-
+    checked = derive(
+        type_records(records, list(MODEL)),
+        faults=f"IF(unreadable IS NULL, {broken_row_rules()}, array(unreadable))",
+    )
     with publishing(spark, output) as release:
+        staged = materialize(checked.drop("record_text"), "typed-records")
         faults = materialize(_faults(staged), "faults")
         refused = release.write("refused_records", records.join(faults, "record_id"))
         report = release.write("load_report", _report(records, refused))

@@ -54,7 +54,7 @@ def checkout_request_adoption(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def tariff_break_even(spark: SparkSession, source: Source) -> DataFrame:
-    """The monthly volume at which a tariff's discount pays its price, and how often it is reached."""
+    """The monthly volume at which a tariff's discount pays its price, and how often it is met."""
     conditions, tariffs, payments = read_tables(
         spark, source, "tariff_payment_conditions", "tariffs", "payments"
     )
@@ -106,7 +106,8 @@ def tariff_recommendation(spark: SparkSession, source: Source) -> DataFrame:
         f"count(*) {account} AS providers_used",
     )
     merchant = ["account_id", "billed_months", "current_tariff_id"]
-    fees = unrounded("IF(count(listed_rate) = max(providers_used), sum(volume * listed_rate), NULL)")
+    lists_all = "count(listed_rate) = max(providers_used)"
+    fees = unrounded(f"IF({lists_all}, sum(volume * listed_rate), NULL)")
     quotes = derive(
         traffic.join(listed_rates(conditions), "payment_system_id", "left")
         .groupBy(*merchant, "tariff_id")
@@ -130,7 +131,7 @@ def tariff_recommendation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def provider_recommendation(spark: SparkSession, source: Source) -> DataFrame:
-    """A cheaper provider of the same type as a merchant's primary that succeeds at least as often."""
+    """A cheaper provider of the same type as a merchant's primary, and no less reliable."""
     payments, providers, conditions = read_tables(
         spark, source, "payments", "payment_systems", "tariff_payment_conditions"
     )

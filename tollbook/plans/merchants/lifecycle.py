@@ -55,14 +55,15 @@ def split_account_periods(
 def count_transitions(subscriptions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Known accounts' periods, counted by company size, the tariff before and their own tariff."""
     periods = subscriptions.select("account_id", "valid_from", "subscription_id", "tariff_id")
+    move = {"from_tariff_id": "previous.tariff_id", "to_tariff_id": "tariff_id"}
     return (
         Sequences.of(periods, ["account_id"], ["valid_from", "subscription_id"])
         .preceding(previous=running_max("struct(valid_from, subscription_id, tariff_id)"))
         .rows()
-        .groupBy("account_id", *named(from_tariff_id="previous.tariff_id", to_tariff_id="tariff_id"))
+        .groupBy("account_id", *named(**move))
         .count()
         .join(accounts, "account_id")
-        .groupBy("company_size", "from_tariff_id", "to_tariff_id")
+        .groupBy("company_size", *move)
         .agg(*named(transitions="sum(count)"))
     )
 
@@ -87,9 +88,8 @@ def tariff_mix_projection(spark: SparkSession, source: Source, *, renewals: int
     )
     known = subscriptions.join(tariffs, "tariff_id", "left_semi")
     moves = count_transitions(known, accounts).where("from_tariff_id IS NOT NULL")
-    chances = moves.selectExpr(
-        "company_size",
-        f"struct(from_tariff_id, to_tariff_id, transitions / {_FROM_SAME_TARIFF} AS chance) AS move",
+    chances = derive(moves, chance=f"transitions / {_FROM_SAME_TARIFF}").selectExpr(
+        "company_size", "struct(from_tariff_id, to_tariff_id, chance) AS move"
     )
     members = (
         latest_subscriptions(known)

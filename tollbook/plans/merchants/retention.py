@@ -61,7 +61,7 @@ def monthly_account_churn(
     first_month: date = FIRST_MONTH,
     last_month: date = LAST_MONTH,
 ) -> DataFrame:
-    """Merchants won and lost per month and company size, and the lost ones' last year of revenue."""
+    """Merchants won and lost per month and company size, and the yearly revenue lost with them."""
     accounts, payments = read_tables(spark, source, "accounts", "payments")
     first, last = (month_of(date_literal(month)) for month in (first_month, last_month))
     lives = accounts.where("closed_at IS NULL OR closed_at > created_at").selectExpr(

@@ -31,7 +31,7 @@ def risk_surcharge_coverage(spark: SparkSession, source: Source) -> DataFrame:
 def refund_rate_monitor(
     spark: SparkSession, source: Source, *, window_days: int = 90, min_payments: int = 10
 ) -> DataFrame:
-    """The days on which a merchant's trailing refund rate is over twice what its profile expects."""
+    """The days on which a merchant's trailing refund rate is over twice what is expected of it."""
     payments, profiles = read_tables(spark, source, "payments", "account_risk_profiles")
     days = (
         payments.where("NOT is_deleted AND status IN ('succeeded', 'refunded')")

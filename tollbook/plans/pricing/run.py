@@ -41,7 +41,9 @@ def monthly_pricing(
     return release[MONTHLY_PRICING]
 
 
-def pricing_rejects(spark: SparkSession, source: Source, *, include_idle: bool = False) -> DataFrame:
+def pricing_rejects(
+    spark: SparkSession, source: Source, *, include_idle: bool = False
+) -> DataFrame:
     """The payments in the feed that cannot be priced, each with the reason."""
     _, assessed = _assess_feed(spark, source, include_idle)
     return assessed.where("reason IS NOT NULL").select("payment_id", "reason")

@@ -72,7 +72,7 @@ def attach_client_rate(
 
 
 def attach_cost_rate(payments: DataFrame, months: DataFrame) -> DataFrame:
-    """Add each payment's row of `price_months`, which should be stored so that its size is known."""
+    """Add each payment's row of `price_months`. Store those first, so Spark knows their size."""
     return with_pricing_month(payments).join(months, PROVIDER_MONTH, "left")
 
 

@@ -21,7 +21,8 @@ def graduated_provider_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Provider cost if each band charged its own rate, against one rate for the whole volume."""
     in_band = "least(monthly_volume, band.max_monthly_volume) - band.min_monthly_volume"
     band_cost = f"greatest({in_band}, 0) * band.provider_cost_rate"
-    graduated = f"aggregate(bands, {unrounded('0')}, (cost, band) -> {unrounded(f'cost + {band_cost}')})"
+    with_band = unrounded(f"cost + {band_cost}")
+    graduated = f"aggregate(bands, {unrounded('0')}, (cost, band) -> {with_band})"
     costs = ledger_tiers(spark, source).selectExpr(
         *PROVIDER_MONTH,
         "monthly_volume",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbook.functions.columns import derive, first_label, named
+from tollbook.functions.columns import first_label, named
 from tollbook.functions.money import total
 from tollbook.operators.sequences import Sequences, running_max, running_sum
 from tollbook.sources.tables import Source, read_table

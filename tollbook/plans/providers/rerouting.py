@@ -108,13 +108,13 @@ def _booked_lanes(
     markets = (
         providers.join(provider_bands(tiers), "payment_system_id", "left")
         .groupBy("provider_type")
-        .agg(*named(bands="map_from_entries(collect_list(struct(payment_system_id, bands)))"))
+        .agg(*named(bands=_by_provider("bands")))
     )
     rates = listed_rates(conditions)
     offers = (
         rates.join(providers.where("is_active"), "payment_system_id")
         .groupBy("tariff_id")
-        .agg(*named(offers="map_from_entries(collect_list(struct(payment_system_id, listed_rate)))"))
+        .agg(*named(offers=_by_provider("listed_rate")))
     )
     discounts = f"""transform_values(bands, (provider, _) ->
         CASE
@@ -141,6 +141,10 @@ def _booked_lanes(
     )
 
 
+def _by_provider(value: str) -> str:
+    return f"map_from_entries(collect_list(struct(payment_system_id, {value})))"
+
+
 def _make_best_moves(lanes: DataFrame, step: int) -> DataFrame:
     """Make the one move in each market that gains most, if any gains at least a cent.
 
@@ -149,12 +153,14 @@ def _make_best_moves(lanes: DataFrame, step: int) -> DataFrame:
     """
     # Lanes are few but costly to price, so Spark must not merge them into one task by size.
     tasks = min(lanes.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
+    by_market = lanes.repartition(tasks, *_MARKET)
     options = derive(
-        lanes.repartition(tasks, *_MARKET).selectExpr("*", "explode(discounts) AS (taker, discount)"),
+        by_market.selectExpr("*", "explode(discounts) AS (taker, discount)"),
         fee_loss="IF(taker = carrier, NULL, discount - discounts[carrier])",
     )
     market = f"PARTITION BY {', '.join(_MARKET)}"
-    queue = f"OVER ({market}, taker, carrier ORDER BY fee_loss NULLS LAST, volume, {', '.join(_LANE)})"
+    queue_order = f"fee_loss NULLS LAST, volume, {', '.join(_LANE)}"
+    queue = f"OVER ({market}, taker, carrier ORDER BY {queue_order})"
     queued = derive(
         options,
         taker_load=total(f"sum(IF(carrier = taker, volume, 0)) OVER ({market}, taker)"),

@@ -57,7 +57,10 @@ def tier_distribution(spark: SparkSession, source: Source) -> DataFrame:
 def tier_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The months in which a provider moved to another tier, with the old and the new rate."""
     months = with_previous_month(
-        ledger_tiers(spark, source), "pricing_month", ["monthly_volume", "tier"], "payment_system_id"
+        ledger_tiers(spark, source),
+        "pricing_month",
+        ["monthly_volume", "tier"],
+        by="payment_system_id",
     )
     return months.where("tier.volume_tier_id <> previous.tier.volume_tier_id").selectExpr(
         *PROVIDER_MONTH,

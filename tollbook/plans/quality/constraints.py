@@ -48,7 +48,7 @@ def stored_key_violations(spark: SparkSession, source: Source) -> DataFrame:
 def foreign_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Orphaned rows, and the distinct ids they point at, under every foreign key.
 
-    Each column's ids are counted first, so a hot id is one row when a single join resolves them all.
+    Each column's ids are counted first, so a hot id is one row when one join resolves them all.
     """
     book = read_model(spark, source)
     links = [(table, *key) for table in book for key in foreign_keys(table) if key.parent in book]

@@ -13,7 +13,7 @@ from tollbook.plans.quality.reconciliation import formula_reconciliation, surcha
 from tollbook.plans.reports import customers, monthly, overview, providers, tariffs
 from tollbook.plans.reports.summaries import with_shared_totals
 from tollbook.session import run_concurrently
-from tollbook.sources.releases import publishing
+from tollbook.sources.releases import Draft, publishing
 from tollbook.sources.tables import Source, literal_table, read_model
 
 PACKS = {
@@ -53,26 +53,25 @@ def publish_kpi_packs(
     if pack != "all" and pack not in PACKS:
         raise ValueError(f"unknown pack {pack!r}; choose 'all' or one of {', '.join(PACKS)}")
     pack_of = {report: name for name in PACKS if pack in ("all", name) for report in PACKS[name]}
-    book = read_model(spark, source)
-    if pack == "all":
-        book = with_shared_totals(book)
-
     with publishing(spark, output) as release:
-
-        def write(report) -> tuple[int, Decimal | None]:
-            rows, written = report(spark, book), Observation()
-            volume = total(f"sum({_VOLUME})" if _VOLUME in rows.columns else "NULL")
-            observed = rows.observe(written, *named(rows="count(*)", volume=volume))
-            release.write(report.__name__, observed)
-            return written.get["rows"], written.get["volume"]
-
-        log = [
-            (pack_of[report], report.__name__, *figures)
-            for report, figures in run_concurrently(spark, write, pack_of).items()
-        ]
+        book = read_model(spark, source)
+        if pack == "all":
+            book = with_shared_totals(book)
+        written = run_concurrently(
+            spark, lambda report: _write(release, report.__name__, report(spark, book)), pack_of
+        )
+        log = [(pack_of[report], report.__name__, *figures) for report, figures in written.items()]
         volumes = {name: volume for _, name, _, volume in log if name in _COMPLETE_REPORTS}
         if len(set(volumes.values())) > 1:
             raise DataError(f"reports disagree on the payment volume: {volumes}")
 
     columns = {"pack": "STRING", "report": "STRING", "row_count": "BIGINT", "volume_total": TOTAL}
     return literal_table(spark, columns, log)
+
+
+def _write(release: Draft, name: str, report: DataFrame) -> tuple[int, Decimal | None]:
+    """Write a report, and tell its row count and total volume as seen on the way to the files."""
+    seen = Observation()
+    volume = total(f"sum({_VOLUME})" if _VOLUME in report.columns else "NULL")
+    release.write(name, report.observe(seen, *named(rows="count(*)", volume=volume)))
+    return seen.get["rows"], seen.get["volume"]

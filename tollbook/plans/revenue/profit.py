@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.columns import clamp, derive, named
-from tollbook.functions.money import percent, total, total_or_zero
+from tollbook.functions.money import percent, total
 from tollbook.model.schemas import RATE
 from tollbook.operators.measures import payment_totals, with_payment_month
 from tollbook.plans.revenue.subscriptions import total_platform_revenue
@@ -39,7 +39,7 @@ class CostAssumptions:
 def platform_profit_and_loss(
     spark: SparkSession, source: Source, *, costs: CostAssumptions = CostAssumptions()
 ) -> DataFrame:
-    """Monthly net profit: all revenue less expected chargeback, dispute, fraud and running costs."""
+    """Monthly net profit: revenue less expected chargeback, dispute, fraud and running costs."""
     payments, profiles = read_tables(spark, source, "payments", "account_risk_profiles")
     traffic = payment_totals(with_payment_month(payments), ["payment_month", "account_id"])
 
@@ -60,11 +60,11 @@ def platform_profit_and_loss(
         .agg(*named(**{name: f"sum({cost})" for name, cost in lines.items()}))
     )
 
+    fixed = {"operating_costs": f"{costs.fixed_monthly_cost:f}"}
     revenue = total_platform_revenue(spark, source)
     statement = derive(
         revenue.join(monthly_costs, "revenue_month", "left"),
-        **{name: total_or_zero(name) for name in lines}
-        | {"operating_costs": total(f"coalesce(operating_costs, 0) + {costs.fixed_monthly_cost:f}")},
+        **{name: total(f"coalesce({name}, 0) + {fixed.get(name, 0)}") for name in lines},
     )
     total_costs = total(" + ".join(lines))
     net_profit = total(f"total_revenue - {total_costs}")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.functions.columns import derive, first_label, named, union_all
 from tollbook.functions.dates import FIRST_MONTH, LAST_MONTH, date_literal, month_of, month_range
 from tollbook.functions.money import ratio, total, total_or_zero
-from tollbook.operators.measures import payment_totals
+from tollbook.operators.measures import payment_totals, with_payment_month
 from tollbook.operators.months import fill_months
 from tollbook.operators.periods import PERIOD_COLUMNS, attach_period
 from tollbook.sources.tables import Source, read_tables
@@ -26,17 +26,22 @@ def total_platform_revenue(spark: SparkSession, source: Source) -> DataFrame:
     payments, subscriptions, tariffs = read_tables(
         spark, source, "payments", "subscriptions", "tariffs"
     )
-    monthly = payment_totals(derive(payments, revenue_month=month_of("created_at")), ["revenue_month"])
+    monthly = payment_totals(with_payment_month(payments), ["payment_month"])
     margins = monthly.selectExpr(
-        "revenue_month", f"{total_or_zero('platform_transaction_revenue')} AS margin"
+        "payment_month AS revenue_month",
+        f"{total_or_zero('platform_transaction_revenue')} AS margin",
     )
     # A period raises the sum of prices on its first day and lowers it on the day it ends, so it
     # takes two rows however many months it lasts.
     price_changes = (
         subscriptions.where("valid_from < paid_till")
         .join(tariffs, "tariff_id")
-        .selectExpr("stack(2, valid_from, monthly_price, paid_till, -monthly_price) AS (time, change)")
-        .selectExpr(f"{month_of('time')} AS revenue_month", "change", "day(time) - 1 AS days_before")
+        .selectExpr("monthly_price", "stack(2, valid_from, 1, paid_till, -1) AS (time, sign)")
+        .selectExpr(
+            f"{month_of('time')} AS revenue_month",
+            "sign * monthly_price AS change",
+            "day(time) - 1 AS days_before",
+        )
     )
     months = (
         union_all([fill_months(margins, "revenue_month"), price_changes])
@@ -90,7 +95,7 @@ def subscription_revenue_movements(
         .distinct()
         .selectExpr(
             "*",
-            "CAST(add_months(revenue_month, 1) AS TIMESTAMP_NTZ) - INTERVAL 1 MICROSECOND AS instant",
+            "add_months(revenue_month, 1)::TIMESTAMP_NTZ - INTERVAL 1 MICROSECOND AS instant",
         )
     )
     prices = derive(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,10 +29,11 @@ def run_concurrently(
 
     The first error is raised, and actions that have not started by then never do.
     """
+    futures = {}
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
-        }
+        for item in items:
+            with_job_settings = inheritable_thread_target(spark)(action)
+            futures[item] = pool.submit(copy_context().run, with_job_settings, item)
         finished, waiting = wait(futures.values(), return_when=FIRST_EXCEPTION)
         for future in waiting:
             future.cancel()

@@ -1,5 +1,7 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,6 +33,16 @@ class Folder:
         """Create a subfolder unless it exists."""
         self._system.mkdirs(self._locate(name))
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """A new, uniquely named subfolder that is removed again. Nothing else is ever removed."""
+        name = f"temporary-{uuid4().hex}"
+        self.make_folder(name)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._system.delete(self._locate(name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._locate(name))

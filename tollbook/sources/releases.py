@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tollbook.functions.columns import derive, named, union_all
 from tollbook.sources.files import Folder
-from tollbook.sources.scratch import scratch_folder
+from tollbook.sources.scratch import scratch_folder, temporary_scratch
 
 # A table that has grown to this many parts is rewritten as one before the next is added.
 MAX_PARTS = 16
@@ -66,6 +66,11 @@ class Release(Mapping[str, DataFrame]):
         standing = rows.join(last_replaced, key, "left").where("_part >= coalesce(_replaced_in, 0)")
         return standing.select(*schema.names)
 
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders behind a table: one, unless it was appended to or upserted into."""
+        parts = self._tables[name]["parts"]
+        return sorted({self._path(folder) for part in parts for folder in part.values()})
+
     @property
     def attachments(self) -> dict[str, str]:
         """The folders of what was published beside the tables, such as CSV files, by name."""
@@ -174,8 +179,10 @@ class Draft(Release):
 def publishing(spark: SparkSession, output: str | None) -> Iterator[Draft]:
     """A draft that is committed if the block ends without an error.
 
-    Without an output folder the job is a trial run, and publishes to fresh scratch space.
+    Intermediate tables made within the block are discarded with it. Without an output folder the
+    job is a trial run, and publishes to fresh scratch space.
     """
     draft = Draft(spark, output or scratch_folder(spark, "trial"))
-    yield draft
-    draft.commit()
+    with temporary_scratch(spark):
+        yield draft
+        draft.commit()

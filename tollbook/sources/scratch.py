@@ -1,28 +1,44 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.errors import StorageError
+from tollbook.sources.files import Folder
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
-def _shared_folder(spark: SparkSession) -> str:
+
+def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise StorageError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tollbook-"))
-    return context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise StorageError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tollbook-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/tollbook-{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path. All of one application's scratch data lies under one folder."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/tollbook-{application}/{label}-{uuid4().hex}"
+    return f"{_temporary_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Discard the scratch data that the block creates when it ends, so none of it may escape."""
+    with Folder(spark, _application_folder(spark)).temporary_subfolder() as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

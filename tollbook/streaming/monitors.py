@@ -18,7 +18,8 @@ def _keep_current(
     changes: DataFrame, output: str | None, pace: Pace, table: str, key: list[str]
 ) -> DataFrame:
     """Upsert the rows that each batch changes."""
-    return maintain(changes, output, pace, lambda draft, rows: draft.upsert(table, rows, key))[table]
+    release = maintain(changes, output, pace, lambda draft, rows: draft.upsert(table, rows, key))
+    return release[table]
 
 
 def stream_payment_status(

@@ -1,6 +1,7 @@
 """Feeding a stream into published tables so that every row takes effect exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,15 @@ from tollbook.sources.releases import Draft, Release, publishing
 from tollbook.sources.scratch import scratch_folder
 from tollbook.sources.tables import Source, literal_table, read_table
 
+# Without a watermark, state grows with the feed, so it must not live on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -46,21 +56,21 @@ def maintain(
     output = output or scratch_folder(spark, "trial")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        draft = Draft(spark, output)
-        if batch_id <= draft.notes.get("batch_id", -1):
+        if batch_id <= Release(spark, output).notes.get("batch_id", -1):
             # The batch still has to run, or Spark's own state would miss it.
             batch.write.format("noop").mode("append").save()
             return
-        update(draft, batch)
-        draft.notes["batch_id"] = batch_id
-        draft.commit()
+        with publishing(spark, output) as draft:
+            update(draft, batch)
+            draft.notes["batch_id"] = batch_id
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     if pace.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    query = writer.start(checkpointLocation=f"{output}/checkpoint")
+    with _default_settings(spark, _STATE_ON_DISK):
+        query = writer.start(checkpointLocation=f"{output}/checkpoint")
     try:
         query.awaitTermination()
     finally:
@@ -70,3 +80,16 @@ def maintain(
         with publishing(spark, output) as draft:
             update(draft, literal_table(spark, dict(stream.dtypes), []))
     return Release(spark, output)
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open. A stream keeps those it was started with."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -14,7 +14,7 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 
 def pending_spells(versions: DataFrame) -> DataFrame:
-    """For each payment that was ever pending: since when, and what first ended that, if anything."""
+    """For each payment that was ever pending: since when, and what first ended that, if so."""
     opened = (
         versions.where("is_open")
         .groupBy("payment_id")
