@@ -19,7 +19,7 @@ from tollbook.plans.learning.logistic import LogisticModel
 from tollbook.plans.learning.scorecard import fit_risk_scorecard
 from tollbook.plans.learning.sketches import approx_active_accounts, approx_amount_quantiles
 from tollbook.sources.releases import Release
-from tollbook.sources.tables import read_model
+from tollbook.sources.tables import literal_table, read_model
 
 
 @pytest.fixture(scope="module")
@@ -151,6 +151,18 @@ def test_failures_are_predicted_without_seeing_the_held_out_outcomes(spark, samp
     assert [row[3] for row in blind] == pytest.approx([row[3] for row in scores], abs=1e-9)
 
 
+def test_a_fit_is_sound_when_each_row_stands_for_billions_of_examples(spark):
+    chances = {size: 1 / (1 + np.exp(3 - 0.5 * size)) for size in range(5)}
+    examples = [
+        (size, label, round(1e10 * (chance if label else 1 - chance)))
+        for size, chance in chances.items()
+        for label in (0, 1)
+    ]
+    table = literal_table(spark, {"size": "INT", "label": "INT", "weight": "BIGINT"}, examples)
+    model = LogisticModel.fit(table, ["size"])
+    assert (model.intercept, model.weights["size"]) == pytest.approx((-3, 0.5), abs=0.001)
+
+
 @pytest.mark.parametrize(
     "pairs",
     [

@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame, Row
 
 from tollbook.functions.columns import named
 
-# A pass narrows the search by this factor. Buckets are logarithmic, so even values that span all
-# 64 bits with both signs give fewer than 90 times this many.
-_RESOLUTION = 1024
+# The first pass knows no range, so its buckets are logarithmic: some 22,000 cover all 64 bits.
+# Each later pass cuts the one bucket that matters into equal parts.
+_FIRST_BUCKET = "signum(DOUBLE(value)) * floor(256 * log1p(abs(DOUBLE(value))))"
+_PARTS = 50_000
 
 Number = int | Decimal
 
 
-def _histogram(values: DataFrame, origin: Number) -> list[Row]:
-    """Count the values in ascending buckets that widen with the distance from `origin`."""
-    offset = f"DOUBLE(value - ({origin}))" if origin else "DOUBLE(value)"
-    bucket = f"signum({offset}) * floor(log1p(abs({offset})) * {_RESOLUTION})"
+def _histogram(values: DataFrame, bucket: str) -> list[Row]:
     counts = values.groupBy(*named(bucket=bucket)).agg(
         *named(least="min(value)", greatest="max(value)", size="count(*)")
     )
@@ -33,7 +31,8 @@ def _descend(values: DataFrame, buckets: list[Row], ranks: list[int]) -> list[Nu
             found += [least if rank == 1 else greatest for rank in inside]
         else:
             narrowed = values.where(f"value >= {least} AND value <= {greatest}")
-            found += _descend(narrowed, _histogram(narrowed, least), inside)
+            part = f"floor({_PARTS} * DOUBLE(value - ({least})) / {greatest - least})"
+            found += _descend(narrowed, _histogram(narrowed, part), inside)
     return found
 
 
@@ -45,7 +44,7 @@ def values_at_ranks(rows: DataFrame, value: str, ranks: Callable[[int], list[int
     next one looks only inside the bucket that holds the position.
     """
     values = rows.selectExpr(f"{value} AS value").where("value IS NOT NULL")
-    buckets = _histogram(values, 0)
+    buckets = _histogram(values, _FIRST_BUCKET)
     return _descend(values, buckets, ranks(sum(bucket.size for bucket in buckets)))
 
 

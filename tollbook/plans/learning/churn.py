@@ -53,7 +53,7 @@ def churn_prediction(
     with publishing(spark, output) as release:
         snapshots = materialize(_snapshots(*tables, today), "snapshots")
         history = derive(snapshots.where(f"as_of < {today}"), label="INT(churned)", weight="1")
-        model = LogisticModel.fit(history, list(_FEATURES), prior=20)
+        model = LogisticModel.fit(history, list(_FEATURES))
         release.write("churn_model", model.to_table(spark))
 
         scores = snapshots.where(f"as_of = {today}").selectExpr(

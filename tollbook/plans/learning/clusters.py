@@ -15,6 +15,7 @@ _COORDINATES = {
     "size": "ln(DOUBLE(gross_payment_volume) / successful_payments)",
     "spread": "DOUBLE(payment_systems_used)",
 }
+_MIN_TASKS = 4
 _MERCHANTS_PER_TASK = 100_000
 
 
@@ -52,7 +53,7 @@ def merchant_behaviour_clusters(
         derive(merchants, **scaled)
     )
     # The seeding draws by partition and position, so both are fixed to make reruns agree.
-    tasks = 1 + moments.merchants // _MERCHANTS_PER_TASK
+    tasks = max(_MIN_TASKS, moments.merchants // _MERCHANTS_PER_TASK)
     arranged = points.repartition(tasks, "account_id").sortWithinPartitions("account_id")
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id")
     return model.fit(arranged).transform(points).select(*merchants.columns, "cluster_id")

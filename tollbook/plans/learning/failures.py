@@ -58,7 +58,7 @@ def payment_failure_model(
         examples = materialize(history, "examples")
         effects = release.write("provider_failure_effects", _provider_effects(examples))
         model = LogisticModel.fit(
-            examples.join(effects, "payment_system_id"), [*_FEATURES, "provider_effect"], prior=20
+            examples.join(effects, "payment_system_id"), [*_FEATURES, "provider_effect"]
         )
         release.write("failure_model", model.to_table(spark))
         scores = (

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import log
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.columns import named
@@ -14,6 +14,9 @@ from tollbook.sources.tables import literal_table
 _INTERCEPT = "(intercept)"
 _SCORE_STEPS = 10_000
 
+# How hard every weight is pulled towards 0. The pull fades as examples accumulate.
+_PRIOR_STRENGTH = 5
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -23,19 +26,17 @@ class LogisticModel:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], prior: float) -> "LogisticModel":
-        """Fit to rows with a `label` of 0 or 1 and a `weight`. Store them: they are read often.
+    def fit(cls, examples: DataFrame, features: Sequence[str]) -> "LogisticModel":
+        """Fit to rows with a `label` of 0 or 1, each standing for `weight` examples.
 
-        `prior` is the strength of the pull of every weight towards 0, which fades as examples
-        accumulate. Without examples of both classes the model is just their smoothed base rate.
+        Without examples of both classes the model is just their smoothed base rate.
         """
         totals = dict(examples.groupBy("label").sum("weight").collect())
         negatives, positives = totals.get(0, 0), totals.get(1, 0)
         if not (negatives and positives):
             return cls(log((positives + 0.5) / (negatives + 0.5)), {})
-        # Reweighted least squares needs a handful of passes where gradient descent needs dozens.
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=prior / (negatives + positives)
+        regression = LogisticRegression(
+            weightCol="weight", regParam=_PRIOR_STRENGTH / (negatives + positives)
         )
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         fitted = regression.fit(assembler.transform(examples))

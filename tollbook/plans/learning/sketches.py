@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.columns import clamp, named
+from tollbook.functions.money import cents, total
 from tollbook.model.rules import VALID
 from tollbook.operators.measures import with_payment_month
 from tollbook.sources.tables import Source, read_table
@@ -45,14 +46,14 @@ def approx_amount_quantiles(
     months = valid.groupBy("payment_system_id", "payment_month").agg(
         *named(
             successful_payments="count(*)",
-            estimates=f"percentile_approx(amount, array({levels}), {accuracy})",
+            estimates=f"percentile_approx(DOUBLE(amount), array({levels}), {accuracy})",
             smallest="min(amount)",
             largest="max(amount)",
         )
     )
     # The sketch holds floating-point numbers, which can stray past an amount of over 15 digits.
     quantiles = (
-        f"{clamp(f'estimates[{position}]', 'smallest', 'largest')} AS {name}"
+        f"{cents(clamp(total(f'estimates[{position}]'), 'smallest', 'largest'))} AS {name}"
         for position, name in enumerate(_QUANTILES)
     )
     return months.selectExpr("* EXCEPT (estimates, smallest, largest)", *quantiles)

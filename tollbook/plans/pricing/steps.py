@@ -12,6 +12,7 @@ from tollbook.functions.money import cents, total_or_zero
 from tollbook.model.rules import UNIQUE_KEYS, VALID
 from tollbook.model.schemas import RATE
 from tollbook.operators.periods import PERIOD_COLUMNS, attach_period
+from tollbook.operators.skew import lookup_join
 from tollbook.operators.tiers import PROVIDER_MONTH, assign_tiers, with_pricing_month
 from tollbook.plans.quality.counting import repeated_keys
 
@@ -61,8 +62,12 @@ def attach_client_rate(
 
     The surcharge travels with the subscription periods, so payments meet account data only once.
     """
-    terms = subscriptions.select(*PERIOD_COLUMNS, "tariff_id").join(
-        profiles.select("account_id", "risk_surcharge_rate"), "account_id", "left"
+    terms = lookup_join(
+        subscriptions.select(*PERIOD_COLUMNS, "tariff_id"),
+        profiles.select("account_id", "risk_surcharge_rate"),
+        ["account_id"],
+        "left",
+        spread_by="subscription_id",
     )
     listed = attach_period(payments, terms).join(
         listed_rates(conditions), ["tariff_id", "payment_system_id"], "left"

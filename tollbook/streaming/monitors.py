@@ -12,6 +12,17 @@ from tollbook.sources.tables import Source
 from tollbook.streaming.runner import Pace, maintain, read_stream
 
 _VERSION = ["payment_id", "updated_at"]
+_TASKS_PER_HOT_KEY = 32
+
+
+def _without_repeats(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Let each key through once, however late it comes again.
+
+    A stream's `dropDuplicates` thins nothing out before its shuffle, so a salted pass goes first
+    and shares a hot key's rows among several tasks.
+    """
+    salted = derive(stream, _salt=f"spark_partition_id() % {_TASKS_PER_HOT_KEY}")
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(key)
 
 
 def _keep_current(
@@ -26,7 +37,7 @@ def stream_payment_status(
     spark: SparkSession, source: Source, output: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep `payment_status` at each payment's latest version, through repeats and disorder."""
-    versions = read_stream(spark, source, "payment_attempts", pace).dropDuplicates(_VERSION)
+    versions = _without_repeats(read_stream(spark, source, "payment_attempts", pace), _VERSION)
     statuses = current_versions(versions, first_updated_at="min(updated_at)", versions="count(*)")
     return _keep_current(statuses, output, pace, "payment_status", ["payment_id"])
 
@@ -37,11 +48,9 @@ def stream_monthly_kpis(
     """Keep the dashboard's `monthly_figures` current as payments are booked, late ones included."""
     payments = with_payment_month(read_stream(spark, source, "payments", pace))
     # Streams have no distinct count. Each account is let through once per month, and counted.
-    first_sightings = (
-        payments.where(VALID).selectExpr("payment_month", "account_id AS newcomer").dropDuplicates()
-    )
+    sightings = payments.where(VALID).selectExpr("payment_month", "account_id AS newcomer")
     months = (
-        union_all([payments, first_sightings])
+        union_all([payments, _without_repeats(sightings, sightings.columns)])
         .groupBy("payment_month")
         .agg(
             *named(
@@ -68,10 +77,10 @@ def stream_provider_health(
         read_stream(spark, source, "payment_attempts", pace)
         .where("status IN ('succeeded', 'failed') AND is_deleted IS NOT TRUE")
         .select(*_VERSION, "payment_system_id", "status")
-        .dropDuplicates(_VERSION)
     )
     windows = (
-        outcomes.groupBy("payment_system_id", F.window("updated_at", "60 minutes", "15 minutes"))
+        _without_repeats(outcomes, _VERSION)
+        .groupBy("payment_system_id", F.window("updated_at", "60 minutes", "15 minutes"))
         .agg(*named(outcomes="count(*)", failures="count_if(status = 'failed')"))
         .selectExpr("payment_system_id", "window.start AS window_start", "outcomes", "failures")
     )

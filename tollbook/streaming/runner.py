@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.errors import StorageError
 from tollbook.model.schemas import TABLES, ddl
+from tollbook.operators.skew import lookup_join
 from tollbook.sources.releases import Draft, Release, publishing
-from tollbook.sources.scratch import scratch_folder
+from tollbook.sources.scratch import materialize, scratch_folder
 from tollbook.sources.tables import Source, literal_table, read_table
 
 # Without a watermark, state grows with the feed, so it must not live on the executors' heaps.
@@ -69,7 +70,9 @@ def maintain(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    with _default_settings(spark, _STATE_ON_DISK):
+    # Every partition commits its own state in every batch, so spare ones are costly.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _default_settings(spark, _STATE_ON_DISK | one_per_core):
         query = writer.start(checkpointLocation=f"{output}/checkpoint")
     try:
         query.awaitTermination()
@@ -82,6 +85,18 @@ def maintain(
     return Release(spark, output)
 
 
+def history_of(payments: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows of the given payments.
+
+    Ids rise over time, so filtering on their range lets the scan skip the older files.
+    """
+    ids = payments.select("payment_id").distinct()
+    [(lowest, highest)] = ids.selectExpr("min(payment_id)", "max(payment_id)").fillna(0).collect()
+    nearby = stored.where(f"payment_id >= {lowest} AND payment_id <= {highest}")
+    found = lookup_join(nearby, ids, ["payment_id"], "left_semi", spread_by="updated_at")
+    return materialize(found, "history")
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open. A stream keeps those it was started with."""

@@ -6,9 +6,8 @@ from tollbook.functions.columns import named
 from tollbook.functions.dates import epoch_micros
 from tollbook.operators.skew import lookup_join
 from tollbook.sources.releases import Draft
-from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source
-from tollbook.streaming.runner import Pace, maintain, read_stream
+from tollbook.streaming.runner import Pace, history_of, maintain, read_stream
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -57,20 +56,12 @@ def stream_stuck_pending(
 
     def update(draft: Draft, batch: DataFrame) -> None:
         has_history = "payment_versions" in draft
-        arrived = history = draft.append("payment_versions", batch)
-        mentioned = arrived.select("payment_id").distinct()
-        if has_history:
-            logged = lookup_join(
-                draft["payment_versions"],
-                mentioned,
-                ["payment_id"],
-                "left_semi",
-                spread_by="updated_at",
-            )
-            history = materialize(logged, "history")
+        arrived = draft.append("payment_versions", batch.distinct())
+        history = history_of(arrived, draft["payment_versions"]) if has_history else arrived
         suspects = pending_spells(history).where(
             f"resolved_at IS NULL OR {epoch_micros('resolved_at')} > {deadline}"
         )
+        mentioned = arrived.select("payment_id").distinct()
         draft.upsert("suspect_payments", suspects, ["payment_id"], replaces=mentioned)
 
         newest = f"greatest({epoch_micros('max(updated_at)')}, {_clock(draft)})"
@@ -85,8 +76,7 @@ def stream_stuck_pending(
         "status",
         "status = 'pending' AND is_deleted IS NOT TRUE AS is_open",
     )
-    release = maintain(versions, output, pace, lambda draft, batch: update(draft, batch.distinct()))
-    return release["stuck_payments"]
+    return maintain(versions, output, pace, update)["stuck_payments"]
 
 
 def _clock(draft: Draft) -> str:

@@ -17,7 +17,7 @@ from tollbook.plans.pricing.steps import HAS_USABLE_AMOUNT, attach_client_rate
 from tollbook.sources.releases import Draft
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, read_table, read_tables
-from tollbook.streaming.runner import Pace, maintain, read_stream
+from tollbook.streaming.runner import Pace, history_of, maintain, read_stream
 
 _CONTRIBUTIONS = "payment_contributions"
 
@@ -31,7 +31,7 @@ def _signed_changes(
         return derive(draft.upsert(_CONTRIBUTIONS, contribution(latest), ["payment_id"]), sign="1")
 
     latest = materialize(latest, "batch")
-    stored = materialize(draft[_CONTRIBUTIONS].join(latest, "payment_id", "left_semi"), "stored")
+    stored = history_of(latest, draft[_CONTRIBUTIONS])
     newer = latest.join(
         stored.selectExpr("payment_id", "updated_at AS stored_at"), "payment_id", "left"
     ).where("stored_at IS NULL OR updated_at > stored_at")
