@@ -68,7 +68,10 @@ def add_file(folder: Path | str, table: str, rows: list[dict]) -> None:
     """Add one more file to a table, as a feed does."""
     files = Path(folder) / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), files / f"{len(list(files.iterdir())):04d}.parquet")
+    name = f"{len(list(files.iterdir())):04d}.parquet"
+    # Spark ignores the file until it is complete and loses its underscore.
+    pq.write_table(arrow_table(table, rows), files / f"_{name}")
+    (files / f"_{name}").rename(files / name)
 
 
 def read_rows(folder: str, table: str) -> list[dict]:

@@ -46,21 +46,22 @@ def test_of_two_overlapping_runs_the_later_commit_fails(spark, output):
         slow.commit()
 
 
-def test_upserts_replace_and_clear_keys_and_survive_compaction(spark, output, monkeypatch):
-    monkeypatch.setattr(releases, "MAX_PARTS", 3)
-    steps = [
-        (numbers(spark, 1, 4, "a"), None),
-        (numbers(spark, 2, 2, "b"), numbers(spark, 2, 4, "cleared")),
-        (numbers(spark, 4, 5, "c"), None),
-        (numbers(spark, 5, 5, "d"), None),
-    ]
-    for rows, replaces in steps:
+def test_upserts_and_appends_survive_the_merging_of_parts(spark, output, monkeypatch):
+    monkeypatch.setattr(releases, "PARTS_PER_MERGE", 2)
+    # Each step: the first and last id that it writes, and the last id that it clears.
+    steps = [(1, 9, 9), (2, 2, 4), (4, 4, 6), (5, 5, 5), (7, 7, 8), (1, 1, 1)]
+    expected = {}
+    for label, (first, last, last_cleared) in zip("abcdef", steps, strict=True):
         with publishing(spark, output) as release:
-            release.upsert("table", rows, ["id"], replaces)
-
-    table = Release(spark, output)["table"]
-    assert rows_of(table) == [(1, "a"), (2, "b"), (4, "c"), (5, "d")]
-    assert len({Path(file).parent for file in table.inputFiles()}) == 2
+            cleared = numbers(spark, first, last_cleared, "") if last_cleared > last else None
+            release.upsert("table", numbers(spark, first, last, label), ["id"], cleared)
+            release.append("log", numbers(spark, 1, 1, label))
+        expected = {key: old for key, old in expected.items() if not first <= key <= last_cleared}
+        expected |= dict.fromkeys(range(first, last + 1), label)
+        assert rows_of(Release(spark, output)["table"]) == sorted(expected.items())
+
+    assert rows_of(release["log"]) == [(1, label) for label in "abcdef"]
+    assert len(release.folders("log")) == 3
 
 
 def test_a_table_that_no_row_is_routed_to_is_empty(spark, output):

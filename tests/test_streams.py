@@ -1,6 +1,8 @@
 """Arrival order, batching, stops and crashes do not change what a stream's table ends up as."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from random import Random
+from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,11 +11,11 @@ from tests.support.awkward import awkward_book
 from tests.support.results import assert_matches_sql, rows_of
 from tests.support.tables import add_file
 from tollbook.catalog import SUBJECTS, plain_sql
-from tollbook.sources.releases import Draft
+from tollbook.sources.releases import Draft, Release
 from tollbook.streaming.monitors import stream_monthly_kpis, stream_provider_health
 from tollbook.streaming.runner import Pace
 from tollbook.streaming.stuck_payments import stream_stuck_pending
-from tollbook.streaming.totals import stream_merchant_balances
+from tollbook.streaming.totals import stream_merchant_balances, stream_tier_tracker
 
 
 @pytest.mark.parametrize("stream", SUBJECTS["Streams"], ids=lambda stream: stream.__name__)
@@ -75,3 +77,26 @@ def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, output):
 
     add_file(tmp_path, "payment_attempts", [{}])
     assert stream_provider_health(spark, str(tmp_path), output).count() == 4
+
+
+def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, book, output):
+    source = book(payment_attempts=[{"amount": "5"}])
+
+    def wait_for_release(number: int) -> None:
+        deadline = monotonic() + 120
+        while Release(spark, output).number < number:
+            assert monotonic() < deadline and not running.done()
+            sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_tier_tracker, spark, source, output, pace=Pace(poll_seconds=1))
+        try:
+            wait_for_release(1)
+            add_file(source, "payment_attempts", [{"payment_id": 2, "amount": "7"}])
+            wait_for_release(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            while not wait([running], timeout=0.2).done:
+                for query in spark.streams.active:
+                    query.stop()
+    assert rows_of(running.result(), "successful_payments", "monthly_volume") == [(2, 12)]

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tollbook.catalog import JOBS, SUBJECTS, Job, purpose
@@ -16,9 +17,9 @@ from tollbook.errors import DataError, StorageError, TollbookError
 from tollbook.plans.loading.deliveries import read_delivery
 from tollbook.plans.loading.reload import reload_model_from_csv
 from tollbook.session import build_session
+from tollbook.sources.inputs import open_inputs
 from tollbook.sources.releases import Release, publishing
 from tollbook.sources.scratch import temporary_scratch
-from tollbook.sources.tables import open_inputs
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -26,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _build_parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except TollbookError as error:
+    except (TollbookError, AnalysisException) as error:
         print(f"tollbook: {error}", file=sys.stderr)
         return 1
     return 0

@@ -20,10 +20,8 @@ def as_rows(counts: DataFrame, label: str, value: str) -> DataFrame:
 
 def count_orphans(children: DataFrame, parents: DataFrame, key: str, name: str) -> DataFrame:
     """One row and column: the number of children whose key is null or has no parent."""
-    per_key = children.groupBy(key).count()
-    # An anti join would be moved below the count, and then shuffle every row of a hot key.
-    matched = per_key.join(parents.selectExpr(key, "true AS found"), key, "left")
-    return matched.agg(*named(**{name: "coalesce(sum(IF(found, 0, count)), 0)"}))
+    orphans = children.groupBy(key).count().join(parents, key, "left_anti")
+    return orphans.selectExpr(f"coalesce(sum(count), 0) AS {name}")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reducing the feed, which delivers a payment again whenever it changes, to what is current."""
+"""Reducing a history, such as a payment's versions in the feed, to what is current."""
 
 from pyspark.sql import DataFrame
 
@@ -17,3 +17,10 @@ def current_versions(attempts: DataFrame, **history: str) -> DataFrame:
         *named(version=f"max_by({version}, updated_at)", **history)
     )
     return latest.select("payment_id", "version.*", *history)
+
+
+def latest_subscriptions(subscriptions: DataFrame) -> DataFrame:
+    """The `tariff_id` and `status` of each account's last period to start."""
+    latest = "max_by(struct(tariff_id, status), struct(valid_from, subscription_id))"
+    per_account = subscriptions.groupBy("account_id").agg(*named(latest=latest))
+    return per_account.select("account_id", "latest.*")

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *,
            status = 'succeeded' AND NOT is_deleted AS valid,
            [client_fee_amount, payment_system_fee_amount, platform_fee_amount, merchant_net_amount] AS money,
@@ -21,5 +21,5 @@ SELECT date_trunc('month', created_at)::DATE AS payment_month,
        coalesce(sum(amount) FILTER (published AND valid), 0)::DECIMAL(28, 2) AS gross_payment_volume,
        coalesce(sum(platform_fee_amount) FILTER (published AND valid), 0)::DECIMAL(28, 2)
            AS platform_transaction_revenue
-FROM judged
+FROM checked
 GROUP BY ALL

@@ -80,10 +80,8 @@ def append_payments_with_ids(
             release.write("appended_ledger", booked.select(*columns))
         ledger = release["appended_ledger"]
 
-        present = ledger.selectExpr(
-            "coalesce(source_payment_id, payment_id) AS payment_id", "true AS found"
-        )
-        missing = current_versions(feed).join(present, "payment_id", "left").where("found IS NULL")
+        present = ledger.selectExpr("coalesce(source_payment_id, payment_id) AS payment_id")
+        missing = current_versions(feed).join(present, "payment_id", "left_anti")
         numbered = with_row_numbers(
             missing.selectExpr("payment_id AS source_payment_id", *_CONTENT),
             ["created_at", "source_payment_id"],

@@ -90,8 +90,8 @@ def _report(records: DataFrame, refused: DataFrame) -> DataFrame:
     )
     delivery = "OVER (PARTITION BY delivery_no)"
     flawless = f"sum(unreadable_records + violating_records) {delivery} = 0"
-    judged = derive(counts, accepted=f"sum(records) {delivery} > 0 AND {flawless}")
-    return derive(judged, is_live="delivery_no <=> max(IF(accepted, delivery_no, NULL)) OVER ()")
+    verdicts = derive(counts, accepted=f"sum(records) {delivery} > 0 AND {flawless}")
+    return derive(verdicts, is_live="delivery_no <=> max(IF(accepted, delivery_no, NULL)) OVER ()")
 
 
 def _replace_tables(

@@ -24,12 +24,12 @@ def load_table_csv(
         gaps = {f"empty:{name}": f"{name} IS NULL" for name in delivered_columns(table)}
         gaps |= {f"too_large:{name}": f"{name} IS NULL" for name in GENERATED if name in columns}
         reason = f"coalesce(unreadable, {first_label(gaps)})"
-    judged = derive(typed, reason=reason).drop("unreadable")
+    checked = derive(typed, reason=reason).drop("unreadable")
 
     loaded, quarantine = f"loaded_{table}", f"quarantined_{table}_records"
     with publishing(spark, output) as release:
         release.write_routed(
-            derive(judged, record_text="IF(reason IS NULL, NULL, record_text)"),
+            derive(checked, record_text="IF(reason IS NULL, NULL, record_text)"),
             f"IF(reason IS NULL, '{loaded}', '{quarantine}')",
             {
                 loaded: ["record_id", "delivery_no", *columns],

@@ -1,4 +1,4 @@
-"""Which tariff and which provider would serve a merchant best, judged by its actual traffic."""
+"""Which tariff and which provider would serve a merchant best, going by its actual traffic."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -12,7 +12,7 @@ from tollbook.functions.columns import derive, named
 from tollbook.functions.dates import time_literal
 from tollbook.functions.money import percent
 from tollbook.operators.sequences import Sequences, running_max
-from tollbook.plans.reports.tariffs import latest_subscriptions
+from tollbook.operators.versions import latest_subscriptions
 from tollbook.sources.tables import Source, read_table, read_tables
 
 

@@ -11,10 +11,10 @@ from tollbook.functions.columns import derive, first_label, named, union_all
 from tollbook.functions.money import cents, total_or_zero
 from tollbook.model.rules import UNIQUE_KEYS, VALID
 from tollbook.model.schemas import RATE
+from tollbook.operators.counting import repeated_keys
 from tollbook.operators.periods import PERIOD_COLUMNS, attach_period
 from tollbook.operators.skew import lookup_join
 from tollbook.operators.tiers import PROVIDER_MONTH, assign_tiers, with_pricing_month
-from tollbook.plans.quality.counting import repeated_keys
 
 HAS_USABLE_AMOUNT = "(amount >= 0) IS TRUE"
 

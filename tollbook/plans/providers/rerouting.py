@@ -176,12 +176,12 @@ def _make_best_moves(lanes: DataFrame, step: int) -> DataFrame:
     )
     move = "IF(gain >= 0.01, struct(-gain, place AS length, carrier, taker), NULL)"
     # Every lane has one row per taker. The one for the best move's taker says whether it goes.
-    judged = derive(priced, best=f"min({move}) OVER ({market})").where(
+    decided = derive(priced, best=f"min({move}) OVER ({market})").where(
         "taker = coalesce(best.taker, carrier)"
     )
     goes = "carrier = best.carrier AND place <= best.length"
     return derive(
-        judged,
+        decided,
         carrier=f"IF({goes}, taker, carrier)",
         moved_in_step=f"IF({goes}, {step}, moved_in_step)",
         market_changed="best IS NOT NULL",

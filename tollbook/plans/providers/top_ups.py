@@ -17,7 +17,7 @@ def tier_top_up_moves(spark: SparkSession, source: Source) -> DataFrame:
     """
     providers = read_table(spark, source, "payment_systems")
     standing = "struct(payment_system_id, monthly_volume, base_market_fee_rate, bands)"
-    # A month has one row per provider under contract, so `peers` does not grow with the ledger.
+    # A month has one row per listed provider, so `peers` does not grow with the ledger.
     months = derive(
         ledger_tiers(spark, source).join(providers, "payment_system_id"),
         own=standing,

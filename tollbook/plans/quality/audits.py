@@ -9,7 +9,7 @@ from tollbook.errors import DataError
 from tollbook.functions.columns import union_all
 from tollbook.model.rules import breaks, value_rules
 from tollbook.model.schemas import MODEL
-from tollbook.plans.quality.counting import as_rows, count_conditions, count_orphans, repeated_keys
+from tollbook.operators.counting import as_rows, count_conditions, count_orphans, repeated_keys
 from tollbook.sources.tables import Source, literal_table, read_model, read_table, read_tables
 
 # What must hold before the book is exported, as the conditions that offending rows meet.

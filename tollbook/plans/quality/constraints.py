@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.functions.columns import named, union_all
 from tollbook.model.rules import breaks, foreign_keys, keys, required_rules, row_rules, value_rules
 from tollbook.model.schemas import primary_key
-from tollbook.plans.quality.counting import as_rows, count_conditions, repeated_keys
+from tollbook.operators.counting import as_rows, count_conditions, repeated_keys
 from tollbook.sources.tables import Source, literal_table, read_model, read_table
 
 

@@ -6,10 +6,10 @@ from tollbook.functions.columns import derive, first_label, named
 from tollbook.functions.money import cents, total
 from tollbook.model.rules import CARRIES_NO_MONEY, VALID, breaks, value_rules
 from tollbook.model.schemas import GENERATED, RATE
+from tollbook.operators.counting import count_conditions
 from tollbook.operators.ranges import payments_in_ranges
 from tollbook.operators.sequences import Sequences, running_max
 from tollbook.plans.pricing.steps import attach_client_rate, listed_rates
-from tollbook.plans.quality.counting import count_conditions
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, read_table, read_tables
 

@@ -2,10 +2,9 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.errors import DataError
-from tollbook.functions.columns import named
 from tollbook.functions.money import TOTAL, total
 from tollbook.plans.providers.tier_reports import provider_tier_history
 from tollbook.plans.quality.audits import table_row_counts
@@ -70,8 +69,6 @@ def publish_kpi_packs(
 
 
 def _write(release: Draft, name: str, report: DataFrame) -> tuple[int, Decimal | None]:
-    """Write a report, and tell its row count and total volume as seen on the way to the files."""
-    seen = Observation()
-    volume = total(f"sum({_VOLUME})" if _VOLUME in report.columns else "NULL")
-    release.write(name, report.observe(seen, *named(rows="count(*)", volume=volume)))
-    return seen.get["rows"], seen.get["volume"]
+    """Write a report, and read back its row count and total volume."""
+    volume = f"sum({_VOLUME})" if _VOLUME in report.columns else "NULL"
+    return tuple(release.write(name, report).selectExpr("count(*)", total(volume)).collect()[0])

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.functions.columns import named
 from tollbook.functions.money import rate_percent
 from tollbook.operators.measures import FEES, select_measures, with_idle_members
+from tollbook.operators.versions import latest_subscriptions
 from tollbook.plans.reports.summaries import summarize_ledger
 from tollbook.sources.tables import Source, read_table, read_tables
 
@@ -56,13 +57,6 @@ def tariff_provider_matrix(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def latest_subscriptions(subscriptions: DataFrame) -> DataFrame:
-    """The `tariff_id` and `status` of each account's last period to start."""
-    latest = "max_by(struct(tariff_id, status), struct(valid_from, subscription_id))"
-    per_account = subscriptions.groupBy("account_id").agg(*named(latest=latest))
-    return per_account.select("account_id", "latest.*")
-
-
 def latest_tariff_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Merchants counted by the tariff and status of their latest subscription."""
     subscriptions, tariffs = read_tables(spark, source, "subscriptions", "tariffs")

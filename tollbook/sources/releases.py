@@ -17,8 +17,9 @@ from tollbook.functions.columns import derive, named, union_all
 from tollbook.sources.files import Folder
 from tollbook.sources.scratch import scratch_folder, temporary_scratch
 
-# A table that has grown to this many parts is rewritten as one before the next is added.
-MAX_PARTS = 16
+# Appends and upserts add a part to a table. This many parts of one generation are merged into one
+# of the next, so a table has few parts and a row is rewritten only a few times.
+PARTS_PER_MERGE = 8
 
 
 class Release(Mapping[str, DataFrame]):
@@ -47,35 +48,39 @@ class Release(Mapping[str, DataFrame]):
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self._tables[name]
-        schema, key, parts = StructType.fromJson(table["schema"]), table["key"], table["parts"]
-        if not key or len(parts) == 1:
-            return union_all(self._read(part["rows"], schema) for part in parts)
-
-        # A row stands unless a later part has replaced its key.
-        rows = union_all(
-            derive(self._read(part["rows"], schema), _part=str(position))
-            for position, part in enumerate(parts)
-        )
-        key_schema = StructType([schema[column] for column in key])
-        replaced = union_all(
-            derive(self._read(part["replaces"], key_schema), _part=str(position))
-            for position, part in enumerate(parts[1:], start=1)
-        )
-        last_replaced = replaced.groupBy(*key).agg(*named(_replaced_in="max(_part)"))
-        standing = rows.join(last_replaced, key, "left").where("_part >= coalesce(_replaced_in, 0)")
-        return standing.select(*schema.names)
+        return self._rows(name, self._tables[name]["parts"])
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders behind a table: one, unless it was appended to or upserted into."""
         parts = self._tables[name]["parts"]
-        return sorted({self._path(folder) for part in parts for folder in part.values()})
+        folders = {part[role] for part in parts for role in ("rows", "replaces") if role in part}
+        return sorted(map(self._path, folders))
 
     @property
     def attachments(self) -> dict[str, str]:
         """The folders of what was published beside the tables, such as CSV files, by name."""
         return {name: self._path(folder) for name, folder in self._attachments.items()}
 
+    def _rows(self, name: str, parts: list[dict]) -> DataFrame:
+        """The rows of some parts of a table, less those whose key a later part has replaced."""
+        schema, key = StructType.fromJson(self._tables[name]["schema"]), self._tables[name]["key"]
+        stored = [self._read(part["rows"], schema) for part in parts]
+        if not key or len(parts) == 1:
+            return union_all(stored)
+        rows = union_all(derive(rows, _part=str(place)) for place, rows in enumerate(stored))
+        marked = rows.join(self._replaced_keys(name, parts[1:]), key, "left")
+        return marked.where("_replaced_in IS NULL OR _replaced_in <= _part").select(*schema.names)
+
+    def _replaced_keys(self, name: str, parts: list[dict]) -> DataFrame:
+        """The keys that some parts replace, each with the last part to do so, counted from 1."""
+        schema, key = StructType.fromJson(self._tables[name]["schema"]), self._tables[name]["key"]
+        key_schema = StructType([schema[column] for column in key])
+        keys = union_all(
+            derive(self._read(part["replaces"], key_schema), _part=str(place))
+            for place, part in enumerate(parts, start=1)
+        )
+        return keys.groupBy(*key).agg(*named(_replaced_in="max(_part)"))
+
     def _path(self, folder: str) -> str:
         return f"{self._root.path}/{folder}"
 
@@ -168,11 +173,17 @@ class Draft(Release):
         return self._read(parts[-1]["rows"], schema)
 
     def _parts_to_extend(self, name: str, partition_by: Sequence[str] = ()) -> list[dict]:
-        if name not in self:
-            return []
-        if len(self._tables[name]["parts"]) >= MAX_PARTS:
-            self.write(name, self[name], partition_by)
-        return self._tables[name]["parts"]
+        parts = self._tables[name]["parts"] if name in self else []
+        generation = 0
+        while sum(part.get("generation", 0) == generation for part in parts) >= PARTS_PER_MERGE:
+            older, recent = parts[:-PARTS_PER_MERGE], parts[-PARTS_PER_MERGE:]
+            generation += 1
+            label = f"{name}-merged-{generation}"
+            merged = {"rows": self._store(label, self._rows(name, recent), partition_by)}
+            if self._tables[name]["key"]:
+                merged["replaces"] = self._store(f"{label}-keys", self._replaced_keys(name, recent))
+            parts = [*older, merged | {"generation": generation}]
+        return parts
 
 
 @contextmanager

@@ -9,8 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.columns import derive, named, union_all
-from tollbook.functions.money import cents, total, total_or_zero
+from tollbook.functions.money import cents, total
 from tollbook.model.rules import VALID
+from tollbook.operators.skew import lookup_join
 from tollbook.operators.tiers import PROVIDER_MONTH, assign_tiers, with_pricing_month
 from tollbook.operators.versions import current_versions
 from tollbook.plans.pricing.steps import HAS_USABLE_AMOUNT, attach_client_rate
@@ -20,17 +21,24 @@ from tollbook.sources.tables import Source, read_table, read_tables
 from tollbook.streaming.runner import Pace, history_of, maintain, read_stream
 
 _CONTRIBUTIONS = "payment_contributions"
+_MERCHANT = ["account_id"]
+
+# The part of a priced payment's amount that goes into each column of a balance.
+_BALANCE_SHARES = {
+    "gross_payment_volume": "1",
+    "total_client_fees": "client_fee_rate",
+    "payout_balance": "1 - client_fee_rate",
+}
 
 
 def _signed_changes(
     draft: Draft, batch: DataFrame, contribution: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Store the batch's newer versions. Returns theirs with `sign` 1, those replaced with -1."""
-    latest = current_versions(batch)
+    latest = materialize(current_versions(batch), "batch")
     if _CONTRIBUTIONS not in draft:
         return derive(draft.upsert(_CONTRIBUTIONS, contribution(latest), ["payment_id"]), sign="1")
 
-    latest = materialize(latest, "batch")
     stored = history_of(latest, draft[_CONTRIBUTIONS])
     newer = latest.join(
         stored.selectExpr("payment_id", "updated_at AS stored_at"), "payment_id", "left"
@@ -92,47 +100,56 @@ def stream_merchant_balances(
     A valid payment that cannot be priced is held, and adds nothing until a new version of it can.
     """
     table = "merchant_balances"
-    shares = {
-        "gross_payment_volume": "1",
-        "total_client_fees": "client_fee_rate",
-        "payout_balance": "1 - client_fee_rate",
-    }
 
-    def contribution(versions: DataFrame) -> DataFrame:
-        terms = read_tables(
+    def update(draft: Draft, batch: DataFrame) -> None:
+        subscriptions, profiles, conditions = read_tables(
             spark, source, "subscriptions", "account_risk_profiles", "tariff_payment_conditions"
         )
-        priced = f"({VALID} AND {HAS_USABLE_AMOUNT} AND client_fee_rate IS NOT NULL)"
-        return attach_client_rate(versions, *terms).selectExpr(
-            "payment_id",
-            "updated_at",
-            "account_id",
-            f"IF({priced}, 1L, 0L) AS priced_payments",
-            f"IF({VALID} AND NOT {priced}, 1L, 0L) AS held_payments",
-            *(
-                f"{cents(f'IF({priced}, amount * ({share}), 0)')} AS {name}"
-                for name, share in shares.items()
-            ),
-        )
-
-    def add_up(entries: DataFrame) -> DataFrame:
-        return entries.groupBy("account_id").agg(
-            *named(
-                priced_payments="sum(sign * priced_payments)",
-                held_payments="sum(sign * held_payments)",
-                **{name: total_or_zero(f"sum(sign * {name})") for name in shares},
+        if table in draft:
+            # After the backlog, a batch concerns few merchants; the others' periods can stay put.
+            merchants = materialize(batch.select(*_MERCHANT).distinct(), "merchants")
+            subscriptions = lookup_join(
+                subscriptions, merchants, _MERCHANT, "left_semi", spread_by="subscription_id"
             )
-        )
+            profiles = profiles.join(merchants, _MERCHANT, "left_semi")
+
+        def contribution(versions: DataFrame) -> DataFrame:
+            return _owed(attach_client_rate(versions, subscriptions, profiles, conditions))
 
-    def update(draft: Draft, batch: DataFrame) -> None:
         changes = _signed_changes(draft, batch, contribution).where("account_id IS NOT NULL")
-        balances = touched = add_up(changes)
+        balances = touched = _add_up_balances(changes)
         if table in draft:
             touched = materialize(touched, "balance-changes")
-            before = draft[table].join(touched, "account_id", "left_semi")
-            balances = add_up(derive(before.unionByName(touched), sign="1"))
+            before = draft[table].join(touched, _MERCHANT, "left_semi")
+            balances = _add_up_balances(derive(before.unionByName(touched), sign="1"))
         standing = balances.where("priced_payments + held_payments > 0")
-        draft.upsert(table, standing, ["account_id"], replaces=touched)
+        draft.upsert(table, standing, _MERCHANT, replaces=touched)
 
     feed = read_stream(spark, source, "payment_attempts", pace)
     return maintain(feed, output, pace, update)[table]
+
+
+def _owed(rated: DataFrame) -> DataFrame:
+    """What each payment adds to its merchant's balance."""
+    priced = f"({VALID} AND {HAS_USABLE_AMOUNT} AND client_fee_rate IS NOT NULL)"
+    return rated.selectExpr(
+        "payment_id",
+        "updated_at",
+        "account_id",
+        f"IF({priced}, 1L, 0L) AS priced_payments",
+        f"IF({VALID} AND NOT {priced}, 1L, 0L) AS held_payments",
+        *(
+            f"{cents(f'IF({priced}, amount * ({share}), 0)')} AS {name}"
+            for name, share in _BALANCE_SHARES.items()
+        ),
+    )
+
+
+def _add_up_balances(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_MERCHANT).agg(
+        *named(
+            priced_payments="sum(sign * priced_payments)",
+            held_payments="sum(sign * held_payments)",
+            **{name: total(f"sum(sign * {name})") for name in _BALANCE_SHARES},
+        )
+    )
