@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from tests.support.results import rows_of
+from tests.support.results import rows_of, run_sql
 from tests.support.tables import read_rows
 from tollbook.catalog import SUBJECTS
 from tollbook.functions.columns import derive
@@ -28,8 +28,12 @@ def large_sample(sample_root):
 
 
 def valid_payments(folder: str) -> list[dict]:
-    payments = read_rows(folder, "payments")
-    return [row for row in payments if row["status"] == "succeeded" and not row["is_deleted"]]
+    columns, rows = run_sql(
+        folder,
+        """SELECT account_id, payment_system_id, created_at, amount
+           FROM payments WHERE status = 'succeeded' AND NOT is_deleted""",
+    )
+    return [dict(zip(columns, row, strict=True)) for row in rows]
 
 
 def area_under_roc(scores: list[tuple[bool, float]]) -> float:

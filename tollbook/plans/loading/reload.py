@@ -81,6 +81,7 @@ def _report(records: DataFrame, refused: DataFrame) -> DataFrame:
         "unreadable_records": "count_if(NOT is_readable)",
         "violating_records": "count_if(is_readable)",
     }
+    # Each target is set against all ten names, so a table without records still gets its row.
     counts = (
         seen.groupBy("delivery_no", "target_table")
         .agg(*named(**tallies))

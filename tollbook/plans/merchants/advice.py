@@ -20,6 +20,7 @@ def alternative_providers(spark: SparkSession, source: Source) -> DataFrame:
     accounts, payments, providers = read_tables(
         spark, source, "accounts", "payments", "payment_systems"
     )
+    # One id per listed provider, however many merchants and payments there are.
     on_offer = providers.selectExpr("collect_list(payment_system_id)").scalar()
     others = "explode(array_except(on_offer, array(primary_payment_system_id)))"
     return (

@@ -173,6 +173,7 @@ class Draft(Release):
         return self._read(parts[-1]["rows"], schema)
 
     def _parts_to_extend(self, name: str, partition_by: Sequence[str] = ()) -> list[dict]:
+        """A table's parts, oldest first, after merging every generation that is full."""
         parts = self._tables[name]["parts"] if name in self else []
         generation = 0
         while sum(part.get("generation", 0) == generation for part in parts) >= PARTS_PER_MERGE:
