@@ -2,6 +2,7 @@
 
 from collections import Counter
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -20,7 +21,7 @@ from tollbook.plans.loading.deliveries import read_delivery
 from tollbook.plans.loading.export import export_model_csv
 from tollbook.plans.loading.reload import reload_model_from_csv
 from tollbook.plans.loading.typed_loads import key_violations, load_accounts_csv, load_payments_csv
-from tollbook.sources.csv_files import read_csv, read_table_csv
+from tollbook.sources.csv_files import read_csv, read_table_csv, write_csv
 from tollbook.sources.releases import Release
 from tollbook.sources.tables import literal_table, read_model
 
@@ -286,6 +287,14 @@ def test_the_export_reads_back_unchanged(spark, awkward, output):
     assert split_fields(header) == list(MODEL["tariffs"]) and read_record(first, "tariffs")
 
 
+def test_every_short_text_of_special_characters_survives_a_file(spark, output):
+    texts = ["".join(text) for n in range(1, 6) for text in product('",\n\r\0\\ a', repeat=n)]
+    rows = [(number, text, text) for number, text in enumerate(texts)]
+    table = literal_table(spark, {"id": "BIGINT", "inner": "STRING", "last": "STRING"}, rows)
+    write_csv(table, output)
+    assert set(rows_of(read_csv(spark, output, table.schema))) == set(rows)
+
+
 def test_a_trusted_file_is_read_directly_and_a_bad_record_fails_the_read(spark, tmp_path):
     table, file = "tariff_payment_conditions", tmp_path / "conditions.csv"
     lines = [",".join(delivered_columns(table)), *SOUND_DELIVERY[table]]

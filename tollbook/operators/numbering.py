@@ -1,4 +1,4 @@
-"""Gapless row numbers in a global order, without moving the rows to one task."""
+"""Ids: handing them out without gaps, and finding which ones are in use."""
 
 from collections.abc import Sequence
 
@@ -32,3 +32,12 @@ def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str, start: in
 def next_free_id(rows: DataFrame, column: str) -> int:
     """The id after the highest one in use; 1 for an empty table."""
     return rows.selectExpr(f"coalesce(max({column}), 0)").collect()[0][0] + 1
+
+
+def within_id_range(rows: DataFrame, column: str) -> str:
+    """A condition for ids from the lowest to the highest that the rows have.
+
+    Ids rise over time, so putting this before a join lets a scan skip the older files.
+    """
+    [(lowest, highest)] = rows.selectExpr(f"min({column})", f"max({column})").collect()
+    return "false" if lowest is None else f"{column} >= {lowest} AND {column} <= {highest}"

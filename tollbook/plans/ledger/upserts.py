@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.columns import derive, first_label
 from tollbook.model.schemas import RAW_PAYMENT
-from tollbook.operators.numbering import next_free_id, with_row_numbers
+from tollbook.operators.numbering import next_free_id, with_row_numbers, within_id_range
 from tollbook.operators.skew import broadcast_if_small
 from tollbook.operators.versions import current_versions
 from tollbook.sources.releases import publishing
@@ -31,7 +31,11 @@ def find_overlap(ledger: DataFrame, incoming: DataFrame) -> Overlap:
     """
     could_be_booked = incoming.where(f"payment_id < {next_free_id(ledger, 'payment_id')}")
     ids = broadcast_if_small(could_be_booked.select("payment_id"))
-    return Overlap(*(ledger.join(ids, "payment_id", how) for how in ("left_semi", "left_anti")))
+    nearby = ledger.where(within_id_range(could_be_booked, "payment_id"))
+    return Overlap(
+        replaced=nearby.join(ids, "payment_id", "left_semi"),
+        kept=ledger.join(ids, "payment_id", "left_anti"),
+    )
 
 
 def merge_versions(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -81,7 +85,8 @@ def append_payments_with_ids(
         ledger = release["appended_ledger"]
 
         present = ledger.selectExpr("coalesce(source_payment_id, payment_id) AS payment_id")
-        missing = current_versions(feed).join(present, "payment_id", "left_anti")
+        nearby = present.where(within_id_range(feed, "payment_id"))
+        missing = current_versions(feed).join(nearby, "payment_id", "left_anti")
         numbered = with_row_numbers(
             missing.selectExpr("payment_id AS source_payment_id", *_CONTENT),
             ["created_at", "source_payment_id"],

@@ -29,7 +29,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     that `write_csv` leaves; for one huge or untrusted file, use the delivery loader.
     """
     reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, multiLine=True, mode="FAILFAST")
+    # Left unset, the escape of the escape is NUL, and a NUL next to a quote gets lost.
+    return reader.csv(path, multiLine=True, mode="FAILFAST", charToEscapeQuoteEscaping='"')
 
 
 def read_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

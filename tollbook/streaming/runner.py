@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.errors import StorageError
 from tollbook.model.schemas import TABLES, ddl
+from tollbook.operators.numbering import within_id_range
 from tollbook.operators.skew import lookup_join
 from tollbook.sources.releases import Draft, Release, publishing
 from tollbook.sources.scratch import materialize, scratch_folder
@@ -86,13 +87,9 @@ def maintain(
 
 
 def history_of(payments: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored rows of the given payments.
-
-    Ids rise over time, so filtering on their range lets the scan skip the older files.
-    """
+    """The stored rows of the given payments."""
     ids = payments.select("payment_id").distinct()
-    [(lowest, highest)] = ids.selectExpr("min(payment_id)", "max(payment_id)").fillna(0).collect()
-    nearby = stored.where(f"payment_id >= {lowest} AND payment_id <= {highest}")
+    nearby = stored.where(within_id_range(payments, "payment_id"))
     found = lookup_join(nearby, ids, ["payment_id"], "left_semi", spread_by="updated_at")
     return materialize(found, "history")
 
