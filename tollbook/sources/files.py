@@ -20,6 +20,11 @@ class Folder:
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's absolute path, starting with the scheme of its file system."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._system.exists(self._locate(name))
@@ -51,12 +56,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         target, pending = self._locate(name), self._locate(f"{name}.{uuid4().hex}.pending")
         stream = self._system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(pending, target):

@@ -159,7 +159,8 @@ class Draft(Release):
             "attachments": self._attachments,
             "tables": self._tables,
         }
-        self._root.create_text(f"releases/{self.number:010d}.json", json.dumps(manifest, indent=1))
+        content = json.dumps(manifest, indent=1).encode()
+        self._root.create_file(f"releases/{self.number:010d}.json", content)
 
     def _store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{self._data}/{name}"

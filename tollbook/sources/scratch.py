@@ -14,7 +14,8 @@ from tollbook.sources.files import Folder
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The folder under which all of this application's scratch data lies."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -26,14 +27,14 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path. All of one application's scratch data lies under one folder."""
-    return f"{_temporary_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path for scratch data."""
+    return f"{_temporary_folder.get() or application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Discard the scratch data that the block creates when it ends, so none of it may escape."""
-    with Folder(spark, _application_folder(spark)).temporary_subfolder() as folder:
+    with Folder(spark, application_folder(spark)).temporary_subfolder() as folder:
         outer = _temporary_folder.set(folder)
         try:
             yield
