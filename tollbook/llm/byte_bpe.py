@@ -11,6 +11,7 @@ from base64 import b64decode
 from functools import cache, lru_cache, partial
 from heapq import heappop, heappush
 from itertools import accumulate, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,24 @@ from tollbook.llm.frames import whole_text
 from tollbook.llm.vocabularies import ID_BYTES, PieceCache, VocabularyFile
 from tollbook.llm.workers import per_text
 
-# The pre-tokens of the published 50k byte-level vocabularies, by letters, numbers and white space.
-_SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+# The pre-tokens of the published 50k vocabularies, by letters {0}, numbers {1} and white space {2}.
+_SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^{0}{1}{2}]+|[{2}]+(?![^{2}])|[{2}]+"
 
 # Stands between the stored pre-tokens of a chunk. It is written as 0xFF, which UTF-8 never uses.
 _SEPARATOR = "\udcff"
 
 
+class PreTokeniser(NamedTuple):
+    """The split pattern for texts of 16-bit characters, which is much faster, and for all texts."""
+
+    narrow: re.Pattern
+    wide: re.Pattern
+
+    def __call__(self, text: str) -> list[str]:
+        is_narrow = len(text.encode("utf-16-le")) == 2 * len(text)
+        return (self.narrow if is_narrow else self.wide).findall(text)
+
+
 def encode_documents(
     docs: DataFrame, ranks: VocabularyFile, chunking: Chunking = Chunking()
 ) -> DataFrame:
@@ -39,12 +51,12 @@ def encode_documents(
     Special strings are ordinary text. A null or empty text has no ids. Every input row gives one
     result, whatever its id, and `chunking` never changes it.
     """
-    spark, pattern = docs.sparkSession, split_pattern()
+    spark, split = docs.sparkSession, pre_tokeniser()
     single, long = chunking.divide(docs.select("doc_id", *named(text=whole_text())))
-    whole = per_text(spark, partial(_encode_text, ranks, pattern), "BINARY", "text")
+    whole = per_text(spark, partial(_encode_text, ranks, split), "BINARY", "text")
     span = per_text(spark, partial(_encode_span, ranks), "BINARY", "content", "first", "stop")
     rejoined = (
-        stitch_chunks(long, partial(_pre_tokenise, pattern), chunking)
+        stitch_chunks(long, partial(_scan_chunk, split), chunking)
         .withColumn("ids", span)
         .groupBy("text_no", "doc_id")
         .agg(*named(ids="listagg(ids) WITHIN GROUP (ORDER BY chunk_no)"))
@@ -63,23 +75,27 @@ def decode_documents(encoded: DataFrame, ranks: VocabularyFile) -> DataFrame:
 
 
 @cache
-def split_pattern() -> re.Pattern:
-    """The pattern of pre-tokens, with the character classes as tiktoken understands them.
+def pre_tokeniser() -> PreTokeniser:
+    """The split pattern, with the character classes as tiktoken understands them.
 
     Pattern engines follow different versions of Unicode, and so disagree on recent characters.
     """
     characters = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
     single_bytes = {bytes([value]): value for value in range(256)}
 
-    def ranges(character_class: str) -> str:
-        matcher = Encoding(
-            "class", pat_str=f"{character_class}+", mergeable_ranks=single_bytes, special_tokens={}
-        )
-        codes = np.array([*map(ord, bytes(matcher.encode_ordinary(characters)).decode())])
+    def members(pattern: str) -> np.ndarray:
+        matcher = Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        return np.array([*map(ord, bytes(matcher.encode_ordinary(characters)).decode())])
+
+    def ranges(codes: np.ndarray) -> str:
         runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
         return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
 
-    return re.compile(_SPLIT.format(L=ranges(r"\p{L}"), N=ranges(r"\p{N}"), S=ranges(r"\s")))
+    def up_to(last: int) -> re.Pattern:
+        return re.compile(_SPLIT.format(*(ranges(codes[codes <= last]) for codes in classes)))
+
+    classes = [members(pattern) for pattern in (r"\p{L}+", r"\p{N}+", r"\s+")]
+    return PreTokeniser(up_to(0xFFFF), up_to(sys.maxunicode))
 
 
 def merge_bytes(ranks: dict[bytes, int], piece: bytes) -> list[int]:
@@ -128,8 +144,8 @@ def _tokens_by_id(file: VocabularyFile) -> pa.Array:
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
 
 
-def _pre_tokenise(pattern: re.Pattern, chunk: str) -> Scan:
-    pieces = pattern.findall(chunk)
+def _scan_chunk(split: PreTokeniser, chunk: str) -> Scan:
+    pieces = split(chunk)
     # The cut may have split a contraction, so the start of the last piece is not to be trusted.
     starts = accumulate(map(len, pieces), initial=0)
     boundaries = list(zip(starts, range(len(pieces) - 1)))
@@ -137,8 +153,8 @@ def _pre_tokenise(pattern: re.Pattern, chunk: str) -> Scan:
     return Scan(len(pieces), boundaries, content=content)
 
 
-def _encode_text(ranks: VocabularyFile, pattern: re.Pattern, text: str) -> bytes:
-    return _piece_cache(ranks).join(pattern.findall(text))
+def _encode_text(ranks: VocabularyFile, split: PreTokeniser, text: str) -> bytes:
+    return _piece_cache(ranks).join(split(text))
 
 
 def _encode_span(ranks: VocabularyFile, content: bytes, first: int, stop: int) -> bytes:

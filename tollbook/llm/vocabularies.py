@@ -121,13 +121,13 @@ class SentencePieceTokenizer:
 
     def encode_with_offsets(self, text: str) -> tuple[list[int], list[tuple[int, int]]]:
         """A text's ids, and for each word its character offset and the ids before it."""
-        pieces = list(self._library.encode(text, out_type="immutable_proto").pieces)
+        encoding = self._library.encode(text, return_type="offset_mapping")
         starts = [
-            (piece.begin, place)
-            for place, piece in enumerate(pieces)
-            if piece.surface.startswith(" ") and text[piece.begin - 1] != " "
+            (start, place)
+            for place, (start, stop) in enumerate(encoding["offsets"])
+            if text[start:stop].startswith(" ") and text[start - 1] != " "
         ]
-        return [piece.id for piece in pieces], starts
+        return encoding["ids"], starts
 
 
 @lru_cache(maxsize=1)
