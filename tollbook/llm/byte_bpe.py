@@ -135,7 +135,7 @@ def _read_ranks(file: VocabularyFile) -> dict[bytes, int]:
 @lru_cache(maxsize=1)
 def _piece_cache(file: VocabularyFile) -> PieceCache:
     ranks = _read_ranks(file)
-    return PieceCache(lambda piece: merge_bytes(ranks, piece.encode()))
+    return PieceCache(lambda pieces: [pack_ids(merge_bytes(ranks, p.encode())) for p in pieces])
 
 
 @lru_cache(maxsize=1)
@@ -154,12 +154,12 @@ def _scan_chunk(split: PreTokeniser, chunk: str) -> Scan:
 
 
 def _encode_text(ranks: VocabularyFile, split: PreTokeniser, text: str) -> bytes:
-    return _piece_cache(ranks).join(split(text))
+    return b"".join(_piece_cache(ranks).look_up(split(text)))
 
 
 def _encode_span(ranks: VocabularyFile, content: bytes, first: int, stop: int) -> bytes:
     pieces = content.decode(errors="surrogateescape").split(_SEPARATOR)
-    return _piece_cache(ranks).join(pieces[first:stop])
+    return b"".join(_piece_cache(ranks).look_up(pieces[first:stop]))
 
 
 def _decode(ranks: VocabularyFile, packed: bytes | None) -> bytes:

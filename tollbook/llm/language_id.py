@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.columns import choose, named
 from tollbook.llm.frames import whole_text, with_fields
-from tollbook.llm.workers import SLICE_BYTES, per_text
+from tollbook.llm.workers import BLOCK_BYTES, per_text
 
 UNDETERMINED = "und"
 HAS_LETTER = r"text RLIKE r'\p{L}'"
@@ -136,14 +136,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def ngram_profile(text: str) -> Profile:
     """The profile of a text, ignoring case. Whatever is not part of a word counts as a gap."""
     padded, counts = f" {text} ", 0
-    for start in range(0, len(padded), SLICE_BYTES):
-        block = padded[start : start + SLICE_BYTES + _LONGEST_NGRAM - 1]
+    for start in range(0, len(padded), BLOCK_BYTES):
+        block = padded[start : start + BLOCK_BYTES + _LONGEST_NGRAM - 1]
         codes = _folded_letters().take(np.frombuffer(block.encode("utf-32-le"), "<u4"))
         rolling, features = np.zeros_like(codes), []
         for shift in range(_LONGEST_NGRAM):
             following = codes[shift:]
             rolling = (rolling[: len(following)] + following) * _MULTIPLIER
-            by_length = rolling[:SLICE_BYTES] * np.uint32(2 * shift + 1)
+            by_length = rolling[:BLOCK_BYTES] * np.uint32(2 * shift + 1)
             features.append(by_length >> (32 - _FEATURE_BITS))
         counts += np.bincount(np.concatenate(features), minlength=_FEATURES)
     # Feature 0 holds the n-grams that are nothing but gaps.

@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tollbook.errors import DataError
 from tollbook.functions.columns import derive, named
 from tollbook.llm.frames import unpack_row, whole_text, with_fields
 from tollbook.llm.vocabularies import ID_BYTES, VocabularyFile, load_tokenizer, pack_ids
-from tollbook.llm.workers import per_text, ship_package
+from tollbook.llm.workers import per_slice, ship_package
 from tollbook.operators.numbering import with_row_numbers
 from tollbook.sources.scratch import materialize
 
@@ -43,7 +44,7 @@ def tokenize_examples(
     The ids are those of the `prompt` column if one is named, of `text`, and `end_id`. A null or
     empty text is thus a single token. Rows with null or repeated ids are examples of their own.
     """
-    tokenized = per_text(
+    tokenized = per_slice(
         docs.sparkSession,
         partial(_tokenize, tokenizer, pack_ids([end_id])),
         "STRUCT<ids: BINARY, prompt_tokens: BIGINT>",
@@ -135,10 +136,11 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
     return bins
 
 
-def _tokenize(file: VocabularyFile, end: bytes, text: str, prompt: str) -> tuple[bytes, int]:
-    tokenizer = load_tokenizer(file)
-    unscored = tokenizer.encode(prompt)
-    return unscored + tokenizer.encode(text) + end, len(unscored) // ID_BYTES
+def _tokenize(file: VocabularyFile, end: bytes, texts: pa.Array, prompts: pa.Array) -> pa.Array:
+    unscored, scored = map(load_tokenizer(file).encode, (prompts, texts))
+    ids = pc.binary_join_element_wise(unscored, scored, end, b"")
+    prompt_tokens = pc.divide(pc.binary_length(unscored).cast(pa.int64()), ID_BYTES)
+    return pa.StructArray.from_arrays([ids, prompt_tokens], ["ids", "prompt_tokens"])
 
 
 def _place_pool(pool: pa.Table, limits: Limits) -> pa.Table:

@@ -6,6 +6,7 @@ that is too full to join is cut again in the same way on the bits that are still
 pair is lost, and equal fingerprints are joined only once.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,10 +20,11 @@ from xxhash import xxh64_intdigest
 from tollbook.functions.columns import array, derive, named, union_all
 from tollbook.llm.components import with_component_ids
 from tollbook.llm.frames import DOCUMENT_KEY, attach, column, whole_text
-from tollbook.llm.workers import per_text, word_blocks
+from tollbook.llm.workers import BLOCK_BYTES, per_text
 from tollbook.sources.scratch import materialize
 
 _SEED = 42
+_WHITE_SPACE = re.compile(rb"\s")
 # The value of each bit in a signed 64-bit integer.
 _BITS = [*(1 << bit for bit in range(63)), -(1 << 63)]
 _BUCKET = ["mask", "bits"]
@@ -117,10 +119,14 @@ def _groups(docs: DataFrame, settings: SimHash) -> DataFrame:
 
 
 def _shingle_blocks(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
-    words, n_words = [], 0
-    for block in word_blocks(text):
+    """The shingles of a block of text at a time. A block's last words carry over to the next."""
+    words, n_words, start = [], 0, 0
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + BLOCK_BYTES)
+        stop = gap.end() if gap else len(text)
+        block = text[start:stop].split()
         words = words[max(len(words) - size + 1, 0) :] + block
-        n_words += len(block)
+        n_words, start = n_words + len(block), stop
         yield map(b" ".join, zip(*(words[shift:] for shift in range(size))))
     if 0 < n_words < size:
         yield iter([b" ".join(words)])

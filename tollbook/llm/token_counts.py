@@ -13,13 +13,15 @@ Where an overlap holds no such boundary, it is widened.
 import unicodedata
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tollbook.functions.columns import derive, named
 from tollbook.llm.chunking import Chunking, Scan, stitch_chunks
 from tollbook.llm.frames import whole_text
 from tollbook.llm.vocabularies import ID_BYTES, VocabularyFile, load_tokenizer
-from tollbook.llm.workers import per_text
+from tollbook.llm.workers import per_slice
 
 
 def count_tokens(
@@ -33,7 +35,7 @@ def count_tokens(
     """
     texts = docs.select("doc_id", *named(text=whole_text()))
     single, long = chunking.divide(derive(texts, n_bytes="bigint(octet_length(text))"))
-    count = per_text(docs.sparkSession, partial(_count, tokenizer), "BIGINT", "text")
+    count = per_slice(docs.sparkSession, partial(_count, tokenizer), "BIGINT", "text")
     spliced = (
         stitch_chunks(long, partial(_stable_boundaries, tokenizer), chunking)
         .groupBy("text_no", "doc_id", "n_bytes")
@@ -44,8 +46,9 @@ def count_tokens(
     return derive(counts, over_limit=f"n_tokens > {limit}")
 
 
-def _count(file: VocabularyFile, text: str) -> int:
-    return len(load_tokenizer(file).encode(text)) // ID_BYTES
+def _count(file: VocabularyFile, texts: pa.Array) -> pa.Array:
+    sizes = pc.binary_length(load_tokenizer(file).encode(texts))
+    return pc.divide(sizes.cast(pa.int64()), ID_BYTES)
 
 
 def _stable_boundaries(file: VocabularyFile, chunk: str) -> Scan:

@@ -7,23 +7,25 @@ A file is read once where the job is submitted, and its content is sent to the e
 
 import os
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from hashlib import sha256
-from itertools import product
+from itertools import batched, filterfalse, pairwise, product
 from pathlib import Path
 from string import whitespace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tollbook.llm.workers import word_blocks
-
 ID_BYTES = 4
 
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 160 << 20
 _ENTRY_BYTES = 130
+_WORDS_PER_CALL = 256
 _PROBE_WORDS = ["ab", "Z", "7", "?", "'s", "é"]
 
 
@@ -48,25 +50,25 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 
 
 class PieceCache(dict):
-    """The packed ids of pieces of text, each encoded on first use.
+    """The packed ids of pieces of text, of which those not seen before are encoded together.
 
     When it is full, it forgets the newest pieces: frequent ones tend to be among the first seen.
     """
 
-    def __init__(self, encode: Callable[..., Sequence[int]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self._encode, self._bytes = encode, 0
 
-    def __missing__(self, piece: str | bytes) -> bytes:
+    def look_up(self, pieces: Sequence[str]) -> list[bytes]:
+        """The packed ids of each piece."""
         if self._bytes > _CACHE_BYTES:
             while self._bytes > _CACHE_BYTES * 3 // 4:
-                self._bytes -= _ENTRY_BYTES + sum(map(len, self.popitem()))
-        ids = self[piece] = pack_ids(self._encode(piece))
-        self._bytes += _ENTRY_BYTES + len(piece) + len(ids)
-        return ids
-
-    def join(self, pieces: Sequence[str | bytes]) -> bytes:
-        """The packed ids of the pieces, one after another."""
-        return b"".join(map(self.__getitem__, pieces))
+                piece, ids = self.popitem()
+                self._bytes -= _ENTRY_BYTES + len(piece) + len(ids)
+        new = list(set(filterfalse(self.__contains__, pieces)))
+        encoded = list(self._encode(new))
+        self.update(zip(new, encoded, strict=True))
+        self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
+        return list(map(self.__getitem__, pieces))
 
 
 class JsonTokenizer:
@@ -81,14 +83,18 @@ class JsonTokenizer:
         self._library.no_padding()
         specials = [token.content for token in self._library.get_added_tokens_decoder().values()]
         self.reach = max(map(len, specials), default=0)
-        self._words = PieceCache(lambda word: self._ids(word.decode()))
+        self._words = PieceCache(self._encode_words)
         self._by_word = set(whitespace).isdisjoint("".join(specials)) and self._drops_white_space()
 
-    def encode(self, text: str) -> bytes:
-        """A text's packed ids. If white space only separates words, each word is encoded once."""
-        if self._by_word:
-            return b"".join(map(self._words.join, word_blocks(text.encode())))
-        return pack_ids(self._ids(text))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's packed ids. If white space only separates words, each is encoded just once."""
+        if not self._by_word:
+            return pa.array([pack_ids(self._ids(text)) for text in texts.to_pylist()], pa.binary())
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        known = self._words.look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = pa.array(known, pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
     def encode_with_offsets(self, text: str) -> tuple[list[int], list[tuple[int, int]]]:
         """A text's ids, and for each pre-token its character offset and the ids before it."""
@@ -100,6 +106,15 @@ class JsonTokenizer:
     def _ids(self, text: str) -> list[int]:
         return self._library.encode(text, add_special_tokens=False).ids
 
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """A call into the library costs more than a word, so words are encoded by the line."""
+        for line in batched(words, _WORDS_PER_CALL):
+            encoding = self._library.encode(" ".join(line), add_special_tokens=False)
+            ids, starts = pack_ids(encoding.ids), [start for start, _ in encoding.offsets]
+            word_starts = np.cumsum([0, *map(len, line)]) + np.arange(len(line) + 1)
+            cuts = ID_BYTES * np.searchsorted(starts, word_starts)
+            yield from [ids[start:stop] for start, stop in pairwise(cuts.tolist())]
+
     def _drops_white_space(self) -> bool:
         return all(
             self._ids(left + gap + right) == self._ids(left) + self._ids(right)
@@ -115,9 +130,10 @@ class SentencePieceTokenizer:
     def __init__(self, content: bytes):
         self._library = SentencePieceProcessor(model_proto=content)
 
-    def encode(self, text: str) -> bytes:
-        """A text's packed ids."""
-        return pack_ids(self._library.encode(text))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's packed ids."""
+        encoded = self._library.encode(texts.to_pylist(), num_threads=1)
+        return pa.array(map(pack_ids, encoded), pa.binary())
 
     def encode_with_offsets(self, text: str) -> tuple[list[int], list[tuple[int, int]]]:
         """A text's ids, and for each word its character offset and the ids before it."""

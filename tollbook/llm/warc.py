@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.errors import DataError, StorageError
 from tollbook.functions.columns import derive, named, quoted
 from tollbook.llm.frames import attach
-from tollbook.llm.workers import SLICE_BYTES, arrow_schema, ship_package, slices
+from tollbook.llm.workers import BLOCK_BYTES, arrow_schema, ship_package, slices
 from tollbook.sources.files import Folder
 from tollbook.sources.scratch import materialize
 
@@ -264,7 +264,7 @@ def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator
         return
     system, path = _locate(folder)
     pending = f"{path}/.{uuid4().hex}.pending"
-    with system.open_output_stream(pending, compression=None, buffer_size=SLICE_BYTES) as archive:
+    with system.open_output_stream(pending, compression=None, buffer_size=BLOCK_BYTES) as archive:
         records = _write_records(archive, chain([first], chunks))
     system.move(pending, f"{path}/part-{TaskContext.get().partitionId():06d}.warc.gz")
     yield pa.record_batch({"records": [records]})
@@ -297,11 +297,11 @@ def _read_files(
     held, size = [], 0
     for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
         system, path = _locate(uri)
-        with io.BufferedReader(system.open_input_stream(path), SLICE_BYTES) as archive:
+        with io.BufferedReader(system.open_input_stream(path), BLOCK_BYTES) as archive:
             for chunk in stream_chunks(archive, chunk_bytes):
                 held.append(chunk)
                 size += len(chunk.warc_head) + len(chunk.http_head) + len(chunk.data)
-                if size >= SLICE_BYTES:
+                if size >= BLOCK_BYTES:
                     yield as_batch(held)
                     held, size = [], 0
     yield as_batch(held)

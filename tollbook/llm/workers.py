@@ -1,7 +1,6 @@
 """Running Python over texts on the executors, in bounded memory."""
 
 import io
-import re
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -18,10 +17,11 @@ import tollbook
 from tollbook.sources.files import Folder
 from tollbook.sources.scratch import application_folder
 
-SLICE_BYTES = 1 << 20
+# How much of a batch, and how much of a single text or file, is worked on at a time.
+SLICE_BYTES = 6 << 20
+BLOCK_BYTES = 1 << 20
 
 _PACKAGE_ARCHIVE = "tollbook-package.zip"
-_WHITE_SPACE = re.compile(rb"\s")
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -45,34 +45,32 @@ def slices(values: pa.Array) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(values)])
 
 
-def per_text(spark: SparkSession, function: Callable, returns: str, *formulas: str) -> Column:
-    """A Python function of each row's formulas, the first of which is a text or bytes.
+def per_slice(spark: SparkSession, function: Callable, returns: str, *formulas: str) -> Column:
+    """A function from Arrow arrays of the formulas to one of the type that it `returns`.
 
-    Rows travel in Arrow batches, of which only a slice at a time is held as Python objects.
+    The first formula is a text or bytes, by whose size Spark's batches are cut into slices.
     """
     ship_package(spark)
-    kind = arrow_schema(f"result {returns}").field(0).type
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arguments = batch.flatten()
             for part in slices(arguments[0]):
-                results = map(function, *(values[part].to_pylist() for values in arguments))
-                yield pa.array(list(results), kind)
+                yield function(*(values[part] for values in arguments))
 
     return F.arrow_udf(apply, returns)(F.struct(*map(F.expr, formulas)))
 
 
+def per_text(spark: SparkSession, function: Callable, returns: str, *formulas: str) -> Column:
+    """Like `per_slice`, for a function of one row's Python values."""
+    kind = arrow_schema(f"result {returns}").field(0).type
+
+    def apply(*arguments: pa.Array) -> pa.Array:
+        return pa.array([*map(function, *(values.to_pylist() for values in arguments))], kind)
+
+    return per_slice(spark, apply, returns, *formulas)
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a list of Spark columns and types."""
     return to_arrow_schema(StructType.fromDDL(columns))
-
-
-def word_blocks(text: bytes) -> Iterator[list[bytes]]:
-    """The words between ASCII white space, from about `SLICE_BYTES` of the text at a time."""
-    start = 0
-    while start < len(text):
-        gap = _WHITE_SPACE.search(text, start + SLICE_BYTES)
-        stop = gap.end() if gap else len(text)
-        yield text[start:stop].split()
-        start = stop
