@@ -1,5 +1,7 @@
 """Formulas and joins that several corpus operators share."""
 
+from math import inf
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,3 +53,9 @@ def attach(
 ) -> DataFrame:
     """Compute a lookup table once and join it: broadcast if measured to fit, else salted."""
     return lookup_join(rows, materialize(lookup, "lookup"), on, how, spread_by=spread_by)
+
+
+def attach_large(rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: str) -> DataFrame:
+    """A salted inner join to a table that grows in step with the corpus, so is never broadcast."""
+    stored = materialize(lookup, "lookup").hint("merge")
+    return lookup_join(rows, stored, on, spread_by=spread_by, lookup_bytes=inf)

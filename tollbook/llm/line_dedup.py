@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.columns import derive, named
-from tollbook.llm.frames import DOCUMENT_KEY, attach, let, unpack_row
+from tollbook.llm.frames import DOCUMENT_KEY, attach_large, let, unpack_row
 from tollbook.sources.scratch import materialize
 
 # Two 64-bit hashes, so that a trillion windows still do not collide.
@@ -28,7 +28,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     """
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
-    spans = materialize(_repeated_spans(docs, window_lines), "spans")
+    # The size of their files says little about the memory that spans take, so no broadcast.
+    spans = materialize(_repeated_spans(docs, window_lines), "spans").hint("merge")
     rows = docs.select(F.struct("*").alias("row"), *named(key=DOCUMENT_KEY))
     cleaned = derive(
         rows.join(spans, "key", "left"),
@@ -45,7 +46,7 @@ def _repeated_spans(docs: DataFrame, window_lines: int) -> DataFrame:
     windows = derive(materialize(windows, "windows"), place="struct(key, start)")
     extremes = windows.groupBy(*_WINDOW).agg(*named(earliest="min(place)", latest="max(place)"))
     repeated = extremes.where("earliest != latest").drop("latest")
-    later = attach(windows, repeated, _WINDOW, "inner", "place").where("place != earliest")
+    later = attach_large(windows, repeated, _WINDOW, "place").where("place != earliest")
     covered = later.groupBy("key").agg(*named(hits="sort_array(collect_set(struct(start, stop)))"))
     opening = "filter(hits, (hit, i) -> coalesce(get(hits, i - 1).stop < hit.start, true))"
     closing = "filter(hits, (hit, i) -> coalesce(hit.stop < get(hits, i + 1).start, true))"
