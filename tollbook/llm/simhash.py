@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from tollbook.functions.columns import array, derive, named, union_all
 from tollbook.llm.components import with_component_ids
-from tollbook.llm.frames import DOCUMENT_KEY, attach, column, whole_text
+from tollbook.llm.frames import DOCUMENT_KEY, attach_large, column, whole_text
 from tollbook.llm.workers import BLOCK_BYTES, per_text
 from tollbook.sources.scratch import materialize
 
@@ -101,13 +101,13 @@ def close_pairs(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
         # Two crowded buckets of a fingerprint can lead to the same finer one.
         entries = derive(entries.distinct() if joinable else entries, bits="node & mask")
         sizes = entries.groupBy(*_BUCKET).agg(*named(size="count(*)")).where("size > 1")
-        members = materialize(attach(entries, sizes, _BUCKET, "inner", "node"), "buckets")
+        members = materialize(attach_large(entries, sizes, _BUCKET, "node"), "buckets")
         joinable.append(members.where(f"size <= {settings.bucket_size}"))
         crowded = members.where(f"size > {settings.bucket_size}")
         masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
     left, right = (union_all(joinable).selectExpr(*_BUCKET, f"node AS {side}") for side in "ab")
     is_close = f"a < b AND bit_count(a ^ b) <= {settings.max_distance}"
-    return left.join(right, _BUCKET).where(is_close).select("a", "b")
+    return left.join(right.hint("merge"), _BUCKET).where(is_close).select("a", "b")
 
 
 def _groups(docs: DataFrame, settings: SimHash) -> DataFrame:
