@@ -22,7 +22,7 @@ from tollbook.errors import DataError
 from tollbook.functions.columns import derive, named
 from tollbook.llm.chunking import Chunking, Scan, stitch_chunks
 from tollbook.llm.frames import whole_text
-from tollbook.llm.vocabularies import ID_BYTES, PieceCache, VocabularyFile
+from tollbook.llm.vocabularies import ID_BYTES, PieceCache, VocabularyFile, pack_ids
 from tollbook.llm.workers import per_text
 
 # The pre-tokens of the published 50k vocabularies, by letters {0}, numbers {1} and white space {2}.
