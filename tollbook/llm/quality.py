@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.columns import array, derive, named, quoted
 from tollbook.llm.frames import let, whole_text, with_fields
 
-WINDOW_WORDS = 8
+_WINDOW_WORDS = 8
 
 # When each rule fails. A rule's place here is its bit in stored ledgers, so only ever append.
 RULES = {
@@ -96,7 +96,7 @@ def _measurements() -> str:
         "word_chars": "chars",
         "n_symbols": _characters("[#*$%&|<>]"),
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-        "n_repeat_words": f"IF(size(words) > {WINDOW_WORDS}, {_repeated_words()}, 0)",
+        "n_repeat_words": f"IF(size(words) > {_WINDOW_WORDS}, {_repeated_words()}, 0)",
         "n_lines": "size(lines)",
         "n_letters": "chars - " + _characters(r"[^\p{L}\s\p{M}]"),
         "n_capitals": _characters(r"\p{Lu}"),
@@ -128,15 +128,20 @@ def _characters(character_class: str) -> str:
 def _repeated_words() -> str:
     """Sorting brings equal windows together; each then covers the words up to the next one."""
     has_twin = "(seen, i) -> seen.hash IN (get(sorted, i - 1).hash, get(sorted, i + 1).hash)"
-    covered = f"transform(starts, (start, i) -> least({WINDOW_WORDS}, get(starts, i + 1) - start))"
+    covered = f"transform(starts, (start, i) -> least({_WINDOW_WORDS}, get(starts, i + 1) - start))"
     coverage = let(
         f"aggregate({covered}, 0, (total, more) -> total + more)",
         sorted="sort_array(transform(windows, (hash, i) -> named_struct('hash', hash, 'at', i)))",
         starts=f"sort_array(filter(sorted, {has_twin}).at)",
     )
-    return let(
-        f"IF(size(array_distinct(windows)) = size(windows), 0, {coverage})",
-        hashes="transform(words, word -> xxhash64(word))",
-        windows=f"transform(sequence(1, size(words) - {WINDOW_WORDS - 1}), "
-        f"i -> xxhash64(slice(hashes, i, {WINDOW_WORDS})))",
-    )
+    all_differ = "size(array_distinct(windows)) = size(windows)"
+    return let(f"IF({all_differ}, 0, {coverage})", windows=_window_hashes())
+
+
+def _window_hashes() -> str:
+    """A polynomial hash of each window's words, built up from runs of one, two and four of them."""
+    hashes = "transform(words, word -> xxhash64(word))"
+    for run in (1, 2, 4):
+        following = f"slice(runs, {run + 1}, size(runs))"
+        hashes = let(f"zip_with(runs, {following}, (a, b) -> a ^ shiftleft(b, {run}))", runs=hashes)
+    return f"slice({hashes}, 1, size(words) - {_WINDOW_WORDS - 1})"
