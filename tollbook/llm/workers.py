@@ -57,6 +57,8 @@ def per_slice(spark: SparkSession, function: Callable, returns: str, *formulas:
             arguments = batch.flatten()
             for part in slices(arguments[0]):
                 yield function(*(values[part] for values in arguments))
+        # The worker may now sit idle beside stages that need the memory.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)(F.struct(*map(F.expr, formulas)))
 
