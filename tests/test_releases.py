@@ -6,9 +6,14 @@ import pytest
 
 from tests.support.results import rows_of
 from tollbook.errors import StorageError
-from tollbook.sources import releases
+from tollbook.sources.partitions import PartitionedTable
 from tollbook.sources.releases import Draft, Release, publishing
-from tollbook.sources.scratch import materialize, scratch_folder
+from tollbook.sources.scratch import (
+    application_folder,
+    materialize,
+    materialize_alone,
+    scratch_folder,
+)
 
 
 def numbers(spark, first: int, last: int, label: str):
@@ -46,22 +51,25 @@ def test_of_two_overlapping_runs_the_later_commit_fails(spark, output):
         slow.commit()
 
 
-def test_upserts_and_appends_survive_the_merging_of_parts(spark, output, monkeypatch):
-    monkeypatch.setattr(releases, "PARTS_PER_MERGE", 2)
+def test_upserts_and_appends_leave_folders_that_any_reader_understands(spark, output):
+    table = PartitionedTable("table", ["id"], "id DIV 3")
     # Each step: the first and last id that it writes, and the last id that it clears.
     steps = [(1, 9, 9), (2, 2, 4), (4, 4, 6), (5, 5, 5), (7, 7, 8), (1, 1, 1)]
     expected = {}
     for label, (first, last, last_cleared) in zip("abcdef", steps, strict=True):
         with publishing(spark, output) as release:
             cleared = numbers(spark, first, last_cleared, "") if last_cleared > last else None
-            release.upsert("table", numbers(spark, first, last, label), ["id"], cleared)
+            table.upsert(release, numbers(spark, first, last, label), cleared)
             release.append("log", numbers(spark, 1, 1, label))
         expected = {key: old for key, old in expected.items() if not first <= key <= last_cleared}
         expected |= dict.fromkeys(range(first, last + 1), label)
         assert rows_of(Release(spark, output)["table"]) == sorted(expected.items())
 
     assert rows_of(release["log"]) == [(1, label) for label in "abcdef"]
-    assert len(release.folders("log")) == 3
+    for name in release:
+        assert rows_of(spark.read.parquet(*release.folders(name))) == rows_of(release[name])
+    [untouched] = release.folders("table", ["3"])
+    assert "/data/0000000001-" in untouched
 
 
 def test_a_table_that_no_row_is_routed_to_is_empty(spark, output):
@@ -82,6 +90,12 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder_until_the_job_ends(spa
     assert rows_of(release["table"]) == rows_of(outside) == [(1, "a")]
 
 
+def test_a_result_can_be_kept_without_the_tables_behind_it(spark):
+    result = materialize_alone(spark, lambda: materialize(numbers(spark, 1, 1, "a"), "step"), "end")
+    assert rows_of(result) == [(1, "a")]
+    assert not list(Path(application_folder(spark)).glob("**/step-*"))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):

@@ -1,6 +1,8 @@
 """Arrival order, batching, stops and crashes do not change what a stream's table ends up as."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor, wait
+from pathlib import Path
 from random import Random
 from time import monotonic, sleep
 
@@ -11,6 +13,8 @@ from tests.support.awkward import awkward_book
 from tests.support.results import assert_matches_sql, rows_of
 from tests.support.tables import add_file
 from tollbook.catalog import SUBJECTS, plain_sql
+from tollbook.errors import StorageError
+from tollbook.sources import partitions
 from tollbook.sources.releases import Draft, Release
 from tollbook.streaming.monitors import stream_monthly_kpis, stream_provider_health
 from tollbook.streaming.runner import Pace
@@ -20,6 +24,7 @@ from tollbook.streaming.totals import stream_merchant_balances, stream_tier_trac
 
 @pytest.mark.parametrize("stream", SUBJECTS["Streams"], ids=lambda stream: stream.__name__)
 def test_a_stream_resumes_and_counts_every_row_once(spark, book, output, monkeypatch, stream):
+    monkeypatch.setattr(partitions, "IDS_PER_BUCKET", 20)
     tables = awkward_book(seed=11)
     feed = "payments" if stream is stream_monthly_kpis else "payment_attempts"
     rows = [{"payment_id": number} | row for number, row in enumerate(tables.pop(feed))]
@@ -57,6 +62,46 @@ def test_a_late_version_withdraws_an_alert(spark, book, output):
     assert stream_stuck_pending(spark, source, output).isEmpty()
 
 
+def test_time_raises_a_waiting_alert_and_leaves_the_others_unwritten(spark, book, output):
+    old = {"payment_id": 1, "status": "pending", "updated_at": "2024-01-01"}
+    recent = {"payment_id": 10**6, "status": "pending", "updated_at": "2024-01-05"}
+    source = book(payment_attempts=[old, recent])
+    assert rows_of(stream_stuck_pending(spark, source, output), "payment_id") == [(1,)]
+    [folder] = Release(spark, output).folders("stuck_payments")
+
+    add_file(source, "payment_attempts", [old, {"payment_id": 2, "updated_at": "2024-01-07"}])
+    assert rows_of(stream_stuck_pending(spark, source, output), "payment_id") == [(1,), (10**6,)]
+    assert folder in Release(spark, output).folders("stuck_payments")
+
+
+def test_a_batch_reads_only_the_buckets_of_its_own_ids(spark, book, output):
+    ids = [bucket * partitions.IDS_PER_BUCKET for bucket in range(10)]
+    source = book(payment_attempts=[{"payment_id": key, "amount": "1"} for key in ids])
+    stream_tier_tracker(spark, source, output)
+
+    refund = {"payment_id": ids[0], "status": "refunded", "updated_at": "2024-02-01"}
+    add_file(source, "payment_attempts", [refund, {"payment_id": ids[-1] + 1, "amount": "5"}])
+    # The buckets in between are deliberately made unreadable.
+    for folder in Release(spark, output).folders("payment_contributions", "12345678"):
+        for file in Path(folder).glob("*.parquet"):
+            file.write_bytes(b"damaged")
+    assert rows_of(stream_tier_tracker(spark, source, output), "monthly_volume") == [(14,)]
+
+
+def test_tables_and_checkpoint_that_do_not_belong_together_stop_the_stream(spark, book, tmp_path):
+    source, own, other = book(payment_attempts=[{}]), tmp_path / "own", tmp_path / "other"
+    for folder in (own, other):
+        stream_tier_tracker(spark, source, str(folder))
+    for case, (tables, checkpoint) in enumerate([(own, None), (None, own), (own, other)]):
+        mixed = tmp_path / f"mixed-{case}"
+        if tables:
+            shutil.copytree(tables, mixed, ignore=shutil.ignore_patterns("checkpoint"))
+        if checkpoint:
+            shutil.copytree(checkpoint / "checkpoint", mixed / "checkpoint")
+        with pytest.raises(StorageError, match="does not belong"):
+            stream_tier_tracker(spark, source, str(mixed))
+
+
 def test_a_refund_removes_the_balance_it_had_opened(spark, book, output):
     source = book(
         payment_attempts=[{"amount": "100"}],

@@ -14,8 +14,9 @@ from tollbook.model.schemas import RAW_PAYMENT
 from tollbook.operators.tiers import PROVIDER_MONTH, assign_tiers, with_pricing_month
 from tollbook.operators.versions import current_versions
 from tollbook.plans.ledger.upserts import find_overlap
+from tollbook.sources.partitions import PartitionedTable
 from tollbook.sources.releases import Draft, Release, publishing
-from tollbook.sources.scratch import materialize, scratch_folder
+from tollbook.sources.scratch import materialize, materialize_alone, scratch_folder
 from tollbook.sources.tables import Source, read_tables
 
 PAYMENTS = "restated_payments"
@@ -39,21 +40,37 @@ def restate_touched_months(
     calendar months at a time. Each carries a digest of its payments and rate; a restart skips the
     ones that are stored with the same digest and finishes the rest.
     """
+    output = output or scratch_folder(spark, "trial")
+    return materialize_alone(
+        spark, lambda: _restate(spark, source, output, months_per_step), "touched-months"
+    )
+
+
+def restated_months(
+    ledger: DataFrame, incoming: DataFrame, tiers: DataFrame, earlier: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The provider-months around the incoming versions, and their raw payments after the change.
+
+    The months that a version arrives in or leaves are marked `is_touched`. Those that were restated
+    `earlier` are included even if their last payment has since moved elsewhere.
+    """
+    earlier = (incoming.where("false") if earlier is None else earlier).select(*PROVIDER_MONTH)
+    replaced, kept = find_overlap(with_pricing_month(ledger), incoming)
+    replaced = materialize(replaced, "replaced")
+    kept = kept.where(_within("created_at", _calendar(union_all([incoming, replaced, earlier]))))
+    months = materialize(_compare_months(incoming, replaced, kept, earlier, tiers), "months")
+    return months, kept.select(*incoming.columns).unionByName(incoming)
+
+
+def _restate(spark: SparkSession, source: Source, output: str, months_per_step: int) -> DataFrame:
     ledger, feed, tiers = read_tables(
         spark, source, "payments", "payment_attempts", "payment_system_volume_tiers"
     )
-    output = output or scratch_folder(spark, "trial")
     versions = current_versions(feed).where("amount IS NOT NULL").select(*RAW_PAYMENT)
     incoming = materialize(with_pricing_month(versions), "incoming")
-    replaced, kept = find_overlap(with_pricing_month(ledger), incoming)
-    replaced = materialize(replaced, "replaced")
-
     stored = Release(spark, output)
-    earlier = stored.get(PRICING, incoming.where("false")).select(*PROVIDER_MONTH)
-    kept = kept.where(_within("created_at", _calendar(union_all([incoming, replaced, earlier]))))
-    months = materialize(_compare_months(incoming, replaced, kept, earlier, tiers), "months")
+    months, restated = restated_months(ledger, incoming, tiers, stored.get(PRICING))
 
-    restated = kept.select(*incoming.columns).unionByName(incoming)
     pending = _pending(months, stored)
     for step in batched(_calendar(pending), months_per_step):
         with publishing(spark, output) as release:
@@ -89,10 +106,7 @@ def _pending(months: DataFrame, stored: Release) -> DataFrame:
 def _compare_months(
     incoming: DataFrame, replaced: DataFrame, kept: DataFrame, earlier: DataFrame, tiers: DataFrame
 ) -> DataFrame:
-    """Each provider-month before and after, and whether a payment arrives in it or leaves it.
-
-    Those restated `earlier` are included even if their last payment has since moved elsewhere.
-    """
+    """Each provider-month before and after, and whether a payment arrives in it or leaves it."""
     booked = [*incoming.columns, "payment_system_fee_amount", "true AS before"]
     rows = union_all(
         [
@@ -124,12 +138,8 @@ def _recost(release: Draft, payments: DataFrame, months: DataFrame) -> None:
     """Upsert the given provider-months and their payments at the restated cost rate."""
     rated = payments.join(months.select(*PROVIDER_MONTH, "provider_cost_rate"), PROVIDER_MONTH)
     fee = cents(f"IF({VALID}, amount, 0) * provider_cost_rate")
-    recosted = release.upsert(
-        PAYMENTS,
-        derive(rated, payment_system_fee_amount=fee).hint("rebalance", "pricing_month"),
-        PROVIDER_MONTH,
-        replaces=months,
-        partition_by=["pricing_month"],
+    recosted = PartitionedTable(PAYMENTS, PROVIDER_MONTH, "pricing_month").upsert(
+        release, derive(rated, payment_system_fee_amount=fee), replaces=months
     )
     costs = recosted.groupBy(*PROVIDER_MONTH).agg(*named(cost="sum(payment_system_fee_amount)"))
     pricing = months.join(costs, PROVIDER_MONTH, "left").selectExpr(
@@ -138,4 +148,5 @@ def _recost(release: Draft, payments: DataFrame, months: DataFrame) -> None:
         f"IF(volume_tier_id IS NULL, NULL, {total_or_zero('cost')}) AS restated_cost",
         "digest",
     )
-    release.upsert(PRICING, pricing, PROVIDER_MONTH)
+    records = PartitionedTable(PRICING, PROVIDER_MONTH, "year(pricing_month)")
+    records.upsert(release, pricing, replaces=months)

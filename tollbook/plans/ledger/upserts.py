@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tollbook.errors import DataError
 from tollbook.functions.columns import derive, first_label
 from tollbook.model.schemas import RAW_PAYMENT
 from tollbook.operators.numbering import next_free_id, with_row_numbers, within_id_range
@@ -73,16 +74,17 @@ def append_payments_with_ids(
     """Append the feed's new payments under fresh ids that continue after the highest booked one.
 
     The first run copies the booked rows to `appended_ledger`. That table remembers each appended
-    row's id in the feed, so later runs add only what is still missing. Returns all rows appended
-    so far, and notes the `next_payment_id`.
+    row's id in the feed, so later runs add only what is still missing, and what has been booked in
+    the meantime. If a booking took an id that was handed out here, or the id of a payment appended
+    here, the run raises `DataError`. Returns all rows appended so far; notes the `next_payment_id`.
     """
     payments, feed = read_tables(spark, source, "payments", "payment_attempts")
     columns = ["payment_id", "source_payment_id", *_CONTENT]
     with publishing(spark, output) as release:
-        if "appended_ledger" not in release:
-            booked = derive(payments, source_payment_id="CAST(NULL AS BIGINT)")
-            release.write("appended_ledger", booked.select(*columns))
-        ledger = release["appended_ledger"]
+        ledger = booked = derive(payments, source_payment_id="BIGINT(NULL)").select(*columns)
+        if "appended_ledger" in release:
+            booked = _newly_booked(booked, release["appended_ledger"])
+            ledger = release["appended_ledger"].unionByName(booked)
 
         present = ledger.selectExpr("coalesce(source_payment_id, payment_id) AS payment_id")
         nearby = present.where(within_id_range(feed, "payment_id"))
@@ -93,6 +95,18 @@ def append_payments_with_ids(
             "payment_id",
             start=next_free_id(ledger, "payment_id"),
         )
-        release.append("appended_ledger", numbered.select(*columns))
-        release.notes["next_payment_id"] = next_free_id(release["appended_ledger"], "payment_id")
-    return release["appended_ledger"].where("source_payment_id IS NOT NULL")
+        ledger = release.append("appended_ledger", booked.unionByName(numbered))
+        release.notes["next_payment_id"] = next_free_id(ledger, "payment_id")
+    return ledger.where("source_payment_id IS NOT NULL")
+
+
+def _newly_booked(booked: DataFrame, copy: DataFrame) -> DataFrame:
+    """The booked rows that the copy lacks, none of which may clash with a row appended to it."""
+    new = booked.join(copy.where("source_payment_id IS NULL"), "payment_id", "left_anti")
+    new = materialize(new, "newly-booked")
+    appended = copy.where("source_payment_id IS NOT NULL")
+    taken = appended.selectExpr("stack(2, payment_id, source_payment_id) AS payment_id")
+    [(clash,)] = new.join(taken, "payment_id", "left_semi").selectExpr("min(payment_id)").collect()
+    if clash is not None:
+        raise DataError(f"payment {clash} was booked after it, or its id, had been appended")
+    return new

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextvars import copy_context
+from operator import call
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,3 +41,8 @@ def run_concurrently(
         for future in finished:
             future.result()
     return {item: future.result() for item, future in futures.items()}
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, which run concurrently."""
+    return list(run_concurrently(spark, call, steps).values())

@@ -29,6 +29,11 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._system.exists(self._locate(name))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a glob pattern."""
+        found = self._system.globStatus(self._locate(pattern)) or []
+        return [match.getPath().getName() for match in found]
+
     def last_match(self, pattern: str) -> str | None:
         """The file name that sorts last among those matching a glob pattern."""
         matches = self._system.globStatus(self._locate(pattern))

@@ -3,23 +3,23 @@
 A run writes ordinary Parquet folders under `<output>/data/<run>/`, then adds one small manifest to
 `<output>/releases/`. Readers follow the highest manifest. A run that is refused or interrupted
 therefore changes nothing, a rerun replaces the earlier tables, and no file is ever overwritten.
+
+A table is the plain union of its folders, so any Parquet reader gets the same rows.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tollbook.functions.columns import derive, named, union_all
+from tollbook.functions.columns import derive
 from tollbook.sources.files import Folder
 from tollbook.sources.scratch import scratch_folder, temporary_scratch
 
-# Appends and upserts add a part to a table. This many parts of one generation are merged into one
-# of the next, so a table has few parts and a row is rewritten only a few times.
-PARTS_PER_MERGE = 8
+_WHOLE = "all"
 
 
 class Release(Mapping[str, DataFrame]):
@@ -48,50 +48,33 @@ class Release(Mapping[str, DataFrame]):
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._rows(name, self._tables[name]["parts"])
+        return self.read(name)
+
+    def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
+        """A table, or just some of the partitions in which `write_partitions` stored it."""
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        stored = self.spark.read.schema(schema).parquet(*self.folders(name, partitions))
+        return stored.selectExpr(*schema.names)
 
-    def folders(self, name: str) -> list[str]:
-        """The Parquet folders behind a table: one, unless it was appended to or upserted into."""
-        parts = self._tables[name]["parts"]
-        folders = {part[role] for part in parts for role in ("rows", "replaces") if role in part}
-        return sorted(map(self._path, folders))
+    def folders(self, name: str, partitions: Iterable[str] | None = None) -> list[str]:
+        """The Parquet folders that make up a table, or some of its partitions."""
+        stored = self._tables[name]["partitions"]
+        wanted = stored if partitions is None else stored.keys() & partitions
+        return [self._path(stored[partition]) for partition in sorted(wanted)]
 
     @property
     def attachments(self) -> dict[str, str]:
         """The folders of what was published beside the tables, such as CSV files, by name."""
         return {name: self._path(folder) for name, folder in self._attachments.items()}
 
-    def _rows(self, name: str, parts: list[dict]) -> DataFrame:
-        """The rows of some parts of a table, less those whose key a later part has replaced."""
-        schema, key = StructType.fromJson(self._tables[name]["schema"]), self._tables[name]["key"]
-        stored = [self._read(part["rows"], schema) for part in parts]
-        if not key or len(parts) == 1:
-            return union_all(stored)
-        rows = union_all(derive(rows, _part=str(place)) for place, rows in enumerate(stored))
-        marked = rows.join(self._replaced_keys(name, parts[1:]), key, "left")
-        return marked.where("_replaced_in IS NULL OR _replaced_in <= _part").select(*schema.names)
-
-    def _replaced_keys(self, name: str, parts: list[dict]) -> DataFrame:
-        """The keys that some parts replace, each with the last part to do so, counted from 1."""
-        schema, key = StructType.fromJson(self._tables[name]["schema"]), self._tables[name]["key"]
-        key_schema = StructType([schema[column] for column in key])
-        keys = union_all(
-            derive(self._read(part["replaces"], key_schema), _part=str(place))
-            for place, part in enumerate(parts, start=1)
-        )
-        return keys.groupBy(*key).agg(*named(_replaced_in="max(_part)"))
-
     def _path(self, folder: str) -> str:
         return f"{self._root.path}/{folder}"
 
-    def _read(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(folder)).selectExpr(*schema.names)
-
 
 class Draft(Release):
     """The next release. It keeps the tables it does not write, and is invisible until committed.
 
-    Each method that writes rows returns them as read back from their files.
+    Each method that writes a table returns it as read back from its files.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -101,8 +84,7 @@ class Draft(Release):
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table."""
-        part = {"rows": self._store(name, rows, partition_by)}
-        return self._register(name, rows.schema, [part])
+        return self._register(name, rows.schema, {_WHOLE: self._store(name, rows, partition_by)})
 
     def write_routed(
         self,
@@ -117,34 +99,31 @@ class Draft(Release):
         """
         folder = self._store("-".join(tables), derive(rows, table=route), ["table", *partition_by])
         for name, columns in tables.items():
-            part = {"rows": f"{folder}/table={name}"}
-            self._root.make_folder(part["rows"])
-            self._register(name, StructType([rows.schema[column] for column in columns]), [part])
+            self._root.make_folder(f"{folder}/table={name}")
+            schema = StructType([rows.schema[column] for column in columns])
+            self._register(name, schema, {_WHOLE: f"{folder}/table={name}"})
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without rewriting it."""
-        parts = self._parts_to_extend(name)
-        part = {"rows": self._store(f"{name}-{len(parts)}", rows)}
-        return self._register(name, rows.schema, [*parts, part])
-
-    def upsert(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        replaces: DataFrame | None = None,
-        partition_by: Sequence[str] = (),
+    def write_partitions(
+        self, name: str, rows: DataFrame, by: str, replacing: Iterable[str] | None = None
     ) -> DataFrame:
-        """Put rows in place of the stored rows with their keys, without rewriting the others.
+        """Store rows in one folder per value of the formula `by`, a date or number.
 
-        `replaces` lists the keys to clear if these are more than the keys of `rows`.
+        They replace the whole table, or only the partitions listed in `replacing`, to which all of
+        the rows must then belong.
         """
-        parts = self._parts_to_extend(name, partition_by)
-        folder = self._store(f"{name}-{len(parts)}", rows, partition_by)
-        part = {"rows": folder, "replaces": folder}
-        if parts and replaces is not None:
-            part["replaces"] = self._store(f"{name}-{len(parts)}-keys", replaces.select(*key))
-        return self._register(name, rows.schema, [*parts, part], key)
+        labelled = derive(rows, part=f"string({by})").hint("rebalance", "part")
+        folder = self._store(name, labelled, ["part"])
+        written = {
+            child.removeprefix("part="): f"{folder}/{child}"
+            for child in self._root.matches(f"{folder}/part=*")
+        }
+        kept = {} if replacing is None else self._partitions_but(name, replacing)
+        return self._register(name, rows.schema, kept | written)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, as a partition of their own."""
+        added = {f"release-{self.number}": self._store(name, rows)}
+        return self._register(name, rows.schema, self._partitions_but(name, ()) | added)
 
     def attach(self, name: str) -> str:
         """A new folder for the caller to fill, published together with the tables."""
@@ -167,25 +146,13 @@ class Draft(Release):
         rows.write.parquet(self._path(folder), partitionBy=list(partition_by) or None)
         return folder
 
-    def _register(
-        self, name: str, schema: StructType, parts: list[dict], key: Sequence[str] = ()
-    ) -> DataFrame:
-        self._tables[name] = {"parts": parts, "key": list(key), "schema": schema.jsonValue()}
-        return self._read(parts[-1]["rows"], schema)
-
-    def _parts_to_extend(self, name: str, partition_by: Sequence[str] = ()) -> list[dict]:
-        """A table's parts, oldest first, after merging every generation that is full."""
-        parts = self._tables[name]["parts"] if name in self else []
-        generation = 0
-        while sum(part.get("generation", 0) == generation for part in parts) >= PARTS_PER_MERGE:
-            older, recent = parts[:-PARTS_PER_MERGE], parts[-PARTS_PER_MERGE:]
-            generation += 1
-            label = f"{name}-merged-{generation}"
-            merged = {"rows": self._store(label, self._rows(name, recent), partition_by)}
-            if self._tables[name]["key"]:
-                merged["replaces"] = self._store(f"{label}-keys", self._replaced_keys(name, recent))
-            parts = [*older, merged | {"generation": generation}]
-        return parts
+    def _register(self, name: str, schema: StructType, partitions: dict[str, str]) -> DataFrame:
+        self._tables[name] = {"partitions": partitions, "schema": schema.jsonValue()}
+        return self[name]
+
+    def _partitions_but(self, name: str, dropped: Iterable[str]) -> dict[str, str]:
+        stored = self._tables[name]["partitions"] if name in self else {}
+        return {partition: stored[partition] for partition in sorted(stored.keys() - dropped)}
 
 
 @contextmanager

@@ -1,7 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
+import atexit
+import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -21,7 +23,9 @@ def application_folder(spark: SparkSession) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise StorageError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tollbook-"))
+        own = tempfile.mkdtemp(prefix="tollbook-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/tollbook-{context.applicationId}"
 
@@ -48,3 +52,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Keep the rows that `build` returns, and none of the scratch data made on the way."""
+    folder = scratch_folder(spark, label)
+    with temporary_scratch(spark):
+        rows = build()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -32,15 +32,19 @@ def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataF
     return [read_table(spark, source, table) for table in tables]
 
 
+def has_table(spark: SparkSession, source: Source, table: str) -> bool:
+    """Whether the source holds a table that a job can do without."""
+    if isinstance(source, Mapping):
+        return table in source
+    return Folder(spark, source).has(f"{table}.parquet")
+
+
 def read_model(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     """All tables of the book. Monthly pricing can be derived, so a source need not store it.
 
     Files are listed now, so every query on the result sees the same state of the book.
     """
-    if isinstance(source, Mapping):
-        stores_pricing = MONTHLY_PRICING in source
-    else:
-        stores_pricing = Folder(spark, source).has(f"{MONTHLY_PRICING}.parquet")
+    stores_pricing = has_table(spark, source, MONTHLY_PRICING)
     stored = [table for table in MODEL if table != MONTHLY_PRICING or stores_pricing]
     return {table: read_table(spark, source, table) for table in stored}
 

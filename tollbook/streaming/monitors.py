@@ -3,34 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook import settings
 from tollbook.functions.columns import derive, named, union_all
+from tollbook.functions.dates import month_of
 from tollbook.functions.money import percent
 from tollbook.model.rules import VALID
 from tollbook.operators.measures import select_measures, with_payment_month
 from tollbook.operators.versions import current_versions
+from tollbook.sources.partitions import PartitionedTable
 from tollbook.sources.tables import Source
-from tollbook.streaming.runner import Pace, maintain, read_stream
+from tollbook.streaming.runner import Pace, by_payment, maintain, read_stream
 
 _VERSION = ["payment_id", "updated_at"]
-_TASKS_PER_HOT_KEY = 32
 
 
 def _without_repeats(stream: DataFrame, key: list[str]) -> DataFrame:
     """Let each key through once, however late it comes again.
 
     A stream's `dropDuplicates` thins nothing out before its shuffle, so a salted pass goes first
-    and shares a hot key's rows among several tasks.
+    and shares a hot key's rows among all tasks.
     """
-    salted = derive(stream, _salt=f"spark_partition_id() % {_TASKS_PER_HOT_KEY}")
+    tasks = settings.shuffle_partitions(stream.sparkSession)
+    salted = derive(stream, _salt=f"spark_partition_id() % {tasks}")
     return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(key)
 
 
 def _keep_current(
-    changes: DataFrame, output: str | None, pace: Pace, table: str, key: list[str]
+    changes: DataFrame, output: str | None, pace: Pace, table: PartitionedTable
 ) -> DataFrame:
     """Upsert the rows that each batch changes."""
-    release = maintain(changes, output, pace, lambda draft, rows: draft.upsert(table, rows, key))
-    return release[table]
+    return maintain(changes, output, pace, table.upsert)[table.name]
 
 
 def stream_payment_status(
@@ -39,7 +41,7 @@ def stream_payment_status(
     """Keep `payment_status` at each payment's latest version, through repeats and disorder."""
     versions = _without_repeats(read_stream(spark, source, "payment_attempts", pace), _VERSION)
     statuses = current_versions(versions, first_updated_at="min(updated_at)", versions="count(*)")
-    return _keep_current(statuses, output, pace, "payment_status", ["payment_id"])
+    return _keep_current(statuses, output, pace, by_payment("payment_status"))
 
 
 def stream_monthly_kpis(
@@ -63,7 +65,8 @@ def stream_monthly_kpis(
         )
     )
     figures = select_measures(months, *months.columns, "weighted_platform_margin_rate_pct")
-    return _keep_current(figures, output, pace, "monthly_figures", ["payment_month"])
+    table = PartitionedTable("monthly_figures", ["payment_month"], "year(payment_month)")
+    return _keep_current(figures, output, pace, table)
 
 
 def stream_provider_health(
@@ -90,4 +93,5 @@ def stream_provider_health(
         alert="failures >= 3 AND 2 * failures >= outcomes",
     )
     key = ["payment_system_id", "window_start"]
-    return _keep_current(health, output, pace, "provider_health", key)
+    table = PartitionedTable("provider_health", key, month_of("window_start"))
+    return _keep_current(health, output, pace, table)

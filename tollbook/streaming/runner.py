@@ -1,5 +1,6 @@
 """Feeding a stream into published tables so that every row takes effect exactly once."""
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.errors import StorageError
 from tollbook.model.schemas import TABLES, ddl
-from tollbook.operators.numbering import within_id_range
 from tollbook.operators.skew import lookup_join
+from tollbook.sources.files import Folder
+from tollbook.sources.partitions import PartitionedTable, id_bucket
 from tollbook.sources.releases import Draft, Release, publishing
 from tollbook.sources.scratch import materialize, scratch_folder
 from tollbook.sources.tables import Source, literal_table, read_table
@@ -52,19 +54,21 @@ def maintain(
 
     A batch's tables are published in one release together with its number. After a crash Spark
     delivers the last batch again, and that number tells whether it has been applied already.
-    An output folder serves one stream.
+    An output folder serves one stream. Its tables and its checkpoint belong together: if either
+    was lost, replaced or restored without the other, the stream stops rather than skip rows.
     """
     spark = stream.sparkSession
     output = output or scratch_folder(spark, "trial")
+    _require_own_checkpoint(Release(spark, output), output)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= Release(spark, output).notes.get("batch_id", -1):
+        if batch_id == Release(spark, output).notes.get("batch_id"):
             # The batch still has to run, or Spark's own state would miss it.
             batch.write.format("noop").mode("append").save()
             return
         with publishing(spark, output) as draft:
             update(draft, batch)
-            draft.notes["batch_id"] = batch_id
+            draft.notes |= {"batch_id": batch_id, "stream_id": _stream_id(spark, output)}
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     if pace.poll_seconds is None:
@@ -86,14 +90,39 @@ def maintain(
     return Release(spark, output)
 
 
-def history_of(payments: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored rows of the given payments."""
-    ids = payments.select("payment_id").distinct()
-    nearby = stored.where(within_id_range(payments, "payment_id"))
-    found = lookup_join(nearby, ids, ["payment_id"], "left_semi", spread_by="updated_at")
+def by_payment(name: str) -> PartitionedTable:
+    """A table whose rows are found and replaced by their `payment_id`."""
+    return PartitionedTable(name, ["payment_id"], id_bucket("payment_id"))
+
+
+def history_of(ids: DataFrame, table: PartitionedTable, release: Release) -> DataFrame:
+    """The stored rows of the given distinct payments, read from their buckets alone."""
+    ids = ids.select("payment_id")
+    nearby = table.around(release, ids)
+    found = lookup_join(nearby, ids, table.key, "left_semi", spread_by="updated_at")
     return materialize(found, "history")
 
 
+def _stream_id(spark: SparkSession, output: str) -> str | None:
+    """The id that Spark gave the stream when it made the checkpoint."""
+    checkpoint = Folder(spark, f"{output}/checkpoint")
+    metadata = json.loads(checkpoint.read_text("metadata")) if checkpoint.has("metadata") else {}
+    return metadata.get("id")
+
+
+def _require_own_checkpoint(release: Release, output: str) -> None:
+    """The checkpoint must have begun the last published batch, and finished no later one."""
+    checkpoint, published = Folder(release.spark, f"{output}/checkpoint"), release.notes
+    begun, finished = (
+        max(map(int, checkpoint.matches(f"{log}/[0-9]*")), default=-1)
+        for log in ("offsets", "commits")
+    )
+    stream_id = _stream_id(release.spark, output)
+    in_step = finished <= published.get("batch_id", -1) <= begun
+    if not in_step or published.get("stream_id", stream_id) != stream_id:
+        raise StorageError(f"{checkpoint.path} does not belong to the tables published beside it")
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open. A stream keeps those it was started with."""

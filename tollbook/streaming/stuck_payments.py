@@ -5,11 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.functions.columns import named
 from tollbook.functions.dates import epoch_micros
 from tollbook.operators.skew import lookup_join
+from tollbook.sources.partitions import PartitionedTable
 from tollbook.sources.releases import Draft
+from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source
-from tollbook.streaming.runner import Pace, history_of, maintain, read_stream
+from tollbook.streaming.runner import Pace, by_payment, history_of, maintain, read_stream
 
 _MICROS_PER_HOUR = 3_600_000_000
+_WAITING = "waiting_payments"
 
 
 def pending_spells(versions: DataFrame) -> DataFrame:
@@ -49,25 +52,29 @@ def stream_stuck_pending(
 
     Time is the feed's own, the latest `updated_at` seen. A late version can move either end of a
     spell, so versions are logged and each batch works out anew the payments it mentions. An alert
-    that this disproves is withdrawn.
+    that this disproves is withdrawn. Pending payments that are not overdue yet wait in a table of
+    their own, so the passing of time opens no old alert.
     """
     patience = hours * _MICROS_PER_HOUR
     deadline = f"{epoch_micros('pending_since')} + {patience}L"
+    log, alerts = by_payment("payment_versions"), by_payment("stuck_payments")
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        has_history = "payment_versions" in draft
-        arrived = draft.append("payment_versions", batch.distinct())
-        history = history_of(arrived, draft["payment_versions"]) if has_history else arrived
-        suspects = pending_spells(history).where(
-            f"resolved_at IS NULL OR {epoch_micros('resolved_at')} > {deadline}"
-        )
+        history = arrived = materialize(batch.distinct(), "arrived")
         mentioned = arrived.select("payment_id").distinct()
-        draft.upsert("suspect_payments", suspects, ["payment_id"], replaces=mentioned)
-
+        if log.name in draft:
+            history = history_of(mentioned, log, draft).unionByName(arrived).distinct()
+        log.upsert(draft, history, replaces=mentioned)
         newest = f"greatest({epoch_micros('max(updated_at)')}, {_clock(draft)})"
         draft.notes["clock_micros"] = arrived.selectExpr(newest).collect()[0][0]
-        overdue = f"resolved_at IS NOT NULL OR {_clock(draft)} > {deadline}"
-        draft.write("stuck_payments", draft["suspect_payments"].where(overdue))
+
+        spells = pending_spells(history)
+        if _WAITING in draft:
+            spells = spells.unionByName(draft[_WAITING].join(mentioned, "payment_id", "left_anti"))
+        spells = materialize(spells, "spells")
+        overdue = f"coalesce({epoch_micros('resolved_at')}, {_clock(draft)}) > {deadline}"
+        draft.write(_WAITING, spells.where(f"resolved_at IS NULL AND NOT ({overdue})"))
+        _update_alerts(draft, alerts, spells.where(overdue), mentioned)
 
     versions = read_stream(spark, source, "payment_attempts", pace).selectExpr(
         "payment_id",
@@ -76,7 +83,20 @@ def stream_stuck_pending(
         "status",
         "status = 'pending' AND is_deleted IS NOT TRUE AS is_open",
     )
-    return maintain(versions, output, pace, update)["stuck_payments"]
+    return maintain(versions, output, pace, update)[alerts.name]
+
+
+def _update_alerts(
+    draft: Draft, alerts: PartitionedTable, overdue: DataFrame, mentioned: DataFrame
+) -> None:
+    """Rewrite only the buckets in which an alert is raised, altered or withdrawn."""
+    if alerts.name not in draft:
+        alerts.upsert(draft, overdue)
+        return
+    before = alerts.around(draft, mentioned).join(mentioned, "payment_id", "left_semi")
+    differing = before.unionByName(overdue).groupBy(*overdue.columns).count().where("count = 1")
+    changed = materialize(differing.select("payment_id").distinct(), "changed")
+    alerts.upsert(draft, overdue.join(changed, "payment_id", "left_semi"), replaces=changed)
 
 
 def _clock(draft: Draft) -> str:

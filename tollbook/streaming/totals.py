@@ -1,7 +1,7 @@
 """Running totals that must take back what a refunded, deleted or corrected payment once added.
 
 What each payment's current version contributes is stored. A newer version subtracts exactly that
-and adds its own, so a batch writes only what it changes and never sums the history again.
+and adds its own, so a batch touches only its own id buckets and never sums the history again.
 """
 
 from collections.abc import Callable
@@ -14,13 +14,13 @@ from tollbook.model.rules import VALID
 from tollbook.operators.skew import lookup_join
 from tollbook.operators.tiers import PROVIDER_MONTH, assign_tiers, with_pricing_month
 from tollbook.operators.versions import current_versions
-from tollbook.plans.pricing.steps import HAS_USABLE_AMOUNT, attach_client_rate
+from tollbook.plans.pricing.steps import HAS_USABLE_AMOUNT, attach_client_rate, subscription_terms
+from tollbook.sources.partitions import PartitionedTable, id_bucket
 from tollbook.sources.releases import Draft
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, read_table, read_tables
-from tollbook.streaming.runner import Pace, history_of, maintain, read_stream
+from tollbook.streaming.runner import Pace, by_payment, history_of, maintain, read_stream
 
-_CONTRIBUTIONS = "payment_contributions"
 _MERCHANT = ["account_id"]
 
 # The part of a priced payment's amount that goes into each column of a balance.
@@ -35,15 +35,17 @@ def _signed_changes(
     draft: Draft, batch: DataFrame, contribution: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Store the batch's newer versions. Returns theirs with `sign` 1, those replaced with -1."""
-    latest = materialize(current_versions(batch), "batch")
-    if _CONTRIBUTIONS not in draft:
-        return derive(draft.upsert(_CONTRIBUTIONS, contribution(latest), ["payment_id"]), sign="1")
+    table, latest = by_payment("payment_contributions"), current_versions(batch)
+    if table.name not in draft:
+        return derive(table.upsert(draft, contribution(latest)), sign="1")
 
-    stored = history_of(latest, draft[_CONTRIBUTIONS])
+    latest = materialize(latest, "batch")
+    stored = history_of(latest, table, draft)
     newer = latest.join(
         stored.selectExpr("payment_id", "updated_at AS stored_at"), "payment_id", "left"
     ).where("stored_at IS NULL OR updated_at > stored_at")
-    added = draft.upsert(_CONTRIBUTIONS, contribution(newer), ["payment_id"])
+    added = materialize(contribution(newer), "added")
+    table.upsert(draft, added, replaces=added)
     replaced = stored.join(added, "payment_id", "left_semi")
     return derive(added, sign="1").unionByName(derive(replaced, sign="-1"))
 
@@ -99,34 +101,35 @@ def stream_merchant_balances(
 
     A valid payment that cannot be priced is held, and adds nothing until a new version of it can.
     """
-    table = "merchant_balances"
+    table = PartitionedTable("merchant_balances", _MERCHANT, id_bucket("account_id"))
 
     def update(draft: Draft, batch: DataFrame) -> None:
         subscriptions, profiles, conditions = read_tables(
             spark, source, "subscriptions", "account_risk_profiles", "tariff_payment_conditions"
         )
-        if table in draft:
+        if table.name in draft:
             # After the backlog, a batch concerns few merchants; the others' periods can stay put.
             merchants = materialize(batch.select(*_MERCHANT).distinct(), "merchants")
             subscriptions = lookup_join(
                 subscriptions, merchants, _MERCHANT, "left_semi", spread_by="subscription_id"
             )
             profiles = profiles.join(merchants, _MERCHANT, "left_semi")
+        terms = subscription_terms(subscriptions, profiles)
 
         def contribution(versions: DataFrame) -> DataFrame:
-            return _owed(attach_client_rate(versions, subscriptions, profiles, conditions))
+            return _owed(attach_client_rate(versions, terms, conditions))
 
         changes = _signed_changes(draft, batch, contribution).where("account_id IS NOT NULL")
         balances = touched = _add_up_balances(changes)
-        if table in draft:
+        if table.name in draft:
             touched = materialize(touched, "balance-changes")
-            before = draft[table].join(touched, _MERCHANT, "left_semi")
+            before = table.around(draft, touched).join(touched, _MERCHANT, "left_semi")
             balances = _add_up_balances(derive(before.unionByName(touched), sign="1"))
         standing = balances.where("priced_payments + held_payments > 0")
-        draft.upsert(table, standing, _MERCHANT, replaces=touched)
+        table.upsert(draft, standing, replaces=touched)
 
     feed = read_stream(spark, source, "payment_attempts", pace)
-    return maintain(feed, output, pace, update)[table]
+    return maintain(feed, output, pace, update)[table.name]
 
 
 def _owed(rated: DataFrame) -> DataFrame:
