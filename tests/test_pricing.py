@@ -10,7 +10,9 @@ from tollbook.model.schemas import MONTHLY_PRICING, delivered_columns
 from tollbook.plans.pricing import run
 from tollbook.plans.pricing.risk_scoring import score_risk_profiles
 from tollbook.plans.pricing.run import monthly_pricing, price_load_and_report, price_payments
+from tollbook.plans.quality.reconciliation import booked_fee_audit
 from tollbook.sources.releases import Release
+from tollbook.streaming.totals import stream_merchant_balances
 
 FEES = [name for name in delivered_columns("payments") if name.endswith("_amount")]
 
@@ -59,6 +61,16 @@ def test_the_run_splits_fees_and_quarantines_the_rest(spark, book, output):
     ]
     assert rows_of(published["months_without_tier"]) == [(2, date(2024, 2, 1), 100)]
     assert rows_of(published[MONTHLY_PRICING], "monthly_pricing_id") == [(1,), (2,), (3,), (4,)]
+    assert all("payment_month=2024-01-01" in file for file in published["payments"].inputFiles())
+
+
+def test_a_rate_too_large_to_store_stops_no_job(spark, book, output):
+    extreme = {"account_risk_profiles": [{"risk_surcharge_rate": "9.975"}]}
+    source = book(payments=[{"amount": "2"}], payment_attempts=[{"amount": "2"}], **TERMS | extreme)
+    assert rows_of(booked_fee_audit(spark, source), "due_fee") == [(20,)]
+    assert rows_of(stream_merchant_balances(spark, source), "payout_balance") == [(-18,)]
+    assert price_payments(spark, source, output).isEmpty()
+    assert rows_of(Release(spark, output)["pricing_rejects"], "reason") == [("rate_too_large",)]
 
 
 def test_an_idle_month_can_be_priced_at_its_lowest_tier(spark, book):

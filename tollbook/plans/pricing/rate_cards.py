@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.model.schemas import RATE
+from tollbook.operators.numbering import with_row_numbers
 from tollbook.sources.tables import Source, read_table, read_tables
 
 
@@ -16,8 +17,10 @@ def expand_volume_tiers(spark: SparkSession, source: Source) -> DataFrame:
     bands = read_table(spark, source, "rate_offers").selectExpr(
         "*", "posexplode(tier_floors) AS (position, floor)"
     )
-    return bands.where("floor IS NOT NULL AND get(cost_rates, position) IS NOT NULL").selectExpr(
-        f"{_serial('payment_system_id, position')} AS volume_tier_id",
+    complete = bands.where("floor IS NOT NULL AND get(cost_rates, position) IS NOT NULL")
+    numbered = with_row_numbers(complete, ["payment_system_id", "position"], "volume_tier_id")
+    return numbered.selectExpr(
+        "volume_tier_id",
         "payment_system_id",
         "concat('Tier ', position + 1) AS tier_name",
         "floor AS min_monthly_volume",
@@ -32,20 +35,16 @@ def expand_tariff_conditions(spark: SparkSession, source: Source) -> DataFrame:
         spark, source, "rate_offers", "tariffs", "payment_systems"
     )
     rates = offers.selectExpr("payment_system_id", "posexplode(client_rates) AS (position, rate)")
-    return (
+    conditions = (
         rates.where("rate IS NOT NULL")
         .join(tariff_positions(tariffs), "position")
         .join(providers, "payment_system_id")
         .selectExpr(
-            f"{_serial('payment_system_id, tariff_id')} AS condition_id",
             "tariff_id",
             "payment_system_id",
             "rate AS client_fee_rate",
             f"CAST(base_market_fee_rate - rate AS {RATE}) AS discount_from_market_rate",
         )
     )
-
-
-def _serial(order: str) -> str:
-    """Ids from 1. A rate card has a few rows per provider, so one task can number them."""
-    return f"CAST(row_number() OVER (ORDER BY {order}) AS BIGINT)"
+    numbered = with_row_numbers(conditions, ["payment_system_id", "tariff_id"], "condition_id")
+    return numbered.select("condition_id", *conditions.columns)

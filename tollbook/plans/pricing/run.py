@@ -5,11 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.errors import DataError
 from tollbook.functions.columns import union_all
 from tollbook.model.schemas import MODEL, MONTHLY_PRICING, RAW_PAYMENT, delivered_columns
-from tollbook.operators.measures import FEES, select_measures
+from tollbook.operators.measures import FEES, select_measures, with_payment_month
 from tollbook.operators.versions import current_versions
-from tollbook.plans.pricing.steps import assess_payments, price_months
+from tollbook.plans.pricing.steps import (
+    assess_payments,
+    attach_client_rate,
+    attach_cost_rate,
+    price_months,
+    require_unique_rates,
+    subscription_terms,
+)
 from tollbook.plans.reports.summaries import summarize_ledger
-from tollbook.session import run_concurrently
+from tollbook.session import run_concurrently, side_by_side
 from tollbook.sources.csv_files import read_table_csv, write_csv
 from tollbook.sources.releases import Draft, publishing
 from tollbook.sources.scratch import materialize
@@ -103,7 +110,7 @@ def _assess_feed(
     Pricing takes two passes, since a month's rate depends on all its payments. What both need is
     stored, so that versions are resolved once.
     """
-    feed, tiers, *terms = read_tables(
+    feed, tiers, subscriptions, profiles, conditions = read_tables(
         spark,
         source,
         "payment_attempts",
@@ -112,9 +119,18 @@ def _assess_feed(
         "account_risk_profiles",
         "tariff_payment_conditions",
     )
-    attempts = materialize(current_versions(feed).select(*RAW_PAYMENT), "attempts")
-    months = materialize(price_months(attempts, tiers, include_idle), "months")
-    return months, assess_payments(attempts, months, *terms)
+    attempts, terms, _ = side_by_side(
+        spark,
+        lambda: materialize(current_versions(feed).select(*RAW_PAYMENT), "attempts"),
+        lambda: subscription_terms(subscriptions, profiles),
+        lambda: require_unique_rates(profiles, conditions),
+    )
+    months, rated = side_by_side(
+        spark,
+        lambda: materialize(price_months(attempts, tiers, include_idle), "months"),
+        lambda: attach_client_rate(attempts, terms, conditions),
+    )
+    return months, assess_payments(attach_cost_rate(rated, months))
 
 
 def _price_into(release: Draft, source: Source, strict: bool, include_idle: bool) -> None:
@@ -129,7 +145,8 @@ def _price_into(release: Draft, source: Source, strict: bool, include_idle: bool
         END"""
     rows = with_generated(assessed, "payments").selectExpr(*MODEL["payments"], "reason")
     tables = {"payments": list(MODEL["payments"]), REJECTS: [*RAW_PAYMENT, "reason"]}
-    release.write_routed(rows, route, tables)
+    by_month = with_payment_month(rows).hint("rebalance", "payment_month")
+    release.write_routed(by_month, route, tables, partition_by=["payment_month"])
     if strict:
         reasons = dict(release[REJECTS].groupBy("reason").count().collect())
         if reasons:

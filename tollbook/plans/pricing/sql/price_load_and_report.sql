@@ -34,7 +34,7 @@ covered AS (
 ),
 rated AS (
     SELECT p.*, m.monthly_pricing_id, m.provider_cost_rate, r.risk_surcharge_rate,
-           (c.client_fee_rate + r.risk_surcharge_rate)::DECIMAL(7, 6) AS client_fee_rate,
+           try_cast(c.client_fee_rate + r.risk_surcharge_rate AS DECIMAL(7, 6)) AS client_fee_rate,
            if(p.status = 'succeeded' AND NOT p.is_deleted, p.amount, 0)::DECIMAL(28, 2) AS charged
     FROM covered p
     JOIN pricing m

@@ -33,6 +33,7 @@ SELECT p.payment_id,
             WHEN p.tariff_id IS NULL THEN 'no_subscription'
             WHEN m.volume_tier_id IS NULL OR c.condition_id IS NULL OR r.risk_profile_id IS NULL THEN 'missing_rate'
             WHEN c.client_fee_rate + r.risk_surcharge_rate < m.provider_cost_rate THEN 'fee_below_cost'
+            WHEN c.client_fee_rate + r.risk_surcharge_rate >= 10 THEN 'rate_too_large'
        END AS reason
 FROM covered p
 LEFT JOIN tiered m

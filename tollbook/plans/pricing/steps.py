@@ -15,8 +15,10 @@ from tollbook.operators.counting import repeated_keys
 from tollbook.operators.periods import PERIOD_COLUMNS, attach_period
 from tollbook.operators.skew import lookup_join
 from tollbook.operators.tiers import PROVIDER_MONTH, assign_tiers, with_pricing_month
+from tollbook.sources.scratch import materialize
 
 HAS_USABLE_AMOUNT = "(amount >= 0) IS TRUE"
+_STORED_RATE = f"try_cast(client_fee_rate AS {RATE})"
 
 # Why a payment cannot be priced. The first reason that applies is given.
 _REJECT_REASONS = {
@@ -25,6 +27,7 @@ _REJECT_REASONS = {
     "no_subscription": "tariff_id IS NULL",
     "missing_rate": "client_fee_rate IS NULL OR provider_cost_rate IS NULL",
     "fee_below_cost": "client_fee_rate < provider_cost_rate",
+    "rate_too_large": f"{_STORED_RATE} IS NULL",
 }
 
 
@@ -55,13 +58,8 @@ def listed_rates(conditions: DataFrame) -> DataFrame:
     return conditions.selectExpr("tariff_id", "payment_system_id", "client_fee_rate AS listed_rate")
 
 
-def attach_client_rate(
-    payments: DataFrame, subscriptions: DataFrame, profiles: DataFrame, conditions: DataFrame
-) -> DataFrame:
-    """Add `tariff_id`, `risk_surcharge_rate` and `client_fee_rate`, null where a lookup fails.
-
-    The surcharge travels with the subscription periods, so payments meet account data only once.
-    """
+def subscription_terms(subscriptions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Store each period with its tariff and surcharge, so payments meet account data only once."""
     terms = lookup_join(
         subscriptions.select(*PERIOD_COLUMNS, "tariff_id"),
         profiles.select("account_id", "risk_surcharge_rate"),
@@ -69,11 +67,18 @@ def attach_client_rate(
         "left",
         spread_by="subscription_id",
     )
+    return materialize(terms, "terms")
+
+
+def attach_client_rate(payments: DataFrame, terms: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Add `tariff_id`, `risk_surcharge_rate` and `client_fee_rate`, null where a lookup fails.
+
+    The client rate is an exact sum, with one more digit than a stored rate.
+    """
     listed = attach_period(payments, terms).join(
         listed_rates(conditions), ["tariff_id", "payment_system_id"], "left"
     )
-    rated = derive(listed, client_fee_rate=f"CAST(listed_rate + risk_surcharge_rate AS {RATE})")
-    return rated.drop("listed_rate")
+    return derive(listed, client_fee_rate="listed_rate + risk_surcharge_rate").drop("listed_rate")
 
 
 def attach_cost_rate(payments: DataFrame, months: DataFrame) -> DataFrame:
@@ -96,19 +101,11 @@ def split_fees(rated: DataFrame) -> DataFrame:
     return derive(rated, **parts)
 
 
-def assess_payments(
-    attempts: DataFrame,
-    months: DataFrame,
-    subscriptions: DataFrame,
-    profiles: DataFrame,
-    conditions: DataFrame,
-) -> DataFrame:
-    """Price one row per payment. `reason` is null if that worked, and otherwise says why not."""
-    require_unique_rates(profiles, conditions)
-    rated = attach_cost_rate(
-        attach_client_rate(attempts, subscriptions, profiles, conditions), months
+def assess_payments(rated: DataFrame) -> DataFrame:
+    """Price payments that have both rates. `reason` is null if that worked, or says why not."""
+    return split_fees(
+        derive(rated, reason=first_label(_REJECT_REASONS), client_fee_rate=_STORED_RATE)
     )
-    return derive(split_fees(rated), reason=first_label(_REJECT_REASONS))
 
 
 def require_unique_rates(profiles: DataFrame, conditions: DataFrame) -> None:

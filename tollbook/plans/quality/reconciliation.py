@@ -9,7 +9,7 @@ from tollbook.model.schemas import GENERATED, RATE
 from tollbook.operators.counting import count_conditions
 from tollbook.operators.ranges import payments_in_ranges
 from tollbook.operators.sequences import Sequences, running_max
-from tollbook.plans.pricing.steps import attach_client_rate, listed_rates
+from tollbook.plans.pricing.steps import attach_client_rate, listed_rates, subscription_terms
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, read_table, read_tables
 
@@ -59,7 +59,7 @@ def fee_allocation_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 def booked_fee_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Price every valid booked payment afresh, and list those whose tariff or fee was wrong."""
-    payments, *terms = read_tables(
+    payments, subscriptions, profiles, conditions = read_tables(
         spark,
         source,
         "payments",
@@ -76,7 +76,8 @@ def booked_fee_audit(spark: SparkSession, source: Source) -> DataFrame:
         "tariff_id AS booked_tariff_id",
         "client_fee_amount AS booked_fee",
     )
-    due = derive(attach_client_rate(booked, *terms), due_fee=cents("amount * client_fee_rate"))
+    rated = attach_client_rate(booked, subscription_terms(subscriptions, profiles), conditions)
+    due = derive(rated, due_fee=cents("amount * client_fee_rate"))
     findings = {
         "unpriceable": "due_fee IS NULL",
         "wrong_tariff": "booked_tariff_id <> tariff_id",
