@@ -196,4 +196,27 @@ def awkward_book(seed: int) -> dict[str, list[dict]]:
             }
             for key in [*_PROVIDERS[1:], _UNKNOWN]
         ],
+        "payment_disputes": [
+            {
+                "payment_id": pick([None, 601, random.randrange(620), random.randrange(620)]),
+                "case_type": pick(["chargeback", "dispute", "fraud", "Fraud"]),
+                "status": pick(["open", "won", "lost", "lost", "LOST"]),
+                "opened_at": time(),
+                "resolved_at": pick([None, time()]),
+                "disputed_amount": pick(_AMOUNTS),
+                "recovered_amount": pick([None, *_AMOUNTS]),
+                "dispute_fee": pick([None, *_PRICES]),
+            }
+            for _ in range(300)
+        ],
+        "provider_capacity": [{"monthly_capacity": limit} for limit in (None, "0", "5", "20")],
+        "account_providers": [
+            {
+                "account_id": account(),
+                "payment_system_id": pick([*_PROVIDERS, _UNKNOWN]),
+                "enabled_at": time(),
+                "disabled_at": pick([None, time()]),
+            }
+            for _ in range(300)
+        ],
     }

@@ -30,7 +30,8 @@ _DEFAULTS = {
     "is_active": True,
     "valid_from": "2020-01-01",
     "paid_till": "2030-01-01",
-} | dict.fromkeys(OPTIONAL_COLUMNS)
+    "enabled_at": "2020-01-01",
+} | dict.fromkeys([*OPTIONAL_COLUMNS, "disabled_at"])
 
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:

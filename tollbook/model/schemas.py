@@ -140,7 +140,39 @@ INPUTS = {
     },
 }
 
-TABLES = MODEL | INPUTS
+# Records kept beside the book. They are in no CSV delivery, and no declared rule covers them.
+SIDE_TABLES = {
+    "payment_disputes": {
+        "dispute_id": ID,
+        "payment_id": ID,
+        "case_type": TEXT,
+        "status": TEXT,
+        "opened_at": TIME,
+        "resolved_at": TIME,
+        "disputed_amount": MONEY,
+        "recovered_amount": MONEY,
+        "dispute_fee": MONEY,
+    },
+    "operating_expenses": {
+        "expense_id": ID,
+        "incurred_at": TIME,
+        "category": TEXT,
+        "amount": MONEY,
+    },
+    "provider_capacity": {
+        "payment_system_id": ID,
+        "monthly_capacity": MONEY,
+    },
+    "account_providers": {
+        "account_provider_id": ID,
+        "account_id": ID,
+        "payment_system_id": ID,
+        "enabled_at": TIME,
+        "disabled_at": TIME,
+    },
+}
+
+TABLES = MODEL | INPUTS | SIDE_TABLES
 
 # The columns a payment has before it is priced.
 RAW_PAYMENT = [name for name in INPUTS["payment_attempts"] if name != "updated_at"]
