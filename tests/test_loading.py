@@ -19,6 +19,8 @@ from tollbook.model import rules, schemas
 from tollbook.model.schemas import MODEL, delivered_columns, primary_key
 from tollbook.plans.loading.deliveries import read_delivery
 from tollbook.plans.loading.export import export_model_csv
+from tollbook.plans.loading.pricing_audit import delivered_pricing_audit
+from tollbook.plans.loading.records import type_records
 from tollbook.plans.loading.reload import reload_model_from_csv
 from tollbook.plans.loading.typed_loads import key_violations, load_accounts_csv, load_payments_csv
 from tollbook.sources.csv_files import read_csv, read_table_csv, write_csv
@@ -260,6 +262,60 @@ def test_files_are_cut_into_records_across_splits(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_a_record_has_any_number_of_lines_but_a_stray_quote_joins_none(request, tmp_path, session):
+    long = '4,Plus,100,"' + 'a ""line""\n\n' * 6000 + '",true'
+    files = dict.fromkeys(MODEL, []) | {
+        "tariffs": [long, "5,Max,1,text,true"],
+        "accounts": ['1,stray"', "2,plain", '3,"quoted"', '4,another"', "5,plain"],
+        "payments": ['1,"never closed', "2,plain", "3,plain"],
+    }
+    for table, records in files.items():
+        (tmp_path / f"{table}.csv").write_text("\n".join(["header", *records]))
+    read = read_delivery(request.getfixturevalue(session), str(tmp_path), 1).where("record_no > 1")
+    assert rows_of(read, "target_table", "record_text") == in_order(
+        (table, record) for table, records in files.items() for record in records
+    )
+    assert rows_of(type_records(read, ["tariffs"]), "unreadable") == [(None,), (None,)]
+
+
+def test_an_older_delivery_is_accepted_but_does_not_go_live(spark, book, output):
+    reload_model_from_csv(spark, book(csv_records=delivery(5)), output)
+    report = reload_model_from_csv(spark, book(csv_records=delivery(2)), output)
+    assert set(rows_of(report, "accepted", "is_live")) == {(True, False)}
+    assert Release(spark, output).notes["live_delivery"] == 5
+
+
+def test_pricing_records_are_held_against_their_own_delivery(spark, book):
+    [payment] = SOUND_DELIVERY["payments"]
+    flawed = delivery(
+        2,
+        payments=[
+            payment.replace("0.02,", "0.03,"),
+            payment.replace("False", ""),
+            payment.replace("2024-01", "2024-02"),
+            "unreadable",
+        ],
+        payment_system_volume_tiers=["1,2,Later,0,,0.5"],
+        payment_system_monthly_pricing=[
+            *("20,2,2024-03-15,0,3,0.02", "19,2,2024-03-01,5,3,0.02"),
+            *("21,2,2024-04-01,0,,0.02", "22,2,2024-05-01,0,3,0.01", "23,7,2024-01-01,0,3,0.02"),
+        ],
+    )
+    audit = delivered_pricing_audit(spark, book(csv_records=delivery(1) + flawed))
+    figures = ["pricing_records", "stated_volume", "actual_volume", "due_tier_id"]
+    key = ["delivery_no", "payment_system_id", "month(pricing_month)"]
+    assert rows_of(audit.selectExpr(*key, *figures, "mismatched_payments", "finding")) == [
+        (1, 2, 1, 1, 100, 100, 3, 0, "ok"),
+        (2, 2, 1, 1, 100, 200, 3, 1, "wrong_volume"),
+        (2, 2, 2, 0, None, 100, 3, 1, "missing"),
+        (2, 2, 3, 2, 0, 0, 3, 0, "repeated"),
+        (2, 2, 4, 1, 0, 0, 3, 0, "wrong_tier"),
+        (2, 2, 5, 1, 0, 0, 3, 0, "wrong_rate"),
+        (2, 7, 1, 1, 0, 0, None, 0, "no_tier"),
+    ]
+
+
 def test_an_incomplete_delivery_is_not_read(spark, tmp_path):
     with pytest.raises(StorageError, match="payments.csv"):
         read_delivery(spark, str(tmp_path), 1)

@@ -11,7 +11,8 @@ from tollbook.model.schemas import DATE, FLAG, ID, TEXT, TIME
 
 # RFC 4180 fields. The quantifiers are possessive, so matching takes linear time and no stack.
 _UNQUOTED = r'[^",\r\n]*+'
-_FIELD = rf'(?>"[^"]*+(?:""[^"]*+)*+"|{_UNQUOTED})'
+_OPENED = '"[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'(?>{_OPENED}"|{_UNQUOTED})'
 
 # How values are spelled. Every type that is not listed, and is not text, is a decimal.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -38,6 +39,12 @@ def is_plain(record: str, kinds: Iterable[str]) -> str:
     return _matches(record, ",".join(f"(?:{forms.get(kind, _PLAIN_DECIMAL)})?+" for kind in kinds))
 
 
+def has_sound_quotes(line: str, in_quotes: str) -> str:
+    """True if every quote of one line of a record opens a field, closes one or is doubled."""
+    from_field_start = f"""concat(IF({in_quotes}, '"', ''), {line})"""
+    return _matches(from_field_start, rf"(?:{_FIELD},)*+(?:{_FIELD}\r?|{_OPENED})")
+
+
 def split_record(record: str, kinds: str, plain: str) -> str:
     """The record's unquoted fields, ready for `typed_field`; null if its quoting is broken.
 

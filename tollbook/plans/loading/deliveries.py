@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.errors import StorageError
 from tollbook.functions.columns import derive, named, union_all
+from tollbook.functions.csv_text import has_sound_quotes
 from tollbook.model.schemas import INPUTS, MODEL
-from tollbook.operators.sequences import Sequences, running_max, running_sum
+from tollbook.operators.sequences import Sequences, running_max, running_min, running_sum
 from tollbook.sources.files import Folder
 from tollbook.sources.scratch import materialize
 
 
-def read_delivery(
-    spark: SparkSession, folder: str, delivery_no: int, max_record_lines: int = 10_000
-) -> DataFrame:
+def read_delivery(spark: SparkSession, folder: str, delivery_no: int) -> DataFrame:
     """The ten `<table>.csv` files, or folders of files, of one delivery as `csv_records`.
 
     A line starts a record if an even number of quotes precedes it in its file. Unlike Spark's
     multi-line reader, that lets many tasks share one huge file. `record_no` is the record's first
-    line. A quote that stays open for `max_record_lines` is taken to be a stray one: the record ends
-    there, unreadable, and gets the delivery refused rather than swallowing the rest of the file.
+    line. A record may have any number of lines, but they are joined only if all its quotes are in
+    place. So a stray quote leaves one unreadable line instead of swallowing the rest of the file.
     """
     delivery = Folder(spark, folder)
     missing = [f"{table}.csv" for table in MODEL if not delivery.has(f"{table}.csv")]
@@ -35,26 +34,36 @@ def read_delivery(
         )
         for table in MODEL
     )
-    line_no = "lines_before + 1"
-    line_no_if_first = f"IF(quotes_before % 2 = 0, {line_no}, NULL)"
-    numbered = derive(
-        Sequences.of(materialize(lines, "lines"), ["file_name"], ["split_start", "place_in_split"])
-        .preceding(
-            lines_before=running_sum("1"),
-            quotes_before=running_sum("""octet_length(line) - octet_length(replace(line, '"'))"""),
-        )
-        .preceding(last_start=running_max(line_no_if_first))
-        .rows(),
-        line_no=line_no,
-        start=f"coalesce({line_no_if_first}, last_start)",
-    )
     text = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
-    records = numbered.groupBy(
-        "target_table",
-        "file_name",
-        *named(record_no=f"line_no - (line_no - start) % {max_record_lines}"),
-    ).agg(*named(record_text=rf"regexp_replace({text}, r'\r\z', '')"))
+    records = (
+        _number_records(materialize(lines, "lines"))
+        .groupBy("target_table", "file_name", "record_no")
+        .agg(*named(record_text=rf"regexp_replace({text}, r'\r\z', '')"))
+    )
     identified = derive(
         records, record_id="monotonically_increasing_id()", delivery_no=str(delivery_no)
     )
     return materialize(identified.select(*INPUTS["csv_records"]), "records")
+
+
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Add each line's `line_no`, and as `record_no` that of the first line of its record."""
+    line_no = "lines_before + 1"
+    quotes = """octet_length(line) - octet_length(replace(line, '"'))"""
+    is_sound = has_sound_quotes("line", in_quotes="quotes_before % 2 = 1")
+    if_first = f"IF(quotes_before % 2 = 0, {line_no}, NULL)"
+    if_last = f"IF((quotes_before + {quotes}) % 2 = 0, {line_no}, NULL)"
+    if_faulty = f"IF({quotes} = 0 OR {is_sound}, NULL, {line_no})"
+    surveyed = derive(
+        Sequences.of(lines, ["file_name"], ["split_start", "place_in_split"])
+        .preceding(lines_before=running_sum("1"), quotes_before=running_sum(quotes))
+        .preceding(start=running_max(if_first), last_fault=running_max(if_faulty))
+        .following(stop=running_min(if_last), next_fault=running_min(if_faulty))
+        .rows(),
+        line_no=line_no,
+        start=f"coalesce({if_first}, start)",
+        stop=f"coalesce({if_last}, stop)",
+        next_fault=f"coalesce({if_faulty}, next_fault)",
+    )
+    is_broken = "stop IS NULL OR last_fault >= start OR next_fault <= stop"
+    return derive(surveyed, record_no=f"IF({is_broken}, line_no, start)")

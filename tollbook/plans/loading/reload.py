@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.errors import DataError
 from tollbook.functions.columns import derive, named, union_all
+from tollbook.functions.dates import month_of
 from tollbook.model.schemas import MODEL, delivered_columns, primary_key
 from tollbook.operators.skew import lookup_join
 from tollbook.plans.loading.records import (
@@ -38,9 +39,9 @@ def reload_model_from_csv(
         staged = materialize(checked.drop("record_text"), "typed-records")
         faults = materialize(_faults(staged), "faults")
         refused = release.write("refused_records", records.join(faults, "record_id"))
-        report = release.write("load_report", _report(records, refused))
-        live = report.where("is_live").collect()
-        if live and live[0].delivery_no >= release.notes.get("live_delivery", live[0].delivery_no):
+        report = _report(records, refused, release.notes.get("live_delivery"))
+        report = release.write("load_report", report)
+        if live := report.where("is_live").collect():
             expected_rows = {row.table_name: row.records for row in live}
             _replace_tables(release, staged, live[0].delivery_no, expected_rows)
     return report
@@ -67,7 +68,7 @@ def _faults(staged: DataFrame) -> DataFrame:
     )
 
 
-def _report(records: DataFrame, refused: DataFrame) -> DataFrame:
+def _report(records: DataFrame, refused: DataFrame, stored_delivery: int | None) -> DataFrame:
     """Counts per delivery and table, and each delivery's verdict."""
     tables = ", ".join(f"'{table}'" for table in MODEL)
     seen = union_all(
@@ -92,7 +93,9 @@ def _report(records: DataFrame, refused: DataFrame) -> DataFrame:
     delivery = "OVER (PARTITION BY delivery_no)"
     flawless = f"sum(unreadable_records + violating_records) {delivery} = 0"
     verdicts = derive(counts, accepted=f"sum(records) {delivery} > 0 AND {flawless}")
-    return derive(verdicts, is_live="delivery_no <=> max(IF(accepted, delivery_no, NULL)) OVER ()")
+    is_recent = "true" if stored_delivery is None else f"delivery_no >= {stored_delivery}"
+    latest = f"max(IF(accepted AND {is_recent}, delivery_no, NULL)) OVER ()"
+    return derive(verdicts, is_live=f"delivery_no <=> {latest}")
 
 
 def _replace_tables(
@@ -100,7 +103,10 @@ def _replace_tables(
 ) -> None:
     def write(table: str) -> DataFrame:
         rows = staged.where(f"delivery_no = {delivery_no} AND target_table = '{table}'")
-        return release.write(table, conform(rows.selectExpr(*delivered_columns(table)), table))
+        rows = conform(rows.selectExpr(*delivered_columns(table)), table)
+        if table == "payments":
+            return release.write_partitions(table, rows, month_of("created_at"))
+        return release.write(table, rows)
 
     stored = union_all(
         rows.selectExpr(
