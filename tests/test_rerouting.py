@@ -1,4 +1,5 @@
 from collections import defaultdict
+from datetime import datetime, time, timedelta
 from decimal import Decimal
 from itertools import product
 
@@ -6,6 +7,7 @@ import pytest
 
 from tests.support.results import rows_of
 from tests.support.tables import read_rows
+from tests.support.worked_book import table
 from tollbook.plans.providers.rerouting import tier_aware_rerouting
 
 
@@ -52,11 +54,48 @@ def test_a_small_market_reaches_the_best_of_all_assignments(spark, book):
             loads[provider] += amount
         return sum(load * cost_rate(tiers, provider, load) for provider, load in loads.items())
 
-    rerouted = tier_aware_rerouting(spark, source, lanes=64)
+    rerouted = tier_aware_rerouting(spark, source)
     plan = rows_of(rerouted, "account_id", "to_payment_system_id")
     assert tuple(provider for _, provider in plan) == min(product([1, 2, 3], repeat=4), key=cost)
 
 
+def test_one_small_merchant_among_hundreds_tops_up_a_tier(strained_spark, book):
+    # Provider 2 can spare 40 before it loses its own tier, and only one merchant sends just that.
+    amounts = [25, 30, 40, *300 * [100]]
+    merchants = enumerate(amounts)
+    bands = table(f"""
+        payment_system_id min_monthly_volume  max_monthly_volume  provider_cost_rate
+        1                 0                   100000              0.020
+        1                 100000              -                   0.019
+        2                 0                   {sum(amounts) - 40} 0.030
+        2                 {sum(amounts) - 40} -                   0.010
+    """)
+    source = book(
+        payments=[
+            {"account_id": None, "amount": 99_960},
+            *({"account_id": n, "payment_system_id": 2, "amount": a} for n, a in merchants),
+        ],
+        payment_systems=[{}, {}],
+        payment_system_volume_tiers=bands,
+        tariff_payment_conditions=[{"payment_system_id": provider} for provider in (1, 2)],
+    )
+    moved = tier_aware_rerouting(strained_spark, source).where("moved_in_step IS NOT NULL")
+    assert rows_of(moved, "volume", "to_payment_system_id") == [(40, 1)]
+
+
+def test_the_search_takes_as_many_steps_as_there_are_gains(spark, book):
+    providers = [{"payment_system_id": provider} for provider in range(1, 15)]
+    dearer = [provider | {"provider_cost_rate": "0.1"} for provider in providers[1:]]
+    source = book(
+        payments=[provider | {"amount": "100"} for provider in providers],
+        payment_systems=providers,
+        payment_system_volume_tiers=[{}, *dearer],
+        tariff_payment_conditions=providers,
+    )
+    plan = rows_of(tier_aware_rerouting(spark, source), "to_payment_system_id", "moved_in_step")
+    assert plan == [(1, step) for step in [*range(1, 14), None]]
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_the_plan_is_allowed_complete_and_raises_margin(spark, request, data):
     folder = request.getfixturevalue(data)
@@ -68,6 +107,11 @@ def test_the_plan_is_allowed_complete_and_raises_margin(spark, request, data):
         for row in read_rows(folder, "tariff_payment_conditions")
     }
 
+    capacity = dict(row.values() for row in read_rows(folder, "provider_capacity"))
+    periods = defaultdict(list)
+    for _, *pair, start, end in (row.values() for row in read_rows(folder, "account_providers")):
+        periods[*pair].append((start, end or datetime.max))
+
     volumes, fees = defaultdict(int), defaultdict(int)
     for row in read_rows(folder, "payments"):
         if row["status"] == "succeeded" and not row["is_deleted"]:
@@ -87,6 +131,10 @@ def test_the_plan_is_allowed_complete_and_raises_margin(spark, request, data):
         if old != new:
             assert providers[new]["is_active"] and row.account_id is not None
             assert providers[new]["provider_type"] == providers[old]["provider_type"]
+            first = datetime.combine(row.pricing_month, time())
+            following = (first + timedelta(31)).replace(day=1)
+            assert any(a <= first and following <= b for a, b in periods[row.account_id, new])
+            assert capacity.get(new) is None or loads[row.pricing_month, new] <= capacity[new]
             saving = row.volume * max(0, listed[row.tariff_id, old] - listed[row.tariff_id, new])
         assert abs(row.merchant_saving - saving) <= cent / 2
         rate = cost_rate(tiers, new, loads[row.pricing_month, new])

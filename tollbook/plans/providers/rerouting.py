@@ -5,38 +5,50 @@ so the search goes step by step and prices every move at the tiers it leads to.
 to an active provider of the same type that lists a rate for the merchant's tariff, and the merchant
 pays the lower of the two listed rates, so no merchant is worse off.
 
-A month's providers of one type form a market that no other affects. Merchants are pooled into a
-fixed number of lanes per provider and tariff, which keeps the search's size independent of theirs.
+A month's providers of one type form a market that no other affects. What moves is a flow: one
+merchant's traffic of one month, provider and tariff.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.columns import derive, named, union_all
-from tollbook.functions.money import total, unrounded
+from tollbook.functions.dates import month_of
+from tollbook.functions.money import total, total_or_zero, unrounded
 from tollbook.model.rules import VALID
-from tollbook.operators.tiers import provider_bands, tier_at, with_pricing_month
+from tollbook.operators.sequences import Sequences, running_sum
+from tollbook.operators.skew import lookup_join
+from tollbook.operators.tiers import (
+    PROVIDER_MONTH,
+    assign_tiers,
+    provider_bands,
+    tier_at,
+    with_pricing_month,
+)
 from tollbook.plans.pricing.steps import listed_rates
+from tollbook.sources.releases import publishing
 from tollbook.sources.scratch import materialize
-from tollbook.sources.tables import Source, read_tables
+from tollbook.sources.tables import Source, has_table, read_table, read_tables
 
 _MARKET = ["pricing_month", "provider_type"]
-_LANE = ["pricing_month", "payment_system_id", "tariff_id", "lane"]
-
-# The lane of traffic that stays where it is: it has no merchant, or no positive volume.
-_PINNED = -1
-_MAX_TASKS = 64
+_FLOW = ["pricing_month", "account_id", "payment_system_id", "tariff_id"]
+_TURN = f"struct(fee_loss, volume, {', '.join(_FLOW)})"
 
 
 def tier_aware_rerouting(
-    spark: SparkSession, source: Source, *, lanes: int = 8, max_steps: int = 12
+    spark: SparkSession, source: Source, output: str | None = None, *, any_provider: bool = False
 ) -> DataFrame:
     """A provider for each merchant's monthly traffic that raises margin as tier rates shift.
 
-    One row per month, merchant, booked provider and tariff, so all valid volume is accounted for.
-    Margins are client fees less cost at the tier reached, or the booked cost if there is no tier.
-    The search ends when no move gains anything, or after `max_steps` moves per market.
+    Publishes `routing_plan`, with one row per flow, so all valid volume is accounted for. Margins
+    are client fees less cost at the tier reached, or the booked cost if there is no tier. The
+    search ends when no move gains a cent.
+
+    If the book records them, no move takes a provider beyond its `provider_capacity`, and none goes
+    to a provider that `account_providers` does not enable all month, unless `any_provider` is set.
     """
-    payments, *rate_card = read_tables(
+    payments, providers, tiers, conditions = read_tables(
         spark,
         source,
         "payments",
@@ -44,161 +56,199 @@ def tier_aware_rerouting(
         "payment_system_volume_tiers",
         "tariff_payment_conditions",
     )
-    flows = materialize(_merchant_flows(payments, lanes), "flows")
-
-    unsettled, settled = _booked_lanes(flows, *rate_card), []
-    for step in range(1, max_steps + 1):
-        moved = materialize(_make_best_moves(unsettled, step), "lanes")
-        settled.append(moved.where("NOT market_changed"))
-        unsettled = moved.where("market_changed")
-        if unsettled.isEmpty():
-            break
-    routes = derive(
-        union_all([*settled, unsettled]),
-        load_before="sum(volume) OVER (PARTITION BY pricing_month, payment_system_id)",
-        load_after="sum(volume) OVER (PARTITION BY pricing_month, carrier)",
-    ).selectExpr(
-        *_LANE,
-        "carrier",
-        "IF(carrier <> payment_system_id, moved_in_step, NULL) AS moved_in_step",
-        "discounts[carrier] AS discount",
-        f"{_cost_rate('payment_system_id', 'load_before')} AS cost_rate_before",
-        f"{_cost_rate('carrier', 'load_after')} AS cost_rate_after",
+    capacity = _if_recorded(spark, source, "provider_capacity")
+    enabled = None if any_provider else _if_recorded(spark, source, "account_providers")
+    with publishing(spark, output) as release:
+        flows = materialize(_merchant_flows(payments), "flows")
+        movable = materialize(_movable_flows(flows, providers, conditions, enabled), "movable")
+        markets = materialize(_markets(flows, providers, tiers, capacity), "markets")
+        routed = flows.join(_search(movable, markets), _FLOW, "left")
+        routed = derive(routed, carrier="coalesce(carrier, payment_system_id)")
+        return release.write("routing_plan", _price_plan(materialize(routed, "routed"), tiers))
+
+
+def _if_recorded(spark: SparkSession, source: Source, table: str) -> DataFrame | None:
+    rows = read_table(spark, source, table) if has_table(spark, source, table) else None
+    return None if rows is None or rows.isEmpty() else rows
+
+
+def _merchant_flows(payments: DataFrame) -> DataFrame:
+    totals = named(
+        volume=total("sum(amount)"),
+        fees=total("sum(client_fee_amount)"),
+        booked_cost=total("sum(payment_system_fee_amount)"),
     )
+    return with_pricing_month(payments.where(VALID)).groupBy(*_FLOW).agg(*totals)
 
-    saving = unrounded("volume * coalesce(discount, 0)")
-    return flows.join(materialize(routes, "routes"), _LANE, "left").selectExpr(
-        "pricing_month",
-        "account_id",
-        "tariff_id",
-        "payment_system_id AS from_payment_system_id",
-        "coalesce(carrier, payment_system_id) AS to_payment_system_id",
-        "moved_in_step",
-        "volume",
-        f"{total(saving)} AS merchant_saving",
-        f"{_margin('fees', 'cost_rate_before')} AS margin_before",
-        f"{_margin(f'fees - {saving}', 'cost_rate_after')} AS margin_after",
-    )
 
+def _movable_flows(
+    flows: DataFrame, providers: DataFrame, conditions: DataFrame, enabled: DataFrame | None
+) -> DataFrame:
+    """The flows that have a choice, with their booked provider as the `carrier`.
 
-def _merchant_flows(payments: DataFrame, lanes: int) -> DataFrame:
-    flows = (
-        with_pricing_month(payments.where(VALID))
-        .groupBy("pricing_month", "account_id", "payment_system_id", "tariff_id")
-        .agg(
-            *named(
-                volume=total("sum(amount)"),
-                fees=total("sum(client_fee_amount)"),
-                booked_cost=total("sum(payment_system_fee_amount)"),
-            )
-        )
+    `discounts` holds what a flow would pay less at each provider that may carry it.
+    """
+    rates = listed_rates(conditions).join(providers, "payment_system_id")
+    offers = "collect_list((payment_system_id AS provider, listed_rate, is_active))"
+    discounts = """map_from_entries(transform(
+        filter(offers, offer -> offer.is_active OR offer.provider = payment_system_id),
+        offer -> (offer.provider, listed_rate - least(listed_rate, offer.listed_rate))
+    ))"""
+    booked_terms = ["payment_system_id", "tariff_id"]
+    choices = derive(rates, offers=f"{offers} OVER (PARTITION BY tariff_id, provider_type)").select(
+        *booked_terms, "provider_type", *named(discounts=discounts)
+    )
+    flows = flows.where("account_id IS NOT NULL AND volume > 0").select(*_FLOW, "volume")
+    movable = lookup_join(flows, choices, booked_terms, spread_by="account_id")
+    if enabled is not None:
+        is_allowed = "provider = payment_system_id OR array_contains(enabled, provider)"
+        movable = derive(
+            movable.join(_enabled_all_month(flows, enabled), ["account_id", "pricing_month"]),
+            discounts=f"map_filter(discounts, (provider, _) -> {is_allowed})",
+        ).drop("enabled")
+    movable = movable.where("size(discounts) > 1")
+    return derive(movable, carrier="payment_system_id", moved_in_step="INT(NULL)")
+
+
+def _enabled_all_month(flows: DataFrame, enabled: DataFrame) -> DataFrame:
+    """For each merchant and month, the providers that one period has `enabled` throughout."""
+    month_before = month_of("enabled_at - INTERVAL 1 MICROSECOND")
+    # At most one period per merchant, provider and month is left, however many were entered.
+    periods = enabled.groupBy("account_id", "payment_system_id", *named(after=month_before)).agg(
+        *named(till="IF(count(disabled_at) = count(*), max(disabled_at), NULL)")
+    )
+    return (
+        flows.select("account_id", "pricing_month")
+        .distinct()
+        .join(periods, "account_id")
+        .where("after < pricing_month AND (add_months(pricing_month, 1) <= till) IS NOT FALSE")
+        .groupBy("account_id", "pricing_month")
+        .agg(*named(enabled="collect_set(payment_system_id)"))
     )
-    movable = "account_id IS NOT NULL AND volume > 0"
-    return derive(flows, lane=f"IF({movable}, pmod(xxhash64(account_id), {lanes}), {_PINNED})")
 
 
-def _booked_lanes(
-    flows: DataFrame, providers: DataFrame, tiers: DataFrame, conditions: DataFrame
+def _markets(
+    flows: DataFrame, providers: DataFrame, tiers: DataFrame, capacity: DataFrame | None
 ) -> DataFrame:
-    """The starting point, where each lane's `carrier` is the provider it was booked with.
+    """One row per market, with the `loads`, tier `bands` and `capacities` of its providers."""
 
-    A lane takes its market's rate card along, so the steps need no joins. By provider, `bands`
-    holds the tiers and `discounts` what the lane would pay less there, if it may go there at all.
-    """
-    markets = (
+    def by_provider(value: str) -> str:
+        return f"map_from_entries(collect_list(struct(payment_system_id, {value})))"
+
+    if capacity is None:
+        capacity = providers.select("payment_system_id", *named(monthly_capacity=total("NULL")))
+    terms = (
         providers.join(provider_bands(tiers), "payment_system_id", "left")
+        .join(capacity, "payment_system_id", "left")
         .groupBy("provider_type")
-        .agg(*named(bands=_by_provider("bands")))
-    )
-    rates = listed_rates(conditions)
-    offers = (
-        rates.join(providers.where("is_active"), "payment_system_id")
-        .groupBy("tariff_id")
-        .agg(*named(offers=_by_provider("listed_rate")))
+        .agg(*named(bands=by_provider("bands"), capacities=by_provider("monthly_capacity")))
     )
-    discounts = f"""transform_values(bands, (provider, _) ->
-        CASE
-            WHEN provider = payment_system_id THEN 0
-            WHEN lane <> {_PINNED} AND offers[provider] IS NOT NULL
-                THEN listed_rate - least(listed_rate, offers[provider])
-        END::DECIMAL(8,6))"""
-    return (
-        flows.groupBy(*_LANE)
-        .agg(*named(volume=total("sum(volume)")))
-        .join(providers, "payment_system_id")
-        .join(markets, "provider_type")
-        .join(rates, ["payment_system_id", "tariff_id"], "left")
-        .join(offers, "tariff_id", "left")
-        .selectExpr(
-            *_LANE,
-            "provider_type",
-            "volume",
-            "bands",
-            f"{discounts} AS discounts",
-            "payment_system_id AS carrier",
-            "CAST(NULL AS INT) AS moved_in_step",
-        )
-    )
-
+    booked = _loads(flows, "payment_system_id").join(providers, "payment_system_id")
+    markets = booked.groupBy(*_MARKET).agg(*named(loads=by_provider("monthly_volume")))
+    with_idle = f"transform_values(bands, (provider, _) -> {total_or_zero('loads[provider]')})"
+    return derive(markets.join(terms, "provider_type"), loads=with_idle)
 
-def _by_provider(value: str) -> str:
-    return f"map_from_entries(collect_list(struct(payment_system_id, {value})))"
 
+def _loads(flows: DataFrame, provider: str) -> DataFrame:
+    months = flows.groupBy(*named(payment_system_id=provider), "pricing_month")
+    return months.agg(*named(monthly_volume=total("sum(volume)")))
 
-def _make_best_moves(lanes: DataFrame, step: int) -> DataFrame:
-    """Make the one move in each market that gains most, if any gains at least a cent.
 
-    For each giver and taker the giver's lanes queue up, those that lose least in fees first. A
-    move takes the front of one queue, and every length of every queue is priced.
+def _search(flows: DataFrame, markets: DataFrame) -> DataFrame:
+    """Make the best move of each market until none has one; the flows that end up elsewhere."""
+    settled = []
+    for step in count(1):
+        markets = materialize(markets.join(_best_moves(flows, markets), _MARKET), "markets")
+        if markets.isEmpty():
+            break
+        moves = markets.select(*_MARKET, "best")
+        flows = lookup_join(flows, moves, _MARKET, "left", spread_by="account_id")
+        flows = materialize(_make_moves(flows, step), "movable")
+        settled.append(flows.where("best IS NULL"))
+        flows = flows.where("best IS NOT NULL").drop("best")
+        sign = "CASE provider WHEN best.taker THEN 1Y WHEN best.carrier THEN -1Y ELSE 0Y END"
+        load = total(f"load + {sign} * best.shifted")
+        markets = derive(markets, loads=f"transform_values(loads, (provider, load) -> {load})")
+        markets = markets.drop("best")
+    moved = union_all([*settled, flows]).where("carrier <> payment_system_id")
+    return moved.selectExpr(*_FLOW, "carrier", "moved_in_step", "discounts[carrier] AS discount")
+
+
+def _best_moves(flows: DataFrame, markets: DataFrame) -> DataFrame:
+    """The move that gains most in each market where one gains at least a cent.
+
+    For each giver and taker the giver's flows queue up, those that lose least in fees first, then
+    the small ones. A move takes the front of a queue, of any length, or any one flow `alone`.
     """
-    # Lanes are few but costly to price, so Spark must not merge them into one task by size.
-    tasks = min(lanes.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
-    by_market = lanes.repartition(tasks, *_MARKET)
     options = derive(
-        by_market.selectExpr("*", "explode(discounts) AS (taker, discount)"),
-        fee_loss="IF(taker = carrier, NULL, discount - discounts[carrier])",
+        flows.selectExpr("*", "explode(discounts) AS (taker, discount)").where("taker <> carrier"),
+        fee_loss="discount - discounts[carrier]",
     )
-    market = f"PARTITION BY {', '.join(_MARKET)}"
-    queue_order = f"fee_loss NULLS LAST, volume, {', '.join(_LANE)}"
-    queue = f"OVER ({market}, taker, carrier ORDER BY {queue_order})"
-    queued = derive(
-        options,
-        taker_load=total(f"sum(IF(carrier = taker, volume, 0)) OVER ({market}, taker)"),
-        giver_load=total(f"sum(volume) OVER ({market}, taker, carrier)"),
-        place=f"row_number() {queue}",
-        shifted=total(f"sum(volume) {queue}"),
-        fees_lost=unrounded(f"sum(volume * fee_loss) {queue}"),
+    options = derive(options, turn=_TURN, lost=unrounded("volume * fee_loss")).drop("discounts")
+    front = total("volume + volume_ahead") + ", " + unrounded("lost + " + unrounded("lost_ahead"))
+    both_moves = f"stack(2, true, volume, lost, false, {front}) AS (alone, shifted, fees_lost)"
+    moves = (
+        Sequences.of(options, ["pricing_month", "carrier", "taker"], ["turn"])
+        .preceding(volume_ahead=running_sum("volume"), lost_ahead=running_sum("lost"))
+        .rows()
+        .selectExpr("*", both_moves)
     )
-    giver_cost = _cost_change("carrier", "giver_load", "-shifted")
-    taker_cost = _cost_change("taker", "taker_load", "shifted")
+    giver_cost, taker_cost = _cost_change("carrier", "-shifted"), _cost_change("taker", "shifted")
     priced = derive(
-        queued, gain=f"IF(fee_loss IS NULL, NULL, -(fees_lost + {giver_cost} + {taker_cost}))"
+        lookup_join(moves, markets, _MARKET, spread_by="account_id"),
+        loss=f"fees_lost + {giver_cost} + {taker_cost}",
     )
-    move = "IF(gain >= 0.01, struct(-gain, place AS length, carrier, taker), NULL)"
-    # Every lane has one row per taker. The one for the best move's taker says whether it goes.
-    decided = derive(priced, best=f"min({move}) OVER ({market})").where(
-        "taker = coalesce(best.taker, carrier)"
+    return (
+        priced.where("loss <= -0.01 AND (loads[taker] + shifted <= capacities[taker]) IS NOT FALSE")
+        .groupBy(*_MARKET)
+        .agg(*named(best="min(struct(loss, shifted, carrier, taker, turn, alone))"))
     )
-    goes = "carrier = best.carrier AND place <= best.length"
+
+
+def _make_moves(flows: DataFrame, step: int) -> DataFrame:
+    queued = derive(flows, fee_loss="discounts[best.taker] - discounts[carrier]")
+    is_in_move = f"IF(best.alone, {_TURN} = best.turn, {_TURN} <= best.turn)"
+    goes = f"carrier = best.carrier AND fee_loss IS NOT NULL AND {is_in_move}"
     return derive(
-        decided,
-        carrier=f"IF({goes}, taker, carrier)",
+        queued,
+        carrier=f"IF({goes}, best.taker, carrier)",
         moved_in_step=f"IF({goes}, {step}, moved_in_step)",
-        market_changed="best IS NOT NULL",
-    ).select(*dict.fromkeys([*lanes.columns, "market_changed"]))
+    ).drop("fee_loss")
 
 
-def _cost_change(provider: str, load: str, shift: str) -> str:
+def _cost_change(provider: str, shift: str) -> str:
     """What a provider charges more when its load shifts; null if either load has no tier."""
 
     def cost(volume: str) -> str:
-        return unrounded(f"IF({volume} = 0, 0, {volume} * {_cost_rate(provider, volume)})")
+        rate = f"{tier_at(volume, f'bands[{provider}]')}.provider_cost_rate"
+        return unrounded(f"IF({volume} = 0, 0, {volume} * {rate})")
 
+    load = f"loads[{provider}]"
     return f"({cost(total(f'{load} + {shift}'))} - {cost(load)})"
 
 
-def _cost_rate(provider: str, load: str) -> str:
-    return f"{tier_at(load, f'bands[{provider}]')}.provider_cost_rate"
+def _price_plan(routed: DataFrame, tiers: DataFrame) -> DataFrame:
+    priced = routed
+    for provider, rate in {"payment_system_id": "rate_before", "carrier": "rate_after"}.items():
+        rates = assign_tiers(_loads(routed, provider), tiers)
+        rates = rates.select(*PROVIDER_MONTH, "tier.provider_cost_rate")
+        rates = materialize(rates.toDF(provider, "pricing_month", rate), "rates")
+        month = [provider, "pricing_month"]
+        priced = lookup_join(priced, rates, month, "left", spread_by="account_id")
+
+    saving = unrounded("volume * coalesce(discount, 0)")
+    return priced.selectExpr(
+        "pricing_month",
+        "account_id",
+        "tariff_id",
+        "payment_system_id AS from_payment_system_id",
+        "carrier AS to_payment_system_id",
+        "moved_in_step",
+        "volume",
+        f"{total(saving)} AS merchant_saving",
+        f"{_margin('fees', 'rate_before')} AS margin_before",
+        f"{_margin(f'fees - {saving}', 'rate_after')} AS margin_after",
+    )
 
 
 def _margin(fees: str, cost_rate: str) -> str:
