@@ -13,7 +13,7 @@ from tollbook.catalog import SUBJECTS
 from tollbook.functions.columns import derive
 from tollbook.plans.learning.churn import churn_prediction
 from tollbook.plans.learning.clusters import merchant_behaviour_clusters
-from tollbook.plans.learning.failures import payment_failure_model
+from tollbook.plans.learning.failures import payment_failure_model, success_routing_advice
 from tollbook.plans.learning.forecast import month_end_volume_forecast
 from tollbook.plans.learning.logistic import LogisticModel
 from tollbook.plans.learning.scorecard import fit_risk_scorecard
@@ -122,6 +122,14 @@ def test_churn_is_predicted_well_and_the_model_is_saved(spark, large_sample, out
     assert LogisticModel.from_table(published["churn_model"]).weights
 
 
+def test_a_closure_years_before_the_cutoff_affects_the_fit(spark, book):
+    def chance(closed_at: str | None) -> float:
+        accounts = [{"created_at": "2021-06-01", "closed_at": day} for day in (None, closed_at)]
+        return rows_of(churn_prediction(spark, book(accounts=accounts)))[0][-1]
+
+    assert chance("2022-03-01") != pytest.approx(chance("2021-06-02"))
+
+
 def test_churn_scores_ignore_what_happened_after_the_cutoff(spark, sample):
     book = read_model(spark, sample)
     scores = rows_of(churn_prediction(spark, book))
@@ -226,3 +234,45 @@ def test_clusters_are_tight_and_repeatable(spark, sample):
 def test_a_lone_merchant_forms_one_cluster(spark, book):
     source = book(payments=[{"amount": "2"}, {"amount": "3"}, {"payment_system_id": 2}])
     assert rows_of(merchant_behaviour_clusters(spark, source)) == [(1, 2, 5, 1, 0)]
+
+
+@pytest.mark.parametrize(
+    ("data", "session"), [("large_sample", "spark"), ("awkward", "strained_spark")]
+)
+def test_advice_picks_the_safest_provider_that_is_allowed(request, output, data, session):
+    spark, folder = request.getfixturevalue(session), request.getfixturevalue(data)
+    advice = success_routing_advice(spark, folder, output).collect()
+    _, options = run_sql(
+        folder,
+        """WITH decided AS (
+               FROM payments WHERE NOT is_deleted AND status IN ('succeeded', 'refunded', 'failed')
+           ), records AS (
+               SELECT payment_system_id, avg((status = 'failed')::INT) AS share,
+                      min(created_at) < '2025-07-01' AS is_known
+               FROM decided GROUP BY ALL
+           )
+           SELECT p.payment_id, r.payment_system_id, r.share
+           FROM decided p, records r
+           WHERE p.created_at >= '2025-07-01'
+             AND (r.payment_system_id = p.payment_system_id OR EXISTS (
+               FROM account_providers e
+               JOIN payment_systems rival USING (payment_system_id)
+               JOIN payment_systems own USING (provider_type)
+               WHERE own.payment_system_id = p.payment_system_id AND e.account_id = p.account_id
+                 AND e.payment_system_id = r.payment_system_id AND rival.is_active AND r.is_known
+                 AND enabled_at <= p.created_at AND (p.created_at < disabled_at) IS NOT FALSE))""",
+    )
+    shares = defaultdict(dict)
+    for payment, provider, share in options:
+        shares[payment][provider] = share
+    assert sorted(row.payment_id for row in advice) == sorted(shares)
+
+    achieved = possible = gain = 0
+    for payment, own, _, chance, advised, advised_chance in advice:
+        assert advised_chance == chance if advised == own else advised_chance < chance
+        achieved += shares[payment][own] - shares[payment][advised]
+        possible += shares[payment][own] - min(shares[payment].values())
+        gain += chance - advised_chance
+    assert data == "awkward" or achieved >= 0.8 * possible > 0
+    changes = Release(spark, output)["advised_changes"].collect()
+    assert sum(row.expected_additional_successes for row in changes) == pytest.approx(gain)

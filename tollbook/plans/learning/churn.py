@@ -13,9 +13,6 @@ from tollbook.sources.tables import Source, read_tables
 
 HORIZON_MONTHS = 6
 
-# The past dates to learn from, in months before the cutoff. Their outcomes were all known by then.
-_SNAPSHOTS = [HORIZON_MONTHS * step for step in (1, 2, 3, 4)]
-
 _LOOKBACK_MONTHS = [1, 2, 3, 6, 12]
 
 
@@ -67,27 +64,34 @@ def churn_prediction(
 def _snapshots(
     accounts: DataFrame, payments: DataFrame, profiles: DataFrame, today: str
 ) -> DataFrame:
-    """Every account that was open at each date, as it looked then, and whether it then closed."""
-    counts, snapshots = {}, []
-    for back in [0, *_SNAPSHOTS]:
-        fields = [f"add_months({today}, -{back}) AS as_of"]
-        for months in _LOOKBACK_MONTHS:
-            name = f"payments_{months}_before_{back}"
-            counts[name] = f"count_if(months_ago > {back} AND months_ago <= {back + months})"
-            fields.append(f"coalesce({name}, 0) AS payments_{months}")
-        snapshots.append(f"struct({', '.join(fields)})")
-
-    earliest = f"add_months({today}, -{max(_SNAPSHOTS) + max(_LOOKBACK_MONTHS)})"
+    """Every account as it looked at each date at which it was open, and whether it then closed.
+
+    The dates go back from today in steps of the horizon, as far as the book does. So the outcomes
+    of all but today's are known, and every earlier closure can be one of them.
+    """
+    steps_in_sight = max(_LOOKBACK_MONTHS) // HORIZON_MONTHS
+    last_step = f"(months_ago - 1) DIV {HORIZON_MONTHS}"
+    seen_from = f"sequence({last_step} - {steps_in_sight - 1}, {last_step})"
+    counts = {
+        f"payments_{months}": f"sum(IF(months_ago <= step * {HORIZON_MONTHS} + {months}, count, 0))"
+        for months in _LOOKBACK_MONTHS
+    }
     activity = (
-        payments.where(f"NOT is_deleted AND created_at >= {earliest} AND created_at < {today}")
-        .selectExpr("account_id", f"{months_apart('created_at', today)} AS months_ago")
-        .groupBy("account_id")
+        payments.where(f"NOT is_deleted AND created_at < {today}")
+        .groupBy("account_id", *named(months_ago=months_apart("created_at", today)))
+        .count()
+        .selectExpr("*", f"explode({seen_from}) AS step")
+        .groupBy("account_id", "step")
         .agg(*named(**counts))
     )
+    lifetime = f"sequence(0, {months_apart('created_at', today)} DIV {HORIZON_MONTHS})"
     described = (
-        accounts.join(profiles, "account_id", "left")
-        .join(activity, "account_id", "left")
-        .selectExpr("*", f"inline(array({', '.join(snapshots)}))")
+        accounts.where(f"created_at < {today}")
+        .join(profiles, "account_id", "left")
+        .selectExpr("*", f"explode({lifetime}) AS step")
+        .join(activity, ["account_id", "step"], "left")
+        .fillna(0, list(counts))
+        .selectExpr("*", f"add_months({today}, INT(-step * {HORIZON_MONTHS})) AS as_of")
         .where("created_at < as_of AND (closed_at IS NULL OR closed_at >= as_of)")
         .selectExpr("*", "datediff(as_of, CAST(created_at AS DATE)) / 30.4D AS age")
     )

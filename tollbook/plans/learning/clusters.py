@@ -15,6 +15,8 @@ _COORDINATES = {
     "size": "ln(DOUBLE(gross_payment_volume) / successful_payments)",
     "spread": "DOUBLE(payment_systems_used)",
 }
+# The search always comes to rest, so it needs no limit on its steps.
+_UNLIMITED_STEPS = 2**31 - 1
 _MIN_TASKS = 4
 _MERCHANTS_PER_TASK = 100_000
 
@@ -55,7 +57,9 @@ def merchant_behaviour_clusters(
     # The seeding draws by partition and position, so both are fixed to make reruns agree.
     tasks = max(_MIN_TASKS, moments.merchants // _MERCHANTS_PER_TASK)
     arranged = points.repartition(tasks, "account_id").sortWithinPartitions("account_id")
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id")
+    model = KMeans(
+        k=clusters, seed=seed, maxIter=_UNLIMITED_STEPS, tol=0.01, predictionCol="cluster_id"
+    )
     return model.fit(arranged).transform(points).select(*merchants.columns, "cluster_id")
 
 

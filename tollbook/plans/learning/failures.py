@@ -1,4 +1,4 @@
-"""Predicting whether a payment will fail, from what is known before it is sent."""
+"""Predicting from what is known beforehand whether a payment will fail, and where it would not."""
 
 from datetime import datetime
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.columns import clamp, derive, named
 from tollbook.functions.dates import time_literal
+from tollbook.operators.periods import attach_period
 from tollbook.operators.skew import lookup_join
 from tollbook.plans.learning.logistic import LogisticModel, evaluate
-from tollbook.sources.releases import publishing
+from tollbook.sources.releases import Draft, publishing
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, read_tables
 
@@ -26,13 +27,16 @@ _FEATURES = {
 # A provider's record starts from this many imagined failures at the platform's overall rate.
 _PRIOR_FAILURES = 3
 
+_CUTOFF = datetime(2025, 7, 1)
+_SCORE = ["payment_id", "payment_system_id", "failed", "failure_probability"]
+
 
 def payment_failure_model(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
     *,
-    cutoff: datetime = datetime(2025, 7, 1),
+    cutoff: datetime = _CUTOFF,
 ) -> DataFrame:
     """The chance of failing of each payment from the cutoff on, learned from those before it.
 
@@ -40,6 +44,79 @@ def payment_failure_model(
     `failure_scores`, `failure_model` and `provider_failure_effects`, and notes the
     `failure_quality` on the held-out payments.
     """
+    with publishing(spark, output) as release:
+        _, held_out = _fit_and_score(release, source, cutoff)
+        scores = release.write("failure_scores", held_out.select(*_SCORE))
+        release.notes["failure_quality"] = evaluate(scores, "failed", "failure_probability")
+    return scores
+
+
+def success_routing_advice(
+    spark: SparkSession, source: Source, output: str | None = None, *, cutoff: datetime = _CUTOFF
+) -> DataFrame:
+    """For each payment from the cutoff on, the enabled provider that is least likely to fail it.
+
+    Another provider must be active, of the same type, known to the model of `payment_failure_model`
+    and enabled for the merchant at the time. Ties go to the payment's own, then the lowest id.
+    Publishes the model, `routing_advice`, and as `advised_changes` the successes that each merchant
+    could expect from each change of provider. Notes the `failure_quality`.
+    """
+    providers, enabled = read_tables(spark, source, "payment_systems", "account_providers")
+    with publishing(spark, output) as release:
+        model, held_out = _fit_and_score(release, source, cutoff)
+        held_out = materialize(held_out, "scores")
+        rivals = materialize(_rivals(providers, release["provider_failure_effects"]), "rivals")
+        options = lookup_join(held_out.drop("provider_effect"), rivals, ["payment_system_id"])
+        safer = derive(options, chance=model.probability).where("chance < failure_probability")
+        best = _where_enabled(safer, enabled).groupBy("payment_id")
+        advice = held_out.join(best.agg(*named(best="min((chance, rival))")), "payment_id", "left")
+        advised = named(
+            advised_payment_system_id="coalesce(best.rival, payment_system_id)",
+            advised_failure_probability="coalesce(best.chance, failure_probability)",
+        )
+        advice = release.write("routing_advice", advice.select(*_SCORE, *advised, "account_id"))
+
+        gain = "sum(failure_probability - advised_failure_probability)"
+        changes = (
+            advice.where("advised_payment_system_id <> payment_system_id")
+            .groupBy("account_id", "payment_system_id", "advised_payment_system_id")
+            .agg(*named(payments="count(*)", expected_additional_successes=gain))
+        )
+        release.write("advised_changes", changes)
+        release.notes["failure_quality"] = evaluate(advice, "failed", "failure_probability")
+    return advice.drop("account_id")
+
+
+def _rivals(providers: DataFrame, effects: DataFrame) -> DataFrame:
+    """For each provider, every active `rival` of its type that has a `provider_effect`."""
+    known = providers.where("is_active").join(effects, "payment_system_id")
+    rivals = known.selectExpr("provider_type", "payment_system_id AS rival", "provider_effect")
+    paired = providers.join(rivals, "provider_type").where("rival <> payment_system_id")
+    return paired.select("payment_system_id", "rival", "provider_effect")
+
+
+def _where_enabled(options: DataFrame, enabled: DataFrame) -> DataFrame:
+    """The options whose `rival` the merchant has enabled. Each such pair has periods of its own."""
+    pair = "named_struct('account', account_id, 'provider', {})".format
+    periods = enabled.select(
+        *named(
+            account_id=pair("payment_system_id"),
+            subscription_id="account_provider_id",
+            valid_from="enabled_at",
+            paid_till=f"coalesce(disabled_at, {time_literal(datetime.max)} + INTERVAL 1 DAY)",
+            is_enabled="true",
+        )
+    )
+    events = derive(options, account_id=pair("rival"))
+    events = events.select("payment_id", "account_id", "created_at", "chance", "rival")
+    return attach_period(events, periods).where("is_enabled")
+
+
+def _fit_and_score(
+    release: Draft, source: Source, cutoff: datetime
+) -> tuple[LogisticModel, DataFrame]:
+    """Publish the model, and return it with the held-out payments, their features and scores."""
+    spark = release.spark
     payments, profiles = read_tables(spark, source, "payments", "account_risk_profiles")
     decided = payments.where("NOT is_deleted AND status IN ('succeeded', 'refunded', 'failed')")
     described = derive(
@@ -54,27 +131,15 @@ def payment_failure_model(
         .agg(*named(weight="count(*)"))
     )
 
-    with publishing(spark, output) as release:
-        examples = materialize(history, "examples")
-        effects = release.write("provider_failure_effects", _provider_effects(examples))
-        model = LogisticModel.fit(
-            examples.join(effects, "payment_system_id"), [*_FEATURES, "provider_effect"]
-        )
-        release.write("failure_model", model.to_table(spark))
-        scores = (
-            described.where(f"NOT ({is_past})")
-            .join(effects, "payment_system_id", "left")
-            .fillna(0, ["provider_effect"])
-            .selectExpr(
-                "payment_id",
-                "payment_system_id",
-                "failed",
-                f"{model.probability} AS failure_probability",
-            )
-        )
-        scores = release.write("failure_scores", scores)
-        release.notes["failure_quality"] = evaluate(scores, "failed", "failure_probability")
-    return scores
+    examples = materialize(history, "examples")
+    effects = release.write("provider_failure_effects", _provider_effects(examples))
+    model = LogisticModel.fit(
+        examples.join(effects, "payment_system_id"), [*_FEATURES, "provider_effect"]
+    )
+    release.write("failure_model", model.to_table(spark))
+    held_out = described.where(f"NOT ({is_past})").join(effects, "payment_system_id", "left")
+    held_out = held_out.fillna(0, ["provider_effect"])
+    return model, derive(held_out, failure_probability=model.probability)
 
 
 def _provider_effects(examples: DataFrame) -> DataFrame:
