@@ -6,12 +6,15 @@ from decimal import Decimal
 import pytest
 
 from tests.support.results import rows_of, run_sql
+from tests.support.worked_book import BOOK
 from tollbook.catalog import JOBS, plain_sql
 from tollbook.errors import DataError
 from tollbook.plans.merchants.advice import tariff_break_even
 from tollbook.plans.merchants.lifecycle import split_account_periods
+from tollbook.plans.merchants.statements import merchant_monthly_statements
 from tollbook.plans.providers.costing import graduated_provider_cost
 from tollbook.plans.quality.audits import dataset_expectations
+from tollbook.plans.reports.dashboard import dashboard_cube
 from tollbook.plans.reports.packs import PACKS, publish_kpi_packs
 from tollbook.plans.revenue.changes import monthly_driver_tree, revenue_bridge
 from tollbook.plans.revenue.profit import CostAssumptions, platform_profit_and_loss
@@ -108,6 +111,28 @@ def test_profit_follows_the_given_cost_assumptions(spark, book):
     assert month == (date(2024, 1, 1), 400, 600, 1000, 20, 1, 10, 410, 441, 559, Decimal("55.9"))
 
 
+def test_expected_losses_are_rounded_last(spark, book):
+    source = book(
+        payments=[{"amount": "1000000000"}],
+        account_risk_profiles=[{"chargeback_rate": "0.000104", "risk_score": "0.0001"}],
+    )
+    losses = rows_of(platform_profit_and_loss(spark, source), "chargeback_losses", "fraud_losses")
+    assert losses == [(10_400, 200)]
+
+
+def test_one_month_of_statements_can_be_read_alone(spark, book, output):
+    merchant_monthly_statements(spark, book(**BOOK), output)
+    [folder] = Release(spark, output).folders("merchant_statements")
+    january = spark.read.parquet(f"{folder}/statement_month=2024-01-01")
+    assert rows_of(january, "account_id", "gross_payment_volume") == [(1, 400), (2, 600)]
+
+
+def test_a_new_cube_replaces_the_last_one(spark, book, output):
+    for amount in (5, 7):
+        dashboard_cube(spark, book(payments=[{"amount": amount}]), output)
+    assert rows_of(Release(spark, output)["dashboard_cube"], "gross_payment_volume") == 16 * [(7,)]
+
+
 def test_exact_row_counts_can_be_demanded_strictly(spark, book):
     source = book(accounts=[{}, {}], tariffs=[{}])
     verdicts = dataset_expectations(spark, source, expected_rows={"accounts": 3, "payments": 0})

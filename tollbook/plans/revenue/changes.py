@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbook.functions.columns import derive
-from tollbook.functions.money import ratio, total
+from tollbook.functions.columns import derive, named
+from tollbook.functions.money import ratio, total, total_or_zero
 from tollbook.operators.months import with_previous_month
+from tollbook.operators.tiers import assign_tiers, monthly_volumes
 from tollbook.plans.reports.summaries import summarize_ledger
-from tollbook.sources.tables import Source
+from tollbook.sources.tables import Source, read_tables
 
 # Each metric as a fraction of two monthly totals, with the unit that its change is stated in.
 _METRICS = {
@@ -68,3 +69,60 @@ def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
         f"{ratio(at_old_margin, 'previous.volume', 2, precision=28)} AS volume_effect",
     )
     return derive(effects, margin_effect=total("revenue_change - volume_effect"))
+
+
+def provider_margin_attribution(spark: SparkSession, source: Source) -> DataFrame:
+    """Each provider's part in a month's margin effect, as tier, other cost, price and mix effects.
+
+    `shifted_volume` is what the provider carried beyond its share of the month before. A month's
+    rows add up to the `margin_effect` of `revenue_bridge`, but for rounding. A provider without
+    earlier volume has no rates to compare, so all of its effect is mix.
+    """
+    payments, tiers = read_tables(spark, source, "payments", "payment_system_volume_tiers")
+    money = {"cost": "sum(payment_system_fee_amount)", "revenue": "sum(platform_fee_amount)"}
+    next_month = "add_months(pricing_month, 1)"
+    months = assign_tiers(monthly_volumes(payments, **money), tiers).selectExpr(
+        "*",
+        "monthly_volume AS volume",
+        f"stack(2, pricing_month, true, {next_month}, false) AS (payment_month, now)",
+    )
+    sides = {
+        f"{prefix}{name}": total_or_zero(f"sum({name}) FILTER (WHERE {side})")
+        for prefix, side in {"": "now", "old_": "NOT now"}.items()
+        for name in ["volume", *money]
+    }
+    rate = "max(tier.provider_cost_rate) FILTER (WHERE {})".format
+    compared = months.groupBy("payment_month", "payment_system_id").agg(
+        *named(**sides, rate_cut=f"{rate('NOT now')} - {rate('now')}", has_payments="bool_or(now)")
+    )
+    month = "OVER (PARTITION BY payment_month)"
+    bridged = derive(
+        compared,
+        has_payments=f"bool_or(has_payments) {month}",
+        **{f"all_{name}": total(f"sum({name}) {month}") for name in sides},
+    ).where("has_payments AND all_old_volume <> 0")
+
+    def scaled(value: str, by: str, over: str) -> str:
+        return ratio(f"{value} * {by}", over, 2, precision=28)
+
+    shifted = derive(
+        bridged,
+        shifted_volume=total(f"volume - {scaled('old_volume', 'all_volume', 'all_old_volume')}"),
+        tier_effect=total_or_zero("IF(old_volume = 0, 0, volume * rate_cut)"),
+        cost_effect=total_or_zero(f"{scaled('old_cost', 'volume', 'old_volume')} - cost"),
+        own_effect=total_or_zero(f"revenue - {scaled('old_revenue', 'volume', 'old_volume')}"),
+    )
+    grown = scaled("old_revenue", "all_volume", "all_old_volume")
+    displaced = scaled("shifted_volume", "all_old_revenue", "all_old_volume")
+    return derive(shifted, margin_effect=total(f"revenue - {grown} - {displaced}")).select(
+        "payment_month",
+        "payment_system_id",
+        "shifted_volume",
+        "margin_effect",
+        "tier_effect",
+        *named(
+            other_cost_effect=total("cost_effect - tier_effect"),
+            price_effect=total("own_effect - cost_effect"),
+            mix_effect=total("margin_effect - own_effect"),
+        ),
+    )

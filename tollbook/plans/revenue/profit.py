@@ -1,21 +1,33 @@
-"""From revenue to net profit.
-
-The book records no chargebacks, disputes, fraud cases or expenses. These costs are therefore
-expected values: the merchants' risk profiles and stated assumptions, applied to actual traffic.
-"""
+"""From revenue to net profit, with the costs that were expected or with those that were booked."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbook.functions.columns import clamp, derive, named
-from tollbook.functions.money import percent, total
-from tollbook.model.schemas import RATE
+from tollbook.functions.columns import clamp, derive, named, union_all
+from tollbook.functions.dates import month_of
+from tollbook.functions.money import percent, total, total_or_zero
 from tollbook.operators.measures import payment_totals, with_payment_month
+from tollbook.plans.revenue.losses import case_costs
 from tollbook.plans.revenue.subscriptions import total_platform_revenue
 from tollbook.sources.tables import Source, read_tables
 
+_REVENUES = ["transaction_revenue", "subscription_revenue", "total_revenue"]
+_IS_SALES = "(category IN ('sales', 'account_management')) IS TRUE"
+
+# The booked costs. Odd spellings fall to `other_dispute_losses` and `operating_costs`.
+_ACTUAL_COSTS = {
+    "chargeback_losses": "sum(losses) FILTER (WHERE case_type = 'chargeback')",
+    "fraud_losses": "sum(losses) FILTER (WHERE case_type = 'fraud')",
+    "other_dispute_losses": "sum(losses) FILTER (WHERE case_type NOT IN ('chargeback', 'fraud'))",
+    "dispute_fees": "sum(fees)",
+    "operating_costs": f"sum(amount) FILTER (WHERE NOT ({_IS_SALES} OR category <=> 'tax'))",
+    "sales_costs": f"sum(amount) FILTER (WHERE {_IS_SALES})",
+    "taxes": "sum(amount) FILTER (WHERE category = 'tax')",
+}
+
 
 @dataclass(frozen=True)
 class CostAssumptions:
@@ -39,25 +51,31 @@ class CostAssumptions:
 def platform_profit_and_loss(
     spark: SparkSession, source: Source, *, costs: CostAssumptions = CostAssumptions()
 ) -> DataFrame:
-    """Monthly net profit: revenue less expected chargeback, dispute, fraud and running costs."""
+    """Monthly net profit: revenue less expected chargeback, dispute, fraud and running costs.
+
+    These are the merchants' risk profiles and the stated assumptions, applied to actual traffic.
+    """
     payments, profiles = read_tables(spark, source, "payments", "account_risk_profiles")
     traffic = payment_totals(with_payment_month(payments), ["payment_month", "account_id"])
 
     chargebacks = clamp(f"coalesce(chargeback_rate, {costs.default_chargeback_rate:f})", 0, 1)
     score = clamp(f"coalesce(risk_score, {costs.default_risk_score:f})", 0, 1)
+    charged_back = _exact_sum(f"gross_payment_volume * {chargebacks}")
+    disputes = _exact_sum(f"successful_payments * {chargebacks}")
+    at_risk = _exact_sum(f"gross_payment_volume * {score}")
     lines = {
-        "chargeback_losses": _of_volume(f"{chargebacks} * {costs.unrecovered_chargeback_share:f}"),
-        "dispute_fees": f"successful_payments * {chargebacks} * {costs.fee_per_dispute:f}",
-        "fraud_losses": _of_volume(f"{score} * {costs.fraud_rate_at_full_risk:f}"),
+        "chargeback_losses": f"{charged_back} * {costs.unrecovered_chargeback_share:f}",
+        "dispute_fees": f"{disputes} * {costs.fee_per_dispute:f}",
+        "fraud_losses": f"{at_risk} * {costs.fraud_rate_at_full_risk:f}",
         "operating_costs": (
-            f"all_attempts * {costs.cost_per_attempt:f}"
-            f" + IF(account_id IS NULL, 0, {costs.cost_per_active_account:f})"
+            f"sum(all_attempts) * {costs.cost_per_attempt:f}"
+            f" + count(account_id) * {costs.cost_per_active_account:f}"
         ),
     }
     monthly_costs = (
         traffic.join(profiles, "account_id", "left")
         .groupBy(*named(revenue_month="payment_month"))
-        .agg(*named(**{name: f"sum({cost})" for name, cost in lines.items()}))
+        .agg(*named(**lines))
     )
 
     fixed = {"operating_costs": f"{costs.fixed_monthly_cost:f}"}
@@ -66,7 +84,29 @@ def platform_profit_and_loss(
         revenue.join(monthly_costs, "revenue_month", "left"),
         **{name: total(f"coalesce({name}, 0) + {fixed.get(name, 0)}") for name in lines},
     )
-    total_costs = total(" + ".join(lines))
+    return _with_net_profit(statement, lines)
+
+
+def actual_profit_and_loss(spark: SparkSession, source: Source) -> DataFrame:
+    """Monthly net profit after booked dispute losses and fees, running and sales costs, and taxes.
+
+    Every case and expense counts, so a month outside the ledger appears if it has costs.
+    """
+    disputes, expenses = read_tables(spark, source, "payment_disputes", "operating_expenses")
+    entries = union_all(
+        [
+            total_platform_revenue(spark, source),
+            case_costs(disputes).withColumnRenamed("cost_month", "revenue_month"),
+            derive(expenses, revenue_month=month_of("incurred_at")),
+        ]
+    )
+    sums = {name: f"sum({name})" for name in _REVENUES} | _ACTUAL_COSTS
+    totals = named(**{name: total_or_zero(value) for name, value in sums.items()})
+    return _with_net_profit(entries.groupBy("revenue_month").agg(*totals), _ACTUAL_COSTS)
+
+
+def _with_net_profit(statement: DataFrame, cost_columns: Iterable[str]) -> DataFrame:
+    total_costs = total(" + ".join(cost_columns))
     net_profit = total(f"total_revenue - {total_costs}")
     return derive(
         statement,
@@ -76,6 +116,6 @@ def platform_profit_and_loss(
     ).orderBy("revenue_month")
 
 
-def _of_volume(loss_rate: str) -> str:
-    """Loss rates have six places, like every rate in the book."""
-    return f"gross_payment_volume * CAST({loss_rate} AS {RATE})"
+def _exact_sum(value: str) -> str:
+    """A sum with all eight places, and room to be multiplied by an assumption before rounding."""
+    return f"CAST(sum({value}) AS DECIMAL(28,8))"
