@@ -1,15 +1,15 @@
 """Properties of the physical plans that small data cannot reveal through timing."""
 
-import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tollbook.catalog import JOBS
+from tests.support.worked_book import BOOK
+from tollbook.catalog import JOBS, SUBJECTS
+from tollbook.sources.tables import read_model
 
-READ_ONLY = [
-    name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters
-]
+BATCH_JOBS = [name for name, job in JOBS.items() if job not in SUBJECTS["Streams"]]
 
 
 @pytest.fixture
@@ -21,10 +21,39 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_no_cross_join_python_or_forced_broadcast(strained_spark, empty, plan_of, name):
-    plan = plan_of(JOBS[name](strained_spark, empty))
-    assert not re.findall(r"Cartesian|Broadcast|Python|Pandas", plan)
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_cross_join_python_or_forced_broadcast(
+    strained_spark, empty, plan_of, monkeypatch, name
+):
+    """The plans of all that a job writes on its way are checked together with its result's."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    plans = plan_of(JOBS[name](strained_spark, empty))
+    assert not re.findall(r"Cartesian|Broadcast|Python|Pandas", plans)
+
+
+@pytest.mark.parametrize(
+    ("name", "most"), [("headline_kpis", 3), ("tariff_kpis", 2), ("data_quality_audit", 1)]
+)
+def test_the_ledger_is_scanned_no_more_often_than_needed(spark, book, name, most):
+    # Amounts this close together make the median look twice.
+    payments = [{"amount": f"1000.0{cents}"} for cents in range(5)]
+    source = read_model(spark, book(**BOOK | {"payments": payments}))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    ledger = source["payments"]
+    JOBS[name](spark, source | {"payments": ledger.mapInArrow(counted, ledger.schema)}).collect()
+    assert rows_read.value == most * len(payments)
 
 
 def test_the_scan_reads_only_valid_payments_and_the_columns_it_needs(spark, sample, plan_of):

@@ -25,11 +25,7 @@ _UNROUNDED_TOTALS = {
     "surcharges": "amount * risk_surcharge_rate",
     "listed_fees": "amount * (client_fee_rate - risk_surcharge_rate)",
 }
-_DISTINCT_COUNTS = {
-    "transacting_accounts": "account_id",
-    "payment_systems_used": "payment_system_id",
-    "tariffs_used": "tariff_id",
-}
+_DISTINCT_COUNTS = ["transacting_accounts", "payment_systems_used"]
 _COUNTS = ["all_attempts", "successful_payments"]
 
 FEES = ["total_client_fees", "total_provider_cost", "platform_transaction_revenue"]
@@ -99,13 +95,16 @@ def summarize(
 ) -> DataFrame:
     """Roll totals up, and add the named exact distinct counts over the valid payments behind them.
 
-    The distinct values are found in passes of their own. In one aggregation with the totals, every
-    money column would be shuffled once per account instead of once per group.
+    Providers are counted from the totals, which must then be split by provider. Accounts are found
+    in a pass of their own, or every money column would be shuffled once per account.
     """
+    if "payment_systems_used" in distinct:
+        in_use = "max(IF(successful_payments > 0, payment_system_id, NULL))"
+        totals = roll_up(totals, [*by, "payment_system_id"], payment_systems_used=in_use)
     parts = [totals]
-    for name in distinct:
-        values = payments.where(VALID).selectExpr(*by, f"{_DISTINCT_COUNTS[name]} AS {name}")
-        parts.append(values.distinct())
+    if "transacting_accounts" in distinct:
+        accounts = payments.where(VALID).selectExpr(*by, "account_id AS transacting_accounts")
+        parts.append(accounts.distinct())
     return roll_up(union_all(parts), by, **{name: f"count({name})" for name in distinct})
 
 

@@ -3,26 +3,31 @@
 from collections.abc import Callable
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from tollbook.functions.columns import named
 
-# The first pass knows no range, so its buckets are logarithmic: some 22,000 cover all 64 bits.
-# Each later pass cuts the one bucket that matters into equal parts.
-_FIRST_BUCKET = "signum(DOUBLE(value)) * floor(256 * log1p(abs(DOUBLE(value))))"
+# Each pass after the first cuts the one bucket that matters into this many equal parts.
 _PARTS = 50_000
 
 Number = int | Decimal
+# The least value, the greatest value and the number of values of each bucket, in ascending order.
+Histogram = list[tuple[Number, Number, int]]
 
 
-def _histogram(values: DataFrame, bucket: str) -> list[Row]:
+def first_bucket(value: str) -> str:
+    """The first pass knows no range, so its buckets are logarithmic: 22,000 cover all 64 bits."""
+    return f"signum(DOUBLE({value})) * floor(256 * log1p(abs(DOUBLE({value}))))"
+
+
+def _histogram(values: DataFrame, bucket: str) -> Histogram:
     counts = values.groupBy(*named(bucket=bucket)).agg(
         *named(least="min(value)", greatest="max(value)", size="count(*)")
     )
     return sorted(counts.drop("bucket").collect())
 
 
-def _descend(values: DataFrame, buckets: list[Row], ranks: list[int]) -> list[Number]:
+def _descend(values: DataFrame, buckets: Histogram, ranks: list[int]) -> list[Number]:
     found, passed = [], 0
     for least, greatest, size in buckets:
         inside = [rank - passed for rank in ranks if passed < rank <= passed + size]
@@ -36,21 +41,24 @@ def _descend(values: DataFrame, buckets: list[Row], ranks: list[int]) -> list[Nu
     return found
 
 
-def values_at_ranks(rows: DataFrame, value: str, ranks: Callable[[int], list[int]]) -> list[Number]:
+def values_at_ranks(
+    rows: DataFrame, value: str, ranks: Callable[[int], list[int]], first: Histogram | None = None
+) -> list[Number]:
     """The values that an integer or money formula takes at given positions of its ascending order.
 
     `ranks` maps the number of non-null values to ascending positions, counted from 1; positions
     that do not exist are skipped. Each pass is a map-side count into a bounded histogram, and the
-    next one looks only inside the bucket that holds the position.
+    next one looks only inside the bucket that holds the position. A caller that has counted the
+    values by `first_bucket` anyway can pass that `first` histogram, and save a pass.
     """
     values = rows.selectExpr(f"{value} AS value").where("value IS NOT NULL")
-    buckets = _histogram(values, _FIRST_BUCKET)
-    return _descend(values, buckets, ranks(sum(bucket.size for bucket in buckets)))
+    buckets = _histogram(values, first_bucket("value")) if first is None else first
+    return _descend(values, buckets, ranks(sum(size for _, _, size in buckets)))
 
 
-def exact_median(rows: DataFrame, money: str) -> Decimal | None:
+def exact_median(rows: DataFrame, money: str, first: Histogram | None = None) -> Decimal | None:
     """The median of a money column, rounded to cents; None if there are no values."""
-    middle = values_at_ranks(rows, money, lambda n: [(n + 1) // 2, n // 2 + 1])
+    middle = values_at_ranks(rows, money, lambda n: [(n + 1) // 2, n // 2 + 1], first)
     if not middle:
         return None
     return (sum(middle) / 2).quantize(Decimal("0.01"), ROUND_HALF_UP)

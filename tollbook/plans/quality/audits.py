@@ -6,12 +6,28 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.errors import DataError
-from tollbook.functions.columns import union_all
+from tollbook.functions.columns import named, union_all
 from tollbook.model.rules import breaks, value_rules
 from tollbook.model.schemas import MODEL
 from tollbook.operators.counting import as_rows, count_conditions, count_orphans, repeated_keys
 from tollbook.sources.tables import Source, literal_table, read_model, read_table, read_tables
 
+_ACCOUNT_GAPS = {
+    "null_email": "email IS NULL",
+    "null_region": "region IS NULL",
+    "null_segment": "business_segment IS NULL",
+    "null_company_size": "company_size IS NULL",
+}
+_PAYMENT_FAULTS = {
+    "negative_amounts": "amount < 0",
+    "negative_commissions": "client_fee_amount < 0",
+    "commission_above_amount": "client_fee_amount > amount",
+    "null_account_id": "account_id IS NULL",
+}
+_DATE_FAULTS = {
+    "invalid_subscription_dates": breaks(value_rules("subscriptions")["dates_in_order"]),
+}
+
 # What must hold before the book is exported, as the conditions that offending rows meet.
 _INVARIANTS = {
     "payments": {
@@ -39,24 +55,12 @@ def duplicate_emails(spark: SparkSession, source: Source) -> DataFrame:
 
 def account_null_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How many accounts lack each descriptive attribute."""
-    gaps = {
-        "null_email": "email IS NULL",
-        "null_region": "region IS NULL",
-        "null_segment": "business_segment IS NULL",
-        "null_company_size": "company_size IS NULL",
-    }
-    return count_conditions(read_table(spark, source, "accounts"), gaps)
+    return count_conditions(read_table(spark, source, "accounts"), _ACCOUNT_GAPS)
 
 
 def payment_sanity(spark: SparkSession, source: Source) -> DataFrame:
     """How many payments, of any status, have an impossible amount or fee, or no account."""
-    faults = {
-        "negative_amounts": "amount < 0",
-        "negative_commissions": "client_fee_amount < 0",
-        "commission_above_amount": "client_fee_amount > amount",
-        "null_account_id": "account_id IS NULL",
-    }
-    return count_conditions(read_table(spark, source, "payments"), faults)
+    return count_conditions(read_table(spark, source, "payments"), _PAYMENT_FAULTS)
 
 
 def payments_without_account(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,22 +83,35 @@ def subscriptions_without_tariff(spark: SparkSession, source: Source) -> DataFra
 
 def invalid_subscription_dates(spark: SparkSession, source: Source) -> DataFrame:
     """How many subscriptions were bought after they began, or do not end after they begin."""
-    disorder = breaks(value_rules("subscriptions")["dates_in_order"])
-    subscriptions = read_table(spark, source, "subscriptions")
-    return count_conditions(subscriptions, {"invalid_subscription_dates": disorder})
+    return count_conditions(read_table(spark, source, "subscriptions"), _DATE_FAULTS)
 
 
 def data_quality_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """The null profile, payment sanity, orphan and date checks as one list of violation counts."""
-    checks = [
-        account_null_profile,
-        payment_sanity,
-        payments_without_account,
-        subscriptions_without_account,
-        subscriptions_without_tariff,
-        invalid_subscription_dates,
+    """The null profile, payment sanity, orphan and date checks as one list of violation counts.
+
+    Each table is read once. Their counts meet by account, which shows whose account is unknown.
+    """
+    accounts, payments, subscriptions, tariffs = read_tables(
+        spark, source, "accounts", "payments", "subscriptions", "tariffs"
+    )
+    tariffs = tariffs.selectExpr("tariff_id", "true AS has_tariff").distinct()
+    # Every payment and subscription is taken for an orphan until its account turns up.
+    orphans = ["payments_without_account", "subscriptions_without_account"]
+    tariff_faults = {"subscriptions_without_tariff": "has_tariff IS NULL"}
+    subscriptions = subscriptions.join(tariffs, "tariff_id", "left")
+    flagged = [
+        (accounts, {"accounts": "true"} | _ACCOUNT_GAPS),
+        (payments, _PAYMENT_FAULTS | {"payments_without_account": "true"}),
+        (subscriptions, {"subscriptions_without_account": "true"} | tariff_faults | _DATE_FAULTS),
     ]
-    return union_all(as_rows(check(spark, source), "check_name", "violations") for check in checks)
+    flags = union_all(rows.select("account_id", *named(**tests)) for rows, tests in flagged)
+    checks = flags.drop("account_id", "accounts").columns
+    by_account = flags.groupBy("account_id").agg(
+        *named(**{name: f"count_if({name})" for name in ["accounts", *checks]})
+    )
+    counted = {name: f"IF(accounts = 0, {name}, 0)" if name in orphans else name for name in checks}
+    totals = named(**{name: f"coalesce(sum({rows}), 0)" for name, rows in counted.items()})
+    return as_rows(by_account.agg(*totals), "check_name", "violations")
 
 
 def dataset_expectations(

@@ -34,5 +34,6 @@ def summarize_ledger(
     if isinstance(source, Mapping) and _SHARED_TOTALS in source:
         totals = source[_SHARED_TOTALS].where("true" if all_attempts else "successful_payments > 0")
     else:
-        totals = payment_totals(payments if all_attempts else payments.where(VALID), by)
+        grain = [*by, "payment_system_id"] if "payment_systems_used" in distinct else by
+        totals = payment_totals(payments if all_attempts else payments.where(VALID), grain)
     return summarize(totals, payments, by, distinct)
