@@ -5,10 +5,14 @@ import pytest
 
 from tests.support.results import rows_of
 from tests.support.tables import add_file
-from tollbook.plans.ledger import restatement
+from tests.support.worked_book import BOOK
+from tollbook.errors import DataError
+from tollbook.plans.ledger import booking, restatement
+from tollbook.plans.ledger.booking import book_feed_into_ledger
 from tollbook.plans.ledger.publication import publish_checked_ledger
 from tollbook.plans.ledger.restatement import restate_touched_months
 from tollbook.plans.ledger.upserts import append_payments_with_ids, merge_attempts_into_ledger
+from tollbook.plans.reports.monthly import monthly_kpis
 from tollbook.sources.releases import Draft, Release
 from tollbook.sources.tables import read_table
 
@@ -67,6 +71,43 @@ def test_a_later_append_adds_only_what_is_new(spark, book, output):
     assert published.notes["next_payment_id"] == 14
 
 
+def test_an_append_takes_in_what_was_booked_meanwhile_unless_it_clashes(spark, book, output):
+    source = book(payments=[{"payment_id": 10}], payment_attempts=[{"payment_id": 70}])
+    append_payments_with_ids(spark, source, output)
+    add_file(source, "payments", [{"payment_id": 12}, {"payment_id": 90}])
+    add_file(source, "payment_attempts", [{"payment_id": 90}, {"payment_id": 95}])
+    appended = append_payments_with_ids(spark, source, output)
+    assert rows_of(appended, "payment_id", "source_payment_id") == [(11, 70), (91, 95)]
+    ledger = Release(spark, output)["appended_ledger"]
+    assert rows_of(ledger, "payment_id") == [(10,), (11,), (12,), (90,), (91,)]
+
+    add_file(source, "payments", [{"payment_id": 91}])
+    with pytest.raises(DataError, match="payment 91"):
+        append_payments_with_ids(spark, source, output)
+
+
+def test_a_late_payment_that_crosses_a_tier_changes_the_reports(spark, book, output, monkeypatch):
+    source = book(**BOOK)
+    book_feed_into_ledger(spark, source, output)
+    split = booking.split_fees
+    monkeypatch.setattr(
+        booking, "split_fees", lambda rows: split(rows).replace(0, 1, "platform_fee_amount")
+    )
+    with pytest.raises(DataError, match="do not reconcile"):
+        book_feed_into_ledger(spark, source, output)
+
+    published = Release(spark, output)
+    report = monthly_kpis(spark, published)
+    revenues = rows_of(report, "payment_month", "platform_transaction_revenue")
+    assert revenues == [(JANUARY, 4), (FEBRUARY, Decimal("10.60")), (MARCH, None)]
+    assert published["payments"].dtypes == read_table(spark, source, "payments").dtypes
+    assert rows_of(published.read("payments", [str(MARCH)]), "payment_id") == [(7,)]
+    rejected = rows_of(published["rejected_versions"], "payment_id", "reason")
+    assert rejected == [(5, "bad_amount"), (9, "no_subscription")]
+    volumes = rows_of(published["booked_monthly_pricing"], "monthly_pricing_id", "monthly_volume")
+    assert volumes == [(2, 400), (3, 1000), (4, Decimal("110.50"))]
+
+
 def test_a_stopped_restatement_finishes_the_remaining_months(spark, book, output, monkeypatch):
     source = book(
         payments=[{"created_at": month, "amount": "100"} for month in (JANUARY, FEBRUARY, MARCH)],

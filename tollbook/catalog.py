@@ -6,8 +6,8 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from tollbook.plans.learning import churn, clusters, failures, forecast, scorecard, sketches
-from tollbook.plans.ledger import publication, restatement, upserts
-from tollbook.plans.loading import export, reload, typed_loads
+from tollbook.plans.ledger import booking, publication, restatement, upserts
+from tollbook.plans.loading import export, pricing_audit, reload, typed_loads
 from tollbook.plans.merchants import (
     advice,
     lifecycle,
@@ -28,7 +28,7 @@ from tollbook.plans.reports import (
     providers,
     tariffs,
 )
-from tollbook.plans.revenue import changes, profit, subscriptions
+from tollbook.plans.revenue import changes, losses, profit, subscriptions
 from tollbook.streaming import monitors, stuck_payments, totals
 
 Job = Callable[..., DataFrame]
@@ -47,6 +47,7 @@ SUBJECTS: dict[str, list[Job]] = {
         upserts.merge_attempts_into_ledger,
         upserts.append_payments_with_ids,
         restatement.restate_touched_months,
+        booking.book_feed_into_ledger,
         publication.publish_checked_ledger,
     ],
     "CSV loading and export": [
@@ -54,6 +55,7 @@ SUBJECTS: dict[str, list[Job]] = {
         typed_loads.load_payments_csv,
         typed_loads.load_accounts_csv,
         typed_loads.key_violations,
+        pricing_audit.delivered_pricing_audit,
         export.export_model_csv,
     ],
     "Data quality": [
@@ -101,9 +103,12 @@ SUBJECTS: dict[str, list[Job]] = {
     "Revenue": [
         changes.monthly_driver_tree,
         changes.revenue_bridge,
+        changes.provider_margin_attribution,
         subscriptions.total_platform_revenue,
         subscriptions.subscription_revenue_movements,
         profit.platform_profit_and_loss,
+        profit.actual_profit_and_loss,
+        losses.risk_loss_development,
     ],
     "Providers": [
         tier_reports.provider_tier_history,
@@ -141,6 +146,7 @@ SUBJECTS: dict[str, list[Job]] = {
         forecast.month_end_volume_forecast,
         churn.churn_prediction,
         failures.payment_failure_model,
+        failures.success_routing_advice,
         scorecard.fit_risk_scorecard,
         clusters.merchant_behaviour_clusters,
     ],
@@ -167,6 +173,5 @@ def plain_sql(job: Job) -> str | None:
 
     These statements ignore scale. They document the results, and the tests compare against them.
     """
-    package, _, _ = job.__module__.rpartition(".")
-    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
