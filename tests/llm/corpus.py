@@ -34,7 +34,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def with_clashes(rows: DataFrame) -> DataFrame:
     """The table with extra columns that no operator may mistake for its own."""
-    return rows.selectExpr("*", *(f"'x' AS `{name}`" for name in CLASHING if name not in rows.columns))
+    extra = (f"'x' AS `{name}`" for name in CLASHING if name not in rows.columns)
+    return rows.selectExpr("*", *extra)
 
 
 def with_odd_rows(texts: Iterable[str]) -> list[tuple]:

@@ -75,9 +75,12 @@ def test_no_documents_give_no_rows(spark, file):
 
 
 def test_the_round_trip_digests_every_sample_document(spark, sample, expected_ids):
+    def digest(data: bytes) -> str:
+        return sha256(data).hexdigest()
+
     texts = {row["doc_id"]: row["text"] for row in read_rows(sample, "documents")}
     ids = {key: expected_ids(text) for key, text in texts.items()}
     assert rows_of(bpe_round_trip(spark, sample)) == [
-        (key, len(ids[key]), sha256(pack_ids(ids[key])).hexdigest(), sha256(text.encode()).hexdigest())
+        (key, len(ids[key]), digest(pack_ids(ids[key])), digest(text.encode()))
         for key, text in sorted(texts.items())
     ]

@@ -41,7 +41,8 @@ def test_removal_equals_brute_force(request, session, size):
 
 def test_overlapping_windows_merge_and_odd_ids_have_a_place_in_the_order(spark):
     passage = "a\nb\nc\nd"
-    rows = [(None, passage), (1, passage), (1, passage), (2, f"x\n{passage}\ny\nb\n\nc\nd"), (2, "z")]
+    twice = f"x\n{passage}\ny\nb\n\nc\nd"
+    rows = [(None, passage), (1, passage), (1, passage), (2, twice), (2, "z")]
     assert rows_of(remove_repeated_lines(documents(spark, rows))) == [
         (1, passage, [], 0),
         (1, passage, [], 0),

@@ -49,7 +49,8 @@ def test_the_sample_is_packed_whole_with_little_padding(spark, sample, word_ids)
     plan = packed_documents(spark, sample).collect()
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample, "documents")]
     assert_plan_covers(plan, rows, word_ids)
-    assert sum(piece.length for piece in plan) > 0.99 * 2048 * len(checked_sequences(plan, Limits()))
+    sequences = checked_sequences(plan, Limits())
+    assert sum(piece.length for piece in plan) > 0.99 * 2048 * len(sequences)
 
 
 def test_odd_rows_and_very_long_texts_are_packed_whole(spark, word_ids):

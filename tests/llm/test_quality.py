@@ -9,7 +9,7 @@ from tollbook.llm.quality import RULES, apply_policy, mask_of, quality_ledger, r
 from tollbook.llm.queries import document_quality
 from tollbook.sources.tables import literal_table
 
-BASE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -36,7 +36,7 @@ def test_measurements_equal_brute_force(spark):
     long = prose(random, 150_000)
     rows = with_odd_rows([*texts, *("a " * size for size in range(7, 11)), f"{long} {long[:999]}"])
     judged = apply_policy(quality_ledger(with_clashes(documents(spark, rows))))
-    assert rows_of(judged, "doc_id", *BASE_COLUMNS) == in_order(
+    assert rows_of(judged, "doc_id", *BASE) == in_order(
         (key, *plain_measurements(text or "")) for key, text in rows
     )
 
@@ -65,14 +65,16 @@ def test_each_rule_sets_its_own_bit_and_policies_choose_among_them(spark):
     }
     rows = [*enumerate(texts[rule] for rule in RULES), (99, " ".join(words[:20]))]
     ledger = quality_ledger(documents(spark, rows))
-    assert [bits for _, bits in rows_of(ledger, "doc_id", "failed_rules")] == [*map(mask_of, RULES), 0]
+    failures = [bits for _, bits in rows_of(ledger, "doc_id", "failed_rules")]
+    assert failures == [*map(mask_of, RULES), 0]
     for policy, kept in {"base-v1": 9, "standard-v1": 4, "strict-v1": 1}.items():
         assert apply_policy(ledger, policy).where("kept").count() == kept
 
 
 def test_ablation_counts_what_each_rule_alone_decides(spark):
     short, symbols, long = map(mask_of, ["too_short", "symbol_heavy", "too_long"])
-    rows = [(0, 50), (short, 3), (short, 4), (short | symbols, 5), (long, 900), (long | symbols, 800)]
+    rows = [(0, 50), (short, 3), (short, 4), (long, 900)]
+    rows += [(short | symbols, 5), (long | symbols, 800)]
     ledger = literal_table(spark, {"failed_rules": "BIGINT", "n_words": "BIGINT"}, rows)
     assert rows_of(rule_ablation(ledger).where("failing_documents > 0").drop("bit")) == [
         ("symbol_heavy", True, 2, 1, 800, short | long),

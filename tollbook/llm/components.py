@@ -22,19 +22,26 @@ from tollbook.sources.scratch import materialize
 _BATCHES_AT_ONCE = 50
 
 
-def with_component_ids(rows: DataFrame, id_column: str, links: DataFrame) -> DataFrame:
-    """Add `component_id`: the smallest id among the rows whose `node` the row's own can reach.
+def with_labels(rows: DataFrame, id_column: str, links: DataFrame) -> DataFrame:
+    """Add a `label` that rows share exactly if the `links` connect their values of `node`.
 
-    `links` has the nodes `a` and `b`, which are longs. A null node reaches nothing, not even other
-    null nodes. Null ids are ignored, unless the component has no others. `label` is added too: it
-    tells components apart even where their ids do not. `rows` is read more than once.
+    `links` has the nodes `a` and `b`, which are longs. A null node gets a null label. `rows` is
+    read more than once, and the rows of a hot node are spread by their ids.
     """
     labelled = attach(rows, _labels(links), ["node"], "left", id_column)
-    labelled = derive(labelled, label="coalesce(label, node)")
-    groups = labelled.groupBy("label").agg(*named(least=f"min({id_column})", members="count(label)"))
-    shared = groups.where("members > 1").drop("members")
+    return derive(labelled, label="coalesce(label, node)")
+
+
+def with_component_ids(rows: DataFrame, id_column: str, links: DataFrame) -> DataFrame:
+    """Like `with_labels`, but a row's `component_id` is the smallest id that it can reach.
+
+    A null node reaches no other row. Null ids are ignored, unless the component has no others.
+    """
+    labelled = with_labels(rows, id_column, links)
+    summary = named(least=f"min({id_column})", members="count(label)")
+    shared = labelled.groupBy("label").agg(*summary).where("members > 1").drop("members")
     grouped = attach(labelled, shared, ["label"], "left", id_column)
-    return derive(grouped, component_id=f"coalesce(least, {id_column})").drop("least")
+    return derive(grouped, component_id=f"coalesce(least, {id_column})").drop("label", "least")
 
 
 def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -73,7 +80,7 @@ def _contract(links: DataFrame, round_no: int) -> DataFrame:
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in batched(batches, _BATCHES_AT_ONCE):
-        a, b, rank_a, rank_b = (values.to_numpy() for values in pa.Table.from_batches(block).columns)
+        a, b, rank_a, rank_b = map(np.asarray, pa.Table.from_batches(block).columns)
         # The hash of a single long is one-to-one, so ranks tell nodes apart.
         ranks = np.concatenate([rank_a, rank_b])
         _, first, places = np.unique(ranks, return_index=True, return_inverse=True)

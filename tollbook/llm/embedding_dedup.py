@@ -109,7 +109,8 @@ def _place(
             near = leads <= separations[home] * radius / 2 + _ROUNDING_SLACK
             near[np.arange(len(home)), home] = False
             visits = pa.array(map(np.flatnonzero, near)).cast(pa.list_(pa.int32()))
-            yield part.append_column("home", pa.array(home, pa.int32())).append_column("visits", visits)
+            part = part.append_column("home", pa.array(home, pa.int32()))
+            yield part.append_column("visits", visits)
 
 
 def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
@@ -133,7 +134,9 @@ def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
         " resident_blocks + pmod(xxhash64(node), visitor_blocks))",
         partner="explode(sequence(0, resident_blocks + IF(cell = home, visitor_blocks, 0) - 1))",
     )
-    tiled = derive(blocked, host_block="least(block, partner)", guest_block="greatest(block, partner)")
+    tiled = derive(
+        blocked, host_block="least(block, partner)", guest_block="greatest(block, partner)"
+    )
     return tiled.drop("resident_blocks", "visitor_blocks", "partner")
 
 
@@ -152,7 +155,7 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
 def _linked_pairs(
     tile: pa.Table, guests: np.ndarray, hosts: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows of linked guests and hosts, a few guests at a time. No other tile has these pairs."""
+    """The rows of linked guests and hosts, a few guests at a time. No other tile has them."""
     rows, visits = _unit_rows(tile["embedding"].combine_chunks()), tile["visits"].combine_chunks()
     home, cell = tile["home"].to_numpy(), tile["cell"][0].as_py()
     visited_cells = visits.flatten().to_numpy()

@@ -32,7 +32,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing it once however they are filtered later."""
     fields = F.inline(F.array(struct))
     added = {name.lower() for name in rows.select(fields).columns}
-    return rows.select(*(column(name) for name in rows.columns if name.lower() not in added), fields)
+    kept = (column(name) for name in rows.columns if name.lower() not in added)
+    return rows.select(*kept, fields)
 
 
 def unpack_row(rows: DataFrame, *added: str) -> DataFrame:

@@ -10,6 +10,7 @@ import unicodedata
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -116,7 +117,7 @@ def fit_language_model(
         return weights
 
     learned = [
-        Family(members, machines([([members[a]], [members[b]]) for a, b in zip(*_pairs(len(members)))]))
+        Family(members, machines([([a], [b]) for a, b in combinations(members, 2)]))
         for members in relatives.values()
     ]
     return LanguageModel(learned, machines([(family.languages, set(labels)) for family in learned]))

@@ -35,7 +35,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         rows.join(spans, "key", "left"),
         text=f"IF(spans IS NULL, row.text, {_text_between_spans('row.text')})",
         removed_spans="coalesce(spans, array())",
-        n_removed_lines="coalesce(aggregate(spans, 0L, (n, span) -> n + span.stop - span.start), 0)",
+        n_removed_lines="coalesce(aggregate(spans, 0L, (n, s) -> n + s.stop - s.start), 0)",
     )
     return unpack_row(cleaned, "text", "removed_spans", "n_removed_lines")
 
@@ -50,21 +50,22 @@ def _repeated_spans(docs: DataFrame, window_lines: int) -> DataFrame:
     covered = later.groupBy("key").agg(*named(hits="sort_array(collect_set(struct(start, stop)))"))
     opening = "filter(hits, (hit, i) -> coalesce(get(hits, i - 1).stop < hit.start, true))"
     closing = "filter(hits, (hit, i) -> coalesce(hit.stop < get(hits, i + 1).start, true))"
-    merged = f"zip_with({opening}, {closing}, (a, b) -> named_struct('start', a.start, 'stop', b.stop))"
+    merged = f"zip_with({opening}, {closing}, (a, b) -> (a.start AS start, b.stop AS stop))"
     return covered.select("key", *named(spans=let(merged, hits="hits")))
 
 
 def _windows(size: int) -> str:
     """The array of a text's windows: their hashes, and their lines from `start` up to `stop`."""
     trimmed = r"btrim(line, ' \t\r\u000B\u000C')"
-    numbered = rf"transform(split(text, '\n'), (line, i) -> named_struct('no', i, 'line', {trimmed}))"
+    numbered = rf"transform(split(text, '\n'), (line, i) -> (i AS no, {trimmed} AS line))"
     content = ", ".join(f"lines[i + {shift}].line" for shift in range(size))
     window = f"""named_struct(
         'hash_1', xxhash64(1, {content}), 'hash_2', xxhash64(2, {content}),
         'start', lines[i].no, 'stop', lines[i + {size - 1}].no + 1
     )"""
+    windows = f"transform(sequence(0, size(lines) - {size}), i -> {window})"
     return let(
-        f"IF(size(lines) >= {size}, transform(sequence(0, size(lines) - {size}), i -> {window}), NULL)",
+        f"IF(size(lines) >= {size}, {windows}, NULL)",
         lines=f"filter({numbered}, numbered -> numbered.line != '')",
     )
 

@@ -88,7 +88,8 @@ def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int =
     """
     ship_package(pieces.sparkSession)
     identity = named(
-        piece_no="monotonically_increasing_id()", draw="xxhash64(doc_id, start, length, loss_tokens)"
+        piece_no="monotonically_increasing_id()",
+        draw="xxhash64(doc_id, start, length, loss_tokens)",
     )
     stored = pieces.select(F.struct("*").alias("row"), *identity)
     stored = materialize(stored, "pieces")
@@ -101,7 +102,7 @@ def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int =
 
 
 def assemble_sequences(placed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its `n_tokens`, padded `ids`, and the `segments` that mask attention."""
+    """One row per sequence: its `n_tokens`, padded `ids`, and `segments` to build masks from."""
     padding = f"X'{pack_ids([pad_id]).hex()}'"
     in_order = "listagg(ids) WITHIN GROUP (ORDER BY offset)"
     return placed.groupBy("sequence_id").agg(

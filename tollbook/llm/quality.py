@@ -34,7 +34,9 @@ def mask_of(*rules: str) -> int:
 
 
 BASE = mask_of("too_short", "repeated_passages")
-_JUNK = mask_of("symbol_heavy", "repeated_lines", "mostly_capitals", "few_letters", "odd_word_length")
+_JUNK = mask_of(
+    "symbol_heavy", "repeated_lines", "mostly_capitals", "few_letters", "odd_word_length"
+)
 _NOT_PROSE = mask_of("mostly_bullets", "trailing_ellipses", "too_long")
 
 # The rules that each policy enforces. A published version never changes; add another instead.
@@ -72,7 +74,7 @@ def rule_ablation(ledger: DataFrame, policy: str = STANDARD) -> DataFrame:
     that it does not. The ledger is first reduced to one row per combination of failures.
     """
     combinations = ledger.groupBy("failed_rules").agg(*named(docs="count(*)", words="sum(n_words)"))
-    rules = array(f"named_struct('rule', {quoted(rule)}, 'bit', {mask_of(rule)}L)" for rule in RULES)
+    rules = array(f"({quoted(rule)} AS rule, {mask_of(rule)}L AS bit)" for rule in RULES)
     enforced = POLICIES[policy]
     decides = f"(failed_rules & ({enforced} | bit)) = bit"
     effects = named(

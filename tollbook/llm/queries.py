@@ -94,7 +94,9 @@ def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_removed_lines")
 
 
-def packed_documents(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_documents(
+    spark: SparkSession, source: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens."""
     return packing_plan(read_corpus(spark, source, "documents"), tokenizer_dir)
 

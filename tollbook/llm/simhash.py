@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tollbook.functions.columns import array, derive, named, union_all
-from tollbook.llm.components import with_component_ids
+from tollbook.llm.components import with_component_ids, with_labels
 from tollbook.llm.frames import DOCUMENT_KEY, attach_large, column, whole_text
 from tollbook.llm.workers import BLOCK_BYTES, per_text
 from tollbook.sources.scratch import materialize
@@ -65,7 +65,9 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     null or repeated ids link by their texts; a group with only null ids has a null `component_id`.
     """
     in_hex = "lower(lpad(hex(node), 16, '0'))"
-    return _groups(docs, settings).select("doc_id", *named(fingerprint=in_hex), "component_id")
+    rows = _fingerprints(docs, settings)
+    groups = with_component_ids(rows, "doc_id", close_pairs(rows, settings))
+    return groups.select("doc_id", *named(fingerprint=in_hex), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
@@ -73,7 +75,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
     Among rows of one id the lowest hash of the text wins, and then the other columns' values.
     """
-    groups = _groups(docs, settings)
+    prints = _fingerprints(docs, settings)
+    groups = with_labels(prints, "doc_id", close_pairs(prints, settings))
     keepers = materialize(groups.groupBy("label").agg(*named(key="min(key)")), "keepers")
     others = F.to_json(F.struct(*(column(name) for name in docs.columns if name != "text")))
     rows = docs.select(F.struct("*").alias("row"), others.alias("others"), *named(key=DOCUMENT_KEY))
@@ -110,12 +113,11 @@ def close_pairs(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     return left.join(right.hint("merge"), _BUCKET).where(is_close).select("a", "b")
 
 
-def _groups(docs: DataFrame, settings: SimHash) -> DataFrame:
+def _fingerprints(docs: DataFrame, settings: SimHash) -> DataFrame:
     of_text = partial(fingerprint, shingle_words=settings.shingle_words)
     node = per_text(docs.sparkSession, of_text, "BIGINT", f"binary({whole_text()})")
     rows = docs.select("doc_id", *named(key=DOCUMENT_KEY), node.alias("node"))
-    rows = materialize(rows, "fingerprints")
-    return with_component_ids(rows, "doc_id", close_pairs(rows, settings))
+    return materialize(rows, "fingerprints")
 
 
 def _shingle_blocks(text: bytes, size: int) -> Iterator[Iterator[bytes]]:

@@ -77,10 +77,11 @@ def segment_urls(
     names = parts.selectExpr("row_no", f"size({_names('host')}) AS host_names", in_order)
     splits = _split_names(names.select("name").distinct(), word_counts, known_words)
     words = "flatten(sort_array(collect_list(IF({}, struct(place, words), NULL))).words)".format
+    in_host = "place < host_names"
     gathered = (
         attach(names, splits, ["name"], "inner", "row_no")
         .groupBy("row_no")
-        .agg(*named(host_words=words("place < host_names"), path_words=words("place >= host_names")))
+        .agg(*named(host_words=words(in_host), path_words=words(f"NOT {in_host}")))
     )
     segmented = derive(
         parts.join(gathered, "row_no", "left"),
@@ -92,7 +93,8 @@ def segment_urls(
 
 def label_by_seed_words(segmented: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> DataFrame:
     """Add `blocked`, true if the host has a seed word: weak labels for want of reviewed ones."""
-    return derive(segmented, blocked=f"arrays_overlap(host_words, {array(map(quoted, seed_words))})")
+    seeds = array(map(quoted, seed_words))
+    return derive(segmented, blocked=f"arrays_overlap(host_words, {seeds})")
 
 
 def fit_url_model(labelled: DataFrame, smoothing: float = 0.1) -> UrlModel:
@@ -121,7 +123,7 @@ def judge_urls(segmented: DataFrame, model: UrlModel, rules: Mapping[str, str])
     host. Without a rule, positive log odds block. Unknown words weigh nothing, so a null or
     malformed URL gets the prior. Every input row gives one result.
     """
-    rows = segmented.select(F.struct("*").alias("row"), *named(row_no="monotonically_increasing_id()"))
+    rows = segmented.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS row_no")
     rows = materialize(rows, "urls")
     words = rows.selectExpr("row_no", "explode(concat(row.host_words, row.path_words)) AS word")
     weighed = lookup_join(words, model.weights, ["word"], spread_by="row_no")
@@ -132,7 +134,8 @@ def judge_urls(segmented: DataFrame, model: UrlModel, rules: Mapping[str, str])
         rule=_fitting_rule(rules, "row.host", "row.path"),
         block_log_odds=f"{model.prior}D + coalesce(evidence, 0)",
     )
-    ruled = choose("rule", {rule: quoted(verdict) for rule, verdict in rules.items()}) if rules else "NULL"
+    verdicts = {rule: quoted(verdict) for rule, verdict in rules.items()}
+    ruled = choose("rule", verdicts) if rules else "NULL"
     judged = derive(scored, verdict=f"coalesce({ruled}, IF(block_log_odds > 0, 'block', 'allow'))")
     return unpack_row(judged, "rule", "verdict", "block_log_odds")
 

@@ -87,7 +87,7 @@ class JsonTokenizer:
         self._by_word = set(whitespace).isdisjoint("".join(specials)) and self._drops_white_space()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text's packed ids. If white space only separates words, each is encoded just once."""
+        """Each text's packed ids. If white space only separates words, each is encoded once."""
         if not self._by_word:
             return pa.array([pack_ids(self._ids(text)) for text in texts.to_pylist()], pa.binary())
         words = pc.ascii_split_whitespace(texts)
@@ -100,7 +100,7 @@ class JsonTokenizer:
         """A text's ids, and for each pre-token its character offset and the ids before it."""
         encoding = self._library.encode(text, add_special_tokens=False)
         words, offsets = encoding.word_ids, encoding.offsets
-        starts = [place for place, word in enumerate(words) if not place or word != words[place - 1]]
+        starts = [at for at, word in enumerate(words) if at == 0 or word != words[at - 1]]
         return encoding.ids, [(offsets[place][0], place) for place in starts]
 
     def _ids(self, text: str) -> list[int]:

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +22,18 @@ from tollbook.sources.scratch import application_folder
 SLICE_BYTES = 6 << 20
 BLOCK_BYTES = 1 << 20
 
-_PACKAGE_ARCHIVE = "tollbook-package.zip"
+_ARCHIVE = "tollbook-package.zip"
+_shipping = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable on every executor, also on those that join later."""
     context, package = spark.sparkContext, Path(tollbook.__file__).parent
-    if not package.is_dir() or any(name.endswith(_PACKAGE_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, application_folder(spark))
-    folder.create_file(_PACKAGE_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.uri}/{_PACKAGE_ARCHIVE}")
+    with _shipping:
+        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            folder = Folder(spark, application_folder(spark))
+            folder.create_file(_ARCHIVE, _zipped(package))
+            context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
@@ -76,3 +74,11 @@ def per_text(spark: SparkSession, function: Callable, returns: str, *formulas: s
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a list of Spark columns and types."""
     return to_arrow_schema(StructType.fromDDL(columns))
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
