@@ -40,7 +40,8 @@ class LogisticModel:
         )
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         fitted = regression.fit(assembler.transform(examples))
-        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.tolist(), strict=True)))
+        weights = fitted.coefficients.toArray().tolist()
+        return cls(fitted.intercept, dict(zip(features, weights, strict=True)))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LogisticModel":
