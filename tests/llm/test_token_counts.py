@@ -10,7 +10,6 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import documents, jumble, prose, with_clashes, with_odd_rows
 from tests.support.results import in_order, rows_of
 from tests.support.tables import read_rows
-from tollbook.llm import vocabularies
 from tollbook.llm.chunking import Chunking
 from tollbook.llm.queries import WORD_TOKENIZER, document_token_counts
 from tollbook.llm.token_counts import count_tokens
@@ -58,9 +57,8 @@ def test_encoding_word_by_word_changes_no_id(word_file, word_ids, texts):
     assert encoded.to_pylist() == [pack_ids(word_ids(text)) for text in texts]
 
 
-def test_a_full_cache_keeps_its_oldest_pieces_and_stays_right(monkeypatch):
-    monkeypatch.setattr(vocabularies, "_CACHE_BYTES", 2000)
-    cache = PieceCache(lambda pieces: map(str.encode, pieces))
+def test_a_full_cache_keeps_its_oldest_pieces_and_stays_right():
+    cache = PieceCache(lambda pieces: map(str.encode, pieces), max_bytes=2000)
     for number in range(500):
         assert cache.look_up(2 * [str(number)]) == 2 * [b"%d" % number]
     assert len(cache) < 20 and "0" in cache

@@ -28,6 +28,9 @@ from tollbook.llm.workers import per_text
 # The pre-tokens of the published 50k vocabularies, by letters {0}, numbers {1} and white space {2}.
 _SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^{0}{1}{2}]+|[{2}]+(?![^{2}])|[{2}]+"
 
+# A task that encodes and decodes has two Python workers, and each may come to hold a cache.
+_CACHE_BYTES = 72 << 20
+
 # Stands between the stored pre-tokens of a chunk. It is written as 0xFF, which UTF-8 never uses.
 _SEPARATOR = "\udcff"
 
@@ -135,7 +138,11 @@ def _read_ranks(file: VocabularyFile) -> dict[bytes, int]:
 @lru_cache(maxsize=1)
 def _piece_cache(file: VocabularyFile) -> PieceCache:
     ranks = _read_ranks(file)
-    return PieceCache(lambda pieces: [pack_ids(merge_bytes(ranks, p.encode())) for p in pieces])
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        return [pack_ids(merge_bytes(ranks, piece.encode())) for piece in pieces]
+
+    return PieceCache(encode, _CACHE_BYTES)
 
 
 @lru_cache(maxsize=1)

@@ -55,13 +55,13 @@ class PieceCache(dict):
     When it is full, it forgets the newest pieces: frequent ones tend to be among the first seen.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self._encode, self._bytes = encode, 0
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_bytes: int):
+        self._encode, self._max_bytes, self._bytes = encode, max_bytes, 0
 
     def look_up(self, pieces: Sequence[str]) -> list[bytes]:
         """The packed ids of each piece."""
-        if self._bytes > _CACHE_BYTES:
-            while self._bytes > _CACHE_BYTES * 3 // 4:
+        if self._bytes > self._max_bytes:
+            while self._bytes > self._max_bytes * 3 // 4:
                 piece, ids = self.popitem()
                 self._bytes -= _ENTRY_BYTES + len(piece) + len(ids)
         new = list(set(filterfalse(self.__contains__, pieces)))
@@ -83,7 +83,7 @@ class JsonTokenizer:
         self._library.no_padding()
         specials = [token.content for token in self._library.get_added_tokens_decoder().values()]
         self.reach = max(map(len, specials), default=0)
-        self._words = PieceCache(self._encode_words)
+        self._words = PieceCache(self._encode_words, _CACHE_BYTES)
         self._by_word = set(whitespace).isdisjoint("".join(specials)) and self._drops_white_space()
 
     def encode(self, texts: pa.Array) -> pa.Array:
