@@ -42,7 +42,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 
 def _repeated_spans(docs: DataFrame, window_lines: int) -> DataFrame:
     """The `key` of each document that repeats a window, with the `spans` of lines to remove."""
-    windows = docs.selectExpr(f"{DOCUMENT_KEY} AS key", f"inline({_windows(window_lines)})")
+    # In one step with the windows, the key would hash the whole text again for each of them.
+    keyed = docs.select("text", *named(key=DOCUMENT_KEY))
+    windows = keyed.selectExpr("key", f"inline({_windows(window_lines)})")
     windows = derive(materialize(windows, "windows"), place="struct(key, start)")
     extremes = windows.groupBy(*_WINDOW).agg(*named(earliest="min(place)", latest="max(place)"))
     repeated = extremes.where("earliest != latest").drop("latest")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tollbook.errors import DataError
 from tollbook.functions.columns import derive, named
-from tollbook.llm.frames import unpack_row, whole_text, with_fields
+from tollbook.llm.frames import let, unpack_row, whole_text, with_fields
 from tollbook.llm.vocabularies import ID_BYTES, VocabularyFile, load_tokenizer, pack_ids
 from tollbook.llm.workers import per_slice, ship_package
 from tollbook.operators.numbering import with_row_numbers
@@ -67,15 +67,16 @@ def cut_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
         sequence(0L, prompt_tokens, {limits.tokens}),
         IF({first_after} < doc_tokens, sequence({first_after}, doc_tokens - 1, {step}), array())
     )"""
-    bounds = "named_struct('start', start, 'length', coalesce(next, doc_tokens) - start)"
-    pieces = f"zip_with({cuts}, slice({cuts}, 2, int(doc_tokens)), (start, next) -> {bounds})"
+    piece = f"""named_struct(
+        'start', start,
+        'length', stop - start,
+        'loss_tokens', greatest(0, stop - greatest(start, prompt_tokens)),
+        'ids', substring(packed, int(start * {ID_BYTES} + 1), int((stop - start) * {ID_BYTES}))
+    )"""
+    stops = "array_append(slice(starts, 2, size(starts)), doc_tokens)"
+    pieces = let(f"zip_with(starts, {stops}, (start, stop) -> {piece})", packed="ids", starts=cuts)
     sized = derive(examples, doc_tokens=f"length(ids) DIV {ID_BYTES}")
-    cut = sized.selectExpr("doc_id", f"inline({pieces})", "doc_tokens", "ids", "prompt_tokens")
-    return derive(
-        cut,
-        ids=f"substring(ids, int(start * {ID_BYTES} + 1), int(length * {ID_BYTES}))",
-        loss_tokens="greatest(0, start + length - greatest(start, prompt_tokens))",
-    ).drop("prompt_tokens")
+    return sized.selectExpr("doc_id", "doc_tokens", f"inline({pieces})")
 
 
 def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 4096) -> DataFrame:

@@ -74,7 +74,8 @@ def segment_urls(
     parts = split_urls(rows).select(F.struct("*").alias("row"), "host", "path")
     parts = materialize(derive(parts, row_no="monotonically_increasing_id()"), "urls")
     in_order = f"posexplode(concat({_names('host')}, {_names('path')})) AS (place, name)"
-    names = parts.selectExpr("row_no", f"size({_names('host')}) AS host_names", in_order)
+    names = derive(parts, host_names=f"size({_names('host')})")
+    names = names.selectExpr("row_no", "host_names", in_order)
     splits = _split_names(names.select("name").distinct(), word_counts, known_words)
     words = "flatten(sort_array(collect_list(IF({}, struct(place, words), NULL))).words)".format
     in_host = "place < host_names"
@@ -103,7 +104,7 @@ def fit_url_model(labelled: DataFrame, smoothing: float = 0.1) -> UrlModel:
     A host is one example per label, with each word once, so a huge site weighs no more than a small
     one. Words get no weight unless both labels occur.
     """
-    examples = labelled.where("blocked IS NOT NULL")
+    examples = derive(labelled.where("blocked IS NOT NULL"), host="unhex(md5(host))")
     by_label = named(bad="count_if(blocked)", good="count_if(NOT blocked)")
     [hosts] = examples.select("host", "blocked").distinct().agg(*by_label).collect()
     uses = examples.selectExpr("host", "blocked", "explode(concat(host_words, path_words)) AS word")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.errors import DataError, StorageError
 from tollbook.functions.columns import derive, named, quoted
-from tollbook.llm.frames import attach
+from tollbook.llm.frames import attach, let
 from tollbook.llm.workers import BLOCK_BYTES, arrow_schema, ship_package, slices
 from tollbook.sources.files import Folder
 from tollbook.sources.scratch import materialize
@@ -86,26 +86,20 @@ def page_records(
     )
     rows = attach(rows, originals, ["digest"], "left", "page_id, url")
     rows = derive(rows, original="IF(page_id <=> original_page, NULL, original)")
+    http_fields = {"Content-Type": "'text/html; charset=utf-8'", "Content-Length": "size"}
     rows = derive(
         rows,
         payload="IF(original IS NULL, payload, X'')",
-        http_head=_head("HTTP/1.1 200 OK", {
-            "Content-Type": "'text/html; charset=utf-8'",
-            "Content-Length": "size",
-        }),
+        http_head=f"binary({_head('HTTP/1.1 200 OK', http_fields)})",
     )
-    rows = derive(
-        rows,
-        warc_head=_page_head(fetched_at or datetime.now(UTC)),
-        last_chunk=f"greatest(length(payload) - 1, 0) DIV {chunk_bytes}",
-    )
-    chunks = derive(
-        derive(rows, chunk_no="explode(sequence(0, last_chunk))"),
-        is_last="chunk_no = last_chunk",
-        http_head="binary(http_head)",
-        data=f"substring(payload, int(chunk_no * {chunk_bytes} + 1), {chunk_bytes})",
+    rows = derive(rows, warc_head=_page_head(fetched_at or datetime.now(UTC)))
+    data = f"substring(whole, int(n * {chunk_bytes} + 1), {chunk_bytes})"
+    chunks = let(
+        f"transform(sequence(0, last), n -> (n AS chunk_no, n = last AS is_last, {data} AS data))",
+        whole="payload",
+        last=f"greatest(length(whole) - 1, 0) DIV {chunk_bytes}",
     )
-    return chunks.select(*_WRITTEN)
+    return rows.selectExpr("record_id", "warc_head", "http_head", f"inline({chunks})")
 
 
 def write_archives(chunks: DataFrame, folder: str, archives: int | None = None) -> int:
