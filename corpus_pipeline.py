@@ -5,11 +5,13 @@ folder. All but the last return the columns of `documents`; any others are ignor
 passes through every stage, and a text of any length is processed whole.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.columns import derive
 from tollbook.llm import language_id, line_dedup, quality, queries, simhash
-from tollbook.sources.scratch import materialize
+from tollbook.sources.scratch import materialize_alone
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.05
@@ -66,5 +68,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`, writing each result to the shared folder."""
     docs = queries.read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs

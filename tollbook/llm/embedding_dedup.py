@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tollbook.functions.columns import derive, named
 from tollbook.llm.components import lowest_connected, with_component_ids
@@ -53,10 +54,7 @@ def near_duplicate_vectors(
     distinct = materialize(distinct, "vectors")
 
     pivots = _draw_pivots(distinct, min(ceil(distinct.count() / tile_rows), max_pivots))
-    placed = derive(distinct.drop("digest"), home="int(NULL)", visits="CAST(NULL AS ARRAY<INT>)")
-    place = partial(_place, pivots, sqrt(max(2 - 2 * threshold, 0)))
-    placed = materialize(distinct.drop("digest").mapInArrow(place, placed.schema), "cells")
-
+    placed = _with_cells(distinct.drop("digest"), pivots, radius=sqrt(max(2 - 2 * threshold, 0)))
     tiles = _tiles(placed, tile_rows).groupBy("dimensions", "cell", "host_block", "guest_block")
     found = tiles.applyInArrow(
         lambda tile: _join_tile(tile, threshold), "node BIGINT, links BIGINT, linked_to BIGINT"
@@ -92,10 +90,15 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _with_cells(vectors: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
+    """Store each vector with its `home` cell, and the others that it `visits`."""
+    schema = StructType([*vectors.schema, *StructType.fromDDL("home INT, visits ARRAY<INT>")])
+    return materialize(vectors.mapInArrow(partial(_place, pivots, radius), schema), "cells")
+
+
 def _place(
     pivots: np.ndarray, radius: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add each vector's `home` cell, and the others that it `visits`."""
     separations = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):

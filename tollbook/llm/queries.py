@@ -118,3 +118,20 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     model = url_filter.fit_url_model(url_filter.label_by_seed_words(urls))
     judged = url_filter.judge_urls(urls, model, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_log_odds")
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        warc_round_trip,
+        url_verdicts,
+        document_languages,
+        document_quality,
+        deduplicated_lines,
+        simhash_groups,
+        embedding_groups,
+        bpe_round_trip,
+        document_token_counts,
+        packed_documents,
+    )
+}
