@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.errors import DataError
 from tollbook.functions.columns import derive, first_label
-from tollbook.functions.dates import month_of
 from tollbook.model.schemas import MODEL, RAW_PAYMENT
 from tollbook.operators.numbering import next_free_id, with_row_numbers
 from tollbook.operators.skew import lookup_join
@@ -20,6 +19,7 @@ from tollbook.plans.pricing.steps import (
     subscription_terms,
 )
 from tollbook.plans.quality.reconciliation import formula_reconciliation
+from tollbook.sources.partitions import write_book_table
 from tollbook.sources.releases import publishing
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, conform, read_tables, with_generated
@@ -76,7 +76,7 @@ def book_feed_into_ledger(
         replaced, remaining = find_overlap(ledger, accepted)
         actions = release.write("booked_versions", _actions(accepted, replaced))
         rows = conform(split_fees(accepted), "payments").unionByName(_reprice(remaining, prices))
-        booked = release.write_partitions("payments", rows, month_of("created_at"))
+        booked = write_book_table(release, "payments", rows)
         [faults] = formula_reconciliation(spark, {"payments": booked.where(is_priced)}).collect()
         if any(faults):
             raise DataError(f"the booked payments do not reconcile: {faults.asDict()}")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.errors import DataError
 from tollbook.functions.columns import derive, named, union_all
-from tollbook.functions.dates import month_of
 from tollbook.model.schemas import MODEL, delivered_columns, primary_key
 from tollbook.operators.skew import lookup_join
 from tollbook.plans.loading.records import (
@@ -15,6 +14,7 @@ from tollbook.plans.loading.records import (
     type_records,
 )
 from tollbook.session import run_concurrently
+from tollbook.sources.partitions import write_book_table
 from tollbook.sources.releases import Draft, publishing
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, conform, read_table
@@ -104,9 +104,7 @@ def _replace_tables(
     def write(table: str) -> DataFrame:
         rows = staged.where(f"delivery_no = {delivery_no} AND target_table = '{table}'")
         rows = conform(rows.selectExpr(*delivered_columns(table)), table)
-        if table == "payments":
-            return release.write_partitions(table, rows, month_of("created_at"))
-        return release.write(table, rows)
+        return write_book_table(release, table, rows)
 
     stored = union_all(
         rows.selectExpr(

@@ -18,6 +18,7 @@ from tollbook.plans.pricing.steps import (
 from tollbook.plans.reports.summaries import summarize_ledger
 from tollbook.session import run_concurrently, side_by_side
 from tollbook.sources.csv_files import read_table_csv, write_csv
+from tollbook.sources.partitions import write_book_table
 from tollbook.sources.releases import Draft, publishing
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, read_tables, with_generated
@@ -162,7 +163,7 @@ def _write_months(release: Draft, months: DataFrame) -> None:
 def _export_and_load(release: Draft, table: str) -> None:
     priced, files = release[table], release.attach(f"{table}.csv")
     write_csv(priced.selectExpr(*delivered_columns(table)), files)
-    loaded = release.write(table, read_table_csv(release.spark, files, table))
+    loaded = write_book_table(release, table, read_table_csv(release.spark, files, table))
 
     money = [name for name in priced.columns if name.endswith(("amount", "volume"))]
     totals = ["count(*) AS row_count", *(f"sum({name}) AS {name}" for name in money)]

@@ -1,10 +1,11 @@
-"""Updating a published table by rewriting just the partitions that a change falls into."""
+"""How published tables are partitioned, and rewriting just the partitions that a change touches."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tollbook.functions.dates import month_of
 from tollbook.sources.releases import Draft, Release
 from tollbook.sources.scratch import materialize
 
@@ -18,6 +19,13 @@ def id_bucket(column: str) -> str:
     return f"pmod({column} DIV {IDS_PER_BUCKET}, {MAX_BUCKETS})"
 
 
+def write_book_table(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
+    """Replace one of the book's tables. The ledger is stored by month, named by its first day."""
+    if table == "payments":
+        return draft.write_partitions(table, rows, month_of("created_at"))
+    return draft.write(table, rows)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table's name, its key, and the formula over key columns by which it is partitioned."""
