@@ -1,8 +1,10 @@
 """CSV in and out. The damaged records and values here are made up for the tests."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import date
 from decimal import Decimal
 from itertools import product
+from operator import itemgetter
 from pathlib import Path
 from random import Random
 
@@ -316,6 +318,33 @@ def test_pricing_records_are_held_against_their_own_delivery(spark, book):
     ]
 
 
+def test_the_pricing_audit_counts_what_reading_by_hand_does(spark, damaged):
+    stated, paid = defaultdict(list), defaultdict(list)
+    for record in sorted(read_rows(damaged, "csv_records"), key=lambda row: row["record_id"]):
+        table = record["target_table"]
+        if record["record_no"] == 1 or table not in ("payments", schemas.MONTHLY_PRICING):
+            continue
+        row = read_record(record["record_text"], table) or {}
+        day = row.get("pricing_month") or row.get("created_at")
+        if day is None or row["payment_system_id"] is None:
+            continue
+        month = record["delivery_no"], row["payment_system_id"], date(day.year, day.month, 1)
+        if table != "payments":
+            stated[month].append(row)
+        elif row["status"] == "succeeded" and row["is_deleted"] is False:
+            paid[month].append(row)
+
+    expected, price = [], itemgetter("monthly_pricing_id", "provider_cost_rate")
+    for month in {*stated, *paid}:
+        agreed = [price(row) for row in stated[month][:1] if None not in price(row)]
+        volume = sum(row["amount"] or 0 for row in paid[month])
+        mismatched = sum(price(row) not in agreed for row in paid[month])
+        expected.append((*month, len(stated[month]), volume, mismatched))
+    audit = delivered_pricing_audit(spark, damaged)
+    found = rows_of(audit, *audit.columns[:4], "actual_volume", "mismatched_payments")
+    assert found == in_order(expected)
+
+
 def test_an_incomplete_delivery_is_not_read(spark, tmp_path):
     with pytest.raises(StorageError, match="payments.csv"):
         read_delivery(spark, str(tmp_path), 1)

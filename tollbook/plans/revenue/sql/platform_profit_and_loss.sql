@@ -40,9 +40,9 @@ exposure AS (
 ),
 statement AS (
     SELECT revenue.*,
-           coalesce(sum(volume * (chargebacks * 0.10)::DECIMAL(7, 6)), 0)::DECIMAL(28, 2) AS chargeback_losses,
+           coalesce(sum(volume * chargebacks) * 0.10, 0)::DECIMAL(28, 2) AS chargeback_losses,
            coalesce(sum(valid * chargebacks) * 1500, 0)::DECIMAL(28, 2) AS dispute_fees,
-           coalesce(sum(volume * (score * 0.002)::DECIMAL(7, 6)), 0)::DECIMAL(28, 2) AS fraud_losses,
+           coalesce(sum(volume * score) * 0.002, 0)::DECIMAL(28, 2) AS fraud_losses,
            (5 * count(valid) + 300 * count(DISTINCT account_id))::DECIMAL(28, 2) AS operating_costs
     FROM revenue
     LEFT JOIN exposure USING (revenue_month)
