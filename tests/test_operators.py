@@ -12,7 +12,7 @@ from tollbook.operators.numbering import next_free_id, with_row_numbers
 from tollbook.operators.periods import PERIOD_COLUMNS, attach_period
 from tollbook.operators.selection import exact_median, values_at_ranks
 from tollbook.operators.sequences import Sequences, running_max, running_min, running_sum
-from tollbook.operators.skew import find_hot_keys, lookup_join
+from tollbook.operators.skew import find_hot_keys, lookup_join, measure_bytes
 from tollbook.sources.tables import literal_table
 
 
@@ -54,6 +54,15 @@ def test_lookup_join_spreads_a_hot_key_over_the_tasks(spark):
     assert max(load for _, load in loads) < 30_000 / 4
 
 
+@pytest.mark.parametrize(
+    "holder", ["{}", "binary({})", "array(array(NULL, {}))", "struct(1, {})", "map('key', {})"]
+)
+def test_a_lookup_is_measured_with_all_that_its_values_hold(spark, holder):
+    value = holder.format("repeat('é', 5000)")
+    lookup = spark.range(4).selectExpr("id", f"IF(id > 0, {value}, NULL) AS item")
+    assert 30_000 < measure_bytes(lookup) < 31_000
+
+
 def test_sequences_aggregate_earlier_and_later_rows(session):
     random = Random(1)
     rows = [

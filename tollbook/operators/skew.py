@@ -6,13 +6,14 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tollbook import settings
 from tollbook.functions.columns import derive, named
 
 _BUCKETS_PER_PARTITION = 16
 _MAX_BUCKETS = 65536
-_BYTES_PER_FIELD = 8
+_SLOT_BYTES = "8L"
 
 
 @dataclass(frozen=True)
@@ -52,13 +53,12 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
 
 
 def row_bytes(rows: DataFrame) -> str:
-    """A formula for the memory that one row of a flat table takes."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    return " + ".join([f"{_BYTES_PER_FIELD * (len(rows.columns) + 1)}L", *texts])
+    """A formula for the memory that one row of a table takes, nested values included."""
+    return _fields_bytes("", rows.schema)
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """The memory that a flat table takes. This runs its query."""
+    """The memory that a table takes. This runs its query."""
     return rows.agg(*named(size=f"coalesce(sum({row_bytes(rows)}), 0)")).collect()[0].size
 
 
@@ -106,3 +106,26 @@ def _join(
     condition = " AND ".join([*(f"{name} = {theirs[name]}" for name in on), f"({where})"])
     joined = facts.join(lookup.withColumnsRenamed(theirs), F.expr(condition), how)
     return joined.drop(*theirs.values())
+
+
+def _fields_bytes(prefix: str, fields: StructType) -> str:
+    sizes = (_value_bytes(f"{prefix}`{field.name}`", field.dataType) for field in fields)
+    return " + ".join([_SLOT_BYTES, *sizes])
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    """A slot for the value, and whatever it holds beyond that."""
+    match kind:
+        case StringType() | BinaryType():
+            held = f"octet_length({value})"
+        case StructType():
+            held = _fields_bytes(f"{value}.", kind)
+        case ArrayType():
+            item = _value_bytes("item", kind.elementType)
+            held = f"aggregate({value}, {_SLOT_BYTES}, (so_far, item) -> so_far + {item})"
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _value_bytes(f"map_entries({value})", ArrayType(entry))
+        case _:
+            return _SLOT_BYTES
+    return f"{_SLOT_BYTES} + coalesce({held}, 0)"
