@@ -10,6 +10,7 @@ import pytest
 from tests.support.results import rows_of, run_sql
 from tests.support.tables import read_rows
 from tollbook.catalog import SUBJECTS
+from tollbook.errors import DataError
 from tollbook.functions.columns import derive
 from tollbook.plans.learning.churn import churn_prediction
 from tollbook.plans.learning.clusters import merchant_behaviour_clusters
@@ -276,3 +277,13 @@ def test_advice_picks_the_safest_provider_that_is_allowed(request, output, data,
     assert data == "awkward" or achieved >= 0.8 * possible > 0
     changes = Release(spark, output)["advised_changes"].collect()
     assert sum(row.expected_additional_successes for row in changes) == pytest.approx(gain)
+
+
+def test_a_scorecard_with_too_many_terms_is_refused_rather_than_cut(spark, book):
+    source = book(
+        accounts=[{"business_segment": segment} for segment in "abc"],
+        account_risk_profiles=[{"account_id": n} for n in (1, 2, 3)],
+    )
+    with pytest.raises(DataError, match="over 3 different"):
+        fit_risk_scorecard(spark, source, max_terms=3)
+    assert fit_risk_scorecard(spark, source, max_terms=4).count() == 3

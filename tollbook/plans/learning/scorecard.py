@@ -4,6 +4,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
+from tollbook.errors import DataError
 from tollbook.functions.columns import derive, named
 from tollbook.sources.releases import publishing
 from tollbook.sources.scratch import materialize
@@ -13,12 +14,15 @@ _FACTORS = ["business_segment", "company_size"]
 _CONSTANT = "constant"
 
 
-def fit_risk_scorecard(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def fit_risk_scorecard(
+    spark: SparkSession, source: Source, output: str | None = None, *, max_terms: int = 100_000
+) -> DataFrame:
     """Fit the assessed scores as a constant plus a weight per segment and per size.
 
     Returns the observed and the fitted mean of every pair, and publishes `scorecard_weights`.
     Least squares on accounts equals weighted least squares on the pairs' means, so accounts are
     read once. The alphabetically first segment and size are the baseline, with a weight of 0.
+    The weights must fit one machine, so a book with over `max_terms` segments and sizes is refused.
     """
     accounts, profiles = read_tables(spark, source, "accounts", "account_risk_profiles")
     pairs = (
@@ -28,15 +32,18 @@ def fit_risk_scorecard(spark: SparkSession, source: Source, output: str | None =
         .agg(*named(accounts="count(*)", mean_score="DOUBLE(sum(risk_score)) / count(*)"))
     )
     terms = ", ".join(f"'{factor}=' || {factor}" for factor in _FACTORS)
-    weights, fitted = _fit(materialize(derive(pairs, terms=f"array({terms})"), "pairs"))
+    weights, fitted = _fit(materialize(derive(pairs, terms=f"array({terms})"), "pairs"), max_terms)
     with publishing(spark, output) as release:
         columns = {"term": "STRING", "weight": "DOUBLE"}
         release.write("scorecard_weights", literal_table(spark, columns, weights.items()))
     return fitted.select(*pairs.columns, "fitted_score")
 
 
-def _fit(pairs: DataFrame) -> tuple[dict[str, float], DataFrame]:
-    categories = pairs.selectExpr("posexplode(terms) AS (factor, term)").distinct().collect()
+def _fit(pairs: DataFrame, max_terms: int) -> tuple[dict[str, float], DataFrame]:
+    vocabulary = pairs.selectExpr("posexplode(terms) AS (factor, term)").distinct()
+    categories = vocabulary.take(max_terms + 1)
+    if len(categories) > max_terms:
+        raise DataError(f"the accounts have over {max_terms} different segments and sizes")
     if not categories:
         return {}, derive(pairs, fitted_score="mean_score")
     terms = sorted(term for _, term in categories)
