@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, which must not affect any result.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", config)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", config)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
