@@ -42,6 +42,13 @@ def test_relatives_are_told_apart_pair_by_pair_within_their_family(model):
         assert predicted == lang and 0.3 < score <= 1
 
 
+def test_regional_variants_are_relatives_of_their_language(spark):
+    labels = ["es", "pt-BR", "PT_pt", "zh-Hans", "zh-Hant"]
+    rows = [(1, syllables, label) for label, syllables in zip(labels, SYLLABLES.values())]
+    families = fit_language_model(labelled(spark, rows)).families
+    assert [family.languages for family in families] == [sorted(labels[:3]), labels[3:]]
+
+
 def test_odd_rows_and_a_text_that_only_its_end_decides(spark, model):
     random = Random(14)
     german = prose(random, 2000, SYLLABLES["de"])

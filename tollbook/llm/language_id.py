@@ -5,6 +5,7 @@ picks the family; within it, one machine for each pair of languages votes, so th
 spent on what separates just those two relatives.
 """
 
+import re
 import sys
 import unicodedata
 from collections.abc import Mapping, Sequence
@@ -24,7 +25,8 @@ from tollbook.llm.workers import BLOCK_BYTES, per_text
 UNDETERMINED = "und"
 HAS_LETTER = r"text RLIKE r'\p{L}'"
 
-# Related languages by ISO 639-1 code. Any other language is a family of its own.
+# Related languages by ISO 639-1 code. Any other language is a family of its own. A label such as
+# `pt-BR` belongs where the language before its hyphen or underscore does.
 FAMILIES = {
     "Baltic": ["lt", "lv"],
     "Celtic": ["br", "cy", "ga", "gd"],
@@ -107,7 +109,9 @@ def fit_language_model(
     family_of = {language: name for name, members in families.items() for language in members}
     relatives: dict[object, list[str]] = {}
     for language in sorted(set(labels)):
-        relatives.setdefault(family_of.get(language, (language,)), []).append(language)
+        base = re.split("[-_]", language.lower())[0]
+        family = family_of.get(language) or family_of.get(base, (base,))
+        relatives.setdefault(family, []).append(language)
 
     def machines(contests: list[tuple[Sequence[str], Sequence[str]]]) -> np.ndarray:
         weights = np.zeros((_FEATURES, len(contests)), np.float32)
