@@ -94,6 +94,14 @@ def test_a_foreign_archive_is_read_and_its_digests_are_checked(spark, tmp_path):
             list(stream_chunks(io.BytesIO(damaged), 2))
 
 
+def test_bytes_that_are_not_utf8_stay_in_a_payload_and_are_replaced_in_a_url(spark, output):
+    # A made-up page, deliberately corrupted.
+    page = spark.range(1).selectExpr("id AS page_id", "string(X'61FF') AS url", "url AS html")
+    write_archives(page_records(page), output)
+    read = read_archives(spark, output).selectExpr(header("WARC-Target-URI"), "data", "intact")
+    assert rows_of(read) == [("a\ufffd", b"a\xff", True)]
+
+
 def test_reading_never_holds_a_whole_record():
     size = 1 << 25
     packed = gzip.compress(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % size + bytes(size), 1)

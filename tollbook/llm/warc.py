@@ -72,7 +72,8 @@ def page_records(
     Of pages with the same payload of at least `revisit_bytes`, the largest `page_id` gets the
     response and the others a revisit of it, without payload. Null ids rank lowest, and rows that
     share the largest id are all responses. Repeated rows give equal records. A null URL is written
-    as `about:blank`, and line breaks in one are percent-encoded. `fetched_at` defaults to now.
+    as `about:blank`; line breaks in one are percent-encoded, and bytes that are not UTF-8 become
+    U+FFFD. `fetched_at` defaults to now.
     """
     rows = pages.select("page_id", "url", *named(payload="binary(coalesce(html, ''))"))
     rows = derive(rows, digest="sha1(payload)", size="length(payload)")
@@ -228,7 +229,7 @@ def _head(first_line: str, fields: dict[str, str]) -> str:
 
 
 def _page_head(fetched_at: datetime) -> str:
-    one_line_url = r"replace(replace(url, '\r', '%0D'), '\n', '%0A')"
+    one_line_url = r"replace(replace(make_valid_utf8(url), '\r', '%0D'), '\n', '%0A')"
     fields = {
         "WARC-Type": "IF(original IS NULL, 'response', 'revisit')",
         "WARC-Record-ID": "record_id",
