@@ -3,6 +3,9 @@ from random import Random
 import corpus_pipeline
 from tests.llm.corpus import prose, with_clashes
 from tests.support.results import rows_of
+from tests.support.tables import read_rows
+from tollbook.llm.quality import apply_policy, quality_ledger
+from tollbook.llm.queries import read_corpus
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import literal_table
 
@@ -43,6 +46,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, word_ids):
     assert rows_of(packed) == [(key, len(word_ids(text)) + 1) for key, text in texts]
 
 
+def test_the_filters_keep_the_clean_documents_of_the_sample(spark, sample):
+    docs = read_corpus(spark, sample, "documents")
+    clean = {row["doc_id"] for row in read_rows(sample, "labels") if row["quality"]}
+    long_enough = apply_policy(quality_ledger(docs)).where("NOT base_failed")
+    expected = clean & {key for (key,) in rows_of(long_enough, "doc_id")}
+    for name, stage in corpus_pipeline.STAGES[:2]:
+        docs = materialize(stage(spark, docs, sample), name)
+    assert len(expected - {key for (key,) in rows_of(docs, "doc_id")}) < 0.005 * len(expected)
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     literal_table(spark, TYPES, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))

@@ -68,6 +68,24 @@ def test_naive_bayes_counts_each_host_once_and_scores_every_word(spark):
     assert rows_of(scored, "block_log_odds", "verdict") == [(pytest.approx(log(odds)), "block")]
 
 
+def test_reviewed_labels_carry_over_to_hosts_that_were_held_out(spark):
+    # Made-up hosts: a telling word, none of them a seed word, is run together with two plain ones.
+    telling = {True: ["wager", "payday", "replica"], False: ["library", "museum", "recipe"]}
+    plain = "best blue city daily easy first great home local north open quick top world".split()
+    random, hosts = Random(20), {}
+    for blocked in 200 * [True, False]:
+        words = random.sample([random.choice(telling[blocked]), *random.sample(plain, 2)], 3)
+        hosts[f"http://{''.join(words)}.example/"] = blocked
+    rows = [(*host, place % 3 == 0) for place, host in enumerate(hosts.items())]
+    counts = [(word, 50) for word in (*plain, *telling[True], *telling[False], "example")]
+    urls = segment_urls(
+        literal_table(spark, {"url": "STRING", "blocked": "BOOLEAN", "held_out": "BOOLEAN"}, rows),
+        literal_table(spark, {"word": "STRING", "count": "BIGINT"}, counts),
+    )
+    verdicts = judge_urls(urls.where("held_out"), fit_url_model(urls.where("NOT held_out")), {})
+    assert set(rows_of(verdicts, "blocked", "verdict")) == {(True, "block"), (False, "allow")}
+
+
 def test_urls_are_split_as_written_and_the_longest_rule_wins(strained_spark):
     long = "/" + "ab" * 50_000
     cases = [
