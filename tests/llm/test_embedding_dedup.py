@@ -1,6 +1,6 @@
 from collections import Counter
 from itertools import chain, combinations
-from math import hypot, inf, isfinite, nan, sumprod
+from math import acos, cos, hypot, inf, isfinite, nan, sin, sumprod
 
 import numpy as np
 import pytest
@@ -45,6 +45,32 @@ def test_links_across_cells_and_tiles_are_each_counted_once(spark, dimensions, t
     assert rows_of(found) == brute_force(rows, threshold)
 
 
+@pytest.mark.parametrize("tile_rows", [None, 10])
+def test_crowds_link_with_their_fringes_and_with_one_another(spark, tile_rows):
+    random = np.random.default_rng(5)
+    angles = [0, 0.33, 0.66, 1.0, 2.0]
+    centres = np.array([[cos(angle), sin(angle), 0, 0, 0] for angle in angles])
+    spread = random.choice([0.01, 0.07, 0.2], size=(600, 1))
+    points = centres[random.integers(5, size=600)] + spread * random.normal(size=(600, 5))
+    rows = list(enumerate([*points.tolist(), *points[:40].tolist(), *points[:40, :4].tolist()]))
+    found = near_duplicate_vectors(vectors(spark, rows), tile_rows=tile_rows)
+    assert rows_of(found) == brute_force(rows)
+
+
+def test_a_huge_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    size = 300_000
+    near_copy = "array(1D, sin(id) / 20, cos(id * 0.37D) / 20) AS embedding"
+    found = near_duplicate_vectors(spark.range(size).selectExpr("id AS vec_id", near_copy))
+    assert rows_of(found.groupBy("n_links", "component_id").count()) == [(size - 1, 0, size)]
+
+
+def test_the_threshold_is_decided_in_double_precision(spark):
+    angles = [0, acos(0.95 + 1e-12), -acos(0.95 - 1e-12)]
+    rows = [(key, [cos(angle), sin(angle)]) for key, angle in enumerate(angles)]
+    found = near_duplicate_vectors(vectors(spark, rows))
+    assert rows_of(found) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_odd_vectors_and_ids_have_defined_links(strained_spark):
     unusable = 2 * [None, [], [0, 0], [-0.0, 0], [1, None], [nan, 1], [inf, 1]]
     usable = [[1, 0], [1, 0], [5, 0], [1e200, 1e199], [1e-200, 3e-201], [1, 0.6], [-1, 0], [0, 1]]

@@ -1,17 +1,23 @@
 """Near-duplicate vectors by an exact range join on the unit sphere.
 
-A cosine threshold is a radius there. Each vector lives in the cell of its nearest pivot. The way
-between two vectors of different cells crosses the boundary of the two pivots, so by the triangle
-inequality their distances to that boundary add up to no more than the distance between them. One
-of any linked pair is thus within half the radius of it, and just those vectors are copied across
-as visitors. Cells then join independently, the large ones in tiles of bounded size.
-
-A tile reports each vector's number of links and one connected vector, never the pairs.
+A cosine threshold is a radius there. Pivots partition the vectors, and the triangle inequality says
+which of them must be copied to other cells as visitors:
+
+- The vectors within half the radius of a pivot are its core. They all link with one another, so a
+  crowd of near copies is counted and never compared. Pivots are too far apart for two cores to
+  link, and a core is visited only from within one and a half radii of its pivot.
+- Any other vector lives in the cell of the nearest of the first few pivots. If two vectors lie on
+  either side of a boundary, their distances to it add up to no more than that between them. So one
+  of any linked pair is within half the radius of the boundary, and just those vectors cross it.
+
+Cores and cells then join independently, the large ones in tiles of bounded size. A tile reports
+each vector's number of links and one connected vector, never the pairs.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from math import ceil, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +39,26 @@ _DIGEST = "named_struct('high', xxhash64(1, embedding), 'low', xxhash64(2, embed
 _ROUNDING_SLACK = 1e-7
 _ROWS_AT_ONCE = 256
 
+# The components in one block of residents, and how many times larger a block of visitors is.
+_BLOCK_VALUES = 1 << 20
+_VISITOR_RATIO = 8
+_MOST_BLOCK_ROWS = 1 << 14
+_FEWEST_CELLS = 8
+
+
+class Partition(NamedTuple):
+    """Cells are numbered as the first `n_cells` pivots are, and the cores of all pivots follow."""
+
+    pivots: np.ndarray
+    n_cells: int
+    radius: float
+
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.95, tile_rows: int = 2048, max_pivots: int = 2048
+    vectors: DataFrame,
+    threshold: float = 0.95,
+    tile_rows: int | None = None,
+    max_pivots: int = 2048,
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least `threshold`.
 
@@ -44,22 +67,15 @@ def near_duplicate_vectors(
     hold a null or non-finite component, link with nothing; nor do vectors of different lengths
     link. Repeated rows link with each other. A row without an id links as usual and is never kept.
 
-    One pivot is drawn per `tile_rows` distinct vectors, up to `max_pivots`. Neither setting changes
-    the result.
+    At most `max_pivots` vectors are drawn as pivots. A cell's residents are joined `tile_rows` at a
+    time, by default fewer the longer the vectors are. Neither setting changes the result.
     """
     ship_package(vectors.sparkSession)
     keyed = vectors.select("vec_id", "embedding", *named(digest=f"IF({_USABLE}, {_DIGEST}, NULL)"))
     distinct = keyed.where("digest IS NOT NULL").groupBy("digest", "embedding")
     distinct = derive(distinct.agg(*named(copies="count(*)")), node="monotonically_increasing_id()")
     distinct = materialize(distinct, "vectors")
-
-    pivots = _draw_pivots(distinct, min(ceil(distinct.count() / tile_rows), max_pivots))
-    placed = _with_cells(distinct.drop("digest"), pivots, radius=sqrt(max(2 - 2 * threshold, 0)))
-    tiles = _tiles(placed, tile_rows).groupBy("dimensions", "cell", "host_block", "guest_block")
-    found = tiles.applyInArrow(
-        lambda tile: _join_tile(tile, threshold), "node BIGINT, links BIGINT, linked_to BIGINT"
-    )
-    found = materialize(found, "links")
+    found = materialize(_find_links(distinct, threshold, tile_rows, max_pivots), "links")
 
     degrees = found.groupBy("node").agg(*named(links="sum(links)"))
     counted = distinct.join(degrees, "node", "left")
@@ -75,9 +91,38 @@ def near_duplicate_vectors(
     )
 
 
-def _draw_pivots(distinct: DataFrame, count: int) -> np.ndarray:
+def _find_links(
+    distinct: DataFrame, threshold: float, tile_rows: int | None, max_pivots: int
+) -> DataFrame:
+    """Rows of a `node`, a share of its `links` (copies included), and a node connected to it."""
+    [(count, longest)] = distinct.selectExpr("count(*)", "max(size(embedding))").collect()
+    tile_rows = tile_rows or min(ceil(_BLOCK_VALUES / (longest or 1)), _MOST_BLOCK_ROWS)
+    radius = sqrt(max(2 - 2 * threshold, 0))
+    pivots = _draw_pivots(distinct, max_pivots, apart=2 * radius)
+    # More cells mean more visitors, so a cell fills half a block: as large as will mostly fit one.
+    n_cells = min(max(ceil(2 * count / tile_rows), _FEWEST_CELLS), len(pivots))
+    placed = _with_cells(distinct.drop("digest"), Partition(pivots, n_cells, radius))
+    tiles = _tiles(placed, n_cells, tile_rows)
+    compared = tiles.groupBy("dimensions", "cell", "host_block", "guest_block").applyInArrow(
+        lambda tile: _join_tile(tile, threshold), "node BIGINT, links BIGINT, linked_to BIGINT"
+    )
+    return compared.unionByName(_links_within_cores(placed.where(f"home >= {n_cells}")))
+
+
+def _draw_pivots(distinct: DataFrame, count: int, apart: float) -> np.ndarray:
+    """A repeatable sample, thinned until its vectors are more than that distance `apart`."""
     drawn = distinct.orderBy("digest").limit(count).select("embedding").toArrow()
-    return _unit_rows(drawn["embedding"].combine_chunks())
+    rows = _unit_rows(drawn["embedding"].combine_chunks())
+    too_close = rows @ rows.T >= _cosine_at(apart) - _ROUNDING_SLACK
+    chosen = []
+    for place in range(len(rows)):
+        if not too_close[place, chosen].any():
+            chosen.append(place)
+    return rows[chosen]
+
+
+def _cosine_at(distance: float) -> float:
+    return 1 - distance**2 / 2
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
@@ -90,52 +135,67 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _with_cells(vectors: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
-    """Store each vector with its `home` cell, and the others that it `visits`."""
+def _with_cells(vectors: DataFrame, partition: Partition) -> DataFrame:
+    """Store each vector with its `dimensions`, its `home`, and the others that it `visits`."""
     schema = StructType([*vectors.schema, *StructType.fromDDL("home INT, visits ARRAY<INT>")])
-    return materialize(vectors.mapInArrow(partial(_place, pivots, radius), schema), "cells")
+    placed = vectors.mapInArrow(partial(_place, partition), schema)
+    return materialize(derive(placed, dimensions="size(embedding)"), "cells")
 
 
-def _place(
-    pivots: np.ndarray, radius: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    separations = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
+def _place(partition: Partition, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pivots, n_cells, radius = partition
+    separations = np.sqrt(np.maximum(2 - 2 * pivots[:n_cells] @ pivots[:n_cells].T, 0))
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             part = batch.slice(start, _ROWS_AT_ONCE)
             rows = _unit_rows(part["embedding"])
             shared = min(rows.shape[1], pivots.shape[1])
             cosines = rows[:, :shared] @ pivots[:, :shared].T
-            home = cosines.argmax(axis=1)
+            cell = cosines[:, :n_cells].argmax(axis=1)
             # The distance to a boundary is the lead in cosine over the separation of its pivots.
-            leads = cosines.max(axis=1, keepdims=True) - cosines
-            near = leads <= separations[home] * radius / 2 + _ROUNDING_SLACK
-            near[np.arange(len(home)), home] = False
-            visits = pa.array(map(np.flatnonzero, near)).cast(pa.list_(pa.int32()))
+            leads = cosines[:, :n_cells].max(axis=1, keepdims=True) - cosines[:, :n_cells]
+            near_cell = leads <= separations[cell] * radius / 2 + _ROUNDING_SLACK
+            near_cell[np.arange(len(cell)), cell] = False
+            near_core = cosines >= _cosine_at(1.5 * radius) - _ROUNDING_SLACK
+            in_core = cosines.max(axis=1) >= _cosine_at(radius / 2) + _ROUNDING_SLACK
+            home = np.where(in_core, n_cells + cosines.argmax(axis=1), cell)
+            visited = np.hstack([near_cell, near_core]) & ~in_core[:, None]
+            visits = pa.array(map(np.flatnonzero, visited)).cast(pa.list_(pa.int32()))
             part = part.append_column("home", pa.array(home, pa.int32()))
             yield part.append_column("visits", visits)
 
 
-def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
+def _links_within_cores(members: DataFrame) -> DataFrame:
+    core = ["dimensions", "home"]
+    members = members.select(*core, "node", "copies")
+    sizes = members.groupBy(*core).agg(*named(total="sum(copies)", linked_to="min(node)"))
+    linked = attach(members, sizes, core, "inner", "node").where("total > copies")
+    return linked.selectExpr("node", "total - copies AS links", "linked_to")
+
+
+def _tiles(placed: DataFrame, n_cells: int, tile_rows: int) -> DataFrame:
     """Copy each vector to the tiles in which it is a host, a guest or both.
 
     A cell's residents fill its first blocks and its visitors the rest. A tile sets one block of
-    residents, the hosts, against itself or a later block.
+    residents, the hosts, against itself or a later block; in a core, only against visitors.
     """
-    stays = derive(placed, dimensions="size(embedding)", cell="explode(array_append(visits, home))")
-    stays = derive(stays, visits="IF(cell = home, visits, array())")
+    stays = derive(placed, cell="explode(array_append(visits, home))")
+    # A tile needs only its hosts' visits to lower cells, where those pairs are counted.
+    stays = derive(stays, visits="IF(cell = home, filter(visits, other -> other < home), array())")
     blocks = stays.groupBy("dimensions", "cell").agg(
         *named(
             resident_blocks=f"ceil(count_if(cell = home) / {tile_rows})",
-            visitor_blocks=f"ceil(count_if(cell != home) / {tile_rows})",
+            visitor_blocks=f"ceil(count_if(cell != home) / {tile_rows * _VISITOR_RATIO})",
         )
     )
-    inhabited = blocks.where("resident_blocks > 0")
+    busy = blocks.where(f"resident_blocks > 0 AND (cell < {n_cells} OR visitor_blocks > 0)")
+    first_partner = f"IF(cell = home AND cell >= {n_cells}, resident_blocks, 0)"
+    last_partner = "resident_blocks + IF(cell = home, visitor_blocks, 0) - 1"
     blocked = derive(
-        attach(stays, inhabited, ["dimensions", "cell"], "inner", "node"),
+        attach(stays, busy, ["dimensions", "cell"], "inner", "node"),
         block="IF(cell = home, pmod(xxhash64(node), resident_blocks),"
         " resident_blocks + pmod(xxhash64(node), visitor_blocks))",
-        partner="explode(sequence(0, resident_blocks + IF(cell = home, visitor_blocks, 0) - 1))",
+        partner=f"explode(sequence({first_partner}, {last_partner}))",
     )
     tiled = derive(
         blocked, host_block="least(block, partner)", guest_block="greatest(block, partner)"
@@ -159,17 +219,27 @@ def _linked_pairs(
     tile: pa.Table, guests: np.ndarray, hosts: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows of linked guests and hosts, a few guests at a time. No other tile has them."""
-    rows, visits = _unit_rows(tile["embedding"].combine_chunks()), tile["visits"].combine_chunks()
-    home, cell = tile["home"].to_numpy(), tile["cell"][0].as_py()
+    vectors, home = tile["embedding"].combine_chunks(), tile["home"].to_numpy()
+    visits = tile["visits"].take(hosts).combine_chunks()
     visited_cells = visits.flatten().to_numpy()
-    visited = np.zeros((len(tile), max(home.max(), visited_cells.max(initial=0)) + 1), bool)
-    visited[pc.list_parent_indices(visits).to_numpy(), visited_cells] = True
-    host_rows = rows[hosts].T
+    met_before = np.zeros((len(hosts), max(home.max(), visited_cells.max(initial=0)) + 1), bool)
+    met_before[pc.list_parent_indices(visits).to_numpy(), visited_cells] = True
+    host_rows = _unit_rows(vectors.take(hosts)).T
+    # Single precision errs by less than this margin, and is enough to rule out most guests.
+    rough_hosts = host_rows.astype(np.float32)
+    rough_threshold = threshold - (len(host_rows) + 4) * float(np.finfo(np.float32).eps)
     one_block = tile["host_block"][0] == tile["guest_block"][0]
     for start in range(0, len(guests), _ROWS_AT_ONCE):
         some = guests[start : start + _ROWS_AT_ONCE]
-        guest, host = np.divmod(np.flatnonzero(rows[some] @ host_rows >= threshold), len(hosts))
-        guest, host = some[guest], hosts[host]
-        # Two vectors that visit each other's cells are counted in the lower cell.
-        ours = guest < host if one_block else ~(visited[host, home[guest]] & (home[guest] < cell))
-        yield guest[ours], host[ours]
+        rows = _unit_rows(vectors.take(some))
+        # Within one block, a guest meets only the hosts after it.
+        first = start if one_block else 0
+        rough = rows.astype(np.float32) @ rough_hosts[:, first:]
+        if one_block:
+            rough[np.tril_indices(len(some))] = -np.inf
+        if len(hopeful := np.flatnonzero(rough.max(axis=1) >= rough_threshold)):
+            linked = np.flatnonzero(rows[hopeful] @ host_rows >= threshold)
+            guest, host = np.divmod(linked, len(hosts))
+            guest = some[hopeful[guest]]
+            ours = guest < hosts[host] if one_block else ~met_before[host, home[guest]]
+            yield guest[ours], hosts[host[ours]]
