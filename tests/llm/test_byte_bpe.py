@@ -11,7 +11,13 @@ from tiktoken import Encoding
 from tests.llm.corpus import documents, jumble, prose, with_clashes, with_odd_rows
 from tests.support.results import in_order, rows_of
 from tests.support.tables import read_rows
-from tollbook.llm.byte_bpe import decode_documents, encode_documents, merge_bytes, pre_tokeniser
+from tollbook.llm.byte_bpe import (
+    decode_documents,
+    encode_and_decode,
+    encode_documents,
+    merge_bytes,
+    pre_tokeniser,
+)
 from tollbook.llm.chunking import Chunking
 from tollbook.llm.queries import BYTE_RANKS, bpe_round_trip
 from tollbook.llm.vocabularies import VocabularyFile, pack_ids
@@ -47,11 +53,13 @@ def test_stitched_chunks_encode_as_whole_texts_do_and_decode_to_them(spark, file
     random = Random(1)
     unbroken = ["x " + "ab" * 150 + " y" * 40, "a" + " " * 90 + "b", "'l" * 70 + "l"]
     rows = with_odd_rows([*(jumble(random, 60) for _ in range(300)), *unbroken])
-    encoded = encode_documents(with_clashes(documents(spark, rows)), file, Chunking(16, 12))
-    assert rows_of(decode_documents(encoded, file)) == in_order(
+    docs, chunking = with_clashes(documents(spark, rows)), Chunking(16, 12)
+    expected = in_order(
         (key, pack_ids(expected_ids(text)), len(expected_ids(text)), (text or "").encode())
         for key, text in rows
     )
+    assert rows_of(decode_documents(encode_documents(docs, file, chunking), file)) == expected
+    assert rows_of(encode_and_decode(docs, file, chunking)) == expected
 
 
 def test_a_very_long_text_is_encoded_whole(spark, file, expected_ids):
@@ -72,6 +80,7 @@ def test_decoding_keeps_parts_of_characters_and_refuses_unknown_ids(spark, file,
 
 def test_no_documents_give_no_rows(spark, file):
     assert decode_documents(encode_documents(documents(spark, []), file), file).collect() == []
+    assert encode_and_decode(documents(spark, []), file).collect() == []
 
 
 def test_the_round_trip_digests_every_sample_document(spark, sample, expected_ids):

@@ -21,15 +21,15 @@ from tiktoken import Encoding
 from tollbook.errors import DataError
 from tollbook.functions.columns import derive, named
 from tollbook.llm.chunking import Chunking, Scan, stitch_chunks
-from tollbook.llm.frames import whole_text
+from tollbook.llm.frames import whole_text, with_fields
 from tollbook.llm.vocabularies import ID_BYTES, PieceCache, VocabularyFile, pack_ids
 from tollbook.llm.workers import per_text
 
 # The pre-tokens of the published 50k vocabularies, by letters {0}, numbers {1} and white space {2}.
 _SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^{0}{1}{2}]+|[{2}]+(?![^{2}])|[{2}]+"
 
-# A task that encodes and decodes has two Python workers, and each may come to hold a cache.
 _CACHE_BYTES = 72 << 20
+_N_TOKENS = f"length(ids) DIV {ID_BYTES}"
 
 # Stands between the stored pre-tokens of a chunk. It is written as 0xFF, which UTF-8 never uses.
 _SEPARATOR = "\udcff"
@@ -54,18 +54,11 @@ def encode_documents(
     Special strings are ordinary text. A null or empty text has no ids. Every input row gives one
     result, whatever its id, and `chunking` never changes it.
     """
-    spark, split = docs.sparkSession, pre_tokeniser()
     single, long = chunking.divide(docs.select("doc_id", *named(text=whole_text())))
-    whole = per_text(spark, partial(_encode_text, ranks, split), "BINARY", "text")
-    span = per_text(spark, partial(_encode_span, ranks), "BINARY", "content", "first", "stop")
-    rejoined = (
-        stitch_chunks(long, partial(_scan_chunk, split), chunking)
-        .withColumn("ids", span)
-        .groupBy("text_no", "doc_id")
-        .agg(*named(ids="listagg(ids) WITHIN GROUP (ORDER BY chunk_no)"))
-    )
-    encoded = single.select("doc_id", whole.alias("ids")).unionByName(rejoined.drop("text_no"))
-    return derive(encoded, n_tokens=f"length(ids) DIV {ID_BYTES}")
+    encode = partial(_encode_text, ranks, pre_tokeniser())
+    whole = single.withColumn("ids", per_text(docs.sparkSession, encode, "BINARY", "text"))
+    encoded = whole.drop("text").unionByName(_encode_in_chunks(long, ranks, chunking))
+    return derive(encoded, n_tokens=_N_TOKENS)
 
 
 def decode_documents(encoded: DataFrame, ranks: VocabularyFile) -> DataFrame:
@@ -77,6 +70,21 @@ def decode_documents(encoded: DataFrame, ranks: VocabularyFile) -> DataFrame:
     return encoded.withColumn("decoded", decoded)
 
 
+def encode_and_decode(
+    docs: DataFrame, ranks: VocabularyFile, chunking: Chunking = Chunking()
+) -> DataFrame:
+    """The same as `decode_documents` of `encode_documents`, in less memory.
+
+    Chaining those two gives every task two Python workers. Here one worker takes both steps.
+    """
+    single, long = chunking.divide(docs.select("doc_id", *named(text=whole_text())))
+    both = partial(_encode_and_decode, ranks, pre_tokeniser())
+    returns = "STRUCT<ids: BINARY, decoded: BINARY>"
+    whole = with_fields(single, per_text(docs.sparkSession, both, returns, "text")).drop("text")
+    rows = whole.unionByName(decode_documents(_encode_in_chunks(long, ranks, chunking), ranks))
+    return rows.select("doc_id", "ids", *named(n_tokens=_N_TOKENS), "decoded")
+
+
 @cache
 def pre_tokeniser() -> PreTokeniser:
     """The split pattern, with the character classes as tiktoken understands them.
@@ -130,6 +138,18 @@ def merge_bytes(ranks: dict[bytes, int], piece: bytes) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
 
 
+def _encode_in_chunks(texts: DataFrame, ranks: VocabularyFile, chunking: Chunking) -> DataFrame:
+    encode = partial(_encode_span, ranks)
+    span = per_text(texts.sparkSession, encode, "BINARY", "content", "first", "stop")
+    return (
+        stitch_chunks(texts, partial(_scan_chunk, pre_tokeniser()), chunking)
+        .withColumn("ids", span)
+        .groupBy("text_no", "doc_id")
+        .agg(*named(ids="listagg(ids) WITHIN GROUP (ORDER BY chunk_no)"))
+        .drop("text_no")
+    )
+
+
 def _read_ranks(file: VocabularyFile) -> dict[bytes, int]:
     fields = file.content.split()
     return dict(zip(map(b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
@@ -164,6 +184,11 @@ def _encode_text(ranks: VocabularyFile, split: PreTokeniser, text: str) -> bytes
     return b"".join(_piece_cache(ranks).look_up(split(text)))
 
 
+def _encode_and_decode(ranks: VocabularyFile, split: PreTokeniser, text: str) -> tuple:
+    ids = _encode_text(ranks, split, text)
+    return ids, _decode(ranks, ids)
+
+
 def _encode_span(ranks: VocabularyFile, content: bytes, first: int, stop: int) -> bytes:
     pieces = content.decode(errors="surrogateescape").split(_SEPARATOR)
     return b"".join(_piece_cache(ranks).look_up(pieces[first:stop]))

@@ -41,9 +41,9 @@ def read_corpus(spark: SparkSession, source: str, table: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; the SHA-256 of its ids and of the bytes they decode to."""
     ranks = VocabularyFile.read(BYTE_RANKS, tokenizer_dir)
-    encoded = byte_bpe.encode_documents(read_corpus(spark, source, "documents"), ranks)
+    coded = byte_bpe.encode_and_decode(read_corpus(spark, source, "documents"), ranks)
     digests = named(ids_sha256="sha2(ids, 256)", decoded_sha256="sha2(decoded, 256)")
-    return byte_bpe.decode_documents(encoded, ranks).select("doc_id", "n_tokens", *digests)
+    return coded.select("doc_id", "n_tokens", *digests)
 
 
 def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
