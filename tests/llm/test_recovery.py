@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame
 
 from tests.llm.corpus import documents, prose
 from tests.support.results import rows_of
-from tollbook.llm import byte_bpe, line_dedup, queries, simhash, warc
+from tollbook.llm import (
+    byte_bpe,
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    quality,
+    queries,
+    simhash,
+    token_counts,
+    url_filter,
+    warc,
+)
 from tollbook.llm.chunking import Chunking
 from tollbook.llm.vocabularies import VocabularyFile
 from tollbook.sources.scratch import materialize, scratch_folder
@@ -39,11 +50,39 @@ def encode(docs: DataFrame) -> DataFrame:
     return byte_bpe.encode_documents(docs, ranks, Chunking(64, 48))
 
 
+def count_tokens(docs: DataFrame) -> DataFrame:
+    tokenizer = VocabularyFile.read(queries.WORD_TOKENIZER)
+    return token_counts.count_tokens(docs, tokenizer, chunking=Chunking(96, 64))
+
+
+def identify_languages(docs: DataFrame) -> DataFrame:
+    labelled = docs.selectExpr("*", "IF(doc_id % 2 = 0, 'en', 'de') AS lang")
+    return language_id.identify_languages(docs, language_id.fit_language_model(labelled))
+
+
+def link_vectors(docs: DataFrame) -> DataFrame:
+    on_a_circle = "array(cos(hash(text)), sin(hash(text))) AS embedding"
+    return embedding_dedup.near_duplicate_vectors(docs.selectExpr("doc_id AS vec_id", on_a_circle))
+
+
+def judge_urls(docs: DataFrame) -> DataFrame:
+    url = "concat('http://', left(text, 2), IF(doc_id % 5 = 0, 'casino', ''), '.example/') AS url"
+    pages = docs.selectExpr("doc_id", url, "text AS html")
+    urls = url_filter.segment_urls(pages, url_filter.count_words(pages))
+    model = url_filter.fit_url_model(url_filter.label_by_seed_words(urls))
+    return url_filter.judge_urls(urls, model, {}).select("doc_id", "verdict", "block_log_odds")
+
+
 @pytest.mark.parametrize(
     "operator",
     [
         archive,
         encode,
+        count_tokens,
+        identify_languages,
+        link_vectors,
+        judge_urls,
+        quality.quality_ledger,
         line_dedup.remove_repeated_lines,
         simhash.drop_near_duplicates,
         queries.packing_plan,
