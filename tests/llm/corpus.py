@@ -24,6 +24,7 @@ CLASHING = [
     *("row", "key", "node", "label", "spans", "words", "lines", "body", "i", "ids", "count"),
     *("start", "stop", "place", "size", "digest", "chunk_no", "n_words", "KEPT", "score", "host"),
     *("rule", "word", "name", "offset", "sequence_id", "row_no", "copies", "a.b"),
+    *("x", "vector", "cell", "is_query", "rank", "depth", "lineage", "tokens", "has_turn"),
 ]
 
 
@@ -32,6 +33,17 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return literal_table(spark, {"doc_id": "BIGINT", "text": "STRING"}, rows)
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple], kind: str = "FLOAT") -> DataFrame:
+    """A table of ids and vectors."""
+    return literal_table(spark, {"vec_id": "BIGINT", "embedding": f"ARRAY<{kind}>"}, rows)
+
+
+def conversations(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """A table of turns."""
+    columns = {"conv_id": "BIGINT", "turn": "BIGINT", "role": "STRING", "text": "STRING"}
+    return literal_table(spark, columns, rows)
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     """The table with extra columns that no operator may mistake for its own."""
     extra = (f"'x' AS `{name}`" for name in CLASHING if name not in rows.columns)

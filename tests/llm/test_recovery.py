@@ -13,12 +13,15 @@ from tollbook.llm import (
     embedding_dedup,
     language_id,
     line_dedup,
+    nearest_neighbours,
+    prefix_trie,
     quality,
     queries,
     simhash,
     token_counts,
     url_filter,
     warc,
+    whitening,
 )
 from tollbook.llm.chunking import Chunking
 from tollbook.llm.vocabularies import VocabularyFile
@@ -65,6 +68,24 @@ def link_vectors(docs: DataFrame) -> DataFrame:
     return embedding_dedup.near_duplicate_vectors(docs.selectExpr("doc_id AS vec_id", on_a_circle))
 
 
+def on_a_grid(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("doc_id AS vec_id", "array(hash(text) % 9, length(text)) AS embedding")
+
+
+def search_vectors(docs: DataFrame) -> DataFrame:
+    return nearest_neighbours.nearest_neighbours(on_a_grid(docs), on_a_grid(docs))
+
+
+def whiten_vectors(docs: DataFrame) -> DataFrame:
+    whitened = whitening.whiten(on_a_grid(docs), whitening.fit_whitening(on_a_grid(docs)))
+    return whitened.selectExpr("vec_id", "transform(whitened, x -> round(x, 8))")
+
+
+def build_trie(docs: DataFrame) -> DataFrame:
+    lines = r"posexplode(split(text, '\n')) AS (turn, text)"
+    return prefix_trie.build_trie(docs.selectExpr("doc_id AS conv_id", "'' AS role", lines)).nodes
+
+
 def judge_urls(docs: DataFrame) -> DataFrame:
     url = "concat('http://', left(text, 2), IF(doc_id % 5 = 0, 'casino', ''), '.example/') AS url"
     pages = docs.selectExpr("doc_id", url, "text AS html")
@@ -81,6 +102,9 @@ def judge_urls(docs: DataFrame) -> DataFrame:
         count_tokens,
         identify_languages,
         link_vectors,
+        search_vectors,
+        whiten_vectors,
+        build_trie,
         judge_urls,
         quality.quality_ledger,
         line_dedup.remove_repeated_lines,

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 
 from tollbook.functions.columns import derive, named
 from tollbook.llm.frames import attach
-from tollbook.llm.workers import ship_package
 from tollbook.sources.scratch import materialize
+from tollbook.sources.shipping import ship_package
 
 # Half a million links at Spark's default batch size.
 _BATCHES_AT_ONCE = 50

@@ -28,8 +28,8 @@ from pyspark.sql.types import StructType
 from tollbook.functions.columns import derive, named
 from tollbook.llm.components import lowest_connected, with_component_ids
 from tollbook.llm.frames import attach
-from tollbook.llm.workers import ship_package
 from tollbook.sources.scratch import materialize
+from tollbook.sources.shipping import ship_package
 
 _USABLE = (
     "forall(embedding, x -> coalesce(abs(x) < double('Infinity'), false))"

@@ -18,9 +18,10 @@ from tollbook.errors import DataError
 from tollbook.functions.columns import derive, named
 from tollbook.llm.frames import let, unpack_row, whole_text, with_fields
 from tollbook.llm.vocabularies import ID_BYTES, VocabularyFile, load_tokenizer, pack_ids
-from tollbook.llm.workers import per_slice, ship_package
+from tollbook.llm.workers import per_slice
 from tollbook.operators.numbering import with_row_numbers
 from tollbook.sources.scratch import materialize
+from tollbook.sources.shipping import ship_package
 
 
 @dataclass(frozen=True)

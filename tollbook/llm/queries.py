@@ -1,7 +1,7 @@
 """Each corpus operator with production settings over a whole table.
 
-A source is a folder of `documents.parquet`, `pages.parquet` and `embeddings.parquet`. Tokenizer
-files are read from `tokenizer_dir`, or else from the folder that `TOKENIZER_DIR` names.
+A source is a folder with the Parquet tables `documents`, `pages`, `embeddings` and `conversations`.
+Tokenizer files are read from `tokenizer_dir`, or else from the folder that `TOKENIZER_DIR` names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,15 @@ from tollbook.llm import (
     embedding_dedup,
     language_id,
     line_dedup,
+    nearest_neighbours,
     packing,
+    prefix_trie,
     quality,
     simhash,
     token_counts,
     url_filter,
     warc,
+    whitening,
 )
 from tollbook.llm.vocabularies import VocabularyFile
 from tollbook.sources.scratch import scratch_folder
@@ -120,6 +123,23 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_log_odds")
 
 
+def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """For every vector, the five others with the highest inner product."""
+    vectors = read_corpus(spark, source, "embeddings")
+    return nearest_neighbours.nearest_neighbours(vectors, vectors)
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Every vector along all principal components, each scaled to variance one."""
+    vectors = read_corpus(spark, source, "embeddings")
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors)).select("vec_id", "whitened")
+
+
+def conversation_trie(spark: SparkSession, source: str) -> DataFrame:
+    """Every distinct beginning of a conversation, its members and the bytes that they share."""
+    return prefix_trie.build_trie(read_corpus(spark, source, "conversations")).nodes
+
+
 QUERIES = {
     query.__name__: query
     for query in (
@@ -130,6 +150,9 @@ QUERIES = {
         deduplicated_lines,
         simhash_groups,
         embedding_groups,
+        embedding_neighbours,
+        whitened_embeddings,
+        conversation_trie,
         bpe_round_trip,
         document_token_counts,
         packed_documents,

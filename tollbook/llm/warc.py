@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.errors import DataError, StorageError
 from tollbook.functions.columns import derive, named, quoted
 from tollbook.llm.frames import attach, let
-from tollbook.llm.workers import BLOCK_BYTES, arrow_schema, ship_package, slices
+from tollbook.llm.workers import BLOCK_BYTES, arrow_schema, slices
 from tollbook.sources.files import Folder
 from tollbook.sources.scratch import materialize
+from tollbook.sources.shipping import ship_package
 
 CHUNK_BYTES = 1 << 16
 

@@ -1,10 +1,6 @@
 """Running Python over texts on the executors, in bounded memory."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -14,27 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import tollbook
-from tollbook.sources.files import Folder
-from tollbook.sources.scratch import application_folder
+from tollbook.sources.shipping import ship_package
 
 # How much of a batch, and how much of a single text or file, is worked on at a time.
 SLICE_BYTES = 6 << 20
 BLOCK_BYTES = 1 << 20
 
-_ARCHIVE = "tollbook-package.zip"
-_shipping = Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on every executor, also on those that join later."""
-    context, package = spark.sparkContext, Path(tollbook.__file__).parent
-    with _shipping:
-        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
-            folder = Folder(spark, application_folder(spark))
-            folder.create_file(_ARCHIVE, _zipped(package))
-            context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
-
 
 def slices(values: pa.Array) -> Iterator[slice]:
     """Ranges of texts or bytes that hold about `SLICE_BYTES` besides their last value."""
@@ -74,11 +55,3 @@ def per_text(spark: SparkSession, function: Callable, returns: str, *formulas: s
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a list of Spark columns and types."""
     return to_arrow_schema(StructType.fromDDL(columns))
-
-
-def _zipped(package: Path) -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    return content.getvalue()
