@@ -52,7 +52,7 @@ def publish_checked_ledger(
             checked.hint("rebalance", "payment_month"),
             f"IF(size(broken_rules) = 0, 'payments', '{QUARANTINE}')",
             {"payments": columns, QUARANTINE: [*columns, "broken_rules"]},
-            partition_by=["payment_month"],
+            by="payment_month",
         )
 
     counted = f"FILTER (WHERE is_published AND {VALID})"

@@ -46,4 +46,4 @@ def merchant_monthly_statements(
     statements = build_statements(*read_tables(spark, source, "payments", "accounts"))
     with publishing(spark, output) as release:
         by_month = statements.hint("rebalance", "statement_month")
-        return release.write("merchant_statements", by_month, partition_by=["statement_month"])
+        return release.write("merchant_statements", by_month, by="statement_month")

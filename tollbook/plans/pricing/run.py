@@ -147,7 +147,7 @@ def _price_into(release: Draft, source: Source, strict: bool, include_idle: bool
     rows = with_generated(assessed, "payments").selectExpr(*MODEL["payments"], "reason")
     tables = {"payments": list(MODEL["payments"]), REJECTS: [*RAW_PAYMENT, "reason"]}
     by_month = with_payment_month(rows).hint("rebalance", "payment_month")
-    release.write_routed(by_month, route, tables, partition_by=["payment_month"])
+    release.write_routed(by_month, route, tables, by="payment_month")
     if strict:
         reasons = dict(release[REJECTS].groupBy("reason").count().collect())
         if reasons:

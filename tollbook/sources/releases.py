@@ -8,13 +8,14 @@ A table is the plain union of its folders, so any Parquet reader gets the same r
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tollbook.errors import StorageError
 from tollbook.functions.columns import derive
 from tollbook.sources.files import Folder
 from tollbook.sources.scratch import scratch_folder, temporary_scratch
@@ -25,13 +26,14 @@ _WHOLE = "all"
 class Release(Mapping[str, DataFrame]):
     """The tables last published to an output folder, by name. Empty if there are none yet.
 
-    `notes` holds the small facts published with them, such as the next free ids.
+    `notes` holds the small facts published with them, such as the next free ids. Given a `number`,
+    it is that release, and the others are not even listed.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, number: int | None = None):
         self.spark = spark
         self._root = Folder(spark, output)
-        latest = self._root.last_match("releases/*.json")
+        latest = f"{number:010d}.json" if number else self._root.last_match("releases/*.json")
         manifest = json.loads(self._root.read_text(f"releases/{latest}")) if latest else {}
         self.number: int = manifest.get("number", 0)
         self.notes: dict = manifest.get("notes", {})
@@ -51,15 +53,23 @@ class Release(Mapping[str, DataFrame]):
         return self.read(name)
 
     def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        """A table, or just some of the partitions in which `write_partitions` stored it."""
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        stored = self.spark.read.schema(schema).parquet(*self.folders(name, partitions))
-        return stored.selectExpr(*schema.names)
+        """A table, or just some of its partitions, such as the months of a ledger."""
+        table, reader = self._tables[name], self.spark.read
+        if table.get("by"):
+            reader = reader.option("basePath", self._path(table["partitions"][_WHOLE]))
+        schema = StructType.fromJson(table["schema"])
+        stored = reader.schema(schema).parquet(*self.folders(name, partitions))
+        return stored.selectExpr(*(f"`{column.replace('`', '``')}`" for column in schema.names))
 
     def folders(self, name: str, partitions: Iterable[str] | None = None) -> list[str]:
-        """The Parquet folders that make up a table, or some of its partitions."""
-        stored = self._tables[name]["partitions"]
-        wanted = stored if partitions is None else stored.keys() & partitions
+        """The Parquet folders that make up a table, or some of its partitions if it has any."""
+        stored, by = self._tables[name]["partitions"], self._tables[name].get("by")
+        if partitions is not None and _WHOLE in stored:
+            if not by:
+                raise StorageError(f"{name} is not stored in partitions")
+            children = (f"{stored[_WHOLE]}/{by}={value}" for value in sorted(set(partitions)))
+            return [self._path(child) for child in children if self._root.has(child)]
+        wanted = stored if partitions is None else stored.keys() & map(str, partitions)
         return [self._path(stored[partition]) for partition in sorted(wanted)]
 
     @property
@@ -77,42 +87,54 @@ class Draft(Release):
     Each method that writes a table returns it as read back from its files.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, after: int | None = None):
+        super().__init__(spark, output, after)
         self.number += 1
         self._data = f"data/{self.number:010d}-{uuid4().hex[:12]}"
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table."""
-        return self._register(name, rows.schema, {_WHOLE: self._store(name, rows, partition_by)})
+    def write(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Replace a table. If it is partitioned `by` a column, that is a date or number."""
+        folder = self._store(name, rows, [by] if by else [])
+        return self._register(name, rows.schema, {_WHOLE: folder}, by)
 
     def write_routed(
         self,
         rows: DataFrame,
         route: str,
         tables: Mapping[str, Sequence[str]],
-        partition_by: Sequence[str] = (),
+        by: str | None = None,
     ) -> None:
         """Replace several tables in one pass, such as the good rows and their quarantine.
 
         `route` is a formula that names each row's table; `tables` lists each table's columns.
         """
-        folder = self._store("-".join(tables), derive(rows, table=route), ["table", *partition_by])
+        levels = ["table", by] if by else ["table"]
+        folder = self._store("-".join(tables), derive(rows, table=route), levels)
         for name, columns in tables.items():
             self._root.make_folder(f"{folder}/table={name}")
             schema = StructType([rows.schema[column] for column in columns])
-            self._register(name, schema, {_WHOLE: f"{folder}/table={name}"})
+            self._register(name, schema, {_WHOLE: f"{folder}/table={name}"}, by)
+
+    def write_with(self, name: str, schema: StructType, save: Callable[[str], None]) -> DataFrame:
+        """Replace a table by the Parquet files that `save` puts into the folder it is given."""
+        save(self._path(folder := f"{self._data}/{name}"))
+        return self._register(name, schema, {_WHOLE: folder})
 
     def write_partitions(
-        self, name: str, rows: DataFrame, by: str, replacing: Iterable[str] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        by: str,
+        replacing: Iterable[str] | None = None,
+        watch: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """Store rows in one folder per value of the formula `by`, a date or number.
 
         They replace the whole table, or only the partitions listed in `replacing`, to which all of
-        the rows must then belong.
+        the rows must then belong. `watch` is applied in the very tasks that write them.
         """
         labelled = derive(rows, part=f"string({by})").hint("rebalance", "part")
-        folder = self._store(name, labelled, ["part"])
+        folder = self._store(name, watch(labelled), ["part"])
         written = {
             child.removeprefix("part="): f"{folder}/{child}"
             for child in self._root.matches(f"{folder}/part=*")
@@ -120,10 +142,14 @@ class Draft(Release):
         kept = {} if replacing is None else self._partitions_but(name, replacing)
         return self._register(name, rows.schema, kept | written)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, as a partition of their own."""
-        added = {f"release-{self.number}": self._store(name, rows)}
-        return self._register(name, rows.schema, self._partitions_but(name, ()) | added)
+    def append(self, name: str, rows: DataFrame, replacing: Iterable[str] = ()) -> DataFrame:
+        """Add rows to a table, as a partition named by this release's number."""
+        added = {str(self.number): self._store(name, rows)}
+        return self._register(name, rows.schema, self._partitions_but(name, replacing) | added)
+
+    def drop(self, name: str) -> None:
+        """Leave a table out from this release on. Its files stay."""
+        self._tables.pop(name, None)
 
     def attach(self, name: str) -> str:
         """A new folder for the caller to fill, published together with the tables."""
@@ -146,8 +172,10 @@ class Draft(Release):
         rows.write.parquet(self._path(folder), partitionBy=list(partition_by) or None)
         return folder
 
-    def _register(self, name: str, schema: StructType, partitions: dict[str, str]) -> DataFrame:
-        self._tables[name] = {"partitions": partitions, "schema": schema.jsonValue()}
+    def _register(
+        self, name: str, schema: StructType, partitions: dict[str, str], by: str | None = None
+    ) -> DataFrame:
+        self._tables[name] = {"partitions": partitions, "by": by, "schema": schema.jsonValue()}
         return self[name]
 
     def _partitions_but(self, name: str, dropped: Iterable[str]) -> dict[str, str]:
@@ -156,13 +184,15 @@ class Draft(Release):
 
 
 @contextmanager
-def publishing(spark: SparkSession, output: str | None) -> Iterator[Draft]:
+def publishing(
+    spark: SparkSession, output: str | None, after: int | None = None
+) -> Iterator[Draft]:
     """A draft that is committed if the block ends without an error.
 
     Intermediate tables made within the block are discarded with it. Without an output folder the
     job is a trial run, and publishes to fresh scratch space.
     """
-    draft = Draft(spark, output or scratch_folder(spark, "trial"))
+    draft = Draft(spark, output or scratch_folder(spark, "trial"), after)
     with temporary_scratch(spark):
         yield draft
         draft.commit()
