@@ -2,29 +2,60 @@
 
 import shutil
 from concurrent.futures import ThreadPoolExecutor, wait
+from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 from time import monotonic, sleep
 
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
 from tests.support.awkward import awkward_book
 from tests.support.results import assert_matches_sql, rows_of
-from tests.support.tables import add_file
+from tests.support.tables import add_file, write_tables
 from tollbook.catalog import SUBJECTS, plain_sql
 from tollbook.errors import StorageError
-from tollbook.sources import partitions
 from tollbook.sources.releases import Draft, Release
-from tollbook.streaming.monitors import stream_monthly_kpis, stream_provider_health
-from tollbook.streaming.runner import Pace
-from tollbook.streaming.stuck_payments import stream_stuck_pending
+from tollbook.streaming.monitors import (
+    stream_monthly_kpis,
+    stream_payment_status,
+    stream_provider_health,
+)
+from tollbook.streaming.runner import Pace, read_stream
+from tollbook.streaming.state import LATEST_IF_MARKED, Version, signed_changes
+from tollbook.streaming.stuck_payments import pending_rule, stream_stuck_pending
 from tollbook.streaming.totals import stream_merchant_balances, stream_tier_tracker
 
+BY_PAYMENT = [
+    stream_payment_status,
+    stream_tier_tracker,
+    stream_merchant_balances,
+    stream_stuck_pending,
+]
+RATES = {
+    "subscriptions": [{}],
+    "account_risk_profiles": [{}],
+    "tariff_payment_conditions": [{"client_fee_rate": "0.03"}],
+}
+
+
+def for_each_stream(spark, scenario) -> None:
+    """Tiny batches leave most cores idle, so the streams run side by side in their own sessions."""
+
+    def run(stream) -> None:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", "2")
+        scenario(session, stream)
+
+    with ThreadPoolExecutor(len(BY_PAYMENT)) as pool:
+        list(pool.map(run, BY_PAYMENT))
+
 
 @pytest.mark.parametrize("stream", SUBJECTS["Streams"], ids=lambda stream: stream.__name__)
 def test_a_stream_resumes_and_counts_every_row_once(spark, book, output, monkeypatch, stream):
-    monkeypatch.setattr(partitions, "IDS_PER_BUCKET", 20)
     tables = awkward_book(seed=11)
     feed = "payments" if stream is stream_monthly_kpis else "payment_attempts"
     rows = [{"payment_id": number} | row for number, row in enumerate(tables.pop(feed))]
@@ -67,25 +98,91 @@ def test_time_raises_a_waiting_alert_and_leaves_the_others_unwritten(spark, book
     recent = {"payment_id": 10**6, "status": "pending", "updated_at": "2024-01-05"}
     source = book(payment_attempts=[old, recent])
     assert rows_of(stream_stuck_pending(spark, source, output), "payment_id") == [(1,)]
-    [folder] = Release(spark, output).folders("stuck_payments")
+    [folder] = Release(spark, output).folders("stuck_payments_changes")
 
     add_file(source, "payment_attempts", [old, {"payment_id": 2, "updated_at": "2024-01-07"}])
     assert rows_of(stream_stuck_pending(spark, source, output), "payment_id") == [(1,), (10**6,)]
-    assert folder in Release(spark, output).folders("stuck_payments")
+    assert folder in Release(spark, output).folders("stuck_payments_changes")
+
+
+def test_twenty_batches_with_a_restart_equal_one(spark, tmp_path):
+    def scenario(session, stream) -> None:
+        tables, output = awkward_book(seed=12), str(tmp_path / stream.__name__ / "output")
+        rows = tables.pop("payment_attempts")
+        Random(1).shuffle(rows)
+        source = write_tables(tmp_path / stream.__name__, **tables, payment_attempts=rows[::20])
+        for arrivals in (range(1, 12), range(12, 20)):
+            for first in arrivals:
+                add_file(source, "payment_attempts", rows[first::20])
+            table = stream(session, source, output, pace=Pace(files_per_batch=1))
+            assert_matches_sql(table.columns, table.collect(), source, plain_sql(stream))
+        release = Release(session, output)
+        assert release.number >= 20 and all(len(release.folders(name)) <= 12 for name in release)
+
+    for_each_stream(spark, scenario)
+
+
+def test_a_batch_writes_in_proportion_to_its_ids_however_old_they_are(spark, tmp_path):
+    history = [
+        {"payment_id": key, "account_id": key % 500, "amount": "1", "status": status}
+        | {"updated_at": day}
+        for key in range(0, 3_000_000, 1000)
+        for status, day in [("pending", "2024-01-01"), ("succeeded", "2024-01-09")]
+    ]
+    late = [
+        row | {"status": "refunded", "updated_at": day}
+        for row in history[::600]
+        for day in ("2024-01-05", "2024-02-01")
+    ]
+
+    def scenario(session, stream) -> None:
+        folder = tmp_path / stream.__name__
+        source, output = write_tables(folder, **RATES, payment_attempts=history), folder / "output"
+        stream(session, source, str(output))
+        add_file(source, "payment_attempts", late)
+        table = stream(session, source, str(output))
+        assert_matches_sql(table.columns, table.collect(), source, plain_sql(stream))
 
+        files = output.glob("data/0000000002-*/**/*.parquet")
+        assert 0 < sum(pq.read_metadata(file).num_rows for file in files) <= len(late)
+        reader = session.read.options(readChangeFeed=True, changeStartBatchId=1)
+        assert 0 < reader.load(str(output / "checkpoint"), "statestore").count() <= len(late)
 
-def test_a_batch_reads_only_the_buckets_of_its_own_ids(spark, book, output):
-    ids = [bucket * partitions.IDS_PER_BUCKET for bucket in range(10)]
-    source = book(payment_attempts=[{"payment_id": key, "amount": "1"} for key in ids])
-    stream_tier_tracker(spark, source, output)
+    for_each_stream(spark, scenario)
 
-    refund = {"payment_id": ids[0], "status": "refunded", "updated_at": "2024-02-01"}
-    add_file(source, "payment_attempts", [refund, {"payment_id": ids[-1] + 1, "amount": "5"}])
-    # The buckets in between are deliberately made unreadable.
-    for folder in Release(spark, output).folders("payment_contributions", "12345678"):
-        for file in Path(folder).glob("*.parquet"):
-            file.write_bytes(b"damaged")
-    assert rows_of(stream_tier_tracker(spark, source, output), "monthly_volume") == [(14,)]
+
+def test_a_flood_of_one_payment_is_thinned_out_before_the_shuffle(spark, book, output):
+    times = (datetime(2024, 1, 1) + timedelta(seconds=n) for n in range(30_000))
+    source = book(payment_attempts=[{"payment_id": 1, "updated_at": time} for time in times])
+    feed = read_stream(spark, source, "payment_attempts", Pace())
+    seen = spark.sparkContext.accumulator(0)
+
+    def keep(versions: list) -> list:
+        seen.add(len(versions))
+        return versions[-1:]
+
+    changes = signed_changes(feed, LATEST_IF_MARKED._replace(keep=keep), "true", "struct(status)")
+    writer = changes.writeStream.outputMode("update").trigger(availableNow=True).format("noop")
+    writer.start(checkpointLocation=output).awaitTermination()
+    assert 30_000 < seen.value < 30_010
+
+
+@given(st.dictionaries(st.integers(-40, 40), st.booleans()), st.integers(0, 12))
+def test_the_versions_that_the_pending_rule_drops_never_matter(arrivals, patience):
+    rule, kept, everything = pending_rule(patience), [], []
+    for time, is_open in arrivals.items():
+        version = Version(1, time, is_open, "")
+        everything = sorted([*everything, version])
+        kept = sorted(rule.keep(sorted([*kept, version])))
+        assert rule.decide(kept) == rule.decide(everything)
+        assert len(kept) <= 1 + 2 * (80 // max(patience, 1) + 2)
+
+
+def test_an_output_refuses_a_stream_that_its_state_was_not_kept_for(spark, book, output):
+    source = book(payment_attempts=[{}])
+    stream_stuck_pending(spark, source, output)
+    with pytest.raises(StorageError, match="after 24 hours"):
+        stream_stuck_pending(spark, source, output, hours=1)
 
 
 def test_tables_and_checkpoint_that_do_not_belong_together_stop_the_stream(spark, book, tmp_path):
@@ -103,12 +200,7 @@ def test_tables_and_checkpoint_that_do_not_belong_together_stop_the_stream(spark
 
 
 def test_a_refund_removes_the_balance_it_had_opened(spark, book, output):
-    source = book(
-        payment_attempts=[{"amount": "100"}],
-        subscriptions=[{}],
-        account_risk_profiles=[{}],
-        tariff_payment_conditions=[{"client_fee_rate": "0.03"}],
-    )
+    source = book(payment_attempts=[{"amount": "100"}], **RATES)
     assert rows_of(stream_merchant_balances(spark, source, output)) == [(1, 1, 0, 100, 3, 97)]
 
     refund = {"amount": "100", "status": "refunded", "updated_at": "2024-02-01"}
@@ -116,6 +208,17 @@ def test_a_refund_removes_the_balance_it_had_opened(spark, book, output):
     assert stream_merchant_balances(spark, source, output).isEmpty()
 
 
+def test_a_refund_takes_back_what_was_credited_before_the_rates_changed(spark, book, output):
+    source = book(payment_attempts=[{"amount": "100"}], **RATES)
+    stream_merchant_balances(spark, source, output)
+
+    add_file(source, "subscriptions", [{"subscription_id": 2, "tariff_id": 2}])
+    add_file(source, "tariff_payment_conditions", [{"tariff_id": 2, "client_fee_rate": "0.5"}])
+    refund = {"amount": "100", "status": "refunded", "updated_at": "2024-02-01"}
+    add_file(source, "payment_attempts", [refund, {"amount": "10"}])
+    assert rows_of(stream_merchant_balances(spark, source, output)) == [(1, 1, 0, 10, 5, 5)]
+
+
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, output):
     (tmp_path / "payment_attempts.parquet").mkdir()
     assert stream_provider_health(spark, str(tmp_path), output).isEmpty()
@@ -124,8 +227,15 @@ def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, output):
     assert stream_provider_health(spark, str(tmp_path), output).count() == 4
 
 
-def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, book, output):
-    source = book(payment_attempts=[{"amount": "5"}])
+@pytest.mark.parametrize(
+    ("stream", "totals"),
+    [
+        (stream_tier_tracker, ["successful_payments", "monthly_volume"]),
+        (stream_merchant_balances, ["priced_payments", "gross_payment_volume"]),
+    ],
+)
+def test_a_polling_stream_picks_up_new_files_until_stopped(spark, book, output, stream, totals):
+    source = book(payment_attempts=[{"amount": "5"}], **RATES)
 
     def wait_for_release(number: int) -> None:
         deadline = monotonic() + 120
@@ -134,7 +244,7 @@ def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, book, ou
             sleep(0.2)
 
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(stream_tier_tracker, spark, source, output, pace=Pace(poll_seconds=1))
+        running = pool.submit(stream, spark, source, output, pace=Pace(poll_seconds=1))
         try:
             wait_for_release(1)
             add_file(source, "payment_attempts", [{"payment_id": 2, "amount": "7"}])
@@ -144,4 +254,4 @@ def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, book, ou
             while not wait([running], timeout=0.2).done:
                 for query in spark.streams.active:
                     query.stop()
-    assert rows_of(running.result(), "successful_payments", "monthly_volume") == [(2, 12)]
+    assert rows_of(running.result(), *totals) == [(2, 12)]

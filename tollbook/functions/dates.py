@@ -28,6 +28,11 @@ def epoch_micros(time: str) -> str:
     return f"CAST({seconds} * 1000000 AS BIGINT)"
 
 
+def time_of_micros(micros: str) -> str:
+    """The time that many microseconds after the start of 1970."""
+    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({micros}) * INTERVAL 1 MICROSECOND)"
+
+
 def date_literal(day: date) -> str:
     """The day as a SQL date."""
     return f"DATE '{day.isoformat()}'"

@@ -2,14 +2,38 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 from tollbook.functions.columns import named, quoted
 
 
+class Tally:
+    """Counts the rows that meet each condition while they are written, at no pass of its own."""
+
+    def __init__(self, conditions: Mapping[str, str]):
+        self._counters, self._observation = _counters(conditions), Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows, to be written once.
+
+        No shuffle may follow: tasks before one run again when an executor is lost, and would count
+        their rows again. Spark counts each of the tasks that write exactly once.
+        """
+        return rows.observe(self._observation, *self._counters)
+
+    @property
+    def counts(self) -> dict[str, int]:
+        """The counts by name. This waits for the write to end."""
+        return self._observation.get
+
+
 def count_conditions(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
     """One row with a column per condition: the number of rows that meet it."""
-    return rows.agg(*named(**{name: f"count_if({test})" for name, test in conditions.items()}))
+    return rows.agg(*_counters(conditions))
+
+
+def _counters(conditions: Mapping[str, str]) -> list[Column]:
+    return named(**{name: f"count_if({test})" for name, test in conditions.items()})
 
 
 def as_rows(counts: DataFrame, label: str, value: str) -> DataFrame:

@@ -1,29 +1,25 @@
 """How published tables are partitioned, and rewriting just the partitions that a change touches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tollbook.functions.dates import month_of
-from tollbook.sources.releases import Draft, Release
+from tollbook.sources.releases import Draft
 from tollbook.sources.scratch import materialize
 
-# Stored tables depend on these two numbers.
-IDS_PER_BUCKET = 100_000
-MAX_BUCKETS = 16_384
 
-
-def id_bucket(column: str) -> str:
-    """A partition for ids. They rise over time, so new ones share few; the number is bounded."""
-    return f"pmod({column} DIV {IDS_PER_BUCKET}, {MAX_BUCKETS})"
-
-
-def write_book_table(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
+def write_book_table(
+    draft: Draft,
+    table: str,
+    rows: DataFrame,
+    watch: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Replace one of the book's tables. The ledger is stored by month, named by its first day."""
     if table == "payments":
-        return draft.write_partitions(table, rows, month_of("created_at"))
-    return draft.write(table, rows)
+        return draft.write_partitions(table, rows, month_of("created_at"), watch=watch)
+    return draft.write(table, watch(rows))
 
 
 @dataclass(frozen=True)
@@ -34,10 +30,6 @@ class PartitionedTable:
     key: Sequence[str]
     by: str
 
-    def around(self, release: Release, keys: DataFrame) -> DataFrame:
-        """The stored partitions that could hold the given keys. No other file is even listed."""
-        return release.read(self.name, self._partitions_of(keys))
-
     def upsert(self, draft: Draft, rows: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
         """Put rows in place of the stored rows with their keys; returns the rewritten partitions.
 

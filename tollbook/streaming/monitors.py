@@ -12,7 +12,8 @@ from tollbook.operators.measures import select_measures, with_payment_month
 from tollbook.operators.versions import current_versions
 from tollbook.sources.partitions import PartitionedTable
 from tollbook.sources.tables import Source
-from tollbook.streaming.runner import Pace, by_payment, maintain, read_stream
+from tollbook.streaming.live_tables import PAYMENT_STATUS
+from tollbook.streaming.runner import Pace, maintain, read_stream
 
 _VERSION = ["payment_id", "updated_at"]
 
@@ -41,7 +42,8 @@ def stream_payment_status(
     """Keep `payment_status` at each payment's latest version, through repeats and disorder."""
     versions = _without_repeats(read_stream(spark, source, "payment_attempts", pace), _VERSION)
     statuses = current_versions(versions, first_updated_at="min(updated_at)", versions="count(*)")
-    return _keep_current(statuses, output, pace, by_payment("payment_status"))
+    release = maintain(statuses, output, pace, PAYMENT_STATUS.record, PAYMENT_STATUS.name)
+    return PAYMENT_STATUS.read(release)
 
 
 def stream_monthly_kpis(

@@ -4,16 +4,16 @@ import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tollbook.errors import StorageError
 from tollbook.model.schemas import TABLES, ddl
-from tollbook.operators.skew import lookup_join
 from tollbook.sources.files import Folder
-from tollbook.sources.partitions import PartitionedTable, id_bucket
 from tollbook.sources.releases import Draft, Release, publishing
-from tollbook.sources.scratch import materialize, scratch_folder
+from tollbook.sources.scratch import scratch_folder, temporary_scratch
 from tollbook.sources.tables import Source, literal_table, read_table
 
 # Without a watermark, state grows with the feed, so it must not live on the executors' heaps.
@@ -34,6 +34,13 @@ class Pace:
     poll_seconds: int | None = None
 
 
+class Relay(NamedTuple):
+    """The `rows` that one stream prepares for another, and that stream if it is still `running`."""
+
+    rows: DataFrame
+    running: StreamingQuery | None
+
+
 def read_stream(spark: SparkSession, source: Source, table: str, pace: Pace) -> DataFrame:
     """A table as a stream with its declared schema."""
     if isinstance(source, Mapping):
@@ -48,28 +55,87 @@ def read_stream(spark: SparkSession, source: Source, table: str, pace: Pace) ->
 
 
 def maintain(
-    stream: DataFrame, output: str | None, pace: Pace, update: Callable[[Draft, DataFrame], object]
+    stream: DataFrame,
+    output: str | None,
+    pace: Pace,
+    update: Callable[[Draft, DataFrame], object],
+    purpose: str | None = None,
+    fed_by: StreamingQuery | None = None,
 ) -> Release:
     """Let `update` fold each micro-batch into the output's tables, and return those in the end.
 
     A batch's tables are published in one release together with its number. After a crash Spark
     delivers the last batch again, and that number tells whether it has been applied already.
-    An output folder serves one stream. Its tables and its checkpoint belong together: if either
-    was lost, replaced or restored without the other, the stream stops rather than skip rows.
+
+    An output folder serves one stream, whose `purpose` names all that its state depends on. Its
+    tables and its checkpoint belong together: if either was lost, replaced or restored without the
+    other, the stream stops rather than skip rows. It also stops with the stream it is `fed_by`.
     """
     spark = stream.sparkSession
     output = output or scratch_folder(spark, "trial")
-    _require_own_checkpoint(Release(spark, output), output)
+    current = Release(spark, output)
+    _require_own_checkpoint(current, output)
+    if "batch_id" in current.notes and current.notes.get("purpose") != purpose:
+        raise StorageError(f"{output} is kept by another stream: {current.notes.get('purpose')}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == Release(spark, output).notes.get("batch_id"):
+        nonlocal current
+        if batch_id == current.notes.get("batch_id"):
             # The batch still has to run, or Spark's own state would miss it.
             batch.write.format("noop").mode("append").save()
             return
-        with publishing(spark, output) as draft:
+        with publishing(spark, output, after=current.number) as draft:
             update(draft, batch)
-            draft.notes |= {"batch_id": batch_id, "stream_id": _stream_id(spark, output)}
+            draft.notes.update(batch_id=batch_id, stream_id=_stream_id(spark, output))
+            draft.notes.update(purpose=purpose)
+        current = draft
+
+    with _running(stream, apply, f"{output}/checkpoint", pace) as query:
+        while not (query.awaitTermination(1) or fed_by and fed_by.awaitTermination(1)):
+            continue
+
+    if not current:
+        with publishing(spark, output) as draft:
+            update(draft, literal_table(spark, dict(stream.dtypes), []))
+    return Release(spark, output)
+
+
+@contextmanager
+def relayed(
+    stream: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    columns: dict[str, str],
+    folder: str,
+    pace: Pace,
+) -> Iterator[Relay]:
+    """Run batch code on a stream ahead of a stateful step, by way of files in `folder`.
+
+    `prepare` turns each micro-batch into rows with the given `columns`, and can read other tables
+    as they are at that moment. After a crash some rows are passed on twice.
+    """
+    spark, files = stream.sparkSession, f"{folder}/rows"
+    Folder(spark, folder).make_folder("rows")
 
+    def pass_on(batch: DataFrame, _: int) -> None:
+        with temporary_scratch(spark):
+            # Read back by the caller's session, where adaptive execution is not switched off.
+            batch.write.parquet(arrived := scratch_folder(spark, "batch"))
+            prepared = prepare(spark.read.schema(batch.schema).parquet(arrived))
+            prepared.select(*columns).write.parquet(files, mode="append")
+
+    with _running(stream, pass_on, f"{folder}/checkpoint", pace) as query:
+        if pace.poll_seconds is None:
+            query.awaitTermination()
+        reader = spark.readStream.schema(ddl(columns))
+        rows = reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(files)
+        yield Relay(rows, None if pace.poll_seconds is None else query)
+
+
+@contextmanager
+def _running(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace
+) -> Iterator[StreamingQuery]:
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     if pace.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
@@ -78,30 +144,12 @@ def maintain(
     # Every partition commits its own state in every batch, so spare ones are costly.
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with _default_settings(spark, _STATE_ON_DISK | one_per_core):
-        query = writer.start(checkpointLocation=f"{output}/checkpoint")
+        query = writer.start(checkpointLocation=checkpoint)
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
 
-    if not Release(spark, output):
-        with publishing(spark, output) as draft:
-            update(draft, literal_table(spark, dict(stream.dtypes), []))
-    return Release(spark, output)
-
-
-def by_payment(name: str) -> PartitionedTable:
-    """A table whose rows are found and replaced by their `payment_id`."""
-    return PartitionedTable(name, ["payment_id"], id_bucket("payment_id"))
-
-
-def history_of(ids: DataFrame, table: PartitionedTable, release: Release) -> DataFrame:
-    """The stored rows of the given distinct payments, read from their buckets alone."""
-    ids = ids.select("payment_id")
-    nearby = table.around(release, ids)
-    found = lookup_join(nearby, ids, table.key, "left_semi", spread_by="updated_at")
-    return materialize(found, "history")
-
 
 def _stream_id(spark: SparkSession, output: str) -> str | None:
     """The id that Spark gave the stream when it made the checkpoint."""

@@ -1,43 +1,22 @@
 """Alerts for payments that stay pending too long."""
 
+from functools import partial
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbook.functions.columns import named
-from tollbook.functions.dates import epoch_micros
-from tollbook.operators.skew import lookup_join
-from tollbook.sources.partitions import PartitionedTable
+from tollbook.functions.columns import derive, named
+from tollbook.functions.dates import epoch_micros, time_of_micros
+from tollbook.session import side_by_side
 from tollbook.sources.releases import Draft
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source
-from tollbook.streaming.runner import Pace, by_payment, history_of, maintain, read_stream
+from tollbook.streaming.live_tables import STUCK_PAYMENTS, WAITING_PAYMENTS
+from tollbook.streaming.runner import Pace, maintain, read_stream
+from tollbook.streaming.state import Rule, Version, signed_changes
 
 _MICROS_PER_HOUR = 3_600_000_000
-_WAITING = "waiting_payments"
-
-
-def pending_spells(versions: DataFrame) -> DataFrame:
-    """For each payment that was ever pending: since when, and what first ended that, if so."""
-    opened = (
-        versions.where("is_open")
-        .groupBy("payment_id")
-        .agg(
-            *named(
-                payment_system_id="min_by(payment_system_id, updated_at)",
-                pending_since="min(updated_at)",
-            )
-        )
-    )
-    later = lookup_join(
-        versions.where("NOT is_open"),
-        opened.select("payment_id", "pending_since"),
-        ["payment_id"],
-        spread_by="updated_at",
-        where="updated_at > pending_since",
-    )
-    resolved = later.groupBy("payment_id").agg(
-        *named(resolved_at="min(updated_at)", resolved_status="min_by(status, updated_at)")
-    )
-    return opened.join(resolved, "payment_id", "left")
+_IS_OPEN = "status = 'pending' AND is_deleted IS NOT TRUE"
 
 
 def stream_stuck_pending(
@@ -51,54 +30,78 @@ def stream_stuck_pending(
     """Keep `stuck_payments`: those pending for more than a day, and when they finally resolved.
 
     Time is the feed's own, the latest `updated_at` seen. A late version can move either end of a
-    spell, so versions are logged and each batch works out anew the payments it mentions. An alert
-    that this disproves is withdrawn. Pending payments that are not overdue yet wait in a table of
-    their own, so the passing of time opens no old alert.
+    spell, and an alert that it disproves is withdrawn. Pending payments that are not overdue yet
+    are kept in `waiting_payments`, so the passing of time needs a look at those alone. An output
+    folder stays with the `hours` that it was started with.
     """
     patience = hours * _MICROS_PER_HOUR
-    deadline = f"{epoch_micros('pending_since')} + {patience}L"
-    log, alerts = by_payment("payment_versions"), by_payment("stuck_payments")
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        history = arrived = materialize(batch.distinct(), "arrived")
-        mentioned = arrived.select("payment_id").distinct()
-        if log.name in draft:
-            history = history_of(mentioned, log, draft).unionByName(arrived).distinct()
-        log.upsert(draft, history, replaces=mentioned)
-        newest = f"greatest({epoch_micros('max(updated_at)')}, {_clock(draft)})"
-        draft.notes["clock_micros"] = arrived.selectExpr(newest).collect()[0][0]
-
-        spells = pending_spells(history)
-        if _WAITING in draft:
-            spells = spells.unionByName(draft[_WAITING].join(mentioned, "payment_id", "left_anti"))
-        spells = materialize(spells, "spells")
-        overdue = f"coalesce({epoch_micros('resolved_at')}, {_clock(draft)}) > {deadline}"
-        draft.write(_WAITING, spells.where(f"resolved_at IS NULL AND NOT ({overdue})"))
-        _update_alerts(draft, alerts, spells.where(overdue), mentioned)
-
-    versions = read_stream(spark, source, "payment_attempts", pace).selectExpr(
-        "payment_id",
-        "updated_at",
-        "payment_system_id",
-        "status",
-        "status = 'pending' AND is_deleted IS NOT TRUE AS is_open",
-    )
-    return maintain(versions, output, pace, update)[alerts.name]
+        changes = materialize(batch, "changes")
+        [(latest,)] = changes.selectExpr("max(clock)").collect()
+        times = (time for time in (latest, draft.notes.get("clock_micros")) if time is not None)
+        clock = draft.notes["clock_micros"] = max(times, default=None)
+
+        is_overdue = f"{epoch_micros('pending_since')} < {(clock or 0) - patience}L"
+        is_alert = f"resolved_at IS NOT NULL OR {is_overdue}"
+        spells = _spells(changes)
+        alerts, waiting = spells.where(is_alert), spells.where(f"NOT ({is_alert})")
+        if WAITING_PAYMENTS.changes in draft:
+            due = WAITING_PAYMENTS.net(draft[WAITING_PAYMENTS.changes]).where(is_overdue)
+            alerts = alerts.unionByName(due)
+            waiting = waiting.unionByName(derive(due, sign="-sign"))
+        side_by_side(
+            spark,
+            lambda: STUCK_PAYMENTS.record(draft, alerts),
+            lambda: WAITING_PAYMENTS.record(draft, waiting),
+        )
 
+    facts = f"struct({epoch_micros('updated_at')} AS time, payment_system_id, status)"
+    feed = read_stream(spark, source, "payment_attempts", pace)
+    changes = signed_changes(feed, pending_rule(patience), _IS_OPEN, facts)
+    purpose = f"{STUCK_PAYMENTS.name} after {hours} hours"
+    return STUCK_PAYMENTS.read(maintain(changes, output, pace, update, purpose))
 
-def _update_alerts(
-    draft: Draft, alerts: PartitionedTable, overdue: DataFrame, mentioned: DataFrame
-) -> None:
-    """Rewrite only the buckets in which an alert is raised, altered or withdrawn."""
-    if alerts.name not in draft:
-        alerts.upsert(draft, overdue)
-        return
-    before = alerts.around(draft, mentioned).join(mentioned, "payment_id", "left_semi")
-    differing = before.unionByName(overdue).groupBy(*overdue.columns).count().where("count = 1")
-    changed = materialize(differing.select("payment_id").distinct(), "changed")
-    alerts.upsert(draft, overdue.join(changed, "payment_id", "left_semi"), replaces=changed)
 
+def pending_rule(patience: int) -> Rule:
+    """The outcome is the first open version and the one that ends it, unless that came in time."""
+    return Rule(partial(_could_bound_a_spell, patience), partial(_spell, patience))
 
-def _clock(draft: Draft) -> str:
-    micros = draft.notes.get("clock_micros")
-    return "NULL" if micros is None else f"{micros}L"
+
+def _spell(patience: int, versions: list[Version]) -> list[Version]:
+    remaining = iter(versions)
+    if opening := next((version for version in remaining if version.is_marked), None):
+        closing = next((version for version in remaining if not version.is_marked), None)
+        if closing is None or closing.time - opening.time > patience:
+            return [opening, closing] if closing else [opening]
+    return []
+
+
+def _could_bound_a_spell(patience: int, versions: list[Version]) -> list[Version]:
+    """The first open version, and the first and last other one in each span of the `patience`.
+
+    A spell that any version in between would end is ended in time by the span's last one too. So
+    the calendar bounds a payment's state, however many versions it has.
+    """
+    kept = [version for version in versions if version.is_marked][:1]
+    opened = kept[0].time if kept else versions[-1].time
+    closed = (version for version in versions if not version.is_marked)
+    for _, span in groupby(closed, lambda version: version.time // max(patience, 1)):
+        first, *others = span
+        kept += [first, *others[-1:]]
+        if kept[-1].time > opened:
+            break
+    return kept
+
+
+def _spells(changes: DataFrame) -> DataFrame:
+    return changes.where("sign <> 0").select(
+        "payment_id",
+        *named(
+            payment_system_id="outcome[0].payment_system_id",
+            pending_since=time_of_micros("outcome[0].time"),
+            resolved_at=time_of_micros("get(outcome, 1).time"),
+            resolved_status="get(outcome, 1).status",
+        ),
+        "sign",
+    )

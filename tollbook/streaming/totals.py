@@ -1,27 +1,30 @@
 """Running totals that must take back what a refunded, deleted or corrected payment once added.
 
-What each payment's current version contributes is stored. A newer version subtracts exactly that
-and adds its own, so a batch touches only its own id buckets and never sums the history again.
+The state store holds what each payment's current version contributes. A newer version subtracts
+exactly that and adds its own, so a batch costs in proportion to its own rows.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.columns import derive, named, union_all
 from tollbook.functions.money import cents, total
 from tollbook.model.rules import VALID
+from tollbook.model.schemas import ID, MONEY, TIME
 from tollbook.operators.skew import lookup_join
 from tollbook.operators.tiers import PROVIDER_MONTH, assign_tiers, with_pricing_month
 from tollbook.operators.versions import current_versions
 from tollbook.plans.pricing.steps import HAS_USABLE_AMOUNT, attach_client_rate, subscription_terms
-from tollbook.sources.partitions import PartitionedTable, id_bucket
 from tollbook.sources.releases import Draft
-from tollbook.sources.scratch import materialize
+from tollbook.sources.scratch import materialize, scratch_folder
 from tollbook.sources.tables import Source, read_table, read_tables
-from tollbook.streaming.runner import Pace, by_payment, history_of, maintain, read_stream
+from tollbook.streaming.live_tables import MERCHANT_BALANCES
+from tollbook.streaming.runner import Pace, maintain, read_stream, relayed
+from tollbook.streaming.state import LATEST_IF_MARKED, signed_changes
 
 _MERCHANT = ["account_id"]
+_BALANCE_COUNTS = ["priced_payments", "held_payments"]
 
 # The part of a priced payment's amount that goes into each column of a balance.
 _BALANCE_SHARES = {
@@ -29,25 +32,14 @@ _BALANCE_SHARES = {
     "total_client_fees": "client_fee_rate",
     "payout_balance": "1 - client_fee_rate",
 }
+_OWED = dict.fromkeys([*_MERCHANT, *_BALANCE_COUNTS], ID) | dict.fromkeys(_BALANCE_SHARES, MONEY)
 
 
-def _signed_changes(
-    draft: Draft, batch: DataFrame, contribution: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Store the batch's newer versions. Returns theirs with `sign` 1, those replaced with -1."""
-    table, latest = by_payment("payment_contributions"), current_versions(batch)
-    if table.name not in draft:
-        return derive(table.upsert(draft, contribution(latest)), sign="1")
-
-    latest = materialize(latest, "batch")
-    stored = history_of(latest, table, draft)
-    newer = latest.join(
-        stored.selectExpr("payment_id", "updated_at AS stored_at"), "payment_id", "left"
-    ).where("stored_at IS NULL OR updated_at > stored_at")
-    added = materialize(contribution(newer), "added")
-    table.upsert(draft, added, replaces=added)
-    replaced = stored.join(added, "payment_id", "left_semi")
-    return derive(added, sign="1").unionByName(derive(replaced, sign="-1"))
+def _contributions(versions: DataFrame, counts: str, columns: list[str]) -> DataFrame:
+    """The `columns` of each current version that `counts`, with `sign` -1 once it is replaced."""
+    facts = f"IF({counts}, struct({', '.join(columns)}), NULL)"
+    changes = signed_changes(versions, LATEST_IF_MARKED, counts, facts)
+    return changes.selectExpr("sign", "inline(outcome)")
 
 
 def stream_tier_tracker(
@@ -56,33 +48,17 @@ def stream_tier_tracker(
     """Keep `provider_months`: month-to-date volume, tier and distance to the next tier."""
     table = "provider_months"
 
-    def contribution(versions: DataFrame) -> DataFrame:
-        counts = f"{VALID} AND {HAS_USABLE_AMOUNT}"
-        return with_pricing_month(versions).selectExpr(
-            "payment_id",
-            "updated_at",
-            *PROVIDER_MONTH,
-            f"IF({counts}, 1L, 0L) AS successful_payments",
-            f"IF({counts}, amount, 0) AS monthly_volume",
-        )
-
-    def update(draft: Draft, batch: DataFrame) -> None:
-        entries = [_signed_changes(draft, batch, contribution)]
+    def update(draft: Draft, changes: DataFrame) -> None:
+        entries = [derive(changes, successful_payments="sign", monthly_volume="sign * amount")]
         if table in draft:
-            entries.append(derive(draft[table], sign="1"))
-        volumes = (
-            union_all(entries)
-            .groupBy(*PROVIDER_MONTH)
-            .agg(
-                *named(
-                    successful_payments="sum(sign * successful_payments)",
-                    monthly_volume=total("sum(sign * monthly_volume)"),
-                )
-            )
-            .where("successful_payments > 0")
+            entries.append(draft[table])
+        sums = named(
+            successful_payments="sum(successful_payments)",
+            monthly_volume=total("sum(monthly_volume)"),
         )
+        volumes = union_all(entries).groupBy(*PROVIDER_MONTH).agg(*sums)
         tiers = read_table(spark, source, "payment_system_volume_tiers")
-        standings = assign_tiers(volumes, tiers).selectExpr(
+        standings = assign_tiers(volumes.where("successful_payments > 0"), tiers).selectExpr(
             *volumes.columns,
             "tier.volume_tier_id",
             "tier.provider_cost_rate",
@@ -90,8 +66,10 @@ def stream_tier_tracker(
         )
         draft.write(table, standings)
 
-    feed = read_stream(spark, source, "payment_attempts", pace)
-    return maintain(feed, output, pace, update)[table]
+    feed = read_stream(spark, source, "payment_attempts", pace).fillna({"is_deleted": False})
+    counts = f"{VALID} AND {HAS_USABLE_AMOUNT}"
+    changes = _contributions(with_pricing_month(feed), counts, [*PROVIDER_MONTH, "amount"])
+    return maintain(changes, output, pace, update, table)[table]
 
 
 def stream_merchant_balances(
@@ -100,59 +78,44 @@ def stream_merchant_balances(
     """Keep `merchant_balances`: what each merchant is owed for its payments, priced on arrival.
 
     A valid payment that cannot be priced is held, and adds nothing until a new version of it can.
+    Versions are priced on their way to the state store, through the output's folder `priced`. So a
+    refund takes back what was credited, even if the rates have changed since.
     """
-    table = PartitionedTable("merchant_balances", _MERCHANT, id_bucket("account_id"))
+    output, table = output or scratch_folder(spark, "trial"), MERCHANT_BALANCES
 
-    def update(draft: Draft, batch: DataFrame) -> None:
-        subscriptions, profiles, conditions = read_tables(
-            spark, source, "subscriptions", "account_risk_profiles", "tariff_payment_conditions"
-        )
-        if table.name in draft:
-            # After the backlog, a batch concerns few merchants; the others' periods can stay put.
-            merchants = materialize(batch.select(*_MERCHANT).distinct(), "merchants")
-            subscriptions = lookup_join(
-                subscriptions, merchants, _MERCHANT, "left_semi", spread_by="subscription_id"
-            )
-            profiles = profiles.join(merchants, _MERCHANT, "left_semi")
-        terms = subscription_terms(subscriptions, profiles)
-
-        def contribution(versions: DataFrame) -> DataFrame:
-            return _owed(attach_client_rate(versions, terms, conditions))
-
-        changes = _signed_changes(draft, batch, contribution).where("account_id IS NOT NULL")
-        balances = touched = _add_up_balances(changes)
-        if table.name in draft:
-            touched = materialize(touched, "balance-changes")
-            before = table.around(draft, touched).join(touched, _MERCHANT, "left_semi")
-            balances = _add_up_balances(derive(before.unionByName(touched), sign="1"))
-        standing = balances.where("priced_payments + held_payments > 0")
-        table.upsert(draft, standing, replaces=touched)
+    def update(draft: Draft, changes: DataFrame) -> None:
+        counts = named(**{name: f"sign * {name}" for name in _BALANCE_COUNTS})
+        money = named(**{name: total(f"sign * {name}") for name in _BALANCE_SHARES})
+        table.record(draft, table.net(changes.select(*_MERCHANT, *counts, *money)))
 
     feed = read_stream(spark, source, "payment_attempts", pace)
-    return maintain(feed, output, pace, update)[table.name]
-
-
-def _owed(rated: DataFrame) -> DataFrame:
-    """What each payment adds to its merchant's balance."""
-    priced = f"({VALID} AND {HAS_USABLE_AMOUNT} AND client_fee_rate IS NOT NULL)"
-    return rated.selectExpr(
-        "payment_id",
-        "updated_at",
-        "account_id",
-        f"IF({priced}, 1L, 0L) AS priced_payments",
-        f"IF({VALID} AND NOT {priced}, 1L, 0L) AS held_payments",
-        *(
-            f"{cents(f'IF({priced}, amount * ({share}), 0)')} AS {name}"
-            for name, share in _BALANCE_SHARES.items()
-        ),
+    columns = {"payment_id": ID, "updated_at": TIME} | _OWED
+    with relayed(feed, partial(_price, source), columns, f"{output}/priced", pace) as priced:
+        counts = "account_id IS NOT NULL AND priced_payments + held_payments > 0"
+        changes = _contributions(priced.rows, counts, list(_OWED))
+        return table.read(maintain(changes, output, pace, update, table.name, priced.running))
+
+
+def _price(source: Source, batch: DataFrame) -> DataFrame:
+    """What the batch's latest version of each payment adds to its merchant's balance."""
+    subscriptions, profiles, conditions = read_tables(
+        batch.sparkSession,
+        source,
+        "subscriptions",
+        "account_risk_profiles",
+        "tariff_payment_conditions",
     )
-
-
-def _add_up_balances(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_MERCHANT).agg(
-        *named(
-            priced_payments="sum(sign * priced_payments)",
-            held_payments="sum(sign * held_payments)",
-            **{name: total(f"sum(sign * {name})") for name in _BALANCE_SHARES},
-        )
+    # A batch concerns few merchants, and the others' periods can stay put.
+    merchants = materialize(batch.select(*_MERCHANT).distinct(), "merchants")
+    terms = subscription_terms(
+        lookup_join(subscriptions, merchants, _MERCHANT, "left_semi", spread_by="subscription_id"),
+        profiles.join(merchants, _MERCHANT, "left_semi"),
+    )
+    priced = f"({VALID} AND {HAS_USABLE_AMOUNT} AND client_fee_rate IS NOT NULL)"
+    part = f"IF({priced}, amount * ({{}}), 0)".format
+    return derive(
+        attach_client_rate(current_versions(batch), terms, conditions),
+        priced_payments=f"IF({priced}, 1L, 0L)",
+        held_payments=f"IF({VALID} AND NOT {priced}, 1L, 0L)",
+        **{name: cents(part(share)) for name, share in _BALANCE_SHARES.items()},
     )
