@@ -8,12 +8,14 @@ import pytest
 
 from tests.support.results import in_order, rows_of
 from tollbook import settings
+from tollbook.operators.measures import DISTINCT_IDS
 from tollbook.operators.numbering import next_free_id, with_row_numbers
 from tollbook.operators.periods import PERIOD_COLUMNS, attach_period
 from tollbook.operators.selection import exact_median, values_at_ranks
 from tollbook.operators.sequences import Sequences, running_max, running_min, running_sum
 from tollbook.operators.skew import find_hot_keys, lookup_join, measure_bytes
-from tollbook.sources.tables import literal_table
+from tollbook.plans.reports.summaries import summarize_ledger, with_shared_totals
+from tollbook.sources.tables import literal_table, read_model
 
 
 @pytest.fixture(params=["spark", "strained_spark"])
@@ -157,3 +159,22 @@ def test_values_at_ranks_are_exact_over_all_64_bits(spark):
 def test_exact_median(spark, amounts, median):
     table = literal_table(spark, {"amount": "DECIMAL(18,2)"}, zip(map(Decimal, amounts)))
     assert exact_median(table, "amount") == Decimal(median)
+
+
+def test_bitmaps_count_negative_sparse_and_extreme_ids_exactly(spark, book):
+    random = Random(4)
+    ids = [None, -(2**63), 2**63 - 1, *range(-66, 66), *(random.getrandbits(62) for _ in range(50))]
+    payments = [
+        {"account_id": random.choice(ids), "payment_system_id": random.choice(ids[1:])}
+        | {"tariff_id": n % 3, "status": random.choice(["succeeded", "succeeded", "failed"])}
+        for n in range(1500)
+    ]
+    valid = [[row for row in payments[n::3] if row["status"] == "succeeded"] for n in range(3)]
+    expected = [
+        (n, len(rows), *(len({row[key] for row in rows} - {None}) for key in DISTINCT_IDS.values()))
+        for n, rows in enumerate(valid)
+    ]
+    tables = read_model(spark, book(payments=payments))
+    for source in (tables, with_shared_totals(tables)):
+        summary = summarize_ledger(spark, source, ["tariff_id"], list(DISTINCT_IDS), True)
+        assert rows_of(summary, "tariff_id", "successful_payments", *DISTINCT_IDS) == expected

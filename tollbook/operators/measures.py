@@ -8,10 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tollbook.functions.columns import derive, named, union_all
+from tollbook.functions.columns import array, derive, named
 from tollbook.functions.dates import month_of
 from tollbook.functions.money import percent, ratio, total, unrounded
 from tollbook.model.rules import VALID
+from tollbook.operators.bitmaps import bitmap_of, block_of, count_of, merged
 
 # What each total adds up over valid payments.
 _MONEY_TOTALS = {
@@ -25,9 +26,10 @@ _UNROUNDED_TOTALS = {
     "surcharges": "amount * risk_surcharge_rate",
     "listed_fees": "amount * (client_fee_rate - risk_surcharge_rate)",
 }
-_DISTINCT_COUNTS = ["transacting_accounts", "payment_systems_used"]
 _COUNTS = ["all_attempts", "successful_payments"]
 
+# The id whose different values, among valid payments, each distinct count counts.
+DISTINCT_IDS = {"transacting_accounts": "account_id", "payment_systems_used": "payment_system_id"}
 FEES = ["total_client_fees", "total_provider_cost", "platform_transaction_revenue"]
 
 
@@ -90,27 +92,36 @@ def roll_up(totals: DataFrame, by: Sequence[str], **aggregates: str) -> DataFram
     )
 
 
+def payment_cells(payments: DataFrame, by: Sequence[str], distinct: Sequence[str]) -> DataFrame:
+    """The totals per group and block of ids, with a bitmap for each of the `distinct` counts."""
+    blocks = {f"{name}_block": block_of(DISTINCT_IDS[name]) for name in distinct}
+    bitmaps = {name: f"{bitmap_of(DISTINCT_IDS[name])} FILTER (WHERE {VALID})" for name in distinct}
+    return payment_totals(derive(payments, **blocks), [*by, *blocks], **bitmaps)
+
+
 def summarize(
-    totals: DataFrame, payments: DataFrame, by: Sequence[str], distinct: Sequence[str]
+    cells: DataFrame, by: Sequence[str], distinct: Sequence[str], are_finer: bool
 ) -> DataFrame:
-    """Roll totals up, and add the named exact distinct counts over the valid payments behind them.
+    """Roll `payment_cells` up into totals and exact distinct counts.
 
-    Providers are counted from the totals, which must then be split by provider. Accounts are found
-    in a pass of their own, or every money column would be shuffled once per account.
+    If the cells `are_finer` than one per group and block, each block's bitmaps are merged first.
+    For that a cell gives one row per count, and its totals go with the first.
     """
-    if "payment_systems_used" in distinct:
-        in_use = "max(IF(successful_payments > 0, payment_system_id, NULL))"
-        totals = roll_up(totals, [*by, "payment_system_id"], payment_systems_used=in_use)
-    parts = [totals]
-    if "transacting_accounts" in distinct:
-        accounts = payments.where(VALID).selectExpr(*by, "account_id AS transacting_accounts")
-        parts.append(accounts.distinct())
-    return roll_up(union_all(parts), by, **{name: f"count({name})" for name in distinct})
+    if are_finer and distinct:
+        blocks = array(f"{name}_block" for name in distinct)
+        owners = dict.fromkeys([*_COUNTS, *_MONEY_TOTALS, *_UNROUNDED_TOTALS], 0)
+        owners |= {name: place for place, name in enumerate(distinct)}
+        entries = derive(
+            cells.selectExpr("*", f"posexplode({blocks}) AS (owner, block)"),
+            **{name: f"IF(owner = {owner}, {name}, NULL)" for name, owner in owners.items()},
+        )
+        cells = roll_up(entries, [*by, "owner", "block"], **{n: merged(n) for n in distinct})
+    return roll_up(cells, by, **{name: count_of(name) for name in distinct})
 
 
 def with_idle_members(members: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join a summary to a dimension. Members without traffic get counts of 0 and null sums."""
-    counts = [name for name in summary.columns if name in _COUNTS or name in _DISTINCT_COUNTS]
+    counts = [name for name in summary.columns if name in _COUNTS or name in DISTINCT_IDS]
     return members.join(summary, list(on), "left").fillna(0, counts)
 
 

@@ -15,7 +15,7 @@ Number = int | Decimal
 Histogram = list[tuple[Number, Number, int]]
 
 
-def first_bucket(value: str) -> str:
+def _first_bucket(value: str) -> str:
     """The first pass knows no range, so its buckets are logarithmic: 22,000 cover all 64 bits."""
     return f"signum(DOUBLE({value})) * floor(256 * log1p(abs(DOUBLE({value}))))"
 
@@ -41,24 +41,21 @@ def _descend(values: DataFrame, buckets: Histogram, ranks: list[int]) -> list[Nu
     return found
 
 
-def values_at_ranks(
-    rows: DataFrame, value: str, ranks: Callable[[int], list[int]], first: Histogram | None = None
-) -> list[Number]:
+def values_at_ranks(rows: DataFrame, value: str, ranks: Callable[[int], list[int]]) -> list[Number]:
     """The values that an integer or money formula takes at given positions of its ascending order.
 
     `ranks` maps the number of non-null values to ascending positions, counted from 1; positions
     that do not exist are skipped. Each pass is a map-side count into a bounded histogram, and the
-    next one looks only inside the bucket that holds the position. A caller that has counted the
-    values by `first_bucket` anyway can pass that `first` histogram, and save a pass.
+    next one looks only inside the bucket that holds the position.
     """
     values = rows.selectExpr(f"{value} AS value").where("value IS NOT NULL")
-    buckets = _histogram(values, first_bucket("value")) if first is None else first
+    buckets = _histogram(values, _first_bucket("value"))
     return _descend(values, buckets, ranks(sum(size for _, _, size in buckets)))
 
 
-def exact_median(rows: DataFrame, money: str, first: Histogram | None = None) -> Decimal | None:
+def exact_median(rows: DataFrame, money: str) -> Decimal | None:
     """The median of a money column, rounded to cents; None if there are no values."""
-    middle = values_at_ranks(rows, money, lambda n: [(n + 1) // 2, n // 2 + 1], first)
+    middle = values_at_ranks(rows, money, lambda n: [(n + 1) // 2, n // 2 + 1])
     if not middle:
         return None
     return (sum(middle) / 2).quantize(Decimal("0.01"), ROUND_HALF_UP)

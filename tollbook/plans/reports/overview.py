@@ -5,22 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.functions.columns import derive, named
 from tollbook.functions.money import cents, percent
 from tollbook.model.rules import VALID
-from tollbook.operators.measures import FEES, select_measures
-from tollbook.operators.selection import Histogram, exact_median, first_bucket
+from tollbook.operators.measures import DISTINCT_IDS, FEES, select_measures
+from tollbook.operators.selection import exact_median
 from tollbook.plans.reports.summaries import summarize_ledger
 from tollbook.sources.tables import Source, read_table
 
 
 def headline_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The platform's economics in one row, with the exact median payment."""
-    valid = read_table(spark, source, "payments").where(VALID)
-    accounts, amounts = _count_accounts_and_amounts(valid)
-    median = exact_median(valid, "amount", amounts)
+    median = exact_median(read_table(spark, source, "payments").where(VALID), "amount")
     return select_measures(
-        summarize_ledger(spark, source, [], ["payment_systems_used"]),
+        summarize_ledger(spark, source, [], list(DISTINCT_IDS)),
         "successful_payments",
-        f"{accounts}L AS transacting_accounts",
-        "payment_systems_used",
+        *DISTINCT_IDS,
         "gross_payment_volume",
         "average_payment_amount",
         f"{cents('NULL' if median is None else str(median))} AS median_payment_amount",
@@ -32,21 +29,6 @@ def headline_kpis(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _count_accounts_and_amounts(payments: DataFrame) -> tuple[int, Histogram]:
-    """The number of distinct accounts and the median's first histogram, from one narrow scan."""
-    cells = (
-        derive(payments, bucket=first_bucket("amount"))
-        .groupingSets([["account_id"], ["bucket"]], "account_id", "bucket")
-        .agg(*named(least="min(amount)", greatest="max(amount)", size="count(*)"))
-    )
-    merged = named(
-        accounts="count(account_id)", least="min(least)", greatest="max(greatest)", size="sum(size)"
-    )
-    rows = cells.groupBy("bucket").agg(*merged).collect()
-    histogram = [(row.least, row.greatest, row.size) for row in rows if row.bucket is not None]
-    return sum(row.accounts for row in rows), sorted(histogram)
-
-
 def status_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Count and share of all payments by status and deletion flag."""
     payments = read_table(spark, source, "payments")

@@ -5,18 +5,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.model.rules import VALID
-from tollbook.operators.measures import payment_totals, summarize, with_payment_month
+from tollbook.operators.measures import DISTINCT_IDS, payment_cells, summarize, with_payment_month
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, read_table
 
-_SHARED_TOTALS = "shared_payment_totals"
+_SHARED_CELLS = "shared_payment_cells"
 _GRAIN = ["payment_month", "payment_system_id", "tariff_id"]
 
 
 def with_shared_totals(book: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The same book, with its money columns added up once for all the reports to come."""
-    totals = payment_totals(with_payment_month(book["payments"]), _GRAIN)
-    return {**book, _SHARED_TOTALS: materialize(totals, "totals")}
+    """The same book, with its money and accounts added up once for all the reports to come."""
+    cells = payment_cells(with_payment_month(book["payments"]), _GRAIN, list(DISTINCT_IDS))
+    return {**book, _SHARED_CELLS: materialize(cells, "cells")}
 
 
 def summarize_ledger(
@@ -28,12 +28,12 @@ def summarize_ledger(
 ) -> DataFrame:
     """Totals and distinct counts by any of `payment_month`, `payment_system_id` and `tariff_id`.
 
-    Only valid payments are read, and only their groups returned, unless `all_attempts` is set.
+    The ledger is scanned once. Only valid payments are read, and only their groups returned, unless
+    `all_attempts` is set.
     """
+    if isinstance(source, Mapping) and _SHARED_CELLS in source:
+        cells = source[_SHARED_CELLS].where("true" if all_attempts else "successful_payments > 0")
+        return summarize(cells, by, distinct, are_finer=True)
     payments = with_payment_month(read_table(spark, source, "payments"))
-    if isinstance(source, Mapping) and _SHARED_TOTALS in source:
-        totals = source[_SHARED_TOTALS].where("true" if all_attempts else "successful_payments > 0")
-    else:
-        grain = [*by, "payment_system_id"] if "payment_systems_used" in distinct else by
-        totals = payment_totals(payments if all_attempts else payments.where(VALID), grain)
-    return summarize(totals, payments, by, distinct)
+    cells = payment_cells(payments if all_attempts else payments.where(VALID), by, distinct)
+    return summarize(cells, by, distinct, are_finer=len(distinct) > 1)
