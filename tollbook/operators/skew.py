@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from tollbook import settings
 from tollbook.functions.columns import derive, named
+from tollbook.operators.shards import SHARD, copy_to_shards, is_sharded_by
 
 _BUCKETS_PER_PARTITION = 16
 _MAX_BUCKETS = 65536
@@ -35,14 +36,17 @@ class HotKeys:
         return f"IF({self.condition}, map({entries})[{self.bucket}], 1)"
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(
+    rows: DataFrame, key: Sequence[str], partitions: int | None = None
+) -> HotKeys | None:
     """Find every key that would by itself fill half a shuffle partition; None if there is none.
 
     Rows are counted by hash bucket rather than by key. That reads only the key columns, shuffles
     next to nothing, and bounds what is collected however many keys there are.
     """
     spark = rows.sparkSession
-    buckets = min(settings.shuffle_partitions(spark) * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
+    partitions = partitions or settings.shuffle_partitions(spark)
+    buckets = min(partitions * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
     bucket = f"CAST(pmod(xxhash64({', '.join(key)}), {buckets}) AS INT)"
     loads = dict(rows.groupBy(*named(_bucket=bucket)).count().collect())
     usual = sum(loads.values()) / buckets
@@ -82,7 +86,8 @@ def lookup_join(
 
     A lookup table that fits Spark's broadcast threshold is broadcast; its size is measured unless
     `lookup_bytes` bounds it. A larger one is shuffled, with the facts of hot keys salted by the
-    hash of the `spread_by` columns, which a retried task computes the same way again.
+    hash of the `spread_by` columns, which a retried task computes the same way again. Facts that
+    are stored in shards of the key are not shuffled at all.
 
     `how` is inner, left, left_semi or left_anti; `where` is a further join condition.
     """
@@ -91,6 +96,9 @@ def lookup_join(
     if lookup_bytes <= settings.broadcast_bytes(facts.sparkSession):
         return _join(facts, F.broadcast(lookup), on, how, where)
 
+    if is_sharded_by(facts, on):
+        copies = copy_to_shards(lookup.dropna(subset=list(on)), facts)
+        return _join(facts, copies, [SHARD], how, where)
     hot = find_hot_keys(facts, on)
     if hot is None:
         return _join(facts, lookup, on, how, where)

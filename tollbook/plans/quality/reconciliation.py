@@ -9,7 +9,9 @@ from tollbook.model.schemas import GENERATED, RATE
 from tollbook.operators.counting import count_conditions
 from tollbook.operators.ranges import payments_in_ranges
 from tollbook.operators.sequences import Sequences, running_max
+from tollbook.operators.shards import shard_columns
 from tollbook.plans.pricing.steps import attach_client_rate, listed_rates, subscription_terms
+from tollbook.sources.account_ledger import payments_by_account
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, read_table, read_tables
 
@@ -17,18 +19,21 @@ from tollbook.sources.tables import Source, read_table, read_tables
 MONEY_TOLERANCE = "0.01"
 RATE_TOLERANCE = "0.000001"
 
+_NET_ERROR = "abs(merchant_net_amount + client_fee_amount - amount)"
+_MARGIN_ERROR = f"abs({GENERATED['platform_margin_rate']} - platform_margin_rate)"
+
+# The ways in which a payment can contradict the pricing formulas.
+CONTRADICTIONS = {
+    "invalid_fee_split_rows": breaks(value_rules("payments")["fee_split"]),
+    "invalid_merchant_net_rows": f"{VALID} AND {_NET_ERROR} > {MONEY_TOLERANCE}",
+    "invalid_margin_rate_rows": f"{_MARGIN_ERROR} > {RATE_TOLERANCE}",
+    "non_successful_rows_with_money": f"NOT {VALID} AND NOT {CARRIES_NO_MONEY}",
+}
+
 
 def formula_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """How many payments' stored fees, net or margin rate contradict the pricing formulas."""
-    net_error = "abs(merchant_net_amount + client_fee_amount - amount)"
-    margin_error = f"abs({GENERATED['platform_margin_rate']} - platform_margin_rate)"
-    contradictions = {
-        "invalid_fee_split_rows": breaks(value_rules("payments")["fee_split"]),
-        "invalid_merchant_net_rows": f"{VALID} AND {net_error} > {MONEY_TOLERANCE}",
-        "invalid_margin_rate_rows": f"{margin_error} > {RATE_TOLERANCE}",
-        "non_successful_rows_with_money": f"NOT {VALID} AND NOT {CARRIES_NO_MONEY}",
-    }
-    return count_conditions(read_table(spark, source, "payments"), contradictions)
+    return count_conditions(read_table(spark, source, "payments"), CONTRADICTIONS)
 
 
 def surcharge_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,15 +64,12 @@ def fee_allocation_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 def booked_fee_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Price every valid booked payment afresh, and list those whose tariff or fee was wrong."""
-    payments, subscriptions, profiles, conditions = read_tables(
-        spark,
-        source,
-        "payments",
-        "subscriptions",
-        "account_risk_profiles",
-        "tariff_payment_conditions",
+    payments = payments_by_account(spark, source)
+    subscriptions, profiles, conditions = read_tables(
+        spark, source, "subscriptions", "account_risk_profiles", "tariff_payment_conditions"
     )
     booked = payments.where(VALID).selectExpr(
+        *shard_columns(payments),
         "payment_id",
         "account_id",
         "payment_system_id",

@@ -71,3 +71,9 @@ class Folder:
             stream.close()
         if self._system.exists(target) or not self._system.rename(pending, target):
             raise StorageError(f"{self.path}/{name} was created by another run in the meantime")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file, without the byte order mark that some editors write."""
+    folder, slash, name = str(path).rpartition("/")
+    return Folder(spark, folder + slash or ".").read_text(name).removeprefix("\ufeff")

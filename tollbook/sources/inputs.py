@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.model.schemas import TABLES, ddl
-from tollbook.sources.files import Folder
+from tollbook.sources.account_ledger import by_account, open_account_ledger
+from tollbook.sources.files import Folder, read_text
 from tollbook.sources.releases import Release
 from tollbook.sources.tables import Source, conform, literal_table, read_table
 
@@ -19,16 +20,18 @@ def open_inputs(spark: SparkSession, paths: Sequence[str]) -> Source:
     tables = {}
     for path in reversed(paths):
         if path.endswith(".json"):
-            folder, _, name = path.rpartition("/")
-            text = Folder(spark, folder or ".").read_text(name)
-            tables |= tables_from_config(spark, json.loads(text, parse_float=str))
+            found = tables_from_config(spark, json.loads(read_text(spark, path), parse_float=str))
         elif release := Release(spark, path):
-            tables |= {table: release[table] for table in TABLES if table in release}
+            tables |= open_account_ledger(release)
+            found = {table: release[table] for table in TABLES if table in release}
         elif len(paths) == 1:
             return path
         else:
             stored = [table for table in TABLES if Folder(spark, path).has(f"{table}.parquet")]
-            tables |= {table: read_table(spark, path, table) for table in stored}
+            found = {table: read_table(spark, path, table) for table in stored}
+        # A table also takes the place of an earlier one's arrangement by account.
+        outdated = set(map(by_account, found))
+        tables = {name: rows for name, rows in tables.items() if name not in outdated} | found
     return tables
 
 
