@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.errors import DataError
 from tollbook.functions.columns import derive, first_label
 from tollbook.model.schemas import MODEL, RAW_PAYMENT
+from tollbook.operators.counting import Tally
 from tollbook.operators.numbering import next_free_id, with_row_numbers
 from tollbook.operators.skew import lookup_join
 from tollbook.operators.tiers import PROVIDER_MONTH, with_pricing_month
@@ -18,7 +19,7 @@ from tollbook.plans.pricing.steps import (
     split_fees,
     subscription_terms,
 )
-from tollbook.plans.quality.reconciliation import formula_reconciliation
+from tollbook.plans.quality.reconciliation import CONTRADICTIONS
 from tollbook.sources.partitions import write_book_table
 from tollbook.sources.releases import publishing
 from tollbook.sources.scratch import materialize
@@ -76,10 +77,10 @@ def book_feed_into_ledger(
         replaced, remaining = find_overlap(ledger, accepted)
         actions = release.write("booked_versions", _actions(accepted, replaced))
         rows = conform(split_fees(accepted), "payments").unionByName(_reprice(remaining, prices))
-        booked = write_book_table(release, "payments", rows)
-        [faults] = formula_reconciliation(spark, {"payments": booked.where(is_priced)}).collect()
-        if any(faults):
-            raise DataError(f"the booked payments do not reconcile: {faults.asDict()}")
+        faults = Tally({name: f"{is_priced} AND {test}" for name, test in CONTRADICTIONS.items()})
+        booked = write_book_table(release, "payments", rows, faults.watch)
+        if any(faults.counts.values()):
+            raise DataError(f"the booked payments do not reconcile: {faults.counts}")
 
     priced = booked.where(is_priced).join(actions, "payment_id", "left")
     kept = derive(booked.where(f"NOT ({is_priced})"), booking_action="'kept'")

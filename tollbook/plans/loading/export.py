@@ -1,10 +1,13 @@
 """Exporting the book as CSV files that provably read back without loss."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tollbook.errors import DataError
+from tollbook.functions.columns import named
 from tollbook.functions.money import TOTAL, total_or_zero
 from tollbook.model.schemas import TIME, delivered_columns
+from tollbook.operators.counting import Tally
+from tollbook.plans.quality.audits import Expectations
 from tollbook.session import run_concurrently
 from tollbook.sources.csv_files import read_csv, write_csv
 from tollbook.sources.releases import publishing
@@ -20,8 +23,8 @@ _CONTROL_COLUMNS = {
 }
 
 
-def control_totals(rows: DataFrame) -> DataFrame:
-    """One row of figures that a lossy copy would change. Empty text counts as null, as in CSV."""
+def control_totals(rows: DataFrame) -> list[Column]:
+    """Figures, as text, that a lossy copy would change. Empty text counts as null, as in CSV."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     money = [name for name, kind in rows.dtypes if kind.endswith(",2)")]
     times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
@@ -29,13 +32,14 @@ def control_totals(rows: DataFrame) -> DataFrame:
         f"count_if({name} <> '')" if name in texts else f"count({name})" for name in rows.columns
     ]
     latest = ", ".join(f"max({name})" for name in times)
-    return rows.selectExpr(
-        "count(*) AS row_count",
-        f"{len(filled)} * count(*) - ({' + '.join(filled)}) AS null_cells",
-        f"CAST({_sum_all([f'length({name})' for name in texts])} AS BIGINT) AS text_chars",
-        f"{total_or_zero(_sum_all(money))} AS decimal_total",
-        f"CAST(array_max(array({latest})) AS {TIME}) AS latest_timestamp",
-    )
+    figures = {
+        "row_count": "count(*)",
+        "null_cells": f"{len(filled)} * count(*) - ({' + '.join(filled)})",
+        "text_chars": _sum_all([f"length({name})" for name in texts]),
+        "decimal_total": total_or_zero(_sum_all(money)),
+        "latest_timestamp": f"array_max(array({latest}))",
+    }
+    return named(**{name: f"string({figure})" for name, figure in figures.items()})
 
 
 def _sum_all(values: list[str]) -> str:
@@ -43,26 +47,37 @@ def _sum_all(values: list[str]) -> str:
 
 
 def export_model_csv(
-    spark: SparkSession, source: Source, output: str | None = None, *, as_delivery: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    as_delivery: bool = False,
+    gated: bool = False,
 ) -> DataFrame:
     """Export every table as a folder of CSV files, and list the control totals of what reads back.
 
     The folders are published as the attachments `<table>.csv`, and only if every total equals that
-    of the source table. `as_delivery` writes just the columns that the loader expects.
+    of the source table. `as_delivery` writes just the columns that the loader expects. If `gated`,
+    a book that fails `dataset_expectations` raises `DataError`. Each table is read once: totals and
+    expectations are counted on its way to the files.
     """
-    book = read_model(spark, source)
-    if as_delivery:
-        book = {table: rows.selectExpr(*delivered_columns(table)) for table, rows in book.items()}
+    book, observed = read_model(spark, source), {}
+    expectations = Expectations(book)
     with publishing(spark, output) as release:
 
         def export(table: str) -> tuple:
-            rows, folder = book[table], release.attach(f"{table}.csv")
-            write_csv(rows, folder)
-            read_back = read_csv(spark, folder, rows.schema)
-            written, found = control_totals(rows).union(control_totals(read_back)).collect()
-            if written != found:
-                raise DataError(f"{table} does not survive the export: {written} became {found}")
+            tally, written = Tally(expectations.conditions(table)), Observation()
+            rows, folder = tally.watch(book[table]), release.attach(f"{table}.csv")
+            if as_delivery:
+                rows = rows.selectExpr(*delivered_columns(table))
+            write_csv(rows.observe(written, *control_totals(rows)), folder)
+            observed.update(tally.counts)
+            [found] = read_csv(spark, folder, rows.schema).agg(*control_totals(rows)).collect()
+            if (given := written.get) != found.asDict():
+                raise DataError(f"{table} does not survive the export: {given} became {found}")
             return (table, *found)
 
         totals = run_concurrently(spark, export, book)
-    return literal_table(spark, _CONTROL_COLUMNS, totals.values())
+        expectations.judge(spark, observed, strict=gated)
+    as_text = literal_table(spark, dict.fromkeys(_CONTROL_COLUMNS, "STRING"), totals.values())
+    return as_text.select(*(as_text[name].cast(kind) for name, kind in _CONTROL_COLUMNS.items()))

@@ -1,6 +1,6 @@
 """Everyday checks on whether the book is complete and plausible."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,57 @@ _INVARIANTS = {
 }
 
 
+class Expectations:
+    """What a book's tables must meet. The rows can be counted in any pass, and judged afterwards.
+
+    Every account needs a risk profile, every tariff a condition for every provider, and no table
+    may be empty; `expected_rows` demands exact counts by table instead. No row may break an
+    invariant, nor meet one of the `further` conditions by table, beyond the numbers `tolerated`.
+    """
+
+    def __init__(
+        self,
+        tables: Collection[str],
+        expected_rows: Mapping[str, int] = MappingProxyType({}),
+        further: Mapping[str, dict[str, str]] = MappingProxyType({}),
+        tolerated: Mapping[str, int] = MappingProxyType({}),
+    ):
+        self._faults = {name: _INVARIANTS.get(name, {}) | further.get(name, {}) for name in tables}
+        self._allowed = {fault: 0 for faults in self._faults.values() for fault in faults}
+        if unknown := ", ".join(sorted(set(expected_rows) - set(tables))):
+            raise ValueError(f"row counts expected for unknown tables: {unknown}")
+        if unknown := ", ".join(sorted(set(tolerated) - set(self._allowed))):
+            raise ValueError(f"offenders tolerated for unknown checks: {unknown}")
+        self._allowed |= tolerated
+        self._exact = {f"rows_{table}": rows for table, rows in expected_rows.items()}
+
+    def conditions(self, table: str) -> dict[str, str]:
+        """The rows of a table that are to be counted, by expectation."""
+        return {f"rows_{table}": "true"} | self._faults[table]
+
+    def judge(
+        self, spark: SparkSession, observed: Mapping[str, int], strict: bool
+    ) -> tuple[DataFrame, bool]:
+        """Each count's verdict, and whether all passed. If not, `strict` raises `DataError`."""
+        pairs = observed["rows_tariffs"] * observed["rows_payment_systems"]
+        exact = {
+            "rows_account_risk_profiles": observed["rows_accounts"],
+            "rows_tariff_payment_conditions": pairs,
+        } | self._exact
+
+        def passes(name: str, count: int) -> bool:
+            if name in self._allowed:
+                return count <= self._allowed[name]
+            return count == exact[name] if name in exact else count > 0
+
+        verdicts = [(name, count, passes(name, count)) for name, count in observed.items()]
+        failed = [f"{name} ({count})" for name, count, passed in verdicts if not passed]
+        if strict and failed:
+            raise DataError(f"expectations failed: {', '.join(failed)}")
+        columns = {"expectation": "STRING", "observed": "BIGINT", "passed": "BOOLEAN"}
+        return literal_table(spark, columns, verdicts), not failed
+
+
 def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows in every stored table, to confirm that a load is complete."""
     return union_all(
@@ -128,30 +179,8 @@ def dataset_expectations(
     expectation raises `DataError`.
     """
     book = read_model(spark, source)
-    unknown = set(expected_rows) - set(book)
-    if unknown:
-        raise ValueError(f"row counts expected for unknown tables: {', '.join(sorted(unknown))}")
-
-    counts = [
-        count_conditions(rows, {f"rows_{table}": "true"} | _INVARIANTS.get(table, {}))
-        for table, rows in book.items()
-    ]
+    expectations = Expectations(book, expected_rows)
+    counts = (count_conditions(book[table], expectations.conditions(table)) for table in book)
     observed = dict(union_all(as_rows(row, "expectation", "observed") for row in counts).collect())
-
-    exact = {
-        "rows_account_risk_profiles": observed["rows_accounts"],
-        "rows_tariff_payment_conditions": (
-            observed["rows_tariffs"] * observed["rows_payment_systems"]
-        ),
-        **{f"rows_{table}": rows for table, rows in expected_rows.items()},
-        **{invariant: 0 for invariants in _INVARIANTS.values() for invariant in invariants},
-    }
-    verdicts = [
-        (name, count, count == exact[name] if name in exact else count > 0)
-        for name, count in observed.items()
-    ]
-    failed = [f"{name} ({count})" for name, count, passed in verdicts if not passed]
-    if strict and failed:
-        raise DataError(f"expectations failed: {', '.join(failed)}")
-    columns = {"expectation": "STRING", "observed": "BIGINT", "passed": "BOOLEAN"}
-    return literal_table(spark, columns, verdicts)
+    verdicts, _ = expectations.judge(spark, observed, strict)
+    return verdicts
