@@ -12,3 +12,12 @@ SOUND_DELIVERY = {
     "payments": ["9,1,2,4,8,2024-01-02 00:00:00,100,0.028,0.02,0,2.8,2,0.8,97.2,succeeded,False"],
     "checkout_requests": [],
 }
+
+
+def delivery(number: int, **additions: list[str]) -> list[dict]:
+    """The sound delivery as rows of `csv_records`, with further records by table."""
+    return [
+        {"delivery_no": number, "target_table": table, "record_no": place, "record_text": text}
+        for table, records in SOUND_DELIVERY.items()
+        for place, text in enumerate(["header", *records, *additions.get(table, [])], start=1)
+    ]

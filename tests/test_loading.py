@@ -12,7 +12,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support.csv_by_hand import read_record, split_fields, typed_value
-from tests.support.delivery import SOUND_DELIVERY
+from tests.support.delivery import SOUND_DELIVERY, delivery
 from tests.support.results import in_order, rows_of
 from tests.support.tables import read_rows, write_tables
 from tollbook.errors import StorageError
@@ -42,14 +42,6 @@ ODD_TEXTS = [
 ]
 
 
-def delivery(number: int, **additions: list[str]) -> list[dict]:
-    return [
-        {"delivery_no": number, "target_table": table, "record_no": place, "record_text": text}
-        for table, records in SOUND_DELIVERY.items()
-        for place, text in enumerate(["header", *records, *additions.get(table, [])], start=1)
-    ]
-
-
 def or_none(read, *arguments):
     try:
         return read(*arguments)

@@ -1,10 +1,14 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
+from tests.support.delivery import delivery
 from tests.support.results import rows_of
+from tests.support.worked_book import BOOK
+from tollbook.catalog import JOBS
 from tollbook.errors import StorageError
 from tollbook.sources.partitions import PartitionedTable
 from tollbook.sources.releases import Draft, Release, publishing
@@ -100,3 +104,34 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "price_payments",
+        "price_load_and_report",
+        "book_feed_into_ledger",
+        "publish_checked_ledger",
+        "reload_model_from_csv",
+    ],
+)
+def test_one_month_of_any_written_ledger_reads_as_its_filter_does(spark, book, output, job):
+    february = "10,1,2,4,8,2024-02-02 00:00:00,100,0.028,0.02,0,2.8,2,0.8,97.2,succeeded,False"
+    feed = [{"created_at": day, "amount": "10"} for day in ("2024-01-31", "2024-02-01")]
+    tables = BOOK | {"payment_attempts": feed, "csv_records": delivery(1, payments=[february])}
+    JOBS[job](spark.newSession(), book(**tables), output)
+
+    release = Release(spark, output)
+    month = release.read("payments", [date(2024, 2, 1)])
+    expected = rows_of(release["payments"].where("month(created_at) = 2"))
+    assert rows_of(month) == expected and 0 < len(expected) < release["payments"].count()
+    assert all("=2024-02-01/" in file for file in month.inputFiles())
+    assert release.read("payments", ["1999-01-01"]).isEmpty()
+
+
+def test_partitions_cannot_be_asked_of_a_table_that_has_none(spark, output):
+    with publishing(spark, output) as release:
+        release.write("table", numbers(spark, 1, 2, "a"))
+    with pytest.raises(StorageError, match="not stored in partitions"):
+        release.read("table", ["1"])

@@ -5,6 +5,7 @@ import dataclasses
 import inspect
 import json
 import sys
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin
@@ -16,10 +17,14 @@ from tollbook.catalog import JOBS, SUBJECTS, Job, purpose
 from tollbook.errors import DataError, StorageError, TollbookError
 from tollbook.plans.loading.deliveries import read_delivery
 from tollbook.plans.loading.reload import reload_model_from_csv
+from tollbook.plans.loading.user_sql import run_sql
 from tollbook.session import build_session
+from tollbook.sources.account_ledger import account_history
+from tollbook.sources.files import read_text
 from tollbook.sources.inputs import open_inputs
 from tollbook.sources.releases import Release, publishing
 from tollbook.sources.scratch import temporary_scratch
+from tollbook.streaming.live_tables import current_tables
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -67,18 +72,35 @@ def _load(arguments: argparse.Namespace) -> None:
         raise DataError("the delivery was refused; see the table refused_records")
 
 
+def _sql(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments)
+    script, parameters = read_text(spark, arguments.file), dict(arguments.parameters)
+    with temporary_scratch(spark):
+        results = run_sql(spark, arguments.input, script, arguments.output, parameters)
+        for number, result in enumerate(results, start=1):
+            print(f"statement {number}")
+            result.show(arguments.rows, truncate=False)
+
+
+def _account(arguments: argparse.Namespace) -> None:
+    for rows in account_history(_session(arguments), arguments.input, arguments.account_id):
+        rows.show(arguments.rows, truncate=False)
+
+
 def _show(arguments: argparse.Namespace) -> None:
     release = Release(_session(arguments), arguments.output)
+    tables = ChainMap(current_tables(release), release)
     if arguments.table is None:
         contents = {
             "release": release.number,
             "tables": {table: release.folders(table) for table in release},
+            "live_tables": sorted(tables.keys() - release.keys()),
             "attachments": release.attachments,
             "notes": release.notes,
         }
         print(json.dumps(contents, indent=2))
-    elif arguments.table in release:
-        release[arguments.table].show(arguments.rows, truncate=False)
+    elif arguments.table in tables:
+        tables[arguments.table].show(arguments.rows, truncate=False)
     else:
         raise StorageError(f"{arguments.output} has no table {arguments.table}")
 
@@ -102,6 +124,18 @@ def _build_parser() -> argparse.ArgumentParser:
     load.add_argument("--output", required=True, help="folder to publish the book to")
     load.set_defaults(command=_load)
 
+    sql = commands.add_parser("sql", parents=[shared], help="run a SQL file on published tables")
+    sql.add_argument("file")
+    sql.add_argument("--input", required=True, help="folder whose tables the statements name")
+    sql.add_argument("--output", help="folder to publish each statement's result to")
+    _add_option(sql, "parameters", Mapping[str, str], None)
+    sql.set_defaults(command=_sql)
+
+    account = commands.add_parser("account", parents=[shared], help="show one merchant's history")
+    account.add_argument("account_id", type=int)
+    account.add_argument("--input", required=True, help="output of publish_account_ledger")
+    account.set_defaults(command=_account)
+
     show = commands.add_parser("show", parents=[shared], help="show what a folder has published")
     show.add_argument("output")
     show.add_argument("table", nargs="?")

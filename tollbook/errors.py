@@ -11,3 +11,11 @@ class DataError(TollbookError):
 
 class StorageError(TollbookError):
     """A folder cannot be used the way the job needs to."""
+
+
+class StatementError(TollbookError):
+    """A statement of a SQL script failed. Its `number` and its `line` both count from 1."""
+
+    def __init__(self, number: int, line: int, reason: object):
+        super().__init__(f"statement {number}, on line {line}, failed: {reason}")
+        self.number, self.line = number, line

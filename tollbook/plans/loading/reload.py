@@ -18,10 +18,11 @@ from tollbook.sources.partitions import write_book_table
 from tollbook.sources.releases import Draft, publishing
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, conform, read_table
+from tollbook.sources.views import register_views
 
 
 def reload_model_from_csv(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, *, no_views: bool = False
 ) -> DataFrame:
     """Check full CSV exports against every constraint, and publish the last flawless one.
 
@@ -29,6 +30,9 @@ def reload_model_from_csv(
     accepted, or a higher one is live already, the stored tables stay. Either way `load_report`,
     which is returned, and `refused_records` are published. The notes hold the `live_delivery` and
     each table's next free id.
+
+    Once they are published, the ten tables become the session's views of their names. A refused or
+    interrupted load leaves the views as they were, and so do a trial run and `no_views`.
     """
     records = read_table(spark, source, "csv_records")
     checked = derive(
@@ -44,6 +48,8 @@ def reload_model_from_csv(
         if live := report.where("is_live").collect():
             expected_rows = {row.table_name: row.records for row in live}
             _replace_tables(release, staged, live[0].delivery_no, expected_rows)
+    if live and output and not no_views:
+        register_views({table: release[table] for table in MODEL})
     return report
 
 
