@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tollbook.functions.columns import derive, named
 from tollbook.functions.dates import month_of
-from tollbook.functions.money import total
+from tollbook.functions.money import total, unrounded
 from tollbook.model.rules import VALID
 
 PROVIDER_MONTH = ["payment_system_id", "pricing_month"]
@@ -34,6 +34,11 @@ def tier_at(volume: str, bands: str = "bands") -> str:
                           AND ({volume} < band.max_monthly_volume) IS NOT FALSE), 0)"""
 
 
+def tier_cost(volume: str, bands: str = "bands") -> str:
+    """What the whole volume costs at the tier that it reaches, unrounded; null without a tier."""
+    return unrounded(f"{volume} * {tier_at(volume, bands)}.provider_cost_rate")
+
+
 def tier_above(volume: str, bands: str = "bands") -> str:
     """The first band that starts above the volume, as a struct; null if there is none."""
     return f"get(filter({bands}, band -> band.min_monthly_volume > {volume}), 0)"
