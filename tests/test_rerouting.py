@@ -1,14 +1,20 @@
 from collections import defaultdict
-from datetime import datetime, time, timedelta
+from datetime import date, datetime
 from decimal import Decimal
-from itertools import product
+from itertools import permutations, product
+from random import Random
 
 import pytest
 
 from tests.support.results import rows_of
 from tests.support.tables import read_rows
 from tests.support.worked_book import table
-from tollbook.plans.providers.rerouting import tier_aware_rerouting
+from tollbook.plans.providers.rerouting import Search, rerouting_gains, tier_aware_rerouting
+from tollbook.sources.releases import Release
+from tollbook.sources.tables import read_model
+
+ANYWHERE = Search(any_provider=True)
+CENT = Decimal("0.01")
 
 
 def cost_rate(tiers: list[dict], provider: int, volume: Decimal) -> Decimal | None:
@@ -22,7 +28,150 @@ def cost_rate(tiers: list[dict], provider: int, volume: Decimal) -> Decimal | No
     return min(fitting)[2] if fitting else None
 
 
-def test_a_small_market_reaches_the_best_of_all_assignments(spark, book):
+class PlainMarkets:
+    """The rules of rerouting in plain Python. A plan gives some flows of one market a provider."""
+
+    def __init__(self, folder: str):
+        def values(name: str) -> list[tuple]:
+            return [tuple(row.values()) for row in read_rows(folder, name)]
+
+        self.tiers = read_rows(folder, "payment_system_volume_tiers")
+        self.capacity = dict(values("provider_capacity"))
+        kinds = {row[0]: row[2] for row in values("payment_systems")}
+        active = [row[0] for row in values("payment_systems") if row[-1]]
+        listed = {row[1:3]: row[3] for row in values("tariff_payment_conditions")}
+        periods, times = defaultdict(list), defaultdict(list)
+        for _, *pair, start, end in values("account_providers"):
+            periods[*pair].append((start, end or datetime.max))
+
+        self.volumes, self.booked = defaultdict(int), defaultdict(int)
+        for row in read_rows(folder, "payments"):
+            if row["status"] == "succeeded" and not row["is_deleted"]:
+                month = row["created_at"].date().replace(day=1)
+                flow = (month, row["account_id"], row["tariff_id"], row["payment_system_id"])
+                self.volumes[flow] += row["amount"]
+                self.booked[month, flow[-1]] += row["amount"]
+                times[flow].append(row["created_at"])
+
+        self.cuts, self.markets = {}, defaultdict(list)
+        for flow, volume in self.volumes.items():
+            month, account, tariff, own = flow
+            self.cuts[flow] = {own: 0} | {
+                other: listed[tariff, own] - listed[tariff, other]
+                for other in active
+                if volume > 0
+                and kinds[other] == kinds.get(own)
+                and listed.get((tariff, other), 99) <= listed.get((tariff, own), -99)
+                and all(any(a <= at < b for a, b in periods[account, other]) for at in times[flow])
+            }
+            self.markets[month, kinds.get(own)].append(flow)
+
+    def gain(self, plan: dict) -> Decimal | None:
+        """What a plan gains; None if it is not allowed."""
+        shifts, gain = defaultdict(int), 0
+        for flow, provider in plan.items():
+            if provider != flow[-1]:
+                shifts[flow[0], provider] += self.volumes[flow]
+                shifts[flow[0], flow[-1]] -= self.volumes[flow]
+                gain -= self.volumes[flow] * self.cuts[flow][provider]
+        for (month, provider), shift in shifts.items():
+            before, limit = self.booked[month, provider], self.capacity.get(provider)
+            old, new = (cost_rate(self.tiers, provider, before + more) for more in (0, shift))
+            if None in (old, new) or (limit is not None and before + shift > max(before, limit)):
+                return None
+            gain += before * old - (before + shift) * new
+        return gain
+
+    def assert_sound(self, release: Release) -> dict[tuple, tuple[Decimal, Decimal]]:
+        """The plan keeps every promise. Returns each market's gain and its published bound."""
+        rows = release["routing_plan"].collect()
+        assert len(rows) == len(self.volumes) and {r[:4]: r.volume for r in rows} == self.volumes
+        routes, found = {row[:4]: row.new_payment_system_id for row in rows}, {}
+        assert all(provider in self.cuts[flow] for flow, provider in routes.items())
+        for report in release["rerouting_gains"].collect():
+            flows = [flow for flow in self.markets[report[:2]] if len(self.cuts[flow]) > 1]
+            plan = {flow: routes[flow] for flow in flows if routes[flow] != flow[-1]}
+            gain = self.gain(plan)
+            assert abs(gain - report.gain) <= CENT / 2 and report.moved_flows == len(plan)
+            for flow in flows:
+                others = (self.gain(plan | {flow: provider}) for provider in self.cuts[flow])
+                assert all((other or 0) <= gain + CENT for other in others)
+            for giver, taker in permutations({p for flow in flows for p in self.cuts[flow]}, 2):
+                queue = [flow for flow in flows if flow[-1] == giver and taker in self.cuts[flow]]
+                queue.sort(key=lambda flow: (-self.volumes[flow], self.cuts[flow][taker]))
+                fronts = (dict.fromkeys(queue[:k], taker) for k in range(len(queue) + 1))
+                assert all((self.gain(front) or 0) <= gain for front in fronts)
+            found[report[:2]] = gain, report.gain_bound
+        assert found.keys() == {market for market in self.markets if market[1] is not None}
+        return found
+
+
+def random_markets(seed: int, months: int, merchants: int) -> dict[str, list[dict]]:
+    """Three providers whose tiers and capacities lie within reach of the monthly traffic."""
+    random, providers, size = Random(seed), [1, 2, 3], 100 * merchants
+    return {
+        "payments": [
+            {
+                "created_at": date(2000 + month // 12, 1 + month % 12, 1),
+                "account_id": month * merchants + merchant,
+                "tariff_id": random.choice([1, 2]),
+                "payment_system_id": random.choice(providers),
+                "amount": random.randint(100, 20_000) * CENT,
+            }
+            for month, merchant in product(range(months), range(merchants))
+        ],
+        "payment_systems": [{}, {}, {}],
+        "payment_system_volume_tiers": [
+            {
+                "payment_system_id": provider,
+                "min_monthly_volume": size * tier // 5,
+                "max_monthly_volume": size * (tier + 1) // 5,
+                "provider_cost_rate": Decimal(200 - 12 * tier + random.randint(0, 14)) / 10_000,
+            }
+            for provider, tier in product(providers, range(4))
+        ],
+        "tariff_payment_conditions": [
+            {"tariff_id": tariff, "payment_system_id": provider}
+            | {"client_fee_rate": random.choice(["0.03", "0.03", "0.0295", "0.029"])}
+            for tariff, provider in product([1, 2], providers)
+        ],
+        "provider_capacity": [{"monthly_capacity": size * 13 // 20}, {"monthly_capacity": None}],
+        "account_providers": [
+            {"account_id": account, "payment_system_id": provider, "enabled_at": "2000-01-01"}
+            for account, provider in product(range(months * merchants), providers)
+            if random.random() < 0.8
+        ],
+    }
+
+
+def test_the_best_of_all_plans_lies_between_the_gain_and_its_bound(spark, book, output):
+    source = book(**random_markets(seed=1, months=60, merchants=8))
+    rerouting_gains(spark, source, output)
+    plain, gains, optima = PlainMarkets(source), 0, 0
+    for market, (gain, bound) in plain.assert_sound(Release(spark, output)).items():
+        flows = plain.markets[market]
+        plans = product(*(plain.cuts[flow] for flow in flows))
+        best = max(plain.gain(dict(zip(flows, plan))) or 0 for plan in plans)
+        assert gain <= best <= bound + CENT / 2
+        gains, optima = gains + gain, optima + best
+    assert optima > 0 and gains >= optima * Decimal("0.99")
+
+
+def test_a_market_placed_almost_wholly_in_lots_comes_close_to_its_bound(spark, book, output):
+    source = book(**random_markets(seed=2, months=2, merchants=1200))
+    tier_aware_rerouting(spark, source, output, search=Search(lone_flows=8))
+    results = PlainMarkets(source).assert_sound(Release(spark, output)).values()
+    assert all(0 < bound * Decimal("0.99") <= gain for gain, bound in results)
+
+
+def test_only_an_absent_table_of_enabled_providers_lifts_the_restriction(spark, book):
+    tables = random_markets(seed=1, months=5, merchants=8) | {"account_providers": []}
+    source, moved = book(**tables), "new_payment_system_id <> payment_system_id"
+    assert tier_aware_rerouting(spark, source).where(moved).isEmpty()
+    assert not tier_aware_rerouting(spark, read_model(spark, source)).where(moved).isEmpty()
+
+
+def test_a_small_market_reaches_the_best_of_all_assignments(spark, book, output):
     flows = [(1, 900), (2, 100), (2, 500), (3, 40)]
     bands = [
         (1, 0, 1000, "0.02"),
@@ -54,9 +203,14 @@ def test_a_small_market_reaches_the_best_of_all_assignments(spark, book):
             loads[provider] += amount
         return sum(load * cost_rate(tiers, provider, load) for provider, load in loads.items())
 
-    rerouted = tier_aware_rerouting(spark, source)
-    plan = rows_of(rerouted, "account_id", "to_payment_system_id")
+    rerouted = tier_aware_rerouting(spark, source, output, search=ANYWHERE)
+    plan = rows_of(rerouted, "account_id", "new_payment_system_id")
     assert tuple(provider for _, provider in plan) == min(product([1, 2, 3], repeat=4), key=cost)
+    months = Release(spark, output)["rerouted_months"].where("payment_system_id <= 2")
+    assert [row[2:] for row in rows_of(months)] == [
+        (1, 900, 1, 18, 0, 1, 0),
+        (2, 600, 4, 6, 1540, 4, Decimal("15.4")),
+    ]
 
 
 def test_one_small_merchant_among_hundreds_tops_up_a_tier(strained_spark, book):
@@ -79,11 +233,12 @@ def test_one_small_merchant_among_hundreds_tops_up_a_tier(strained_spark, book):
         payment_system_volume_tiers=bands,
         tariff_payment_conditions=[{"payment_system_id": provider} for provider in (1, 2)],
     )
-    moved = tier_aware_rerouting(strained_spark, source).where("moved_in_step IS NOT NULL")
-    assert rows_of(moved, "volume", "to_payment_system_id") == [(40, 1)]
+    plan = tier_aware_rerouting(strained_spark, source, search=Search(True, lone_flows=5))
+    moved = plan.where("new_payment_system_id <> payment_system_id")
+    assert rows_of(moved, "volume", "new_payment_system_id") == [(40, 1)]
 
 
-def test_the_search_takes_as_many_steps_as_there_are_gains(spark, book):
+def test_the_search_makes_as_many_moves_as_there_are_gains(spark, book):
     providers = [{"payment_system_id": provider} for provider in range(1, 15)]
     dearer = [provider | {"provider_cost_rate": "0.1"} for provider in providers[1:]]
     source = book(
@@ -92,56 +247,15 @@ def test_the_search_takes_as_many_steps_as_there_are_gains(spark, book):
         payment_system_volume_tiers=[{}, *dearer],
         tariff_payment_conditions=providers,
     )
-    plan = rows_of(tier_aware_rerouting(spark, source), "to_payment_system_id", "moved_in_step")
-    assert plan == [(1, step) for step in [*range(1, 14), None]]
-
-
-@pytest.mark.parametrize("data", ["sample", "awkward"])
-def test_the_plan_is_allowed_complete_and_raises_margin(spark, request, data):
-    folder = request.getfixturevalue(data)
-    plan = tier_aware_rerouting(spark, folder).collect()
-    tiers = read_rows(folder, "payment_system_volume_tiers")
-    providers = {row["payment_system_id"]: row for row in read_rows(folder, "payment_systems")}
-    listed = {
-        (row["tariff_id"], row["payment_system_id"]): row["client_fee_rate"]
-        for row in read_rows(folder, "tariff_payment_conditions")
-    }
+    plan = tier_aware_rerouting(spark, source, search=ANYWHERE)
+    assert rows_of(plan, "new_payment_system_id") == 14 * [(1,)]
+
 
-    capacity = dict(row.values() for row in read_rows(folder, "provider_capacity"))
-    periods = defaultdict(list)
-    for _, *pair, start, end in (row.values() for row in read_rows(folder, "account_providers")):
-        periods[*pair].append((start, end or datetime.max))
-
-    volumes, fees = defaultdict(int), defaultdict(int)
-    for row in read_rows(folder, "payments"):
-        if row["status"] == "succeeded" and not row["is_deleted"]:
-            month = row["created_at"].date().replace(day=1)
-            flow = (month, row["account_id"], row["tariff_id"], row["payment_system_id"])
-            volumes[flow] += row["amount"]
-            fees[flow] += row["client_fee_amount"]
-    assert len(plan) == len(volumes) and {row[:4]: row.volume for row in plan} == volumes
-
-    loads, gains = defaultdict(int), defaultdict(list)
-    for row in plan:
-        loads[row.pricing_month, row.to_payment_system_id] += row.volume
-    cent = Decimal("0.01")
-    for row in plan:
-        old, new = row.from_payment_system_id, row.to_payment_system_id
-        saving = 0
-        if old != new:
-            assert providers[new]["is_active"] and row.account_id is not None
-            assert providers[new]["provider_type"] == providers[old]["provider_type"]
-            first = datetime.combine(row.pricing_month, time())
-            following = (first + timedelta(31)).replace(day=1)
-            assert any(a <= first and following <= b for a, b in periods[row.account_id, new])
-            assert capacity.get(new) is None or loads[row.pricing_month, new] <= capacity[new]
-            saving = row.volume * max(0, listed[row.tariff_id, old] - listed[row.tariff_id, new])
-        assert abs(row.merchant_saving - saving) <= cent / 2
-        rate = cost_rate(tiers, new, loads[row.pricing_month, new])
-        if rate is not None and new in providers:
-            assert abs(fees[row[:4]] - saving - row.volume * rate - row.margin_after) <= cent / 2
-        gains[row.pricing_month].append(row.margin_after - row.margin_before)
-
-    # Each row's margin is rounded on its own, which can cost a month up to a cent per row.
-    assert all(sum(month) >= -cent * len(month) for month in gains.values())
-    assert sum(map(sum, gains.values())) > 0
+@pytest.mark.parametrize(("data", "session"), [("sample", "spark"), ("awkward", "strained_spark")])
+def test_the_plan_is_allowed_complete_and_raises_margin(request, output, data, session):
+    folder, spark = map(request.getfixturevalue, (data, session))
+    tier_aware_rerouting(spark, folder, output)
+    results = PlainMarkets(folder).assert_sound(Release(spark, output)).values()
+    assert all(0 <= gain <= bound + CENT / 2 for gain, bound in results)
+    # No flow of the awkward book has an allowed move that gains.
+    assert (sum(gain for gain, _ in results) > 0) == (data == "sample")

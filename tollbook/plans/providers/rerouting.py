@@ -1,255 +1,326 @@
 """Reassigning merchants' monthly traffic among providers to raise the platform's margin.
 
-Moving traffic changes two providers' volumes, and with them the cost of all their other traffic,
-so the search goes step by step and prices every move at the tiers it leads to. Traffic moves only
-to an active provider of the same type that lists a rate for the merchant's tariff, and the merchant
-pays the lower of the two listed rates, so no merchant is worse off.
-
-A month's providers of one type form a market that no other affects. What moves is a flow: one
-merchant's traffic of one month, provider and tariff.
+What moves is a flow: one merchant's traffic of one month, provider and tariff. A month's providers
+of one type form a market that no other affects. A move changes two providers' volumes, and with
+them the cost of all their other traffic.
+
+1. One sort finds each market's best plan of the kind "the k largest flows go from here to there".
+2. Flows are added up into lots, whose number depends on the rate cards and hardly on the ledger.
+   Each market's lots are assigned with the help of a Lagrangian relaxation; see `market`.
+3. One pass tries every flow at every other provider. Where any would still gain, the most promising
+   flows become lots of their own, and those markets go back to step 2.
 """
 
+from dataclasses import dataclass
+from decimal import Decimal
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tollbook import settings
 from tollbook.functions.columns import derive, named, union_all
-from tollbook.functions.dates import month_of
-from tollbook.functions.money import total, total_or_zero, unrounded
+from tollbook.functions.money import percent, total, total_or_zero, unrounded
 from tollbook.model.rules import VALID
+from tollbook.operators.enablement import (
+    active_provider_ids,
+    providers_where,
+    with_enabled_providers,
+)
 from tollbook.operators.sequences import Sequences, running_sum
 from tollbook.operators.skew import lookup_join
 from tollbook.operators.tiers import (
     PROVIDER_MONTH,
-    assign_tiers,
     provider_bands,
     tier_at,
+    tier_cost,
     with_pricing_month,
 )
 from tollbook.plans.pricing.steps import listed_rates
-from tollbook.sources.releases import publishing
+from tollbook.plans.providers.market import Market, cost_steps
+from tollbook.sources.account_ledger import payments_by_account
+from tollbook.sources.releases import Release, publishing
 from tollbook.sources.scratch import materialize
+from tollbook.sources.shipping import ship_package
 from tollbook.sources.tables import Source, has_table, read_table, read_tables
 
 _MARKET = ["pricing_month", "provider_type"]
-_FLOW = ["pricing_month", "account_id", "payment_system_id", "tariff_id"]
-_TURN = f"struct(fee_loss, volume, {', '.join(_FLOW)})"
+_FLOW = ["pricing_month", "account_id", "tariff_id", "payment_system_id"]
+_LARGEST_FIRST = "struct(-volume AS size, cut, account_id, tariff_id)"
+_MOST_PROMISING_LAST = f"struct(gain, volume, {', '.join(_FLOW)})"
+_CENTS, _MILLIONTHS = 100, 1_000_000
+
+
+@dataclass(frozen=True)
+class Search:
+    """Whether flows may go to providers that are not enabled, and how finely they are placed.
+
+    In one round, `lone_flows` of a market are placed one by one and all others in lots. More of
+    them can find a somewhat better plan in fewer rounds; any number keeps the plan's promises.
+    """
+
+    any_provider: bool = False
+    lone_flows: int = 1000
+
+    def __post_init__(self):
+        if self.lone_flows < 1:
+            raise ValueError("at least one flow of a market must be placed on its own")
 
 
 def tier_aware_rerouting(
-    spark: SparkSession, source: Source, output: str | None = None, *, any_provider: bool = False
+    spark: SparkSession, source: Source, output: str | None = None, *, search: Search = Search()
 ) -> DataFrame:
     """A provider for each merchant's monthly traffic that raises margin as tier rates shift.
 
-    Publishes `routing_plan`, with one row per flow, so all valid volume is accounted for. Margins
-    are client fees less cost at the tier reached, or the booked cost if there is no tier. The
-    search ends when no move gains a cent.
+    A positive flow may move, whole, to an active provider of the same type whose listed rate is no
+    higher. Both need a tier before and after, and no volume ends above both its booked value and
+    the `provider_capacity`. The gain is the fall in cost less the fees given up. In the final plan,
+    moving any one flow gains no more than a cent.
 
-    If the book records them, no move takes a provider beyond its `provider_capacity`, and none goes
-    to a provider that `account_providers` does not enable all month, unless `any_provider` is set.
+    `account_providers` must enable the new provider at each of the flow's payments. Only a source
+    without that table, or `any_provider`, lifts this; an empty table enables nothing.
+
+    Returns `routing_plan`, with one row per flow. It is published with `rerouted_months`, each
+    provider-month before and after, and `rerouting_gains`.
     """
-    payments, providers, tiers, conditions = read_tables(
-        spark,
-        source,
-        "payments",
-        "payment_systems",
-        "payment_system_volume_tiers",
-        "tariff_payment_conditions",
-    )
-    capacity = _if_recorded(spark, source, "provider_capacity")
-    enabled = None if any_provider else _if_recorded(spark, source, "account_providers")
-    with publishing(spark, output) as release:
-        flows = materialize(_merchant_flows(payments), "flows")
-        movable = materialize(_movable_flows(flows, providers, conditions, enabled), "movable")
-        markets = materialize(_markets(flows, providers, tiers, capacity), "markets")
-        routed = flows.join(_search(movable, markets), _FLOW, "left")
-        routed = derive(routed, carrier="coalesce(carrier, payment_system_id)")
-        return release.write("routing_plan", _price_plan(materialize(routed, "routed"), tiers))
+    return _reroute(spark, source, output, search)["routing_plan"]
 
 
-def _if_recorded(spark: SparkSession, source: Source, table: str) -> DataFrame | None:
-    rows = read_table(spark, source, table) if has_table(spark, source, table) else None
-    return None if rows is None or rows.isEmpty() else rows
+def rerouting_gains(
+    spark: SparkSession, source: Source, output: str | None = None, *, search: Search = Search()
+) -> DataFrame:
+    """What rerouting gains in each month and provider type, and the most that any plan could.
 
+    The bound holds even if flows could be split, so part of the gap may be out of any plan's reach.
+    """
+    return _reroute(spark, source, output, search)["rerouting_gains"]
 
-def _merchant_flows(payments: DataFrame) -> DataFrame:
-    totals = named(
-        volume=total("sum(amount)"),
-        fees=total("sum(client_fee_amount)"),
-        booked_cost=total("sum(payment_system_fee_amount)"),
+
+def _reroute(spark: SparkSession, source: Source, output: str | None, search: Search) -> Release:
+    with publishing(spark, output) as release:
+        flows = materialize(_merchant_flows(spark, source, search.any_provider), "flows")
+        booked = materialize(_provider_months(flows, source), "booked")
+        markets = _markets(booked, "monthly_volume")
+        movable = materialize(_movable_flows(flows, markets, source), "movable")
+        routed, gaps = _search(_with_best_bulk_moves(movable, markets), booked, search.lone_flows)
+
+        moved = routed.where("carrier <> payment_system_id")
+        plan = flows.join(moved.select(*_FLOW, "carrier"), _FLOW, "left")
+        final = named(new_payment_system_id="coalesce(carrier, payment_system_id)")
+        release.write("routing_plan", plan.select(*_FLOW, "volume", *final))
+        months = release.write("rerouted_months", _before_and_after(_after_moves(booked, moved)))
+        release.write("rerouting_gains", _gains(months, moved, gaps))
+    return release
+
+
+def _merchant_flows(spark: SparkSession, source: Source, any_provider: bool) -> DataFrame:
+    """Every flow's `volume`, and the providers that are `enabled` for all of its payments."""
+    payments = payments_by_account(spark, source).where(VALID)
+    provider_ids = active_provider_ids(read_table(spark, source, "payment_systems"))
+    is_enabled = "account_id IS NOT NULL"
+    if has_table(spark, source, "account_providers") and not any_provider:
+        periods = read_table(spark, source, "account_providers")
+        payments = with_enabled_providers(payments, periods, provider_ids)
+        is_enabled = "bool_and(array_contains(enabled, {id}) IS TRUE)"
+    totals = named(volume=total("sum(amount)"), enabled=providers_where(is_enabled, provider_ids))
+    return with_pricing_month(payments).groupBy(*_FLOW).agg(*totals)
+
+
+def _provider_months(flows: DataFrame, source: Source) -> DataFrame:
+    """Every provider of every market with traffic: its `monthly_volume`, `bands` and `ceiling`."""
+    spark = flows.sparkSession
+    providers, tiers = read_tables(spark, source, "payment_systems", "payment_system_volume_tiers")
+    terms = providers.join(provider_bands(tiers), "payment_system_id", "left")
+    if has_table(spark, source, "provider_capacity"):
+        capacity = read_table(spark, source, "provider_capacity")
+        terms = terms.join(capacity, "payment_system_id", "left")
+    else:
+        terms = derive(terms, monthly_capacity=total("NULL"))
+    loads = flows.groupBy(*PROVIDER_MONTH).agg(*named(load="sum(volume)"))
+    markets = loads.join(providers, "payment_system_id").select(*_MARKET).distinct()
+    months = markets.join(terms, "provider_type").join(loads, PROVIDER_MONTH, "left")
+    volume = total_or_zero("load")
+    ceiling = total(f"IF(monthly_capacity < {volume}, {volume}, monthly_capacity)")
+    return months.select(
+        *_MARKET, "payment_system_id", "bands", *named(monthly_volume=volume, ceiling=ceiling)
     )
-    return with_pricing_month(payments.where(VALID)).groupBy(*_FLOW).agg(*totals)
 
 
-def _movable_flows(
-    flows: DataFrame, providers: DataFrame, conditions: DataFrame, enabled: DataFrame | None
-) -> DataFrame:
-    """The flows that have a choice, with their booked provider as the `carrier`.
+def _markets(months: DataFrame, load: str) -> DataFrame:
+    """One row per market, with the `providers` that may give and take: those that had a tier."""
+    entry = f"struct(payment_system_id, struct({load} AS load, ceiling, bands))"
+    tiered = months.where(f"{tier_at('monthly_volume')} IS NOT NULL").groupBy(*_MARKET)
+    by_id = named(providers=f"map_from_entries(collect_list({entry}))")
+    return materialize(tiered.agg(*by_id), "markets")
 
-    `discounts` holds what a flow would pay less at each provider that may carry it.
-    """
-    rates = listed_rates(conditions).join(providers, "payment_system_id")
-    offers = "collect_list((payment_system_id AS provider, listed_rate, is_active))"
-    discounts = """map_from_entries(transform(
-        filter(offers, offer -> offer.is_active OR offer.provider = payment_system_id),
-        offer -> (offer.provider, listed_rate - least(listed_rate, offer.listed_rate))
-    ))"""
-    booked_terms = ["payment_system_id", "tariff_id"]
-    choices = derive(rates, offers=f"{offers} OVER (PARTITION BY tariff_id, provider_type)").select(
-        *booked_terms, "provider_type", *named(discounts=discounts)
-    )
-    flows = flows.where("account_id IS NOT NULL AND volume > 0").select(*_FLOW, "volume")
-    movable = lookup_join(flows, choices, booked_terms, spread_by="account_id")
-    if enabled is not None:
-        is_allowed = "provider = payment_system_id OR array_contains(enabled, provider)"
-        movable = derive(
-            movable.join(_enabled_all_month(flows, enabled), ["account_id", "pricing_month"]),
-            discounts=f"map_filter(discounts, (provider, _) -> {is_allowed})",
-        ).drop("enabled")
-    movable = movable.where("size(discounts) > 1")
-    return derive(movable, carrier="payment_system_id", moved_in_step="INT(NULL)")
-
-
-def _enabled_all_month(flows: DataFrame, enabled: DataFrame) -> DataFrame:
-    """For each merchant and month, the providers that one period has `enabled` throughout."""
-    month_before = month_of("enabled_at - INTERVAL 1 MICROSECOND")
-    # At most one period per merchant, provider and month is left, however many were entered.
-    periods = enabled.groupBy("account_id", "payment_system_id", *named(after=month_before)).agg(
-        *named(till="IF(count(disabled_at) = count(*), max(disabled_at), NULL)")
+
+def _movable_flows(flows: DataFrame, markets: DataFrame, source: Source) -> DataFrame:
+    """The flows that have a choice. `cuts` has the fall in rate at each provider open to one."""
+    providers, conditions = read_tables(
+        flows.sparkSession, source, "payment_systems", "tariff_payment_conditions"
     )
+    all_rates = "map_from_entries(collect_list((payment_system_id, listed_rate)) {})".format
+    cards = derive(
+        listed_rates(conditions).join(providers, "payment_system_id"),
+        rates=all_rates("OVER (PARTITION BY tariff_id, provider_type)"),
+    ).select("payment_system_id", "tariff_id", "provider_type", "listed_rate", "rates")
+    rated = lookup_join(flows, cards, ["payment_system_id", "tariff_id"], spread_by="account_id")
+    is_open = """(key, rate) -> providers[key] IS NOT NULL AND rate <= listed_rate
+                 AND (key = payment_system_id OR array_contains(enabled, key))"""
+    cuts = f"transform_values(map_filter(rates, {is_open}), (_, rate) -> listed_rate - rate)"
     return (
-        flows.select("account_id", "pricing_month")
-        .distinct()
-        .join(periods, "account_id")
-        .where("after < pricing_month AND (add_months(pricing_month, 1) <= till) IS NOT FALSE")
-        .groupBy("account_id", "pricing_month")
-        .agg(*named(enabled="collect_set(payment_system_id)"))
+        _in_market(rated.where("volume > 0"), markets)
+        .select(*_FLOW, "provider_type", "volume", *named(carrier="payment_system_id", cuts=cuts))
+        .where("size(cuts) > 1 AND cuts[carrier] IS NOT NULL")
     )
 
 
-def _markets(
-    flows: DataFrame, providers: DataFrame, tiers: DataFrame, capacity: DataFrame | None
-) -> DataFrame:
-    """One row per market, with the `loads`, tier `bands` and `capacities` of its providers."""
-
-    def by_provider(value: str) -> str:
-        return f"map_from_entries(collect_list(struct(payment_system_id, {value})))"
-
-    if capacity is None:
-        capacity = providers.select("payment_system_id", *named(monthly_capacity=total("NULL")))
-    terms = (
-        providers.join(provider_bands(tiers), "payment_system_id", "left")
-        .join(capacity, "payment_system_id", "left")
-        .groupBy("provider_type")
-        .agg(*named(bands=by_provider("bands"), capacities=by_provider("monthly_capacity")))
-    )
-    booked = _loads(flows, "payment_system_id").join(providers, "payment_system_id")
-    markets = booked.groupBy(*_MARKET).agg(*named(loads=by_provider("monthly_volume")))
-    with_idle = f"transform_values(bands, (provider, _) -> {total_or_zero('loads[provider]')})"
-    return derive(markets.join(terms, "provider_type"), loads=with_idle)
-
-
-def _loads(flows: DataFrame, provider: str) -> DataFrame:
-    months = flows.groupBy(*named(payment_system_id=provider), "pricing_month")
-    return months.agg(*named(monthly_volume=total("sum(volume)")))
-
-
-def _search(flows: DataFrame, markets: DataFrame) -> DataFrame:
-    """Make the best move of each market until none has one; the flows that end up elsewhere."""
-    settled = []
-    for step in count(1):
-        markets = materialize(markets.join(_best_moves(flows, markets), _MARKET), "markets")
-        if markets.isEmpty():
-            break
-        moves = markets.select(*_MARKET, "best")
-        flows = lookup_join(flows, moves, _MARKET, "left", spread_by="account_id")
-        flows = materialize(_make_moves(flows, step), "movable")
-        settled.append(flows.where("best IS NULL"))
-        flows = flows.where("best IS NOT NULL").drop("best")
-        sign = "CASE provider WHEN best.taker THEN 1Y WHEN best.carrier THEN -1Y ELSE 0Y END"
-        load = total(f"load + {sign} * best.shifted")
-        markets = derive(markets, loads=f"transform_values(loads, (provider, load) -> {load})")
-        markets = markets.drop("best")
-    moved = union_all([*settled, flows]).where("carrier <> payment_system_id")
-    return moved.selectExpr(*_FLOW, "carrier", "moved_in_step", "discounts[carrier] AS discount")
-
-
-def _best_moves(flows: DataFrame, markets: DataFrame) -> DataFrame:
-    """The move that gains most in each market where one gains at least a cent.
-
-    For each giver and taker the giver's flows queue up, those that lose least in fees first, then
-    the small ones. A move takes the front of a queue, of any length, or any one flow `alone`.
-    """
-    options = derive(
-        flows.selectExpr("*", "explode(discounts) AS (taker, discount)").where("taker <> carrier"),
-        fee_loss="discount - discounts[carrier]",
-    )
-    options = derive(options, turn=_TURN, lost=unrounded("volume * fee_loss")).drop("discounts")
-    front = total("volume + volume_ahead") + ", " + unrounded("lost + " + unrounded("lost_ahead"))
-    both_moves = f"stack(2, true, volume, lost, false, {front}) AS (alone, shifted, fees_lost)"
-    moves = (
-        Sequences.of(options, ["pricing_month", "carrier", "taker"], ["turn"])
-        .preceding(volume_ahead=running_sum("volume"), lost_ahead=running_sum("lost"))
-        .rows()
-        .selectExpr("*", both_moves)
-    )
-    giver_cost, taker_cost = _cost_change("carrier", "-shifted"), _cost_change("taker", "shifted")
-    priced = derive(
-        lookup_join(moves, markets, _MARKET, spread_by="account_id"),
-        loss=f"fees_lost + {giver_cost} + {taker_cost}",
-    )
-    return (
-        priced.where("loss <= -0.01 AND (loads[taker] + shifted <= capacities[taker]) IS NOT FALSE")
-        .groupBy(*_MARKET)
-        .agg(*named(best="min(struct(loss, shifted, carrier, taker, turn, alone))"))
-    )
+def _in_market(flows: DataFrame, by_market: DataFrame, how: str = "inner") -> DataFrame:
+    return lookup_join(flows, by_market, _MARKET, how, spread_by="account_id")
 
 
-def _make_moves(flows: DataFrame, step: int) -> DataFrame:
-    queued = derive(flows, fee_loss="discounts[best.taker] - discounts[carrier]")
-    is_in_move = f"IF(best.alone, {_TURN} = best.turn, {_TURN} <= best.turn)"
-    goes = f"carrier = best.carrier AND fee_loss IS NOT NULL AND {is_in_move}"
-    return derive(
-        queued,
-        carrier=f"IF({goes}, best.taker, carrier)",
-        moved_in_step=f"IF({goes}, {step}, moved_in_step)",
-    ).drop("fee_loss")
-
-
-def _cost_change(provider: str, shift: str) -> str:
-    """What a provider charges more when its load shifts; null if either load has no tier."""
-
-    def cost(volume: str) -> str:
-        rate = f"{tier_at(volume, f'bands[{provider}]')}.provider_cost_rate"
-        return unrounded(f"IF({volume} = 0, 0, {volume} * {rate})")
-
-    load = f"loads[{provider}]"
-    return f"({cost(total(f'{load} + {shift}'))} - {cost(load)})"
-
-
-def _price_plan(routed: DataFrame, tiers: DataFrame) -> DataFrame:
-    priced = routed
-    for provider, rate in {"payment_system_id": "rate_before", "carrier": "rate_after"}.items():
-        rates = assign_tiers(_loads(routed, provider), tiers)
-        rates = rates.select(*PROVIDER_MONTH, "tier.provider_cost_rate")
-        rates = materialize(rates.toDF(provider, "pricing_month", rate), "rates")
-        month = [provider, "pricing_month"]
-        priced = lookup_join(priced, rates, month, "left", spread_by="account_id")
-
-    saving = unrounded("volume * coalesce(discount, 0)")
-    return priced.selectExpr(
-        "pricing_month",
-        "account_id",
-        "tariff_id",
-        "payment_system_id AS from_payment_system_id",
-        "carrier AS to_payment_system_id",
-        "moved_in_step",
-        "volume",
-        f"{total(saving)} AS merchant_saving",
-        f"{_margin('fees', 'rate_before')} AS margin_before",
-        f"{_margin(f'fees - {saving}', 'rate_after')} AS margin_after",
-    )
+def _gain_of_move(taker: str, shifted: str, fees_lost: str) -> str:
+    """What shifting volume from the `carrier` to a taker gains; null if that is not allowed."""
+
+    def fall_in_cost(provider: str, change: str) -> str:
+        load, bands = f"providers[{provider}].load", f"providers[{provider}].bands"
+        return f"({tier_cost(load, bands)} - {tier_cost(total(f'{load} {change}'), bands)})"
 
+    saved = f"{fall_in_cost('carrier', f'- {shifted}')} + {fall_in_cost(taker, f'+ {shifted}')}"
+    overflows = f"providers[{taker}].load + {shifted} > providers[{taker}].ceiling"
+    gain = unrounded(f"{saved} - {unrounded(fees_lost)}")
+    return f"IF({taker} = carrier OR {overflows}, NULL, {gain})"
 
-def _margin(fees: str, cost_rate: str) -> str:
-    return total(f"{fees} - coalesce(volume * {cost_rate}, booked_cost)")
+
+def _with_best_bulk_moves(flows: DataFrame, markets: DataFrame) -> DataFrame:
+    """In each market, move the k largest flows from one provider to one other, if that gains."""
+    options = flows.selectExpr("*", "explode(cuts) AS (taker, cut)").where("taker <> carrier")
+    options = derive(options.drop("cuts"), turn=_LARGEST_FIRST, lost=unrounded("volume * cut"))
+    queues = Sequences.of(options, ["pricing_month", "carrier", "taker"], ["turn"])
+    fronts = queues.preceding(ahead=running_sum("volume"), lost_ahead=running_sum("lost")).rows()
+    gain = _gain_of_move("taker", total("volume + ahead"), f"lost + {unrounded('lost_ahead')}")
+    gainful = derive(_in_market(fronts, markets), gain=gain).where("gain > 0").groupBy(*_MARKET)
+    best = materialize(gainful.agg(*named(best="max((gain, carrier, taker, turn))")), "bulk-moves")
+    goes = f"carrier = best.carrier AND cut IS NOT NULL AND {_LARGEST_FIRST} <= best.turn"
+    offered = derive(_in_market(flows, best, "left"), cut="cuts[best.taker]")
+    return derive(offered, carrier=f"IF({goes}, best.taker, carrier)").drop("best", "cut")
+
+
+def _search(flows: DataFrame, booked: DataFrame, lone_flows: int) -> tuple[DataFrame, DataFrame]:
+    """The flows with their final `carrier`, and rows of the most that their markets could add."""
+    flows, settled, gaps = materialize(derive(flows, gain="0"), "routed"), [], []
+    for round_no in count():
+        bundled = _with_lots(flows, lone_flows, round_no)
+        lots = materialize(_assign_lots(bundled, booked), "lots")
+        gaps.append(lots.select(*_MARKET, "gap"))
+        moves, markets = lots.select("lot", "carrier"), _markets(_after_moves(booked, lots), "load")
+        moved = lookup_join(bundled.drop("carrier"), moves, ["lot"], spread_by="account_id")
+
+        gain = _gain_of_move("taker", "volume", "volume * (cuts[taker] - cuts[carrier])")
+        best = f"greatest(array_max(transform(map_keys(cuts), taker -> {gain})), 0)"
+        flows = derive(_in_market(moved, markets), gain=best).drop("lot", "providers")
+        flows = materialize(flows, "routed")
+        unsettled = flows.where("gain > 0.01").select(*_MARKET).distinct()
+        if unsettled.isEmpty():
+            return union_all([*settled, flows]), union_all(gaps)
+        settled.append(_in_market(flows, unsettled, "left_anti"))
+        flows = _in_market(flows, unsettled, "left_semi")
+
+
+def _with_lots(flows: DataFrame, lone_flows: int, round_no: int) -> DataFrame:
+    """Name each flow's `lot`. A market's most promising flows are alone in theirs.
+
+    The others are dealt, with those of the same choices, into lots of a half, a quarter, an eighth
+    and so on of them, which can add up to nearly any share.
+    """
+    place = f"row_number() OVER (PARTITION BY {', '.join(_MARKET)} ORDER BY promise DESC)"
+    ranked = derive(flows.select(*_MARKET, *named(promise=_MOST_PROMISING_LAST)), place=place)
+    chosen = ranked.where(f"place <= {lone_flows}").groupBy(*_MARKET)
+    bars = materialize(chosen.agg(*named(bar="min(promise)")), "bars")
+    share = f"length(bin(xxhash64({round_no}, account_id)))"
+    part = f"IF({_MOST_PROMISING_LAST} >= bar, 'account ' || account_id, 'share ' || {share})"
+    choices = "array_join(sort_array(map_keys(cuts)), ',')"
+    lot = f"concat_ws(' ', pricing_month, payment_system_id, tariff_id, carrier, {choices}, {part})"
+    return derive(_in_market(flows, bars), lot=lot).drop("bar")
+
+
+def _assign_lots(flows: DataFrame, booked: DataFrame) -> DataFrame:
+    """Every lot with its new `carrier`, and the `gap` between its market's plan and the bound."""
+    ship_package(flows.sparkSession)
+    lots = flows.groupBy(*_MARKET, "lot", "payment_system_id", "carrier")
+    lots = lots.agg(*named(volume=total("sum(volume)"), cuts="first(cuts)"))
+    tasks = settings.shuffle_partitions(flows.sparkSession)
+    by_market = (rows.repartition(tasks, *_MARKET).groupBy(*_MARKET) for rows in (lots, booked))
+    schema = derive(lots.drop("cuts"), gap="0D").schema
+    return next(by_market).cogroup(next(by_market)).applyInArrow(_solve_market, schema)
+
+
+def _solve_market(lots: pa.Table, booked: pa.Table) -> pa.Table:
+    lots = lots.sort_by("lot")
+    carriers, gap = lots["carrier"], 0.0
+    if len(lots):
+        ids, market = _as_market(lots.to_pylist(), booked.to_pylist())
+        plan, gap = market.solve(*map(ids.searchsorted, (carriers, lots["payment_system_id"])))
+        carriers = ids[plan]
+    decided = {"carrier": carriers, "gap": np.full(len(lots), gap / _CENTS / _MILLIONTHS)}
+    return pa.table({name: lots[name] for name in lots.column_names if name != "cuts"} | decided)
+
+
+def _as_market(lots: list[dict], booked: list[dict]) -> tuple[np.ndarray, Market]:
+    """The ascending ids of the providers that the lots can use, and the market in whole numbers."""
+
+    def whole(value: Decimal | None, unit: int = _CENTS) -> int | None:
+        return None if value is None else int(value * unit)
+
+    choices = [dict(lot["cuts"]) for lot in lots]
+    ids = sorted(set().union(*choices))
+    volumes = np.array([whole(lot["volume"]) for lot in lots], object)
+    origins = np.array([lot["payment_system_id"] for lot in lots])
+    allowed = np.array([[key in cuts for key in ids] for cuts in choices])
+    cuts = np.array([[whole(cuts.get(key, 0), _MILLIONTHS) for key in ids] for cuts in choices])
+
+    providers, fixed, steps = {row["payment_system_id"]: row for row in booked}, [], []
+    for key, can_come in zip(ids, allowed.T):
+        least = whole(providers[key]["monthly_volume"]) - sum(volumes[origins == key])
+        most = min({least + sum(volumes[can_come]), whole(providers[key]["ceiling"])} - {None})
+        bands = [
+            (whole(low), whole(high), whole(rate, _MILLIONTHS))
+            for low, _, high, _, rate in map(dict.values, providers[key]["bands"])
+        ]
+        fixed.append(least)
+        steps.append(cost_steps(bands, least, most))
+    return np.array(ids), Market(volumes, allowed, cuts, np.array(fixed, object), steps)
+
+
+def _after_moves(booked: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Add each provider-month's `load` once the given traffic has gone to its `carrier`."""
+    ends = "stack(2, carrier, volume, payment_system_id, -volume) AS (payment_system_id, shift)"
+    shifts = traffic.selectExpr("pricing_month", ends).groupBy(*PROVIDER_MONTH)
+    shifted = booked.join(shifts.agg(*named(shift="sum(shift)")), PROVIDER_MONTH, "left")
+    return derive(shifted, load=total(f"monthly_volume + {total_or_zero('shift')}"))
+
+
+def _before_and_after(months: DataFrame) -> DataFrame:
+    figures = {}
+    for when, volume in {"before": "monthly_volume", "after": "load"}.items():
+        figures[f"volume_{when}"] = volume
+        figures[f"volume_tier_id_{when}"] = f"{tier_at(volume)}.volume_tier_id"
+        figures[f"cost_{when}"] = tier_cost(volume)
+    return months.select(*_MARKET, "payment_system_id", *named(**figures))
+
+
+def _gains(months: DataFrame, moved: DataFrame, gaps: DataFrame) -> DataFrame:
+    """A later plan is never dearer, so the smallest gap of any round holds for the last one."""
+    saved = unrounded(f"coalesce(sum({unrounded('cost_before - cost_after')}), 0)")
+    given_up = unrounded(f"coalesce(sum({unrounded('volume * cuts[carrier]')}), 0)")
+    figures = named(
+        moved_flows="count(carrier)",
+        moved_volume=total_or_zero("sum(volume)"),
+        cost_saved=total(saved),
+        fees_given_up=total(given_up),
+        gain=total(f"{saved} - {given_up}"),
+        gain_bound=total(f"{saved} - {given_up} + {unrounded('coalesce(min(gap), 0)')}"),
+    )
+    markets = union_all([months, moved, gaps]).groupBy(*_MARKET).agg(*figures)
+    return derive(markets, gap_pct=f"coalesce({percent('gain_bound - gain', 'gain_bound')}, 0)")
