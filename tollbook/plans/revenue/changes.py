@@ -1,5 +1,7 @@
 """Explaining transaction revenue from one month to the next. A gap in the months is not bridged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.columns import derive, named
@@ -59,14 +61,24 @@ def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
 
     The volume effect is the added volume at last month's margin; the margin effect is the rest.
     """
-    months = summarize_ledger(spark, source, ["payment_month"], distinct=[]).selectExpr(
-        "payment_month", "gross_payment_volume AS volume", "platform_transaction_revenue AS revenue"
+    return bridged_months(spark, source).select(
+        "payment_month", "revenue_change", "volume_effect", "margin_effect"
     )
-    at_old_margin = "(volume - previous.volume) * previous.revenue"
-    effects = with_previous_month(months, "payment_month", ["volume", "revenue"]).selectExpr(
+
+
+def bridged_months(spark: SparkSession, source: Source, distinct: Sequence[str] = ()) -> DataFrame:
+    """The rows of `revenue_bridge`, with the month's totals and, as `previous`, those before."""
+    months = summarize_ledger(spark, source, ["payment_month"], distinct).select(
         "payment_month",
-        f"{total('revenue - previous.revenue')} AS revenue_change",
-        f"{ratio(at_old_margin, 'previous.volume', 2, precision=28)} AS volume_effect",
+        *named(volume="gross_payment_volume", revenue="platform_transaction_revenue"),
+        "successful_payments",
+        *distinct,
+    )
+    at_old_margin = "(volume - previous.volume) * previous.revenue"
+    effects = derive(
+        with_previous_month(months, "payment_month", months.columns[1:]),
+        revenue_change=total("revenue - previous.revenue"),
+        volume_effect=ratio(at_old_margin, "previous.volume", 2, precision=28),
     )
     return derive(effects, margin_effect=total("revenue_change - volume_effect"))
 
