@@ -19,17 +19,18 @@ _COSTS = {
 
 
 def case_costs(disputes: DataFrame) -> DataFrame:
-    """The `cases`, `fees` and `losses` that each case adds, with the `cost_month` they fall in.
+    """The `cases`, `fees` and `losses` that each case adds, at `cost_at` in `cost_month`.
 
     The handling fee is due when a case opens. One whose status is exactly `lost` also costs what
     was not recovered from the merchant, if anything: on its resolution or, lacking that, opening.
     """
-    opening = f"{month_of('opened_at')}, 1L, {total('dispute_fee')}, NULL"
+    opening = f"opened_at, 1L, {total('dispute_fee')}, NULL"
     loss = total("greatest(disputed_amount - coalesce(recovered_amount, 0), 0)")
-    closing = f"{month_of('coalesce(resolved_at, opened_at)')}, 0L, NULL, {loss}"
-    entries = f"stack(2, {opening}, {closing}) AS (cost_month, cases, fees, losses)"
+    closing = f"coalesce(resolved_at, opened_at), 0L, NULL, {loss}"
+    entries = f"stack(2, {opening}, {closing}) AS (cost_at, cases, fees, losses)"
     dated = disputes.selectExpr("payment_id", "case_type", "status", entries)
-    return dated.where("cases = 1 OR status = 'lost'").drop("status")
+    incurred = dated.where("cases = 1 OR status = 'lost'").drop("status")
+    return derive(incurred, cost_month=month_of("cost_at"))
 
 
 def risk_loss_development(spark: SparkSession, source: Source) -> DataFrame:
