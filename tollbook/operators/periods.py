@@ -5,6 +5,8 @@ events. An account with very many would make that join quadratic, so it takes a
 that is spread over all tasks and gives the same answer.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from tollbook import settings
@@ -19,6 +21,16 @@ PERIOD_COLUMNS = ["account_id", "subscription_id", "valid_from", "paid_till"]
 _ACCOUNT = ["account_id"]
 
 
+class _Divided(NamedTuple):
+    """The `most` periods of one account, the `size` of all, and the periods by their route."""
+
+    most: int
+    size: int
+    usual: DataFrame
+    crowded: DataFrame | None = None
+    crowded_accounts: DataFrame | None = None
+
+
 def attach_period(
     events: DataFrame, periods: DataFrame, at: str = "created_at", event_id: str = "payment_id"
 ) -> DataFrame:
@@ -28,37 +40,56 @@ def attach_period(
     is in force. Among overlapping periods the latest start, then the highest id, wins. Every event
     comes out exactly once. `event_id` tells an account's events apart.
     """
-    terms = [name for name in periods.columns if name not in PERIOD_COLUMNS]
-    periods = periods.where("valid_from < paid_till")
-    limit = settings.periods_per_account(events.sparkSession)
-    sizes = periods.groupBy(*_ACCOUNT).agg(
-        *named(periods="count(*)", size=f"sum({row_bytes(periods)})")
-    )
-    [(most, size)] = sizes.selectExpr("max(periods)", "sum(size)").fillna(0).collect()
+    terms, divided = periods.drop(*PERIOD_COLUMNS).columns, _by_crowding(periods)
 
-    def join_stretches(some_events: DataFrame, few_periods: DataFrame) -> DataFrame:
+    def join_stretches(some_events: DataFrame) -> DataFrame:
         return lookup_join(
             some_events,
-            _stretches(few_periods, terms),
+            _stretches(divided.usual, terms),
             _ACCOUNT,
             "left",
             spread_by=event_id,
             where=f"_from <= {at} AND {at} < _till",
             # Resolving overlaps at most doubles the number of periods.
-            lookup_bytes=2 * size,
+            lookup_bytes=2 * divided.size,
         ).drop("_from", "_till")
 
-    if most <= limit:
-        return join_stretches(events, periods)
+    if divided.crowded is None:
+        return join_stretches(events)
+    usual_events, crowded_events = _divide(events, divided.crowded_accounts, event_id)
+    changes = _changes_of_terms(divided.crowded, terms, divided.most)
+    latest = _latest_change(crowded_events, changes, at, event_id)
+    return join_stretches(usual_events).unionByName(latest)
 
+
+def stretches_in_force(periods: DataFrame) -> DataFrame:
+    """Cut periods into stretches that do not overlap, each with the terms of the period that wins.
+
+    A stretch has `account_id`, `valid_from` and `paid_till`. Neighbours may have equal terms.
+    """
+    marked = derive(periods, _in_force="true")
+    terms, divided = marked.drop(*PERIOD_COLUMNS).columns, _by_crowding(marked)
+    stretches = _stretches(divided.usual, terms)
+    if divided.crowded is not None:
+        changes = materialize(_changes_of_terms(divided.crowded, terms, divided.most), "changes")
+        ended = Sequences.of(changes, _ACCOUNT, ["edge"]).following(_till=running_min("time"))
+        lasting = ended.rows().where("terms._in_force AND time < _till")
+        stretches = stretches.union(lasting.select(*_ACCOUNT, "time", "_till", "terms.*"))
+    return stretches.toDF(*_ACCOUNT, "valid_from", "paid_till", *terms).drop("_in_force")
+
+
+def _by_crowding(periods: DataFrame) -> _Divided:
+    periods = periods.where("valid_from < paid_till")
+    limit = settings.periods_per_account(periods.sparkSession)
+    sizes = periods.groupBy(*_ACCOUNT).agg(
+        *named(periods="count(*)", size=f"sum({row_bytes(periods)})")
+    )
+    [(most, size)] = sizes.selectExpr("max(periods)", "sum(size)").fillna(0).collect()
+    if most <= limit:
+        return _Divided(most, size, periods)
     crowded = sizes.where(f"periods > {limit}").selectExpr(*_ACCOUNT, "true AS _crowded")
     crowded = materialize(crowded, "crowded")
-    usual_events, crowded_events = _divide(events, crowded, event_id)
-    usual_periods, crowded_periods = _divide(periods, crowded, "subscription_id")
-    changes = _changes_of_terms(crowded_periods, terms, most)
-    return join_stretches(usual_events, usual_periods).unionByName(
-        _latest_change(crowded_events, changes, at, event_id)
-    )
+    return _Divided(most, size, *_divide(periods, crowded, "subscription_id"), crowded)
 
 
 def _stretches(periods: DataFrame, terms: list[str]) -> DataFrame:
