@@ -1,3 +1,5 @@
+from collections import Counter
+from itertools import combinations, product
 from random import Random
 from zlib import crc32
 
@@ -7,6 +9,7 @@ import pytest
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support.results import in_order, rows_of
 from tests.support.tables import read_rows
+from tollbook.errors import DataError
 from tollbook.llm import language_id
 from tollbook.llm.language_id import fit_language_model, identify_languages, ngram_profile
 from tollbook.llm.queries import document_languages
@@ -75,6 +78,58 @@ def test_an_unseen_script_is_a_tie_and_contradicting_labels_nearly_so(spark):
     assert model.predict("same")[1] < 0.1
 
 
+def test_every_label_is_learned_however_many_there_are(spark):
+    rows = [(n, 3 * chr(0x4E00 + n), f"x{n}") for n in range(201)]
+    table = labelled(spark, [*rows, *((n, "common", "en") for n in range(5000))])
+    model = fit_language_model(table, max_rows=202)
+    assert [model.predict(text)[0] for _, text, _ in rows] == [lang for *_, lang in rows]
+    assert model.predict("common")[0] == "en"
+    with pytest.raises(DataError, match="202 languages"):
+        fit_language_model(table, max_rows=201)
+
+
+def test_a_profile_holds_the_shares_of_plainly_counted_ngrams():
+    text = "Abra, cadabra 42 ÉÉ"
+    padded = "".join(c if c.isalpha() else " " for c in f" {text.lower()} ")
+    spans = product(range(len(padded)), (1, 2, 3))
+    grams = Counter(padded[at : at + size] for at, size in spans if at + size <= len(padded))
+    counts = np.array(sorted(count for gram, count in grams.items() if gram.strip()))
+    assert sorted(ngram_profile(text).values ** 2) == pytest.approx(counts / counts.sum())
+
+
+def test_predictions_equal_those_of_machines_solved_exactly(spark):
+    def dense(text: str) -> np.ndarray:
+        return np.bincount(*ngram_profile(text), minlength=1 << 15)
+
+    random = Random(23)
+    rows = [(1, prose(random, 25, SYLLABLES[lang]), lang) for lang in 12 * list(SYLLABLES)]
+    points, labels = np.array([dense(row[1]) for row in rows]), np.array([row[2] for row in rows])
+    mixtures = (" ".join(random.choices(list(SYLLABLES.values()), k=2)) for _ in range(100))
+    texts = [prose(random, 8, syllables) for syllables in mixtures]
+
+    def margins(ours: list[str], among: list[str]) -> np.ndarray:
+        """Newton's method on the squared hinge loss: ridge regression on the rows in the margin."""
+        x, y = points[np.isin(labels, among)], 2 * np.isin(labels, ours)[np.isin(labels, among)] - 1
+        inside = np.ones(len(y), bool)
+        for _ in range(10):
+            gram = x[inside] @ x[inside].T + np.eye(inside.sum()) / 20
+            weights = np.linalg.solve(gram, y[inside]) @ x[inside]
+            inside = y * (x @ weights) < 1
+        return np.array([dense(text) @ weights for text in texts])
+
+    families = [["de"], ["es", "it", "pt"], ["x'1"]]
+    by_family = np.array([margins(family, list(SYLLABLES)) for family in families]).T
+    duels = {pair: margins(pair[:1], pair) for pair in combinations(families[1], 2)}
+    model, compared = fit_language_model(labelled(spark, rows)), 0
+    for place, (language, score) in enumerate(map(model.predict, texts)):
+        wins = Counter(pair[int(found[place] < 0)] for pair, found in duels.items())
+        # Training stops at a tolerance, so only what lies right on a boundary may differ.
+        if score > 0.05:
+            assert language == max(families[by_family[place].argmax()], key=wins.__getitem__)
+            compared += 1
+    assert compared > 80
+
+
 def test_nothing_is_learned_from_an_empty_table(spark):
     model = fit_language_model(labelled(spark, []))
     assert model.predict("words") == ("und", 0.0)

@@ -18,9 +18,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.functions.columns import choose, named
+from tollbook.errors import DataError
+from tollbook.functions.columns import derive, named
 from tollbook.llm.frames import whole_text, with_fields
 from tollbook.llm.workers import BLOCK_BYTES, per_text
+from tollbook.sources.scratch import materialize
 
 UNDETERMINED = "und"
 HAS_LETTER = r"text RLIKE r'\p{L}'"
@@ -94,18 +96,16 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame,
-    max_rows: int = 8000,
-    max_languages: int = 200,
-    families: Mapping[str, Sequence[str]] = FAMILIES,
+    labelled: DataFrame, max_rows: int = 8000, families: Mapping[str, Sequence[str]] = FAMILIES
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of a repeatable sample of at most `max_rows` documents.
 
-    The sample is shared evenly among the `max_languages` most frequent labels. Rows without a
-    label or a letter are not used, and repeated rows count once. Profiles are made on the
+    The sample is shared evenly among all labels, and each gets at least one row; if there are more
+    labels than that allows, `DataError` is raised. Rows without a label or a letter are not used,
+    repeated rows count once, and an empty table teaches nothing. Profiles are made on the
     executors; only they are collected, and each has a fixed greatest size.
     """
-    profiles, labels = _training_sample(labelled, max_rows, max_languages)
+    profiles, labels = _training_sample(labelled, max_rows)
     family_of = {language: name for name, members in families.items() for language in members}
     relatives: dict[object, list[str]] = {}
     for language in sorted(set(labels)):
@@ -133,6 +133,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the narrowest margin on the way to the language: 0 on a decision boundary, 1 when
     clear of every machine's margin. Exact ties go to the first language by name. A text that is
     null or has no letter is `und` with score 0, and so is every text if nothing was learned.
+    Every row gives one result, so an empty table gives none. Columns of those names are replaced.
     """
     returns = "STRUCT<lang_pred: STRING, score: DOUBLE>"
     return with_fields(docs, per_text(docs.sparkSession, model.predict, returns, whole_text()))
@@ -170,17 +171,18 @@ def _pairs(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.triu_indices(size, 1)
 
 
-def _training_sample(
-    labelled: DataFrame, max_rows: int, max_languages: int
-) -> tuple[list[Profile], list[str]]:
-    sizes = labelled.where("lang IS NOT NULL").groupBy("lang").count()
-    sizes = dict(sizes.orderBy(F.desc("count"), "lang").limit(max_languages).collect())
-    if not sizes:
-        return [], []
-    # A row's expected place among those of its language, if they were shuffled.
-    place = f"pmod(xxhash64(doc_id, text), {1 << 52}) / {1 << 52} * {choose('lang', sizes)}"
-    drawn = labelled.select("lang", *named(text=whole_text(), place=place))
-    drawn = drawn.where(f"place < {max_rows / len(sizes)} AND {HAS_LETTER}").distinct()
+def _training_sample(labelled: DataFrame, max_rows: int) -> tuple[list[Profile], list[str]]:
+    draw = f"pmod(xxhash64(doc_id, text), {1 << 52}) / {1 << 52}"
+    usable = labelled.where(f"lang IS NOT NULL AND {HAS_LETTER}")
+    usable = usable.select("lang", *named(text=whole_text(), draw=draw))
+    labels = usable.groupBy("lang").agg(*named(size="count(*)", first_draw="min(draw)"))
+    labels = materialize(labels, "labels")
+    if (n_labels := labels.count()) > max_rows:
+        raise DataError(f"{n_labels} languages cannot be learned from max_rows = {max_rows} rows")
+    # A row's expected place among those of its language, if they were shuffled; the first has 0.
+    placed = derive(usable.join(F.broadcast(labels), "lang"), place="(draw - first_draw) * size")
+    drawn = placed.where(f"place * {n_labels} < {max_rows}")
+    drawn = drawn.select("lang", "text", "place").distinct()
     returns = "STRUCT<features: ARRAY<SMALLINT>, shares: ARRAY<FLOAT>>"
     profiled = with_fields(drawn, per_text(labelled.sparkSession, ngram_profile, returns, "text"))
     sample = profiled.drop("text").orderBy("place", "lang").limit(max_rows).toArrow()
