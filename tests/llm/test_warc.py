@@ -5,6 +5,7 @@ import zlib
 from base64 import b32encode
 from hashlib import sha1
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import PythonException
@@ -13,8 +14,11 @@ from tests.llm.corpus import with_clashes
 from tests.support.results import in_order, rows_of
 from tests.support.tables import read_rows
 from tollbook.errors import DataError, StorageError
+from tollbook.functions.columns import derive
+from tollbook.llm import warc
 from tollbook.llm.queries import warc_round_trip
 from tollbook.llm.warc import (
+    archive_folder,
     header,
     index_pages,
     page_records,
@@ -65,7 +69,7 @@ def test_chunks_in_any_order_become_one_gzip_member_with_running_digests(spark,
         write_archives(backwards, output)
     assert write_archives(backwards, output, archives=2) == 1
 
-    [archive] = Path(output).glob("*.warc.gz")
+    [archive] = Path(archive_folder(spark, output)).glob("*.warc.gz")
     member = zlib.decompressobj(wbits=31)
     head, block = member.decompress(archive.read_bytes()).split(b"\r\n\r\n", 1)
     assert member.eof and not member.unused_data
@@ -102,6 +106,40 @@ def test_bytes_that_are_not_utf8_stay_in_a_payload_and_are_replaced_in_a_url(spa
     assert rows_of(read) == [("a\ufffd", b"a\xff", True)]
 
 
+def test_a_failed_write_cannot_be_read_and_can_be_repeated(spark, output):
+    table = spark.range(8, numPartitions=8).selectExpr("id AS page_id", "'' AS url", "'' AS html")
+    records = page_records(table)
+    # One of eight records deliberately lacks its last chunk.
+    broken = derive(records, is_last=f"{header('Page-ID')} <> '7'")
+    with pytest.raises(PythonException, match="lacks its last chunk"):
+        write_archives(broken, output)
+    with pytest.raises(StorageError, match="never finished"):
+        read_archives(spark, output)
+    assert write_archives(records, output) == read_archives(spark, output).count() == 8
+
+
+def test_an_overlong_head_is_an_error_and_never_becomes_payload(monkeypatch):
+    monkeypatch.setattr(warc, "_MAX_HEAD_BYTES", 100)
+    # A made-up record.
+    block = b"HTTP/1.1 200 OK\r\nCookie: %s\r\n\r\nbody" % (b"x" * 100)
+    head = b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n"
+    with pytest.raises(DataError, match="longer than 100 bytes"):
+        list(stream_chunks(io.BytesIO(head % len(block) + block), 64))
+
+
+def test_responses_and_revisits_equal_comparing_all_pages(spark, output):
+    random, texts = Random(24), [None, "", "a" * 999, "a" * 1000, "é" * 499, "é" * 500, "b" * 3000]
+    rows = [(key, "", random.choice(texts)) for key in random.sample(range(-99, 99), 80)]
+    expected = []
+    for key, _, html in rows:
+        latest = max(other for other, _, same in rows if same == html)
+        is_revisit = key < latest and payload_facts(html)[0] >= 1000
+        expected.append((key, "revisit", latest) if is_revisit else (key, "response", None))
+    write_archives(page_records(pages(spark, rows), chunk_bytes=700), output)
+    index = index_pages(read_archives(spark, output))
+    assert rows_of(index, "page_id", "record_type", "refers_to") == in_order(expected)
+
+
 def test_reading_never_holds_a_whole_record():
     size = 1 << 25
     packed = gzip.compress(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % size + bytes(size), 1)

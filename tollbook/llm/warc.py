@@ -15,6 +15,7 @@ from datetime import UTC, datetime
 from functools import partial
 from hashlib import sha1
 from itertools import chain, count
+from math import inf
 from typing import BinaryIO, NamedTuple
 from uuid import uuid4
 
@@ -28,11 +29,13 @@ from tollbook.functions.columns import derive, named, quoted
 from tollbook.llm.frames import attach, let
 from tollbook.llm.workers import BLOCK_BYTES, arrow_schema, slices
 from tollbook.sources.files import Folder
+from tollbook.sources.releases import Release, publishing
 from tollbook.sources.scratch import materialize
 from tollbook.sources.shipping import ship_package
 
 CHUNK_BYTES = 1 << 16
 
+_ARCHIVES = "archives"
 _RECORD_END = b"\r\n\r\n"
 _MAX_HEAD_BYTES = 1 << 26
 _GZIP_LEVEL = 4
@@ -74,7 +77,8 @@ def page_records(
     response and the others a revisit of it, without payload. Null ids rank lowest, and rows that
     share the largest id are all responses. Repeated rows give equal records. A null URL is written
     as `about:blank`; line breaks in one are percent-encoded, and bytes that are not UTF-8 become
-    U+FFFD. `fetched_at` defaults to now.
+    U+FFFD. `fetched_at` defaults to now. A page of any length is archived whole, an empty table
+    gives no records, and other columns are ignored.
     """
     rows = pages.select("page_id", "url", *named(payload="binary(coalesce(html, ''))"))
     rows = derive(rows, digest="sha1(payload)", size="length(payload)")
@@ -111,29 +115,41 @@ def write_archives(chunks: DataFrame, folder: str, archives: int | None = None)
     together and in order, as `page_records` and `read_archives` give them. With a number of
     `archives`, chunks may come in any order, and a repeated record is written once.
 
-    The folder must hold no archive yet. A file gets its name only when it is whole, and a retried
-    task replaces its own file, so a lost executor neither loses nor repeats a record.
+    The folder must hold no archive yet. The files go to a subfolder that is published when all are
+    whole, so a failed run leaves nothing to be read and can simply be repeated. A retried task
+    replaces its own file, so a lost executor neither loses nor repeats a record.
     """
     spark = chunks.sparkSession
-    target = Folder(spark, folder)
-    if target.last_match("*.warc*"):
+    if Folder(spark, folder).last_match("*.warc*") or Release(spark, folder).attachments:
         raise StorageError(f"{folder} already holds archives")
-    target.make_folder(".")
     ship_package(spark)
     chunks, key = chunks.select(*_WRITTEN), ["record_id", "chunk_no"]
     if archives:
         chunks = chunks.repartition(archives, key[0]).dropDuplicates(key).sortWithinPartitions(key)
-    written = chunks.mapInArrow(partial(_write_partition, target.uri), "records BIGINT")
-    return written.selectExpr("coalesce(sum(records), 0)").collect()[0][0]
+    with publishing(spark, folder) as release:
+        target = Folder(spark, release.attach(_ARCHIVES))
+        target.make_folder(".")
+        written = chunks.mapInArrow(partial(_write_partition, target.uri), "records BIGINT")
+        return written.selectExpr("coalesce(sum(records), 0)").collect()[0][0]
+
+
+def archive_folder(spark: SparkSession, folder: str) -> str:
+    """Where the files are: the subfolder that `write_archives` published, or the folder itself."""
+    published = Release(spark, folder).attachments.get(_ARCHIVES)
+    if not published and Folder(spark, folder).matches(f"data/*/{_ARCHIVES}"):
+        raise StorageError(f"the archives in {folder} were never finished")
+    return published or folder
 
 
 def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The records of a folder's `.warc` and `.warc.gz` files, as rows with the fields of `Chunk`.
 
-    A record without payload has one empty chunk. A malformed or truncated archive fails the job.
+    A record without payload has one empty chunk, and no files give no rows. Payloads may be of any
+    size. A malformed or truncated archive fails the job, as does a block of headers over 64 MiB.
     """
     ship_package(spark)
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
+    files = reader.load(archive_folder(spark, folder))
     read = partial(_read_files, arrow_schema(_READ), chunk_bytes)
     return files.select("path").mapInArrow(read, _READ)
 
@@ -170,7 +186,7 @@ def stream_chunks(archive: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
     """The chunks of an uncompressed archive, of which only one is in memory at a time."""
     while line := archive.readline(_MAX_HEAD_BYTES):
         if line.startswith(b"WARC/"):
-            head = line + _read_head(archive, _MAX_HEAD_BYTES)
+            head = line + _read_head(archive)
             yield from _record_chunks(archive, head.decode(errors="replace"), chunk_bytes)
         elif line.strip():
             raise DataError(f"a WARC record cannot start with {line[:40]!r}")
@@ -183,7 +199,7 @@ def _record_chunks(archive: BinaryIO, head: str, chunk_bytes: int) -> Iterator[C
     if not length.isdecimal():
         raise DataError(f"WARC record {record_id} does not state its length")
     is_http = fields.get("content-type", "").startswith("application/http")
-    http_head = _read_head(archive, min(int(length), _MAX_HEAD_BYTES)) if is_http else b""
+    http_head = _read_head(archive, int(length)) if is_http else b""
     total, size, digest = int(length) - len(http_head), 0, sha1()
     for chunk_no in count():
         wanted = min(chunk_bytes, total - size)
@@ -200,11 +216,13 @@ def _record_chunks(archive: BinaryIO, head: str, chunk_bytes: int) -> Iterator[C
             return
 
 
-def _read_head(archive: BinaryIO, limit: int) -> bytes:
-    """The lines up to and including the first empty one."""
+def _read_head(archive: BinaryIO, block_bytes: float = inf) -> bytes:
+    """The lines up to and including the first empty one, or to the end of their block."""
     head = bytearray()
-    while line := archive.readline(limit - len(head)):
+    while line := archive.readline(min(block_bytes, _MAX_HEAD_BYTES + 1) - len(head)):
         head += line
+        if len(head) > _MAX_HEAD_BYTES:
+            raise DataError(f"a block of headers is longer than {_MAX_HEAD_BYTES} bytes")
         if line in (b"\r\n", b"\n"):
             break
     return bytes(head)
