@@ -41,6 +41,14 @@ def test_measurements_equal_brute_force(spark):
     )
 
 
+def test_windows_whose_hashes_collide_are_no_repeats(spark):
+    # Made up so that the first and the last eight words have the same hash.
+    text = "one two three four five six seven eight and then we saw"
+    text += " w192 w11937 w9647 w84637 w126488 w78784 w101765 w108776"
+    judged = apply_policy(quality_ledger(documents(spark, [(1, text)])))
+    assert rows_of(judged, "n_words", "n_repeat_words", "base_failed") == [(20, 0, False)]
+
+
 def test_the_sample_is_measured_exactly_and_judged_as_its_labels_say(spark, sample):
     judged = {row.doc_id: row for row in document_quality(spark, sample).collect()}
     for row in read_rows(sample, "documents"):

@@ -49,8 +49,9 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
 
     Words lie between ASCII white space, and lines count only if they hold a word. `n_dup_lines`
     counts lines equal to an earlier one; `n_repeat_words` counts the words within 8-word windows
-    that occur more than once, compared by 64-bit hash. A null or empty text measures zero
-    throughout and is too short. Rows are judged one by one, so ids and repeats do not matter.
+    that occur more than once. A text of any length is measured whole; a null or empty one measures
+    zero throughout and is too short. Rows are judged one by one, so ids and repeats do not matter,
+    and an empty table gives an empty ledger. Columns named like the added ones are replaced.
     """
     measured = with_fields(docs, F.expr(_measurements()))
     bits = (f"IF({failed}, {mask_of(rule)}L, 0L)" for rule, failed in RULES.items())
@@ -128,18 +129,30 @@ def _characters(character_class: str) -> str:
 
 
 def _repeated_words() -> str:
-    """Sorting brings equal windows together; each then covers the words up to the next one."""
-    has_twin = "(seen, i) -> seen.hash IN (get(sorted, i - 1).hash, get(sorted, i + 1).hash)"
+    """Hashes rule most windows out, and the words of the rest are compared.
+
+    Each window that has a twin then covers the words up to the next such window.
+    """
+    passage = ", ".join(f"words[at + {shift}]" for shift in range(_WINDOW_WORDS))
     covered = f"transform(starts, (start, i) -> least({_WINDOW_WORDS}, get(starts, i + 1) - start))"
     coverage = let(
         f"aggregate({covered}, 0, (total, more) -> total + more)",
-        sorted="sort_array(transform(windows, (hash, i) -> named_struct('hash', hash, 'at', i)))",
-        starts=f"sort_array(filter(sorted, {has_twin}).at)",
+        suspects=_places_of_twins("transform(windows, (hash, at) -> (hash AS value, at AS at))"),
+        twins=_places_of_twins(
+            f"transform(suspects, at -> (concat_ws(' ', {passage}) AS value, at AS at))"
+        ),
+        starts="sort_array(twins)",
     )
     all_differ = "size(array_distinct(windows)) = size(windows)"
     return let(f"IF({all_differ}, 0, {coverage})", windows=_window_hashes())
 
 
+def _places_of_twins(entries: str) -> str:
+    """The `at` of each entry whose `value` another one shares. Sorting brings those together."""
+    has_twin = "(seen, i) -> seen.value IN (get(sorted, i - 1).value, get(sorted, i + 1).value)"
+    return let(f"filter(sorted, {has_twin}).at", sorted=f"sort_array({entries})")
+
+
 def _window_hashes() -> str:
     """A polynomial hash of each window's words, built up from runs of one, two and four of them."""
     hashes = "transform(words, word -> xxhash64(word))"
