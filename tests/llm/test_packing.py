@@ -1,5 +1,7 @@
 from collections import defaultdict
 from itertools import accumulate
+from math import prod
+from operator import le, sub
 from random import Random
 from zlib import crc32
 
@@ -18,7 +20,12 @@ from tollbook.llm.packing import (
     place_pieces,
     tokenize_examples,
 )
-from tollbook.llm.queries import packed_documents, packing_plan
+from tollbook.llm.queries import (
+    INSTRUCTION_LIMITS,
+    packed_conversations,
+    packed_documents,
+    packing_plan,
+)
 from tollbook.llm.vocabularies import pack_ids
 from tollbook.sources.tables import literal_table
 
@@ -95,5 +102,43 @@ def test_a_bin_takes_the_item_that_suits_its_remaining_room():
         fill_bins(demands, np.array([10.0, 5]))
 
 
+def test_placement_equals_the_heuristic_in_plain_python():
+    random, capacity = Random(25), [100.0, 5.0, 60.0]
+    items = [(size := random.uniform(1, 70), 1, random.uniform(0, size * 0.8)) for _ in range(150)]
+    weights = [sum(item[limit] for item in items) / most**3 for limit, most in enumerate(capacity)]
+    waiting, bins = dict(enumerate(items)), []
+    while waiting:
+        room = list(capacity)
+        bins.append([])
+        while fitting := [key for key, item in waiting.items() if all(map(le, item, room))]:
+            best = max(fitting, key=lambda key: sum(map(prod, zip(weights, waiting[key], room))))
+            room = list(map(sub, room, waiting.pop(best)))
+            bins[-1].append(best)
+    assert fill_bins(np.array(items).T, np.array(capacity)) == bins
+
+
+@pytest.mark.parametrize(("length", "loss", "held"), [(10, 1, 3), (1, 1, 4), (6, 6, 2)])
+def test_each_of_the_three_limits_can_be_the_one_that_binds(spark, length, loss, held):
+    sizes = ["id AS doc_id", "0L AS start", f"{length}L AS length", f"{loss}L AS loss_tokens"]
+    limits = Limits(tokens=32, segments=4, loss_tokens=12)
+    placed = place_pieces(spark.range(24).selectExpr(*sizes), limits)
+    assert set(map(len, checked_sequences(placed.collect(), limits).values())) == {held}
+
+
+def test_every_answer_of_the_sample_is_assembled_after_its_question(spark, sample, word_ids):
+    turns = {(row["conv_id"], row["turn"] + 1): row for row in read_rows(sample, "conversations")}
+    expected = {}
+    for (key, depth), row in turns.items():
+        if row["role"] == "assistant":
+            question, answer = word_ids(turns[key, depth - 1]["text"]), [*word_ids(row["text"]), 1]
+            expected[key, depth] = pack_ids(question + answer), len(answer)
+    found = {}
+    for _, _, ids, segments in packed_conversations(spark, sample).collect():
+        assert len(ids) == 4 * INSTRUCTION_LIMITS.tokens
+        assert sum(segment.loss_tokens for segment in segments) <= INSTRUCTION_LIMITS.loss_tokens
+        found |= {key: (ids[4 * at : 4 * (at + size)], loss) for at, size, loss, key, _ in segments}
+    assert found == expected
+
+
 def test_no_documents_give_no_rows(spark):
     assert packing_plan(documents(spark, [])).collect() == []

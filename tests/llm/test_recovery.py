@@ -88,9 +88,10 @@ def build_trie(docs: DataFrame) -> DataFrame:
 
 def judge_urls(docs: DataFrame) -> DataFrame:
     url = "concat('http://', left(text, 2), IF(doc_id % 5 = 0, 'casino', ''), '.example/') AS url"
-    pages = docs.selectExpr("doc_id", url, "text AS html")
+    pages = docs.selectExpr("doc_id", url, "text || IF(doc_id % 5 = 0, ' poker', '') AS html")
     urls = url_filter.segment_urls(pages, url_filter.count_words(pages))
-    model = url_filter.fit_url_model(url_filter.label_by_seed_words(urls))
+    labelled = url_filter.with_host_labels(urls, url_filter.label_by_page_text(pages))
+    model = url_filter.fit_url_model(labelled)
     return url_filter.judge_urls(urls, model, {}).select("doc_id", "verdict", "block_log_odds")
 
 

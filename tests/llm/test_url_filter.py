@@ -1,3 +1,6 @@
+import re
+from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations, pairwise
 from math import inf, log
 from random import Random
@@ -6,15 +9,20 @@ import pytest
 
 from tests.llm.corpus import with_clashes
 from tests.support.results import in_order, rows_of
+from tests.support.tables import read_rows
+from tollbook.errors import DataError
 from tollbook.functions.columns import derive
 from tollbook.llm.queries import URL_RULES, url_verdicts
 from tollbook.llm.url_filter import (
+    SEED_WORDS,
     count_words,
+    cross_validate,
     fit_url_model,
     judge_urls,
-    label_by_seed_words,
+    label_by_page_text,
     likeliest_words,
     segment_urls,
+    with_host_labels,
 )
 from tollbook.sources.tables import literal_table
 
@@ -25,7 +33,7 @@ def pages(spark, rows):
 
 def judged(table, rules):
     urls = segment_urls(table, count_words(table))
-    return judge_urls(urls, fit_url_model(label_by_seed_words(urls)), rules)
+    return judge_urls(urls, fit_url_model(with_host_labels(urls, label_by_page_text(table))), rules)
 
 
 def test_viterbi_finds_the_likeliest_of_all_splits():
@@ -46,7 +54,8 @@ def test_viterbi_finds_the_likeliest_of_all_splits():
 def test_concatenated_names_are_split_and_judged_by_their_words(spark):
     hosts = ["bestonlinecasino", "luckybonuspoker", "sussexroads", "gardennews", "bestgarden"]
     text = "<p>Best online lucky bonus Sussex roads garden news</p><script>luckybonus</script>"
-    rows = [(1, f"http://{host}.example/GardenNews", f"{text} {host}") for host in hosts]
+    offers = dict.fromkeys(hosts, "<a href=jackpot>jackpots") | dict.fromkeys(hosts[:2], "Jackpot!")
+    rows = [(1, f"http://{h}.example/GardenNews", f"{text} {offers[h]} {h}") for h in hosts]
     verdicts = rows_of(judged(pages(spark, rows), {}), "host_words", "path_words", "verdict")
     assert [(words[:-1], verdict) for words, _, verdict in verdicts] == [
         (["best", "garden"], "allow"),
@@ -112,9 +121,81 @@ def test_no_pages_give_no_rows(spark):
     assert judged(pages(spark, []), URL_RULES).collect() == []
 
 
-def test_the_model_blocks_just_the_spam_sites_of_the_sample(spark, sample):
-    verdicts = rows_of(url_verdicts(spark, sample).where("rule IS NULL"), "host", "verdict")
-    spam = ("casino", "bets", "pills", "ads-", "spam", "adult")
-    assert {verdict for _, verdict in verdicts} == {"allow", "block"}
-    for host, verdict in verdicts:
-        assert (verdict == "block") == any(word in host for word in spam)
+def test_what_pages_say_blocks_an_unseen_host_that_has_no_seed_word(spark):
+    # Made-up sites. No URL has a seed word, and the last two pages were never fetched.
+    plain, texts = "red blue north south".split(), {"wager": "poker", "recipe": "soup"}
+    rows = [
+        (1, f"http://{first}{word}{last}.example/", f"{first} {word} {text}")
+        for word, text in texts.items()
+        for first, last in combinations(plain, 2)
+    ]
+    table = pages(spark, [*rows, *((2, f"http://{word}red.example/", None) for word in texts)])
+    assert rows_of(judged(table, {}).where("page_id = 2"), "host", "verdict") == [
+        ("recipered.example", "allow"),
+        ("wagerred.example", "block"),
+    ]
+    labelled = with_host_labels(segment_urls(table, count_words(table)), label_by_page_text(table))
+    assert rows_of(cross_validate(labelled, folds=2)) == [(12, 6, 6, 1, 1)]
+
+
+def test_no_run_of_letters_and_no_word_is_too_long(spark):
+    long_word = "donaudampfschifffahrtsgesellschaft𝒳"
+    splits = [["x" * size, "casino", long_word] for size in (1, 50, 60, 100_000)]
+    table = pages(spark, [(1, f"http://a.org/{''.join(words)}", long_word) for words in splits])
+    assert rows_of(segment_urls(table, count_words(table)), "path_words") == list(zip(splits))
+
+
+def test_a_long_list_of_rules_is_joined_as_a_table(strained_spark):
+    table = pages(strained_spark, [(n, f"http://www.{n}.org/a/b", None) for n in (7, 8, 200_000)])
+    rules = strained_spark.range(100_000).selectExpr("id || '.org/' AS rule", "'block' AS verdict")
+    others = "VALUES ('7.org/a', 'allow'), ('8.org/', 'allow'), ('org/a/c', 'block')"
+    assert rows_of(judged(table, rules.union(strained_spark.sql(others))), "rule", "verdict") == [
+        ("7.org/a", "allow"),
+        ("8.org/", "block"),
+        (None, "allow"),
+    ]
+    with pytest.raises(DataError, match="a host and a path"):
+        judged(table, {"example.org": "block"})
+
+
+def test_the_whole_query_equals_a_plain_version(spark, sample):
+    letters = re.compile(r"[^\W\d_]+").findall
+    markup = re.compile(r"(?is)<(script|style)\b.*?(?:</\1>|\Z)|<[^<>]*>|&\w+;")
+    urls, counts, mentions = {}, Counter(), defaultdict(list)
+    for row in read_rows(sample, "pages"):
+        host, path = re.search("://([^/?#]*)([^?#]*)", row["url"]).groups()
+        urls[row["page_id"]] = (host := host.lower()), path
+        words = set(letters(markup.sub(" ", row["html"]).lower()))
+        counts.update(words - set(letters(host)))
+        mentions[host].append(not words.isdisjoint(SEED_WORDS))
+    total = counts.total()
+    counts.update(dict.fromkeys(SEED_WORDS, total / 10_000))
+
+    @cache
+    def split(name: str) -> tuple[float, tuple[str, ...]]:
+        options = [(0.0, ())] * (not name)
+        for start in range(len(name)):
+            (cost, words), last = split(name[:start]), name[start:]
+            options.append((cost + log(total / (counts[last] or 10 ** -len(last))), (*words, last)))
+        return min(options, key=lambda option: round(option[0], 9))
+
+    def words_of(host: str, path: str) -> list[str]:
+        return [word for name in letters(f"{host} {path}".lower()) for word in split(name)[1]]
+
+    labels = {host: 2 * sum(pages) >= len(pages) for host, pages in mentions.items()}
+    uses = {(host, word) for host, path in urls.values() for word in words_of(host, path)}
+    good, bad = (Counter(word for host, word in uses if labels[host] == side) for side in (0, 1))
+    room, hosts = 0.1 * len(good | bad), Counter(labels.values())
+    expected = []
+    for key, (host, path) in sorted(urls.items()):
+        odds = log((hosts[True] + 0.1) / (hosts[False] + 0.1)) + sum(
+            log((bad[w] + 0.1) / (bad.total() + room) / (good[w] + 0.1) * (good.total() + room))
+            for w in words_of(host, path)
+        )
+        suffixes = [host.split(".", cut)[-1] + path for cut in range(host.count(".") + 1)]
+        fitting = (rule for rule in URL_RULES if any(url.startswith(rule) for url in suffixes))
+        rule = max(fitting, key=len, default=None)
+        verdict = URL_RULES.get(rule, "block" if odds > 0 else "allow")
+        expected.append((key, host, path, rule, verdict, pytest.approx(odds, abs=1e-6)))
+    assert rows_of(url_verdicts(spark, sample)) == expected
+    assert {verdict for *_, rule, verdict, _ in expected if not rule} == {"allow", "block"}

@@ -28,6 +28,7 @@ from tollbook.sources.scratch import scratch_folder
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+INSTRUCTION_LIMITS = packing.Limits(tokens=2048, segments=16, loss_tokens=1792)
 URL_RULES = {
     "net/": "block",
     "example.net/en/": "allow",
@@ -91,6 +92,11 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     return quality.apply_policy(ledger).select("doc_id", *measurements, *verdict)
 
 
+def quality_rule_ablation(spark: SparkSession, source: str) -> DataFrame:
+    """For every quality rule, the documents that fail it and those that it alone decides."""
+    return quality.rule_ablation(quality.quality_ledger(read_corpus(spark, source, "documents")))
+
+
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every document's text without the three-line passages that the corpus has had before."""
     cleaned = line_dedup.remove_repeated_lines(read_corpus(spark, source, "documents"))
@@ -114,15 +120,42 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     )
 
 
+def packed_conversations(
+    spark: SparkSession, source: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Training sequences of every assistant turn after the turn it answers, which bears no loss.
+
+    A segment's `doc_id` holds the conversation and the place of the answer in it.
+    """
+    turns = read_corpus(spark, source, "conversations")
+    turns = prefix_trie.number_turns(turns, is_answer="role = 'assistant'", text="text")
+    answer = "struct(conv_id, IF(is_answer, depth, depth + 1) AS depth)"
+    sides = named(question="max(IF(is_answer, NULL, text))", text="max(IF(is_answer, text, NULL))")
+    pairs = turns.groupBy(*named(doc_id=answer)).agg(*sides).where("text IS NOT NULL")
+    tokenizer, limits = VocabularyFile.read(WORD_TOKENIZER, tokenizer_dir), INSTRUCTION_LIMITS
+    examples = packing.tokenize_examples(pairs, tokenizer, END_OF_DOCUMENT, prompt="question")
+    placed = packing.place_pieces(packing.cut_examples(examples, limits), limits)
+    return packing.assemble_sequences(placed, limits)
+
+
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Every page's verdict by `URL_RULES`, or by a model learned from the pages and seed words."""
-    pages = read_corpus(spark, source, "pages")
-    urls = url_filter.segment_urls(pages.select("page_id", "url"), url_filter.count_words(pages))
-    model = url_filter.fit_url_model(url_filter.label_by_seed_words(urls))
-    judged = url_filter.judge_urls(urls, model, URL_RULES)
+    """Every page's verdict by `URL_RULES`, or by a model of the URLs of sites with bad content."""
+    urls, labelled = _segmented_and_labelled(read_corpus(spark, source, "pages"))
+    judged = url_filter.judge_urls(urls, url_filter.fit_url_model(labelled), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_log_odds")
 
 
+def url_model_quality(spark: SparkSession, source: str) -> DataFrame:
+    """The precision and recall of the URL model on hosts that it was not fitted to."""
+    _, labelled = _segmented_and_labelled(read_corpus(spark, source, "pages"))
+    return url_filter.cross_validate(labelled)
+
+
+def _segmented_and_labelled(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    urls = url_filter.segment_urls(pages.select("page_id", "url"), url_filter.count_words(pages))
+    return urls, url_filter.with_host_labels(urls, url_filter.label_by_page_text(pages))
+
+
 def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """For every vector, the five others with the highest inner product."""
     vectors = read_corpus(spark, source, "embeddings")
@@ -145,8 +178,10 @@ QUERIES = {
     for query in (
         warc_round_trip,
         url_verdicts,
+        url_model_quality,
         document_languages,
         document_quality,
+        quality_rule_ablation,
         deduplicated_lines,
         simhash_groups,
         embedding_groups,
@@ -156,5 +191,6 @@ QUERIES = {
         bpe_round_trip,
         document_token_counts,
         packed_documents,
+        packed_conversations,
     )
 }

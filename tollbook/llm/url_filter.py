@@ -1,10 +1,11 @@
 """Allowing or blocking URLs: by rule where one fits, and otherwise by the words in them.
 
 Names such as `bestonlinecasino` are split into their likeliest words under a unigram model, and
-multinomial naive Bayes scores the words of host and path. Word counts and weights stay tables that
-are joined, so neither has a size limit, and each distinct name is split only once.
+multinomial naive Bayes scores the words of host and path. Word counts, weights and rules are tables
+that are joined, so none has a size limit, and each distinct name is split only once.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 from math import inf, log
@@ -14,14 +15,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.functions.columns import array, choose, derive, first_label, named, quoted
+from tollbook.errors import DataError
+from tollbook.functions.columns import derive, named, quoted, union_all
 from tollbook.llm.frames import attach, unpack_row
 from tollbook.llm.workers import per_text
 from tollbook.operators.skew import lookup_join
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import literal_table
 
-# Words that mark a host as gambling, pornography, drug sales, advertising, spam or piracy.
+# Words that mark a site as gambling, pornography, drug sales, advertising, spam or piracy.
 SEED_WORDS = (
     *("bets", "betting", "casino", "jackpot", "poker", "roulette"),
     *("adult", "escort", "porn", "xxx"),
@@ -30,11 +32,12 @@ SEED_WORDS = (
     *("keygen", "warez"),
 )
 
-# A name is a run of letters. One that is longer than a DNS label can be counts as several.
-_NAME = r"r'\p{L}{1,63}'"
-_LONGEST_WORD = 24
+# A name is a run of letters, however long. Longer words are looked up by this many first letters.
+_NAME = r"r'\p{L}+'"
+_KEY_LETTERS = 24
 _SEED_SHARE = 1e-4
 _MARKUP = r"r'(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>|&\w+;'"
+_VISIBLE_TEXT = f"regexp_replace(html, {_MARKUP}, ' ')"
 
 
 class UrlModel(NamedTuple):
@@ -59,8 +62,7 @@ def count_words(pages: DataFrame) -> DataFrame:
 
     A page's own host does not count: sites sign with their names, which would then pass for words.
     """
-    visible = f"regexp_replace(html, {_MARKUP}, ' ')"
-    word = f"explode(array_except({_names(visible)}, {_names('host')}))"
+    word = f"explode(array_except({_names(_VISIBLE_TEXT)}, {_names('host')}))"
     return split_urls(pages).select(*named(word=word)).groupBy("word").count()
 
 
@@ -69,7 +71,8 @@ def segment_urls(
 ) -> DataFrame:
     """Add `host` and `path`, and their words in order as `host_words` and `path_words`.
 
-    `word_counts` has `word` and `count`. The `known_words` are likely even if it lacks them.
+    `word_counts` has `word` and `count`. The `known_words` are likely even if it lacks them. A URL
+    of any length is split whole, in time proportional to it, and words may be of any length too.
     """
     parts = split_urls(rows).select(F.struct("*").alias("row"), "host", "path")
     parts = materialize(derive(parts, row_no="monotonically_increasing_id()"), "urls")
@@ -92,10 +95,24 @@ def segment_urls(
     return materialize(unpack_row(segmented, "host_words", "path_words"), "segmented")
 
 
-def label_by_seed_words(segmented: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> DataFrame:
-    """Add `blocked`, true if the host has a seed word: weak labels for want of reviewed ones."""
-    seeds = array(map(quoted, seed_words))
-    return derive(segmented, blocked=f"arrays_overlap(host_words, {seeds})")
+def label_by_page_text(
+    pages: DataFrame, seed_words: Sequence[str] = SEED_WORDS, share: float = 0.5
+) -> DataFrame:
+    """Each `host` whose pages have a text, and whether it is `blocked` for what they say.
+
+    It is if at least that `share` of them use a seed word. These are weak labels, for want of
+    reviewed ones, but the URL has no part in them: which of its words tell is left to be learned.
+    """
+    any_seed = rf"(?<!\p{{L}})(?:{'|'.join(map(re.escape, seed_words))})(?!\p{{L}})"
+    mentions = f"avg(int(lower({_VISIBLE_TEXT}) RLIKE {quoted(any_seed)}))"
+    written = split_urls(pages).where("html <> '' AND host <> ''")
+    return written.groupBy("host").agg(*named(blocked=f"{mentions} >= {share}"))
+
+
+def with_host_labels(segmented: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `host` and the words of each URL whose host has a label, with that label, `blocked`."""
+    urls = segmented.select("host", "path", "host_words", "path_words")
+    return attach(urls, labels, ["host"], "inner", "path")
 
 
 def fit_url_model(labelled: DataFrame, smoothing: float = 0.1) -> UrlModel:
@@ -116,13 +133,16 @@ def fit_url_model(labelled: DataFrame, smoothing: float = 0.1) -> UrlModel:
     return UrlModel(log((hosts.bad + smoothing) / (hosts.good + smoothing)), weights)
 
 
-def judge_urls(segmented: DataFrame, model: UrlModel, rules: Mapping[str, str]) -> DataFrame:
+def judge_urls(
+    segmented: DataFrame, model: UrlModel, rules: DataFrame | Mapping[str, str]
+) -> DataFrame:
     """Add the fitting `rule`, the `verdict` (`allow` or `block`) and the model's `block_log_odds`.
 
-    `rules` gives verdicts for entries such as `example.net/en/`. One fits its host and all
-    subdomains where the path starts with its own; the longest wins, then the one with the longer
-    host. Without a rule, positive log odds block. Unknown words weigh nothing, so a null or
-    malformed URL gets the prior. Every input row gives one result.
+    `rules` gives the `verdict` for each `rule`, such as `example.net/en/`. One fits its host and
+    all subdomains where the path starts with its own; the longest wins, then the one with the
+    longer host, then a block. Without a rule, positive log odds block. Unknown words weigh nothing,
+    so a null or malformed URL gets the prior. Every input row gives one result, an empty table
+    gives none, and columns named like the added ones are replaced.
     """
     rows = segmented.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS row_no")
     rows = materialize(rows, "urls")
@@ -130,32 +150,48 @@ def judge_urls(segmented: DataFrame, model: UrlModel, rules: Mapping[str, str])
     weighed = lookup_join(words, model.weights, ["word"], spread_by="row_no")
     # Decimals add up to the same total in any order.
     evidence = weighed.groupBy("row_no").agg(*named(evidence="sum(CAST(weight AS DECIMAL(18, 9)))"))
-    scored = derive(
-        rows.join(evidence, "row_no", "left"),
-        rule=_fitting_rule(rules, "row.host", "row.path"),
-        block_log_odds=f"{model.prior}D + coalesce(evidence, 0)",
-    )
-    verdicts = {rule: quoted(verdict) for rule, verdict in rules.items()}
-    ruled = choose("rule", verdicts) if rules else "NULL"
-    judged = derive(scored, verdict=f"coalesce({ruled}, IF(block_log_odds > 0, 'block', 'allow'))")
+    ruled = rows.join(evidence, "row_no", "left").join(_fitting(rows, rules), "row_no", "left")
+    scored = derive(ruled, block_log_odds=f"{model.prior}D + coalesce(evidence, 0)")
+    judged = derive(scored, verdict="coalesce(verdict, IF(block_log_odds > 0, 'block', 'allow'))")
     return unpack_row(judged, "rule", "verdict", "block_log_odds")
 
 
+def cross_validate(labelled: DataFrame, folds: int = 4) -> DataFrame:
+    """One row: how well labelled URLs are judged by models that have not seen their hosts.
+
+    Precision is null if nothing was blocked, and recall if nothing should have been.
+    """
+    labelled = materialize(derive(labelled, fold=f"crc32(binary(host)) % {folds}"), "labelled")
+    judged = union_all(
+        judge_urls(labelled.where(held_out), fit_url_model(labelled.where(f"NOT {held_out}")), {})
+        for held_out in (f"fold = {fold}" for fold in range(folds))
+    )
+    caught = "count_if(blocked AND verdict = 'block')"
+    return judged.agg(
+        *named(
+            urls="count(*)",
+            labelled_block="count_if(blocked)",
+            judged_block="count_if(verdict = 'block')",
+            precision=f"try_divide({caught}, count_if(verdict = 'block'))",
+            recall=f"try_divide({caught}, count_if(blocked))",
+        )
+    )
+
+
 def likeliest_words(name: str, known: Sequence[tuple[str, float]], total: float) -> list[str]:
     """Viterbi's split of a name, given the counts of the words in it out of a `total`.
 
     An unknown word is ten times less likely for each letter. Ties go to the longer last word.
     """
     costs = {word: log(total / count) for word, count in known}
-    best = [(0.0, 0)]
+    lengths, best, unknown = set(map(len, costs)), [(0.0, 0)], (inf, 0)
     for stop in range(1, len(name) + 1):
-        unknown = (log(total) + (stop - start) * log(10) for start in range(stop))
-        best.append(
-            min(
-                (best[start][0] + min(costs.get(name[start:stop], inf), cost), start)
-                for start, cost in enumerate(unknown)
-            )
-        )
+        # The best unknown word to end here is the best one so far, continued, or starts afresh.
+        cost, start = min(unknown, (best[-1][0] + log(total), stop - 1))
+        unknown = cost + log(10), start
+        starts = (stop - length for length in lengths if length <= stop)
+        endings = ((best[start][0] + costs.get(name[start:stop], inf), start) for start in starts)
+        best.append(min([unknown, *endings]))
     words, stop = [], len(name)
     while stop:
         _, start = best[stop]
@@ -175,25 +211,37 @@ def _split_names(names: DataFrame, word_counts: DataFrame, known_words: Sequence
     total = max(counts.selectExpr("coalesce(sum(count), 0)").collect()[0][0], 1 / _SEED_SHARE)
     seeds = [(word, total * _SEED_SHARE) for word in known_words]
     counts = counts.unionByName(literal_table(spark, {"word": "STRING", "count": "DOUBLE"}, seeds))
-    substrings = f"""array_distinct(flatten(transform(
-        sequence(1, length(name)),
-        start -> transform(sequence(1, {_LONGEST_WORD}), size -> substring(name, start, size))
-    )))"""
-    candidates = names.select("name", *named(word=f"explode({substrings})"))
-    needed = counts.join(candidates.select("word").distinct(), "word")
-    needed = needed.groupBy("word").agg(*named(count="sum(count)"))
-    known = "map_from_entries(collect_list(IF(count IS NULL, NULL, struct(word, count))))"
-    lattices = attach(candidates, needed, ["word"], "left", "name").groupBy("name")
-    split = per_text(spark, partial(likeliest_words, total=total), "ARRAY<STRING>", "name", "known")
-    return lattices.agg(*named(known=known)).select("name", split.alias("words"))
-
-
-def _fitting_rule(rules: Mapping[str, str], host: str, path: str) -> str:
-    if any("/" not in rule or verdict not in ("allow", "block") for rule, verdict in rules.items()):
-        raise ValueError("a rule is a host and a path, and its verdict is allow or block")
-    conditions = {}
-    for rule in sorted(rules, key=lambda rule: (len(rule), rule.index("/")), reverse=True):
-        domain, slash, rest = rule.partition("/")
-        in_domain = f"endswith(concat('.', {host}), {quoted('.' + domain)})"
-        conditions[rule] = f"{in_domain} AND startswith({path}, {quoted(slash + rest)})"
-    return first_label(conditions) if conditions else "string(NULL)"
+    # A name stays behind under its number, or each of its substrings would carry a copy of it.
+    names = materialize(derive(names, name_no="monotonically_increasing_id()"), "names")
+    ahead = f"explode(array_distinct(regexp_extract_all(name, '(?=(.{{1,{_KEY_LETTERS}}})).')))"
+    prefixes = "explode(transform(sequence(1, length(ahead)), size -> left(ahead, size)))"
+    keys = names.select("name_no", *named(ahead=ahead)).select("name_no", *named(key=prefixes))
+    entries = derive(counts, key=f"left(word, {_KEY_LETTERS})")
+    needed = entries.join(keys.select("key").distinct(), "key")
+    needed = needed.groupBy("key", "word").agg(*named(count="sum(count)"))
+    lattices = attach(keys, needed, ["key"], "inner", "name_no").groupBy("name_no")
+    lattices = lattices.agg(*named(known="map_from_entries(collect_set(struct(word, count)))"))
+    viterbi = partial(likeliest_words, total=total)
+    split = per_text(spark, viterbi, "ARRAY<STRING>", "name", "coalesce(known, map())")
+    return names.join(lattices, "name_no", "left").select("name", split.alias("words"))
+
+
+def _fitting(rows: DataFrame, rules: DataFrame | Mapping[str, str]) -> DataFrame:
+    """The winning `rule` and `verdict` by `row_no`. A URL meets only its own domains' rules."""
+    if isinstance(rules, Mapping):
+        columns = {"rule": "STRING", "verdict": "STRING"}
+        rules = literal_table(rows.sparkSession, columns, rules.items())
+    rules = derive(rules.select("rule", "verdict"), domain="substring_index(rule, '/', 1)")
+    is_sound = "contains(rule, '/') AND verdict IN ('allow', 'block')"
+    [(faulty, most_labels)] = rules.selectExpr(
+        f"count_if(({is_sound}) IS NOT TRUE)", "coalesce(max(regexp_count(domain, '[.]')), 0) + 1"
+    ).collect()
+    if faulty:
+        raise DataError("a rule is a host and a path, and its verdict is allow or block")
+
+    suffixes = f"transform(sequence(1, {most_labels}), n -> substring_index(row.host, '.', -n))"
+    urls = rows.select("row_no", "row.path", *named(domain=f"explode(array_distinct({suffixes}))"))
+    fits = "startswith(path, substring(rule, length(domain) + 1))"
+    fitting = lookup_join(urls, rules, ["domain"], spread_by="row_no", where=fits)
+    winner = "max_by(struct(rule, verdict), struct(length(rule), length(domain), verdict))"
+    return fitting.groupBy("row_no").agg(*named(winner=winner)).select("row_no", "winner.*")
