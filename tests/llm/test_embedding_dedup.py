@@ -45,6 +45,13 @@ def test_links_across_cells_and_tiles_are_each_counted_once(spark, dimensions, t
     assert rows_of(found) == brute_force(rows, threshold)
 
 
+def test_very_long_vectors_are_compared_whole(spark):
+    start = np.random.default_rng(8).normal(size=20_000).tolist()
+    rows = [(key, [*start, end]) for key, end in enumerate([0.0, 10.0, 500.0])]
+    found = rows_of(near_duplicate_vectors(vectors(spark, rows)))
+    assert found == brute_force(rows) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 @pytest.mark.parametrize("tile_rows", [None, 10])
 def test_crowds_link_with_their_fringes_and_with_one_another(spark, tile_rows):
     random = np.random.default_rng(5)

@@ -52,6 +52,11 @@ def test_overlapping_windows_merge_and_odd_ids_have_a_place_in_the_order(spark):
     ]
 
 
+def test_of_lines_that_repeat_within_a_window_one_period_stays(spark):
+    cleaned = remove_repeated_lines(documents(spark, [(1, "a\nb\na\nb\na")]))
+    assert rows_of(cleaned, "text") == [("a\nb",)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 

@@ -1,5 +1,7 @@
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import prose, with_clashes
 from tests.support.results import rows_of
@@ -46,6 +48,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, word_ids):
     assert rows_of(packed) == [(key, len(word_ids(text)) + 1) for key, text in texts]
 
 
+@pytest.mark.parametrize(
+    ("name", "survivors"),
+    [
+        ("language_id", [4, 4, None]),
+        ("quality_rules", [4, 4, None]),
+        ("line_dedup", [1, 2, 3, 4, 4, None, None]),
+        ("simhash_near_dedup", [1, 4, None]),
+        ("packing", [1, 2, 3, 4, 4, None, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_unlabelled_documents_itself(spark, name, survivors):
+    random = Random(26)
+    rows = [(1, None), (2, ""), (3, " \n"), *2 * [(4, prose(random, 40))], (None, None)]
+    rows.append((None, prose(random, 40)))
+    docs = with_clashes(literal_table(spark, TYPES, [(*row, None, None, None) for row in rows]))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert [key for (key,) in rows_of(kept, "doc_id")] == survivors
+
+
 def test_the_filters_keep_the_clean_documents_of_the_sample(spark, sample):
     docs = read_corpus(spark, sample, "documents")
     clean = {row["doc_id"] for row in read_rows(sample, "labels") if row["quality"]}

@@ -52,7 +52,8 @@ def encode_documents(
     """Encode each text by a `.tiktoken` rank file: `doc_id`, packed `ids` and `n_tokens`.
 
     Special strings are ordinary text. A null or empty text has no ids. Every input row gives one
-    result, whatever its id, and `chunking` never changes it.
+    result, whatever its id, and `chunking` never changes it. Texts of any length are encoded whole,
+    an empty table gives an empty result, and other columns are ignored.
     """
     single, long = chunking.divide(docs.select("doc_id", *named(text=whole_text())))
     encode = partial(_encode_text, ranks, pre_tokeniser())
@@ -64,7 +65,8 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, ranks: VocabularyFile) -> DataFrame:
     """Add `decoded`, the raw bytes of the packed `ids`; they need not be whole UTF-8 characters.
 
-    Null ids decode to no bytes. An id that the vocabulary lacks fails the job.
+    Null ids decode to no bytes. An id that the vocabulary lacks fails the job. A column that is
+    already named `decoded` is replaced.
     """
     decoded = per_text(encoded.sparkSession, partial(_decode, ranks), "BINARY", "ids")
     return encoded.withColumn("decoded", decoded)

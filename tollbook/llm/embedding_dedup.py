@@ -66,6 +66,7 @@ def near_duplicate_vectors(
     reach) and whether it is `kept` as the row of that id. Vectors that are null, empty or zero, or
     hold a null or non-finite component, link with nothing; nor do vectors of different lengths
     link. Repeated rows link with each other. A row without an id links as usual and is never kept.
+    Vectors may be of any length. An empty table gives an empty result; other columns are ignored.
 
     At most `max_pivots` vectors are drawn as pivots. A cell's residents are joined `tile_rows` at a
     time, by default fewer the longer the vectors are. Neither setting changes the result.

@@ -24,7 +24,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     get its result. Null texts and those with too few lines stay as they are, and no row is dropped.
 
     Adds `removed_spans`, the merged ranges of removed lines (from 0; `start` up to `stop`), and
-    their total `n_removed_lines`.
+    their total `n_removed_lines`, in place of any columns of those names. Texts of any length are
+    searched whole, and an empty table gives an empty result. A later window goes whole even where
+    it overlaps the first, so of the lines `a b a b a` just one period, `a b`, stays.
     """
     if window_lines < 1:
         raise ValueError("a window needs at least one line")

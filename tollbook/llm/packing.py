@@ -44,6 +44,8 @@ def tokenize_examples(
 
     The ids are those of the `prompt` column if one is named, of `text`, and `end_id`. A null or
     empty text is thus a single token. Rows with null or repeated ids are examples of their own.
+    Texts of any length are tokenised whole, an empty table gives no examples, and other columns are
+    ignored.
     """
     tokenized = per_slice(
         docs.sparkSession,
@@ -86,7 +88,7 @@ def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int =
     Pieces are shuffled by hash and dealt into pools of `pool_size`, which are packed independently
     from the pieces' sizes alone. So no id or repeated row can overfill a pool, and the result does
     not depend on how the input is partitioned. Ties go to the piece dealt first. Sequence ids are
-    unique but not consecutive.
+    unique but not consecutive. Columns of those two names are replaced, and all others kept.
     """
     ship_package(pieces.sparkSession)
     identity = named(

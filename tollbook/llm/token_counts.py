@@ -31,7 +31,8 @@ def count_tokens(
 
     The tokenizer is a `.json` or `.model` file. No begin or end token is added, and special
     strings in a text count as its library counts them. A null or empty text has no tokens. Every
-    input row gives one result, whatever its id, and `chunking` never changes it.
+    input row gives one result, whatever its id, and `chunking` never changes it. Texts of any
+    length are counted whole, an empty table gives an empty result, and other columns are ignored.
     """
     texts = docs.select("doc_id", *named(text=whole_text()))
     single, long = chunking.divide(derive(texts, n_bytes="bigint(octet_length(text))"))
