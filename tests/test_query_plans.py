@@ -10,6 +10,12 @@ from tollbook.catalog import JOBS, SUBJECTS
 from tollbook.sources.tables import read_model
 
 BATCH_JOBS = [name for name, job in JOBS.items() if job not in SUBJECTS["Streams"]]
+# The only Python steps. Each works on totals, of a month or of a market's lots.
+PYTHON_STEPS = {
+    "revenue_driver_attribution": {"ArrowEvalPython"},
+    "tier_aware_rerouting": {"FlatMapCoGroupsInArrow"},
+    "rerouting_gains": {"FlatMapCoGroupsInArrow"},
+}
 
 
 @pytest.fixture
@@ -34,11 +40,22 @@ def test_no_cross_join_python_or_forced_broadcast(
 
     monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
     plans = plan_of(JOBS[name](strained_spark, empty))
-    assert not re.findall(r"Cartesian|Broadcast|Python|Pandas", plans)
+    steps = re.findall(r"\w*(?:Cartesian|Broadcast|Python|Pandas|Arrow)\w*", plans)
+    assert set(steps) == PYTHON_STEPS.get(name, set())
 
 
 @pytest.mark.parametrize(
-    ("name", "most"), [("headline_kpis", 3), ("tariff_kpis", 2), ("data_quality_audit", 1)]
+    ("name", "most"),
+    [
+        ("headline_kpis", 3),
+        ("monthly_kpis", 1),
+        ("tariff_kpis", 1),
+        ("data_quality_audit", 1),
+        ("publish_gated_book", 1),
+        ("export_model_csv", 1),
+        ("reprice_observed_risk", 1),
+        ("provider_loss_impact", 1),
+    ],
 )
 def test_the_ledger_is_scanned_no_more_often_than_needed(spark, book, name, most):
     # Amounts this close together make the median look twice.

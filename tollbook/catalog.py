@@ -5,9 +5,17 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from tollbook.plans.learning import churn, clusters, failures, forecast, scorecard, sketches
-from tollbook.plans.ledger import booking, publication, restatement, upserts
-from tollbook.plans.loading import export, pricing_audit, reload, typed_loads
+from tollbook.plans.learning import (
+    churn,
+    clusters,
+    failures,
+    forecast,
+    observed_risk,
+    scorecard,
+    sketches,
+)
+from tollbook.plans.ledger import booking, by_account, publication, restatement, upserts
+from tollbook.plans.loading import export, pricing_audit, reload, typed_loads, user_sql
 from tollbook.plans.merchants import (
     advice,
     lifecycle,
@@ -15,10 +23,11 @@ from tollbook.plans.merchants import (
     risk_monitoring,
     samples,
     statements,
+    survival,
 )
 from tollbook.plans.pricing import rate_cards, risk_scoring, run
-from tollbook.plans.providers import costing, reliability, rerouting, tier_reports, top_ups
-from tollbook.plans.quality import audits, constraints, reconciliation
+from tollbook.plans.providers import backup, costing, reliability, rerouting, tier_reports, top_ups
+from tollbook.plans.quality import audits, constraints, gate, reconciliation
 from tollbook.plans.reports import (
     customers,
     dashboard,
@@ -28,7 +37,7 @@ from tollbook.plans.reports import (
     providers,
     tariffs,
 )
-from tollbook.plans.revenue import changes, losses, profit, subscriptions
+from tollbook.plans.revenue import changes, drivers, losses, profit, subscriptions
 from tollbook.streaming import monitors, stuck_payments, totals
 
 Job = Callable[..., DataFrame]
@@ -49,9 +58,12 @@ SUBJECTS: dict[str, list[Job]] = {
         restatement.restate_touched_months,
         booking.book_feed_into_ledger,
         publication.publish_checked_ledger,
+        by_account.publish_account_ledger,
+        gate.publish_gated_book,
     ],
     "CSV loading and export": [
         reload.reload_model_from_csv,
+        user_sql.run_sql_on_loaded_model,
         typed_loads.load_payments_csv,
         typed_loads.load_accounts_csv,
         typed_loads.key_violations,
@@ -103,6 +115,7 @@ SUBJECTS: dict[str, list[Job]] = {
     "Revenue": [
         changes.monthly_driver_tree,
         changes.revenue_bridge,
+        drivers.revenue_driver_attribution,
         changes.provider_margin_attribution,
         subscriptions.total_platform_revenue,
         subscriptions.subscription_revenue_movements,
@@ -120,8 +133,10 @@ SUBJECTS: dict[str, list[Job]] = {
         costing.rate_offer_what_if,
         reliability.provider_failure_streaks,
         reliability.failover_recovery,
+        backup.provider_loss_impact,
         top_ups.tier_top_up_moves,
         rerouting.tier_aware_rerouting,
+        rerouting.rerouting_gains,
     ],
     "Merchants": [
         statements.merchant_monthly_statements,
@@ -137,6 +152,7 @@ SUBJECTS: dict[str, list[Job]] = {
         lifecycle.split_account_periods,
         lifecycle.tariff_transitions,
         lifecycle.tariff_mix_projection,
+        survival.tariff_survival,
         samples.sample_accounts,
         samples.weighted_account_sample,
     ],
@@ -148,6 +164,7 @@ SUBJECTS: dict[str, list[Job]] = {
         failures.payment_failure_model,
         failures.success_routing_advice,
         scorecard.fit_risk_scorecard,
+        observed_risk.reprice_observed_risk,
         clusters.merchant_behaviour_clusters,
     ],
     "Streams": [
