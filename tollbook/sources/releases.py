@@ -59,7 +59,8 @@ class Release(Mapping[str, DataFrame]):
             reader = reader.option("basePath", self._path(table["partitions"][_WHOLE]))
         schema = StructType.fromJson(table["schema"])
         stored = reader.schema(schema).parquet(*self.folders(name, partitions))
-        return stored.selectExpr(*(f"`{column.replace('`', '``')}`" for column in schema.names))
+        # Spark puts a partition column last. Other tables' names need not be valid in a formula.
+        return stored.selectExpr(*schema.names) if table.get("by") else stored.toDF(*schema.names)
 
     def folders(self, name: str, partitions: Iterable[str] | None = None) -> list[str]:
         """The Parquet folders that make up a table, or some of its partitions if it has any."""
