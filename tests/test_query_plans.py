@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.support.tables import STORED_TABLES
 from tests.support.worked_book import BOOK
 from tollbook.catalog import JOBS, SUBJECTS
-from tollbook.sources.tables import read_model
+from tollbook.sources.tables import read_table
 
 BATCH_JOBS = [name for name, job in JOBS.items() if job not in SUBJECTS["Streams"]]
 # The only Python steps. Each works on totals, of a month or of a market's lots.
@@ -60,7 +61,8 @@ def test_no_cross_join_python_or_forced_broadcast(
 def test_the_ledger_is_scanned_no_more_often_than_needed(spark, book, name, most):
     # Amounts this close together make the median look twice.
     payments = [{"amount": f"1000.0{cents}"} for cents in range(5)]
-    source = read_model(spark, book(**BOOK | {"payments": payments}))
+    folder = book(**BOOK | {"payments": payments})
+    source = {table: read_table(spark, folder, table) for table in STORED_TABLES}
     rows_read = spark.sparkContext.accumulator(0)
 
     def counted(batches):
