@@ -81,5 +81,11 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     )
 
 
+def test_dropping_shuffles_the_texts_once(strained_spark, capsys):
+    drop_near_duplicates(documents(strained_spark, [(1, "a"), (2, "b")])).explain("formatted")
+    exchanges = capsys.readouterr().out.split(") Exchange\n")[1:]
+    assert sum("row#" in exchange.splitlines()[0] for exchange in exchanges) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

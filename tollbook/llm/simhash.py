@@ -28,6 +28,7 @@ _WHITE_SPACE = re.compile(rb"\s")
 # The value of each bit in a signed 64-bit integer.
 _BITS = [*(1 << bit for bit in range(63)), -(1 << 63)]
 _BUCKET = ["mask", "bits"]
+_KEY_FIELDS = {"unnamed": "key.unnamed", "id": "coalesce(string(key.id), '')", "hash": "key.hash"}
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     Words lie between ASCII white space, with A-Z lower-cased. A text shorter than a shingle is one
     shingle. A null or wordless text has fingerprint zero, which links like any other. Rows with
     null or repeated ids link by their texts; a group with only null ids has a null `component_id`.
+    A text of any length is hashed whole, a block at a time. An empty table gives an empty result,
+    and other columns are ignored.
     """
     in_hex = "lower(lpad(hex(node), 16, '0'))"
     rows = _fingerprints(docs, settings)
@@ -74,14 +77,18 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """Exactly one row of each group, with all its columns: that of the least id, null ids last.
 
     Among rows of one id the lowest hash of the text wins, and then the other columns' values.
+    Columns of any name pass through unchanged, and the texts are shuffled once.
     """
     prints = _fingerprints(docs, settings)
     groups = with_labels(prints, "doc_id", close_pairs(prints, settings))
     keepers = materialize(groups.groupBy("label").agg(*named(key="min(key)")), "keepers")
     others = F.to_json(F.struct(*(column(name) for name in docs.columns if name != "text")))
     rows = docs.select(F.struct("*").alias("row"), others.alias("others"), *named(key=DOCUMENT_KEY))
-    distinct = derive(rows, copy="row_number() OVER (PARTITION BY key ORDER BY others)")
-    return distinct.where("copy = 1").join(keepers, "key", "left_semi").select("row.*")
+    # On plain columns the window and the join share one shuffle; a struct would be cast between.
+    rows, keepers = (derive(side, **_KEY_FIELDS) for side in (rows, keepers))
+    copy = f"row_number() OVER (PARTITION BY {', '.join(_KEY_FIELDS)} ORDER BY others)"
+    distinct = derive(rows, copy=copy).where("copy = 1")
+    return distinct.join(keepers, list(_KEY_FIELDS), "left_semi").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
