@@ -13,9 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollbook import settings
 from tollbook.functions.columns import derive, named, union_all
 from tollbook.llm.frames import with_fields
-from tollbook.llm.workers import per_text
+from tollbook.llm.workers import BLOCK_BYTES, per_text
 from tollbook.sources.scratch import materialize
 
 _WIDENING = 8
@@ -87,7 +88,10 @@ def _scan_chunks(texts: DataFrame, scan: Callable[[str], Scan], chunking: Chunki
     cut = per_text(spark, chunking.cut, "ARRAY<STRING>", "text")
     chunks = texts.select("*", F.posexplode(cut).alias("chunk_no", "chunk")).drop("text")
     scanned = per_text(spark, partial(_anchored_scan, scan, chunking), _SCANNED, "chunk")
-    return with_fields(chunks.repartition("text_no", "chunk_no"), scanned).drop("chunk")
+    # Scanning costs far more per byte than Spark assumes when it merges partitions by their size.
+    [(size,)] = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").collect()
+    tasks = min(size // BLOCK_BYTES + 1, settings.shuffle_partitions(spark))
+    return with_fields(chunks.repartition(tasks, "text_no", "chunk_no"), scanned).drop("chunk")
 
 
 def _anchored_scan(scan: Callable[[str], Scan], chunking: Chunking, chunk: str) -> tuple:
