@@ -2,7 +2,7 @@
 
 Depths are cut into bands of a fixed height. The nodes between two bands are band roots, and form a
 trie of their own that is so many times shallower. Both halves of the work recurse on that trie, so
-the rounds grow with the logarithm of the depth, and no row is copied more often than a band is high:
+the rounds grow with the logarithm of the depth, and a row has no more copies than a band is high:
 
 - Downwards, a node's key is the hash of its band root's key and the turns since.
 - Upwards, a node adds itself to its ancestors within the band. Once a band root's total is
