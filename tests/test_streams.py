@@ -3,7 +3,6 @@
 import shutil
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime, timedelta
-from pathlib import Path
 from random import Random
 from time import monotonic, sleep
 
