@@ -10,6 +10,7 @@ from tests.support.results import rows_of
 from tests.support.worked_book import BOOK
 from tollbook.catalog import JOBS
 from tollbook.errors import StorageError
+from tollbook.plans.ledger import restatement
 from tollbook.sources.partitions import PartitionedTable
 from tollbook.sources.releases import Draft, Release, publishing
 from tollbook.sources.scratch import (
@@ -107,27 +108,30 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("job", "table"),
     [
-        "price_payments",
-        "price_load_and_report",
-        "book_feed_into_ledger",
-        "publish_checked_ledger",
-        "reload_model_from_csv",
+        ("price_payments", "payments"),
+        ("price_load_and_report", "payments"),
+        ("book_feed_into_ledger", "payments"),
+        ("publish_checked_ledger", "payments"),
+        ("reload_model_from_csv", "payments"),
+        ("merge_attempts_into_ledger", "merged_ledger"),
+        ("append_payments_with_ids", "appended_ledger"),
+        ("restate_touched_months", restatement.PAYMENTS),
     ],
 )
-def test_one_month_of_any_written_ledger_reads_as_its_filter_does(spark, book, output, job):
+def test_one_month_of_any_written_ledger_reads_as_its_filter_does(spark, book, output, job, table):
     february = "10,1,2,4,8,2024-02-02 00:00:00,100,0.028,0.02,0,2.8,2,0.8,97.2,succeeded,False"
     feed = [{"created_at": day, "amount": "10"} for day in ("2024-01-31", "2024-02-01")]
     tables = BOOK | {"payment_attempts": feed, "csv_records": delivery(1, payments=[february])}
     JOBS[job](spark.newSession(), book(**tables), output)
 
     release = Release(spark, output)
-    month = release.read("payments", [date(2024, 2, 1)])
-    expected = rows_of(release["payments"].where("month(created_at) = 2"))
-    assert rows_of(month) == expected and 0 < len(expected) < release["payments"].count()
+    month = release.read(table, [date(2024, 2, 1)])
+    expected = rows_of(release[table].where("month(created_at) = 2"))
+    assert rows_of(month) == expected and 0 < len(expected) < release[table].count()
     assert all("=2024-02-01/" in file for file in month.inputFiles())
-    assert release.read("payments", ["1999-01-01"]).isEmpty()
+    assert release.read(table, ["1999-01-01"]).isEmpty()
 
 
 def test_partitions_cannot_be_asked_of_a_table_that_has_none(spark, output):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.errors import DataError
 from tollbook.functions.columns import derive, first_label
+from tollbook.functions.dates import month_of
 from tollbook.model.schemas import RAW_PAYMENT
 from tollbook.operators.numbering import next_free_id, with_row_numbers, within_id_range
 from tollbook.operators.skew import broadcast_if_small
@@ -15,6 +16,7 @@ from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, read_tables
 
 _CONTENT = [name for name in RAW_PAYMENT if name != "payment_id"]
+_MONTH = month_of("created_at")
 
 
 class Overlap(NamedTuple):
@@ -65,7 +67,7 @@ def merge_attempts_into_ledger(
         versions = materialize(current_versions(feed), "versions")
         release.write("quarantined_versions", versions.where("amount IS NULL"))
         merged = merge_versions(ledger, versions.where("amount IS NOT NULL"))
-        return release.write("merged_ledger", merged)
+        return release.write_partitions("merged_ledger", merged, _MONTH)
 
 
 def append_payments_with_ids(
@@ -95,7 +97,7 @@ def append_payments_with_ids(
             "payment_id",
             start=next_free_id(ledger, "payment_id"),
         )
-        ledger = release.append("appended_ledger", booked.unionByName(numbered))
+        ledger = release.append("appended_ledger", booked.unionByName(numbered), _MONTH)
         release.notes["next_payment_id"] = next_free_id(ledger, "payment_id")
     return ledger.where("source_payment_id IS NOT NULL")
 

@@ -70,8 +70,9 @@ class Release(Mapping[str, DataFrame]):
                 raise StorageError(f"{name} is not stored in partitions")
             children = (f"{stored[_WHOLE]}/{by}={value}" for value in sorted(set(partitions)))
             return [self._path(child) for child in children if self._root.has(child)]
-        wanted = stored if partitions is None else stored.keys() & map(str, partitions)
-        return [self._path(stored[partition]) for partition in sorted(wanted)]
+        wanted = None if partitions is None else set(map(str, partitions))
+        labels = (label for label in stored if wanted is None or label.split("@")[0] in wanted)
+        return [self._path(stored[label]) for label in sorted(labels)]
 
     @property
     def attachments(self) -> dict[str, str]:
@@ -134,18 +135,22 @@ class Draft(Release):
         They replace the whole table, or only the partitions listed in `replacing`, to which all of
         the rows must then belong. `watch` is applied in the very tasks that write them.
         """
-        labelled = derive(rows, part=f"string({by})").hint("rebalance", "part")
-        folder = self._store(name, watch(labelled), ["part"])
-        written = {
-            child.removeprefix("part="): f"{folder}/{child}"
-            for child in self._root.matches(f"{folder}/part=*")
-        }
         kept = {} if replacing is None else self._partitions_but(name, replacing)
-        return self._register(name, rows.schema, kept | written)
+        return self._register(name, rows.schema, kept | self._store_parts(name, rows, by, watch))
+
+    def append(
+        self, name: str, rows: DataFrame, by: str | None = None, replacing: Iterable[str] = ()
+    ) -> DataFrame:
+        """Add rows to a table, in folders of their own.
 
-    def append(self, name: str, rows: DataFrame, replacing: Iterable[str] = ()) -> DataFrame:
-        """Add rows to a table, as a partition named by this release's number."""
-        added = {str(self.number): self._store(name, rows)}
+        They join the partitions that the formula `by` names, or else form one that is named by this
+        release's number.
+        """
+        if by:
+            parts = self._store_parts(name, rows, by, lambda rows: rows)
+            added = {f"{part}@{self.number}": folder for part, folder in parts.items()}
+        else:
+            added = {str(self.number): self._store(name, rows)}
         return self._register(name, rows.schema, self._partitions_but(name, replacing) | added)
 
     def drop(self, name: str) -> None:
@@ -173,6 +178,12 @@ class Draft(Release):
         rows.write.parquet(self._path(folder), partitionBy=list(partition_by) or None)
         return folder
 
+    def _store_parts(self, name: str, rows: DataFrame, by: str, watch: Callable) -> dict[str, str]:
+        labelled = derive(rows, part=f"string({by})").hint("rebalance", "part")
+        folder = self._store(name, watch(labelled), ["part"])
+        children = self._root.matches(f"{folder}/part=*")
+        return {child.removeprefix("part="): f"{folder}/{child}" for child in children}
+
     def _register(
         self, name: str, schema: StructType, partitions: dict[str, str], by: str | None = None
     ) -> DataFrame:
