@@ -26,6 +26,7 @@ EXAMPLES = dict(
 
 VARIANTS = {
     "faults": FAULTS,
+    "backup": {"account_providers": [{"account_id": 1, "payment_system_id": 2}]},
     "reliable_beta": {"payments": BOOK["payments"][:5]},
     "renewals": {"subscriptions": [{"tariff_id": tariff} for tariff in (1, 2, 2, 1)]},
     "refunds": {
