@@ -1,3 +1,3 @@
 """Tollbook: pricing, checking and reporting for a payment platform's books, on PySpark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

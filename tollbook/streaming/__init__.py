@@ -4,4 +4,7 @@ A stream reads the files under `<source>/<table>.parquet`, or a streaming DataFr
 mapping. By default it catches up with what is there and returns its table; run again with the
 same output folder, it resumes. With `poll_seconds` it keeps running. There are no watermarks:
 a correction may come weeks late and must still count.
+
+What a stream must remember of each payment lives in Spark's state store (see `state`). Its large
+tables are published as changes, and read through `live_tables`.
 """
