@@ -147,7 +147,7 @@ def _encode_in_chunks(texts: DataFrame, ranks: VocabularyFile, chunking: Chunkin
         stitch_chunks(texts, partial(_scan_chunk, pre_tokeniser()), chunking)
         .withColumn("ids", span)
         .groupBy("text_no", "doc_id")
-        .agg(*named(ids="listagg(ids) WITHIN GROUP (ORDER BY chunk_no)"))
+        .agg(*named(ids="listagg(ids) WITHIN GROUP (ORDER BY start)"))
         .drop("text_no")
     )
 

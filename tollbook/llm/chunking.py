@@ -5,7 +5,7 @@ wrongly. In between it agrees with a scan of the whole text. So the scans of two
 chunks are stitched at a boundary that both report within their overlap.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,7 +20,23 @@ from tollbook.llm.workers import BLOCK_BYTES, per_text
 from tollbook.sources.scratch import materialize
 
 _WIDENING = 8
+_CHUNK = ["text_no", "start", "attempt"]
+_CHUNKS = "ARRAY<STRUCT<start: INT, head_end: INT, tail_start: INT, end: INT, chunk: STRING>>"
 _SCANNED = "STRUCT<n_units: INT, head: MAP<STRING, INT>, tail: MAP<STRING, INT>, content: BINARY>"
+_WHOLE_TEXT = "(0 AS start, 0 AS head_end, length(text) AS tail_start, length(text) AS `end`)"
+_HAS_BOTH_SEAMS = "(first IS NOT NULL AND stop IS NOT NULL)"
+
+
+class Stretch(NamedTuple):
+    """A text's characters from `start` up to `end`.
+
+    The stretch before it reaches up to `head_end`, and the one after it begins at `tail_start`.
+    """
+
+    start: int
+    head_end: int
+    tail_start: int
+    end: int
 
 
 @dataclass(frozen=True)
@@ -34,13 +50,19 @@ class Chunking:
         if not 0 < self.overlap <= self.size:
             raise ValueError("the overlap must be positive and no larger than the chunk size")
 
-    def cut(self, text: str) -> list[str]:
-        """The chunks of a text; at least one."""
-        starts = range(0, max(len(text) - self.overlap, 1), self.size)
-        return [text[start : start + self.size + self.overlap] for start in starts]
+    def cut(self, whole: Stretch) -> Iterator[Stretch]:
+        """The chunks of a stretch; at least one. They meet its neighbours just as it does."""
+        starts = range(whole.start, max(whole.end - self.overlap, whole.start + 1), self.size)
+        for start in starts:
+            yield Stretch(
+                start,
+                whole.head_end if start == starts[0] else start + self.overlap,
+                whole.tail_start if start == starts[-1] else start + self.size,
+                min(start + self.size + self.overlap, whole.end),
+            )
 
     def widened(self) -> "Chunking":
-        """What to try next for a text whose chunks did not align."""
+        """What to try next for chunks that did not align."""
         overlap = self.overlap * _WIDENING
         return Chunking(max(self.size, 2 * overlap), overlap)
 
@@ -66,55 +88,84 @@ class Scan(NamedTuple):
 def stitch_chunks(texts: DataFrame, scan: Callable[[str], Scan], chunking: Chunking) -> DataFrame:
     """Scan the chunks of each text in parallel, and say which of its units each one contributes.
 
-    In place of `text` come `text_no` (unique per input row), `chunk_no`, the scan's `content`, and
-    the units from `first` up to `stop`. A text with an overlap that holds no common boundary is
-    cut again with wider overlaps, until it aligns or is a single chunk.
+    In place of `text` come `text_no` (unique per input row), the chunk's `start`, the scan's
+    `content`, and the units from `first` up to `stop`. Chunks whose overlap holds no common
+    boundary are joined and cut again with wider overlaps, until they align or are a single chunk.
+    The other chunks of their text keep their scans.
     """
-    pending = materialize(derive(texts, text_no="monotonically_increasing_id()"), "long-texts")
-    stitched = []
+    texts = derive(texts, text_no="monotonically_increasing_id()", to_cut=f"array({_WHOLE_TEXT})")
+    pending = texts = materialize(texts, "long-texts")
+    scans, kept, settled = [], [], []
     while True:
-        scanned = materialize(_scan_chunks(pending, scan, chunking), "chunks")
-        spans = materialize(_spans(scanned), "spans")
-        contents = scanned.drop("n_units", "head", "tail")
-        stitched.append(contents.join(spans.where("aligned"), ["text_no", "chunk_no"]))
-        unaligned = spans.where("NOT aligned AND chunk_no = 0")
+        scanned = derive(_scan_chunks(pending, scan, chunking), attempt=str(len(scans)))
+        scans.append(materialize(scanned, "chunks"))
+        spans = materialize(_spans(union_all([scans[-1], *kept])), "spans")
+        settled.append(spans.where("aligned").select(*_CHUNK, "first", "stop"))
+        unaligned = spans.where("NOT aligned")
         if unaligned.isEmpty():
-            return union_all(stitched).drop("aligned")
-        pending, chunking = pending.join(unaligned, "text_no", "left_semi"), chunking.widened()
+            contents = union_all(scans).drop(*Stretch._fields[1:], "n_units", "head", "tail")
+            return contents.join(union_all(settled), _CHUNK).drop("attempt")
+        kept = [union_all(scans).join(unaligned.where(_HAS_BOTH_SEAMS), _CHUNK, "left_semi")]
+        pending = texts.drop("to_cut").join(_stretches_to_cut(unaligned), "text_no")
+        chunking = chunking.widened()
 
 
 def _scan_chunks(texts: DataFrame, scan: Callable[[str], Scan], chunking: Chunking) -> DataFrame:
     spark = texts.sparkSession
-    cut = per_text(spark, chunking.cut, "ARRAY<STRING>", "text")
-    chunks = texts.select("*", F.posexplode(cut).alias("chunk_no", "chunk")).drop("text")
-    scanned = per_text(spark, partial(_anchored_scan, scan, chunking), _SCANNED, "chunk")
+    cut = per_text(spark, partial(_cut, chunking), _CHUNKS, "text", "to_cut")
+    chunks = texts.select("*", F.inline(cut)).drop("text", "to_cut")
+    overlaps = "head_end - start", "tail_start - start"
+    scanned = per_text(spark, partial(_anchored_scan, scan), _SCANNED, "chunk", *overlaps)
     # Scanning costs far more per byte than Spark assumes when it merges partitions by their size.
-    [(size,)] = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").collect()
+    stretches = texts.selectExpr("inline(to_cut)")
+    [(size,)] = stretches.selectExpr("coalesce(sum(`end` - start), 0)").collect()
     tasks = min(size // BLOCK_BYTES + 1, settings.shuffle_partitions(spark))
-    return with_fields(chunks.repartition(tasks, "text_no", "chunk_no"), scanned).drop("chunk")
+    return with_fields(chunks.repartition(tasks, "text_no", "start"), scanned).drop("chunk")
+
 
+def _cut(chunking: Chunking, text: str, stretches: list[dict]) -> list[tuple]:
+    chunks = (chunk for stretch in stretches for chunk in chunking.cut(Stretch(**stretch)))
+    return [(*chunk, text[chunk.start : chunk.end]) for chunk in chunks]
 
-def _anchored_scan(scan: Callable[[str], Scan], chunking: Chunking, chunk: str) -> tuple:
+
+def _anchored_scan(
+    scan: Callable[[str], Scan], chunk: str, head_end: int, tail_start: int
+) -> tuple:
     """A scan with the boundaries in its two overlaps, under names that a neighbour would share."""
     found = scan(chunk)
     head, tail = {}, {}
     for place, (offset, units) in enumerate(found.boundaries):
-        if offset < chunking.overlap:
+        if offset >= tail_start:
+            tail[f"{offset - tail_start} {found.evidence(place)}"] = units
+        elif offset < head_end:
             head[f"{offset} {found.evidence(place)}"] = units
-        elif offset >= chunking.size:
-            tail[f"{offset - chunking.size} {found.evidence(place)}"] = units
     return found.n_units, head, tail, found.content
 
 
 def _spans(scanned: DataFrame) -> DataFrame:
-    """Each chunk's units between its two seams. A window sees only the anchors of one text."""
-    in_order = "OVER (PARTITION BY text_no ORDER BY chunk_no)"
+    """Each chunk's units between its two seams. A window sees only the anchors of one text.
+
+    Chunks that are divided by no seam share a `run`, and a text is `aligned` if none do.
+    """
+    in_order = "OVER (PARTITION BY text_no ORDER BY start)"
     paired = derive(scanned.drop("content"), next_head=f"lead(head) {in_order}")
     seamed = derive(paired, seam="get(array_intersect(map_keys(tail), map_keys(next_head)), 0)")
     spans = derive(
         seamed,
-        first=f"IF(chunk_no = 0, 0, try_element_at(head, lag(seam) {in_order}))",
+        first=f"IF(start = 0, 0, try_element_at(head, lag(seam) {in_order}))",
         stop="IF(next_head IS NULL, n_units, try_element_at(tail, seam))",
     )
-    aligned = "bool_and(stop IS NOT NULL) OVER (PARTITION BY text_no)"
-    return spans.select("text_no", "chunk_no", "first", "stop", *named(aligned=aligned))
+    found = named(
+        run=f"count(first) {in_order}",
+        aligned="bool_and(stop IS NOT NULL) OVER (PARTITION BY text_no)",
+    )
+    return spans.select(*_CHUNK, *Stretch._fields[1:], "first", "stop", *found)
+
+
+def _stretches_to_cut(spans: DataFrame) -> DataFrame:
+    """For each text, its runs of several chunks, each joined into one stretch."""
+    stretch = """(min(start) AS start, min_by(head_end, start) AS head_end,
+                  max_by(tail_start, start) AS tail_start, max(`end`) AS `end`)"""
+    runs = spans.where(f"NOT {_HAS_BOTH_SEAMS}").groupBy("text_no", "run")
+    joined = runs.agg(*named(stretch=stretch)).groupBy("text_no")
+    return joined.agg(*named(to_cut="collect_list(stretch)"))
