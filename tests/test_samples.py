@@ -3,11 +3,14 @@ from fractions import Fraction
 from math import sqrt
 
 import numpy as np
+import pytest
 
 from tests.support.results import rows_of
 from tests.support.tables import read_rows
+from tollbook.errors import DataError
+from tollbook.operators.sampling import count_weighted_draws
 from tollbook.plans.merchants.samples import sample_accounts, weighted_account_sample
-from tollbook.sources.tables import read_table
+from tollbook.sources.tables import literal_table, read_table
 
 
 def reshuffled(spark, folder: str) -> dict:
@@ -50,3 +53,29 @@ def test_weighted_draws_add_up_and_scatter_as_chance_does(spark, sample):
 
 def test_no_eligible_accounts_means_no_draws(spark, book):
     assert weighted_account_sample(spark, book(accounts=[{"company_size": "Small"}])).isEmpty()
+
+
+def draws_by_weight(spark, weights: list[int | None], draws: int) -> list[int]:
+    rows = literal_table(spark, {"id": "BIGINT", "weight": "BIGINT"}, list(enumerate(weights)))
+    drawn = count_weighted_draws(rows, "id", "weight", lambda _: draws, seed=1)
+    return [count for _, count in rows_of(drawn, "id", "draws")]
+
+
+@pytest.mark.parametrize(
+    "weights",
+    [
+        pytest.param([*range(100, 600), 90_000], id="all different, and one holds a third"),
+        pytest.param([1 << 61, 1 << 62], id="three quarters of what a long holds"),
+    ],
+)
+def test_rows_are_drawn_in_proportion_to_any_weights(strained_spark, weights):
+    *drawn, zero, negative, null = draws_by_weight(strained_spark, [*weights, 0, -5, None], 300_000)
+    assert (sum(drawn), zero, negative, null) == (300_000, 0, 0, 0)
+    expected = np.array(weights, float) / sum(weights) * 300_000
+    chi_squared = ((drawn - expected) ** 2 / expected).sum()
+    assert abs(chi_squared - len(weights)) < 4 * sqrt(2 * len(weights))
+
+
+def test_weights_that_overflow_are_refused(spark):
+    with pytest.raises(DataError, match="add up"):
+        draws_by_weight(spark, [1 << 62, 1 << 62], 1)

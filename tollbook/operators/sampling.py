@@ -1,14 +1,18 @@
 """Random samples that depend on the seed and the ids alone, not on row order or partitioning."""
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame
 
-from tollbook.functions.columns import named
+from tollbook.errors import DataError
+from tollbook.functions.columns import derive, named
 from tollbook.operators.numbering import with_row_numbers
 from tollbook.operators.selection import values_at_ranks
 
 _DRAWS_PER_TASK = 20_000_000
+_LOT_BITS = 63
+_LOTS = 1 << _LOT_BITS
 
 
 def sample_exactly(rows: DataFrame, key: str, size: Callable[[int], int], seed: int) -> DataFrame:
@@ -27,27 +31,50 @@ def count_weighted_draws(
 ) -> DataFrame:
     """Make `draws(row count)` independent draws with replacement; add each row's `draws`.
 
-    `weight` is a column with a handful of distinct positive integers. A row owns as many lottery
-    tickets as it weighs. With the rows numbered by weight, the owner of a ticket follows by
-    arithmetic, so the draws are counted before they meet the rows.
+    `key` is a unique column and `weight` an integer one, such as an amount in cents. A row whose
+    weight is not positive is never drawn. Weights whose total overflows a long raise `DataError`.
+
+    A row owns as many lottery tickets as it weighs, in one bundle for each binary digit. So there
+    are at most 63 sizes of bundle, whatever the weights. With the bundles numbered by size, the
+    owner of a ticket follows by arithmetic, and the draws are counted before they meet the rows.
     """
-    spark = rows.sparkSession
-    numbered = with_row_numbers(rows, [weight, key], "_position", start=0)
+    digits = f"sequence(0, length(bin({weight})) - 1)"
+    bundles = rows.where(f"{weight} > 0").select(
+        key, *named(_digit=f"explode(filter({digits}, digit -> getbit({weight}, digit) = 1))")
+    )
+    bundles = with_row_numbers(bundles, ["_digit", key], "_position", start=0)
     owners, tickets, positions = [], 0, 0
-    for tickets_each, members in sorted(numbered.groupBy(weight).count().collect()):
-        owner = f"{positions}L + (ticket - {tickets}L) div {tickets_each}"
-        tickets += tickets_each * members
+    for digit, members in sorted(bundles.groupBy("_digit").count().collect()):
+        owner = f"{positions}L + shiftright(ticket - {tickets}L, {digit})"
+        tickets += members << digit
         positions += members
         owners.append(f"WHEN ticket < {tickets}L THEN {owner}")
     if not owners:
-        return rows.selectExpr("*", "0L AS draws")
+        return derive(rows, draws="0L")
+    if tickets >= _LOTS:
+        raise DataError(f"the weights add up to {tickets}, which is more than a long holds")
 
-    wanted = draws(positions)
+    spark, wanted = rows.sparkSession, draws(rows.count())
     tasks = max(spark.sparkContext.defaultParallelism, wanted // _DRAWS_PER_TASK)
     hits = (
         spark.range(0, wanted, numPartitions=tasks)
-        .selectExpr(f"pmod(xxhash64({seed}L, id), {tickets}L) AS ticket")
+        .select(*named(ticket=_uniform_below(tickets, seed)))
         .groupBy(*named(_position=f"CASE {' '.join(owners)} END"))
-        .agg(*named(draws="count(*)"))
+        .count()
+        .join(bundles, "_position")
+        .groupBy(key)
+        .agg(*named(draws="sum(count)"))
     )
-    return numbered.join(hits, "_position", "left").fillna(0, ["draws"]).drop("_position")
+    return rows.drop("draws").join(hits, key, "left").fillna(0, ["draws"])
+
+
+def _uniform_below(limit: int, seed: int) -> str:
+    """A number for each `id`. A lot beyond the last full run of the numbers is drawn again.
+
+    Its remainder would favour the low numbers, by up to a factor of two if the limit is large.
+    """
+    spare = _LOTS % limit
+    tries = ceil(_LOT_BITS / (_LOT_BITS - spare.bit_length()))
+    lots = [f"shiftrightunsigned(xxhash64({seed}L, id, {attempt}), 1)" for attempt in range(tries)]
+    fair = " ".join(f"WHEN {lot} <= {_LOTS - spare - 1}L THEN {lot}" for lot in lots)
+    return f"CASE {fair} ELSE {lots[0]} END % {limit}L"
