@@ -75,9 +75,10 @@ PAYMENT_STATUS = LiveTable("payment_status", _latest_status)
 MERCHANT_BALANCES = LiveTable("merchant_balances", _add_up_balances)
 STUCK_PAYMENTS = LiveTable("stuck_payments", _cancel_out)
 WAITING_PAYMENTS = LiveTable("waiting_payments", _cancel_out)
+MARGIN_JOURNAL = LiveTable("margin_journal", lambda entries: entries)
 
 
 def current_tables(release: Release) -> dict[str, DataFrame]:
     """The live tables whose changes a release holds, by name."""
-    tables = PAYMENT_STATUS, MERCHANT_BALANCES, STUCK_PAYMENTS, WAITING_PAYMENTS
+    tables = PAYMENT_STATUS, MERCHANT_BALANCES, STUCK_PAYMENTS, WAITING_PAYMENTS, MARGIN_JOURNAL
     return {table.name: table.read(release) for table in tables if table.changes in release}

@@ -35,7 +35,7 @@ _BALANCE_SHARES = {
 _OWED = dict.fromkeys([*_MERCHANT, *_BALANCE_COUNTS], ID) | dict.fromkeys(_BALANCE_SHARES, MONEY)
 
 
-def _contributions(versions: DataFrame, counts: str, columns: list[str]) -> DataFrame:
+def contributions(versions: DataFrame, counts: str, columns: list[str]) -> DataFrame:
     """The `columns` of each current version that `counts`, with `sign` -1 once it is replaced."""
     facts = f"IF({counts}, struct({', '.join(columns)}), NULL)"
     changes = signed_changes(versions, LATEST_IF_MARKED, counts, facts)
@@ -68,7 +68,7 @@ def stream_tier_tracker(
 
     feed = read_stream(spark, source, "payment_attempts", pace).fillna({"is_deleted": False})
     counts = f"{VALID} AND {HAS_USABLE_AMOUNT}"
-    changes = _contributions(with_pricing_month(feed), counts, [*PROVIDER_MONTH, "amount"])
+    changes = contributions(with_pricing_month(feed), counts, [*PROVIDER_MONTH, "amount"])
     return maintain(changes, output, pace, update, table)[table]
 
 
@@ -92,12 +92,12 @@ def stream_merchant_balances(
     columns = {"payment_id": ID, "updated_at": TIME} | _OWED
     with relayed(feed, partial(_price, source), columns, f"{output}/priced", pace) as priced:
         counts = "account_id IS NOT NULL AND priced_payments + held_payments > 0"
-        changes = _contributions(priced.rows, counts, list(_OWED))
+        changes = contributions(priced.rows, counts, list(_OWED))
         return table.read(maintain(changes, output, pace, update, table.name, priced.running))
 
 
-def _price(source: Source, batch: DataFrame) -> DataFrame:
-    """What the batch's latest version of each payment adds to its merchant's balance."""
+def rate_on_arrival(source: Source, batch: DataFrame) -> DataFrame:
+    """The batch's latest version of each payment, with its client rate as the book has it now."""
     subscriptions, profiles, conditions = read_tables(
         batch.sparkSession,
         source,
@@ -111,10 +111,15 @@ def _price(source: Source, batch: DataFrame) -> DataFrame:
         lookup_join(subscriptions, merchants, _MERCHANT, "left_semi", spread_by="subscription_id"),
         profiles.join(merchants, _MERCHANT, "left_semi"),
     )
+    return attach_client_rate(current_versions(batch), terms, conditions)
+
+
+def _price(source: Source, batch: DataFrame) -> DataFrame:
+    """What the batch's latest version of each payment adds to its merchant's balance."""
     priced = f"({VALID} AND {HAS_USABLE_AMOUNT} AND client_fee_rate IS NOT NULL)"
     part = f"IF({priced}, amount * ({{}}), 0)".format
     return derive(
-        attach_client_rate(current_versions(batch), terms, conditions),
+        rate_on_arrival(source, batch),
         priced_payments=f"IF({priced}, 1L, 0L)",
         held_payments=f"IF({VALID} AND NOT {priced}, 1L, 0L)",
         **{name: cents(part(share)) for name, share in _BALANCE_SHARES.items()},
