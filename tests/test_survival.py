@@ -1,16 +1,19 @@
 from datetime import datetime
 from fractions import Fraction
+from math import sqrt
 
 import pytest
 
 from tests.support.results import rows_of
 from tests.support.worked_book import cells, table
-from tollbook.plans.merchants.survival import tariff_survival
+from tollbook.plans.merchants.survival import tariff_stay_lengths, tariff_survival
 
+AS_OF = datetime(2024, 2, 10)
 
-def test_curves_equal_a_case_with_ties_that_was_worked_out_by_hand(spark, book):
+
+def eight_stays(book) -> str:
     closures = {3: "2024-01-10T01:00", 7: "2024-01-31"}
-    source = book(
+    return book(
         tariffs=[{"monthly_price": price} for price in ("0", "10", "20", "10")],
         accounts=[{"closed_at": closures.get(n)} for n in range(1, 9)],
         # Eight stays on tariff 2. After 10 days: an upgrade, a lapse and a closure. After 20: an
@@ -36,13 +39,16 @@ def test_curves_equal_a_case_with_ties_that_was_worked_out_by_hand(spark, book):
             99         2         2024-01-01 2024-01-02
         """),
     )
+
+
+def test_curves_equal_a_case_with_ties_that_was_worked_out_by_hand(spark, book):
     expected = cells("""
         10  8  1 0 1 1   3/4   1/8   0     1/8
         20  5  1 1 0 1   9/20  11/40 3/20  1/8
         30  2  0 0 1 0   9/40  11/40 3/20  7/20
         40  1  0 0 0 1   9/40  11/40 3/20  7/20
     """)
-    curves = tariff_survival(spark, source, as_of=datetime(2024, 2, 10)).where("tariff_id = 2")
+    curves = tariff_survival(spark, eight_stays(book), as_of=AS_OF).where("tariff_id = 2")
     assert [row[2:] for row in rows_of(curves)] == [
         pytest.approx([float(Fraction(cell)) for cell in row]) for row in expected
     ]
@@ -51,3 +57,21 @@ def test_curves_equal_a_case_with_ties_that_was_worked_out_by_hand(spark, book):
 def test_the_four_probabilities_add_up_to_one(spark, awkward):
     totals = [sum(row[-4:]) for row in tariff_survival(spark, awkward).collect()]
     assert totals and totals == pytest.approx([1] * len(totals))
+
+
+def test_stay_lengths_are_the_areas_under_the_curves_worked_out_by_hand(spark, book):
+    lengths = tariff_stay_lengths(spark, eight_stays(book), as_of=AS_OF, horizon_days=35)
+    error = sqrt(13.125**2 * 2 / (8 * 6) + 5.625**2 * 2 / (5 * 3) + 1.125**2 / 2)
+    found = {row[1]: row[2:] for row in rows_of(lengths)}
+    assert found[2] == pytest.approx((8, 5, 20, 35, 23.125, error, 5.375, 2.25, 4.25))
+    assert found[4] == (1, 0, None, 20, 20, 0, 0, 0, 0)
+
+
+def test_stays_that_have_all_ended_give_their_plain_mean_and_error(spark, book):
+    source = book(
+        tariffs=[{}],
+        accounts=[{"closed_at": f"2020-01-{1 + days:02d}"} for days in (2, 4, 6, 12)],
+        subscriptions=[{"account_id": account} for account in range(1, 5)],
+    )
+    [row] = rows_of(tariff_stay_lengths(spark, source))
+    assert row[2:] == pytest.approx((4, 4, 4, 12, 6, sqrt(16 + 4 + 0 + 36) / 4, 0, 0, 6))

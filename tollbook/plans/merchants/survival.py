@@ -28,11 +28,13 @@ _ENDINGS = {
     "downgrade": "next.valid_from = paid_till AND next.monthly_price < monthly_price",
 }
 _REPORTED = ["upgrade", "downgrade", "closure"]
+_AS_OF = datetime(2026, 7, 1)
 
+# A product of doubles can miss one half by a rounding error.
+_HALF = 0.5 + 1e-12
 
-def tariff_survival(
-    spark: SparkSession, source: Source, *, as_of: datetime = datetime(2026, 7, 1)
-) -> DataFrame:
+
+def tariff_survival(spark: SparkSession, source: Source, *, as_of: datetime = _AS_OF) -> DataFrame:
     """By size and tariff, the chance over time of staying, upgrading, downgrading and closing.
 
     A row covers the stays of one length in days, rounded up, and its probabilities hold through
@@ -59,6 +61,39 @@ def tariff_survival(
     )
 
 
+def tariff_stay_lengths(
+    spark: SparkSession, source: Source, *, as_of: datetime = _AS_OF, horizon_days: int = 730
+) -> DataFrame:
+    """By size and tariff, the median and the expected stay, and the days that each ending takes.
+
+    `median_days` is null while more than half are estimated to stay. `expected_days` is the area
+    under the curve of `tariff_survival` up to `horizon_days`, or up to the longest stay seen if that
+    is shorter, with Greenwood's standard error. It and the days lost add up to that horizon.
+    """
+    if horizon_days < 1:
+        raise ValueError("the horizon must be at least one day")
+    by_day = f"OVER (PARTITION BY {', '.join(_CURVE)} ORDER BY duration_days DESC)"
+    curves = derive(
+        tariff_survival(spark, source, as_of=as_of),
+        day=f"least(duration_days, {horizon_days})",
+        ended=" + ".join(f"{ending}s" for ending in _REPORTED),
+    )
+    steps = derive(curves, width=f"coalesce(lag(day) {by_day} - day, 0)")
+    areas = derive(steps, area_after=f"sum(stay_probability * width) {by_day}")
+    variance = "try_divide(area_after * area_after * ended / at_risk, at_risk - ended)"
+    return areas.groupBy(*_CURVE).agg(
+        *named(
+            stays="max(at_risk)",
+            ended_stays="sum(ended)",
+            median_days=f"min(duration_days) FILTER (WHERE stay_probability <= {_HALF!r}D)",
+            horizon_days="max(day)",
+            expected_days="min(day) + max(area_after)",
+            expected_days_error=f"sqrt(coalesce(sum({variance}), 0))",
+            **{f"days_lost_to_{end}": f"sum({end}_probability * width)" for end in _REPORTED},
+        )
+    )
+
+
 def tariff_spells(
     accounts: DataFrame, subscriptions: DataFrame, tariffs: DataFrame, as_of: datetime
 ) -> DataFrame:
