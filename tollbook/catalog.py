@@ -38,7 +38,7 @@ from tollbook.plans.reports import (
     tariffs,
 )
 from tollbook.plans.revenue import changes, drivers, losses, profit, subscriptions
-from tollbook.streaming import monitors, stuck_payments, totals
+from tollbook.streaming import margins, monitors, stuck_payments, totals
 
 Job = Callable[..., DataFrame]
 
@@ -153,6 +153,7 @@ SUBJECTS: dict[str, list[Job]] = {
         lifecycle.tariff_transitions,
         lifecycle.tariff_mix_projection,
         survival.tariff_survival,
+        survival.tariff_stay_lengths,
         samples.sample_accounts,
         samples.weighted_account_sample,
     ],
@@ -173,6 +174,7 @@ SUBJECTS: dict[str, list[Job]] = {
         monitors.stream_provider_health,
         totals.stream_tier_tracker,
         totals.stream_merchant_balances,
+        margins.stream_provider_margins,
         stuck_payments.stream_stuck_pending,
     ],
 }
