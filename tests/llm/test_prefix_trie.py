@@ -94,3 +94,23 @@ def test_a_key_depends_only_on_the_turns_that_lead_to_its_node(spark):
     tables = (conversations(spark, [(n, at, "user", "hi") for at in range(n)]) for n in (4, 17))
     short, long = (rows_of(build_trie(turns).nodes, "depth", "node") for turns in tables)
     assert short == long[:5] and len({key for _, key in long}) == 18
+
+
+@pytest.mark.parametrize(
+    ("session", "ties", "passes"), [("spark", 0, 1), ("spark", 40, 2), ("strained_spark", 40, 3)]
+)
+def test_the_turns_are_read_again_only_to_break_ties(request, session, ties, passes):
+    # Chat turns made up for the test.
+    rows = [(key, turn, "user", "hi") for key in range(3) for turn in range(key + 1)]
+    rows += [(1, 0, "user", str(number % 30)) for number in range(ties)]
+    spark = request.getfixturevalue(session)
+    turns, rows_read = conversations(spark, rows), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    trie = build_trie(turns.mapInArrow(counted, turns.schema), band_height=64)
+    assert rows_of(with_end_digests(trie), *COLUMNS) == brute_force(rows)
+    assert rows_read.value == passes * len(rows)

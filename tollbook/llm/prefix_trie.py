@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame
 
 from tollbook.functions.columns import derive, named, union_all
 from tollbook.llm.frames import attach, let
+from tollbook.operators.counting import repeated_keys
 from tollbook.operators.sequences import Sequences, running_sum
+from tollbook.operators.skew import lookup_join
 from tollbook.sources.scratch import materialize
 from tollbook.sources.shipping import ship_package
 
@@ -59,12 +61,15 @@ def build_trie(
     `number_turns` says, and texts of any length are compared whole. `conversations` may list the
     `conv_id` of further ones; those without turns end at the root. With no conversation at all
     there is no root either. `tokens` is a formula for the size of a turn from its `role` and
-    `text`. The `band_height` changes the keys, but no other result.
+    `text`. The `band_height` changes the keys, but no other result. `turns` is computed once, and
+    again only if turn numbers tie.
     """
     if band_height < 2:
         raise ValueError("a band must be at least two turns high")
     digest = _hash("concat(octet_length(role), ' ', role, text)")
-    steps = materialize(number_turns(turns, digest=digest, tokens=f"bigint({tokens})"), "steps")
+    rows, columns = _filled(turns), {"digest": digest, "tokens": f"bigint({tokens})"}
+    digested = materialize(rows.select(*_TURN, *named(**columns)), "turns")
+    steps = materialize(_numbered(digested, rows, columns), "steps")
     depths = [steps.selectExpr("coalesce(max(depth), 0)").collect()[0][0]]
     while depths[-1] >= band_height:
         depths.append(ceil(depths[-1] / band_height))
@@ -94,19 +99,8 @@ def number_turns(turns: DataFrame, **columns: str) -> DataFrame:
     The order is by `turn`, null first, and then by role and text, of which null is empty. Each
     repeated row is a turn of its own. A row without a `conv_id` belongs to no conversation.
     """
-    rows = turns.where("conv_id IS NOT NULL").select(
-        "conv_id",
-        *named(has_turn="turn IS NOT NULL", turn="coalesce(turn, 0)"),
-        *named(role="coalesce(role, '')", text="coalesce(text, '')"),
-    )
-    # Texts are needed for the order only where turn numbers tie, so no others take part in it.
-    tied = rows.groupBy(*_TURN).count().where("count > 1")
-    rows = attach(rows, tied, _TURN, "left", "role, text").select(
-        *_TURN, *named(tie_break="IF(count > 1, struct(role, text), NULL)", **columns)
-    )
-    ordered = Sequences.of(rows, ["conv_id"], ["has_turn", "turn", "tie_break"])
-    numbered = ordered.preceding(earlier=running_sum("1L")).rows()
-    return numbered.select("conv_id", *named(depth="earlier + 1"), *columns)
+    rows = _filled(turns)
+    return _numbered(rows.select(*_TURN, *named(**columns)), rows, columns)
 
 
 def with_end_digests(trie: Trie) -> DataFrame:
@@ -123,6 +117,28 @@ def with_end_digests(trie: Trie) -> DataFrame:
     return trie.nodes.join(digests, "node", "left").fillna(sha256().hexdigest(), "ends_sha256")
 
 
+def _filled(turns: DataFrame) -> DataFrame:
+    return turns.where("conv_id IS NOT NULL").select(
+        "conv_id",
+        *named(has_turn="turn IS NOT NULL", turn="coalesce(turn, 0)"),
+        *named(role="coalesce(role, '')", text="coalesce(text, '')"),
+    )
+
+
+def _numbered(described: DataFrame, rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Number the turns `described` by `columns`. Only ties go back to the `rows` for their texts."""
+    order = ["has_turn", "turn"]
+    tied = materialize(repeated_keys(described, _TURN).drop("count"), "tied")
+    if not tied.isEmpty():
+        order.append("tie_break")
+        alone = lookup_join(described, tied, _TURN, "left_anti", spread_by="*")
+        others = lookup_join(rows, tied, _TURN, "left_semi", spread_by="role, text")
+        others = others.select(*_TURN, *named(tie_break="struct(role, text)", **columns))
+        described = union_all([alone, materialize(others, "ties")])
+    numbered = Sequences.of(described, ["conv_id"], order).preceding(earlier=running_sum("1L"))
+    return numbered.rows().select("conv_id", *named(depth="earlier + 1"), *columns)
+
+
 def _hash(content: str) -> str:
     return f"unhex(left(sha2({content}, 256), {2 * _KEY_BYTES}))"
 
