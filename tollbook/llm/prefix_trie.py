@@ -126,7 +126,7 @@ def _filled(turns: DataFrame) -> DataFrame:
 
 
 def _numbered(described: DataFrame, rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Number the turns `described` by `columns`. Only ties go back to the `rows` for their texts."""
+    """Number the turns `described` by `columns`. Only ties go back to the `rows` for texts."""
     order = ["has_turn", "turn"]
     tied = materialize(repeated_keys(described, _TURN).drop("count"), "tied")
     if not tied.isEmpty():
