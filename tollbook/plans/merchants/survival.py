@@ -67,8 +67,8 @@ def tariff_stay_lengths(
     """By size and tariff, the median and the expected stay, and the days that each ending takes.
 
     `median_days` is null while more than half are estimated to stay. `expected_days` is the area
-    under the curve of `tariff_survival` up to `horizon_days`, or up to the longest stay seen if that
-    is shorter, with Greenwood's standard error. It and the days lost add up to that horizon.
+    under the curve of `tariff_survival` up to `horizon_days`, or up to the longest stay seen if
+    that is shorter, with Greenwood's standard error. It and the days lost add up to that horizon.
     """
     if horizon_days < 1:
         raise ValueError("the horizon must be at least one day")

@@ -102,7 +102,7 @@ def _recosted(changes: DataFrame, published: DataFrame | None, tiers: DataFrame)
 
 
 def _journal_entries(months: DataFrame, release_no: int) -> DataFrame:
-    """Each effect on revenue that is not 0. All are differences of rounded totals, so none drifts."""
+    """Each effect on revenue that is not 0. As differences of rounded totals, none drifts."""
     recosted = total_or_zero("old_volume * provider_cost_rate")
     effects = {
         "client_fees": total("total_client_fees - old_fees"),
