@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 from tollbook.model import schemas
 from tollbook.model.rules import OPTIONAL_COLUMNS
 
-STORED_TABLES = [table for table in schemas.TABLES if table != schemas.MONTHLY_PRICING]
+_DERIVED_TABLES = {schemas.MONTHLY_PRICING, *schemas.LEDGER_SUMMARIES}
+STORED_TABLES = [table for table in schemas.TABLES if table not in _DERIVED_TABLES]
 
 # For each declared type: its Arrow type, how a test may spell a value, and the value if left out.
 _TYPES = {

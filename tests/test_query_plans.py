@@ -56,6 +56,8 @@ def test_no_cross_join_python_or_forced_broadcast(
         ("export_model_csv", 1),
         ("reprice_observed_risk", 1),
         ("provider_loss_impact", 1),
+        ("active_accounts", 1),
+        ("provider_merchant_flows", 1),
     ],
 )
 def test_the_ledger_is_scanned_no_more_often_than_needed(spark, book, name, most):

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from importlib import resources
+from inspect import signature
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,7 @@ from tollbook.plans.learning import (
 from tollbook.plans.ledger import booking, by_account, publication, restatement, upserts
 from tollbook.plans.loading import export, pricing_audit, reload, typed_loads, user_sql
 from tollbook.plans.merchants import (
+    activity,
     advice,
     lifecycle,
     retention,
@@ -26,7 +28,15 @@ from tollbook.plans.merchants import (
     survival,
 )
 from tollbook.plans.pricing import rate_cards, risk_scoring, run
-from tollbook.plans.providers import backup, costing, reliability, rerouting, tier_reports, top_ups
+from tollbook.plans.providers import (
+    backup,
+    costing,
+    month_close,
+    reliability,
+    rerouting,
+    tier_reports,
+    top_ups,
+)
 from tollbook.plans.quality import audits, constraints, gate, reconciliation
 from tollbook.plans.reports import (
     customers,
@@ -60,6 +70,7 @@ SUBJECTS: dict[str, list[Job]] = {
         publication.publish_checked_ledger,
         by_account.publish_account_ledger,
         gate.publish_gated_book,
+        activity.publish_account_activity,
     ],
     "CSV loading and export": [
         reload.reload_model_from_csv,
@@ -128,6 +139,8 @@ SUBJECTS: dict[str, list[Job]] = {
         tier_reports.tier_distribution,
         tier_reports.tier_changes,
         tier_reports.tier_headroom,
+        month_close.tier_crossings,
+        month_close.provider_invoices,
         costing.graduated_provider_cost,
         costing.provider_cost_true_up,
         costing.rate_offer_what_if,
@@ -149,6 +162,8 @@ SUBJECTS: dict[str, list[Job]] = {
         risk_monitoring.refund_rate_monitor,
         retention.cohort_retention,
         retention.monthly_account_churn,
+        activity.active_accounts,
+        activity.provider_merchant_flows,
         lifecycle.split_account_periods,
         lifecycle.tariff_transitions,
         lifecycle.tariff_mix_projection,
@@ -181,6 +196,9 @@ SUBJECTS: dict[str, list[Job]] = {
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in SUBJECTS.values() for job in jobs}
 
+# The jobs that publish nothing themselves, and so can be read like tables.
+REPORTS = {name: job for name, job in JOBS.items() if "output" not in signature(job).parameters}
+
 
 def purpose(job: Job) -> str:
     """What a job does, in one line."""

@@ -11,6 +11,7 @@ RATE = "DECIMAL(7,6)"
 SCORE = "DECIMAL(7,4)"
 
 MONTHLY_PRICING = "payment_system_monthly_pricing"
+ACCOUNT_ACTIVITY = "account_activity"
 
 # The ten tables of the book. The first column of each is its primary key.
 MODEL = {
@@ -172,7 +173,12 @@ SIDE_TABLES = {
     },
 }
 
-TABLES = MODEL | INPUTS | SIDE_TABLES
+# What a job derives from the ledger, and others read in its place.
+LEDGER_SUMMARIES = {
+    ACCOUNT_ACTIVITY: {"payment_system_id": ID, "activity_date": DATE, "block": ID, "members": ID},
+}
+
+TABLES = MODEL | INPUTS | SIDE_TABLES | LEDGER_SUMMARIES
 
 # The columns a payment has before it is priced.
 RAW_PAYMENT = [name for name in INPUTS["payment_attempts"] if name != "updated_at"]

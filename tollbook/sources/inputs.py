@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbook.model.schemas import TABLES, ddl
+from tollbook.model.schemas import LEDGER_SUMMARIES, TABLES, ddl
 from tollbook.sources.account_ledger import by_account, open_account_ledger
 from tollbook.sources.files import Folder, read_text
 from tollbook.sources.releases import Release
@@ -15,10 +15,12 @@ from tollbook.sources.tables import Source, conform, literal_table, read_table
 def open_inputs(spark: SparkSession, paths: Sequence[str]) -> Source:
     """One source over plain folders, published folders and JSON files of small tables.
 
-    The first that has a table wins, so a proposed rate card can be laid over the book.
+    The first that has a table wins, so a proposed rate card can be laid over the book. A summary of
+    the ledger is used only if it comes before every ledger, as it may otherwise be out of date.
     """
     tables = {}
     for path in reversed(paths):
+        ledger = tables.get("payments")
         if path.endswith(".json"):
             found = tables_from_config(spark, json.loads(read_text(spark, path), parse_float=str))
         elif release := Release(spark, path):
@@ -32,6 +34,8 @@ def open_inputs(spark: SparkSession, paths: Sequence[str]) -> Source:
         # A table also takes the place of an earlier one's arrangement by account.
         outdated = set(map(by_account, found))
         tables = {name: rows for name, rows in tables.items() if name not in outdated} | found
+        if tables.get("payments") is not ledger:
+            tables = {name: rows for name, rows in tables.items() if name not in LEDGER_SUMMARIES}
     return tables
 
 
