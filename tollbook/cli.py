@@ -13,7 +13,7 @@ from typing import get_args, get_origin
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from tollbook.catalog import JOBS, SUBJECTS, Job, purpose
+from tollbook.catalog import JOBS, REPORTS, SUBJECTS, Job, purpose
 from tollbook.errors import DataError, StorageError, TollbookError
 from tollbook.plans.loading.deliveries import read_delivery
 from tollbook.plans.loading.reload import reload_model_from_csv
@@ -76,7 +76,7 @@ def _sql(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     script, parameters = read_text(spark, arguments.file), dict(arguments.parameters)
     with temporary_scratch(spark):
-        results = run_sql(spark, arguments.input, script, arguments.output, parameters)
+        results = run_sql(spark, arguments.input, script, arguments.output, parameters, REPORTS)
         for number, result in enumerate(results, start=1):
             print(f"statement {number}")
             result.show(arguments.rows, truncate=False)
@@ -154,7 +154,7 @@ def _build_parser() -> argparse.ArgumentParser:
 
 
 def _publishes(job: Job) -> bool:
-    return "output" in inspect.signature(job).parameters
+    return job.__name__ not in REPORTS
 
 
 def _options_of(job: Job) -> list[inspect.Parameter]:

@@ -9,10 +9,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbook.errors import StatementError, StorageError
+from tollbook.errors import StatementError, StorageError, TollbookError
 from tollbook.functions.sql_text import split_statements
 from tollbook.model.schemas import MODEL
 from tollbook.plans.loading.reload import reload_model_from_csv
+from tollbook.plans.loading.sql_names import Reports, name_functions, sql_with_reports
 from tollbook.sources.files import read_text
 from tollbook.sources.releases import Release, publishing
 from tollbook.sources.scratch import scratch_folder
@@ -32,7 +33,8 @@ _STORED_AS_TEXT = ("void", "interval")
 def name_tables(spark: SparkSession, folder: str) -> Release:
     """Let the session query by name what a folder has published now, and return that release.
 
-    If the loader has accepted no delivery there yet, the book's ten tables are empty.
+    If the loader has accepted no delivery there yet, the book's ten tables are empty. The session
+    also gets the functions `is_valid_payment`, `month_of`, `share_pct` and `weighted_rate_pct`.
     """
     release = Release(spark, folder)
     if not release:
@@ -40,6 +42,7 @@ def name_tables(spark: SparkSession, folder: str) -> Release:
     awaited = MODEL.keys() - release.keys() if "load_report" in release else ()
     empty = {table: literal_table(spark, MODEL[table], []) for table in awaited}
     register_views({**empty, **release, **current_tables(release)})
+    name_functions(spark)
     return release
 
 
@@ -49,11 +52,13 @@ def run_sql(
     script: str,
     output: str | None = None,
     parameters: Mapping[str, object] = MappingProxyType({}),
+    reports: Reports = MappingProxyType({}),
 ) -> list[DataFrame]:
     """Run a script's statements in order on one release of a folder; returns each one's result.
 
     `:name` stands for a parameter, whose value is never read as SQL. The script has a session of
     its own, so it may define views and settings, and a load that ends meanwhile does not affect it.
+    It can read the `reports` on that release like tables, unless a table or view has their name.
 
     Results are published as `statement_1`, `statement_2` and so on in place of an earlier run's,
     and `statement_log` lists the statements. The first that fails raises `StatementError`, after
@@ -68,9 +73,9 @@ def run_sql(
             release.drop(name)
         for statement in split_statements(script):
             try:
-                rows = _storable(session.sql(statement.text, dict(parameters)))
-                results.append(release.write(f"statement_{statement.number}", rows))
-            except (PySparkException, Py4JJavaError) as error:
+                rows = sql_with_reports(session, statement.text, dict(parameters), queried, reports)
+                results.append(release.write(f"statement_{statement.number}", _storable(rows)))
+            except (PySparkException, Py4JJavaError, TollbookError) as error:
                 failure = error
             log.append((*statement, failure and str(failure)))
             if failure:
