@@ -1,11 +1,10 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-import pytest
-
 from tests.support.awkward import awkward_book
 from tests.support.results import rows_of
 from tests.support.worked_book import table
+from tollbook.cli import main
 from tollbook.functions.columns import named
 from tollbook.operators.tiers import PROVIDER_MONTH
 from tollbook.plans.providers.month_close import provider_invoices, tier_crossings
@@ -47,9 +46,9 @@ def test_a_longer_grace_takes_the_refund_into_the_invoice(spark, book):
     assert rows_of(lines, "closes_on", "amount_due") == expected
 
 
-def test_a_month_cannot_close_before_it_ends(spark, empty):
-    with pytest.raises(ValueError, match="before it ends"):
-        provider_invoices(spark, empty, grace_days=-1)
+def test_a_month_cannot_close_before_it_ends(spark, empty, capsys):
+    assert main(["provider_invoices", "--input", empty, "--grace-days", "-1"]) == 1
+    assert "before it ends" in capsys.readouterr().err
 
 
 def test_a_tier_is_reached_lost_and_regained(spark, book):
@@ -76,8 +75,23 @@ def test_a_payment_that_moves_is_credited_where_it_was_and_billed_where_it_is(sp
     ]
 
 
+def test_late_versions_meet_the_volume_that_the_ledger_holds(spark, book):
+    feed = table("""
+        payment_id amount status    updated_at
+        3          10     succeeded 2024-02-20
+        2          30     refunded  2024-03-20
+    """)
+    ledger = [{"amount": "80"}, {"amount": "30"}]
+    lines = provider_invoices(spark, book(**JANUARY | {"payment_attempts": feed}, payments=ledger))
+    assert rows_of(lines, "closes_on", "monthly_volume", "volume_tier_id", "amount_due") == [
+        (date(2024, 2, 6), 110, 2, 11),
+        (date(2024, 3, 6), 120, 2, 1),
+        (date(2024, 4, 6), 90, 1, 6),
+    ]
+
+
 def test_closed_lines_never_change_and_add_up_to_what_the_stream_showed_then(spark, book):
-    tables, close = awkward_book(seed=21), datetime(2024, 4, 6)
+    tables, close = awkward_book(seed=21) | {"payments": []}, datetime(2024, 4, 6)
     recorded = [row for row in tables["payment_attempts"] if row["updated_at"] < close]
     then, now = book(**tables | {"payment_attempts": recorded}), book(**tables)
     is_closed = f"closes_on <= DATE '{close.date()}'"

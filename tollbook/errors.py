@@ -9,6 +9,10 @@ class DataError(TollbookError):
     """The data breaks a rule that the job cannot work around."""
 
 
+class OptionError(TollbookError, ValueError):
+    """An option has a value that the job cannot work with."""
+
+
 class StorageError(TollbookError):
     """A folder cannot be used the way the job needs to."""
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tollbook.errors import OptionError
 from tollbook.functions.columns import array, derive, named
 from tollbook.operators.bitmaps import count_of, merged
 
@@ -36,7 +37,7 @@ def trailing_counts(
     add up across blocks, and a year's window shuffles no more than a week's.
     """
     if min(windows.values(), default=0) < 1:
-        raise ValueError("a window must be at least one day long")
+        raise OptionError("a window must be at least one day long")
     delays = array(map(str, sorted({0, *windows.values()})))
     events = derive(
         derive(bitmaps.repartition(group, "block"), delay=f"explode({delays})"),

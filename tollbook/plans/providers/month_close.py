@@ -1,23 +1,33 @@
-"""How a provider's month came to its tier, and what late payments and refunds do to its bill."""
+"""How a provider's month came to its tier, and what late payments and refunds do to its bill.
+
+A booked payment counts from the time it was made until the feed records a version of it, and each
+version counts until the next. So a late payment meets the volume that its month already had in the
+ledger. Only valid payments count, and none whose amount is null or negative.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbook.functions.columns import derive, named
+from tollbook.errors import OptionError
+from tollbook.functions.columns import derive, named, union_all
 from tollbook.functions.dates import month_of
 from tollbook.functions.money import total, total_or_zero
 from tollbook.model.rules import VALID
 from tollbook.operators.history import over_periods, signed_history, volume_history
 from tollbook.operators.tiers import PROVIDER_MONTH, with_pricing_month
+from tollbook.plans.ledger.upserts import find_overlap
 from tollbook.plans.pricing.steps import HAS_USABLE_AMOUNT
+from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, read_tables
 
+_COUNTS = f"{VALID} AND {HAS_USABLE_AMOUNT}"
+_FACTS = [*PROVIDER_MONTH, "amount"]
 _EARLIER_VOLUME = total("monthly_volume - volume_change")
 
 
 def provider_invoices(spark: SparkSession, source: Source, *, grace_days: int = 5) -> DataFrame:
     """What each provider is due when a month closes, and the adjustments at every later close.
 
-    A month closes `grace_days` after its end, on the versions recorded before the day `closes_on`.
+    A month closes `grace_days` after its end, on what was recorded before the day `closes_on`.
     Whatever changes it afterwards is billed at the next close, so versions recorded later never
     alter a line. Lines whose close lies beyond the end of the feed are still provisional.
 
@@ -26,7 +36,7 @@ def provider_invoices(spark: SparkSession, source: Source, *, grace_days: int =
     due for a month while it fits no tier.
     """
     if grace_days < 0:
-        raise ValueError("a month cannot close before it ends")
+        raise OptionError("a month cannot close before it ends")
     next_close = month_of(f"date_sub(CAST(recorded_at AS DATE), {grace_days})")
     closes = _history(spark, source, f"greatest(pricing_month, {next_close})")
     costed = derive(
@@ -51,7 +61,7 @@ def provider_invoices(spark: SparkSession, source: Source, *, grace_days: int =
 
 
 def tier_crossings(spark: SparkSession, source: Source) -> DataFrame:
-    """The days on which a provider's month entered another tier, as the feed recorded it.
+    """The days on which a provider's month entered another tier, upwards or downwards.
 
     Standings are compared at the end of each day. `left_on` is the day of the next crossing, and
     null for the tier that still holds. `tier_true_up` is what the new rate changes in the cost of
@@ -75,9 +85,21 @@ def tier_crossings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _history(spark: SparkSession, source: Source, period: str) -> DataFrame:
-    """The feed's valid volume through time. Null and negative amounts do not count."""
-    feed, tiers = read_tables(spark, source, "payment_attempts", "payment_system_volume_tiers")
+    ledger, feed, tiers = read_tables(
+        spark, source, "payments", "payment_attempts", "payment_system_volume_tiers"
+    )
     versions = with_pricing_month(feed.fillna({"is_deleted": False}))
-    counts = f"{VALID} AND {HAS_USABLE_AMOUNT}"
-    changes = signed_history(versions, counts, [*PROVIDER_MONTH, "amount"])
-    return volume_history(changes, tiers, period)
+    changes = [signed_history(versions, _COUNTS, _FACTS), _booked_changes(ledger, feed)]
+    return volume_history(union_all(changes), tiers, period)
+
+
+def _booked_changes(ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every booked payment when it was made, and those that the feed replaces when it does."""
+    booked = with_pricing_month(ledger.where(_COUNTS)).select("payment_id", "created_at", *_FACTS)
+    firsts = feed.groupBy("payment_id").agg(*named(replaced_at="min(updated_at)"))
+    firsts = materialize(firsts, "first-versions")
+    replaced, _ = find_overlap(booked, firsts)
+    came = named(sign="1", recorded_at="created_at")
+    went = named(sign="-1", recorded_at="greatest(created_at, replaced_at)")
+    withdrawn = replaced.join(firsts, "payment_id").select(*_FACTS, *went)
+    return booked.select(*_FACTS, *came).unionByName(withdrawn)

@@ -1,10 +1,15 @@
 WITH versions AS (
-    SELECT *, date_trunc('month', created_at)::DATE AS pricing_month,
-           lead(updated_at) OVER (PARTITION BY payment_id ORDER BY updated_at) AS replaced_at
+    SELECT *, lead(updated_at) OVER (PARTITION BY payment_id ORDER BY updated_at) AS replaced_at
     FROM (SELECT DISTINCT * FROM payment_attempts)
+    UNION ALL BY NAME
+    SELECT *, created_at AS updated_at,
+           (SELECT min(a.updated_at) FROM payment_attempts a WHERE a.payment_id = p.payment_id) AS replaced_at
+    FROM payments p
 ),
 counted AS (
-    FROM versions WHERE status = 'succeeded' AND is_deleted IS NOT TRUE AND amount >= 0
+    SELECT *, date_trunc('month', created_at)::DATE AS pricing_month
+    FROM versions
+    WHERE status = 'succeeded' AND is_deleted IS NOT TRUE AND amount >= 0
 ),
 closes AS (
     SELECT DISTINCT payment_system_id, pricing_month,
