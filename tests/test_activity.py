@@ -4,11 +4,13 @@ from random import Random
 import pytest
 
 from tests.support.results import assert_matches_sql, in_order, rows_of
+from tests.support.tables import add_file
 from tests.support.worked_book import table
-from tollbook.catalog import plain_sql
+from tollbook.catalog import REPORTS, plain_sql
 from tollbook.cli import main
 from tollbook.errors import StorageError
 from tollbook.model.schemas import ACCOUNT_ACTIVITY
+from tollbook.plans.loading.user_sql import run_sql
 from tollbook.plans.merchants.activity import (
     active_accounts,
     provider_merchant_flows,
@@ -16,6 +18,8 @@ from tollbook.plans.merchants.activity import (
 )
 from tollbook.sources.inputs import open_inputs
 from tollbook.sources.releases import Release
+from tollbook.streaming.runner import Pace
+from tollbook.streaming.sightings import stream_account_activity
 
 # Merchant 1 adds a provider and then keeps only that one, 2 pauses for February, and 3 joins then.
 QUARTER = table("""
@@ -103,3 +107,18 @@ def test_a_ledger_laid_over_the_store_is_counted_instead(spark, book, output):
     other = book(payments=[{}])
     assert provider_merchant_flows(spark, open_inputs(spark, [other, output])).count() == 2
     assert provider_merchant_flows(spark, open_inputs(spark, [output, other])).count() == 8
+
+
+def test_a_streamed_store_serves_the_reports_through_repeats_and_disorder(spark, book, output):
+    source = book()
+    for payment in [*reversed(QUARTER), *QUARTER[:3]]:
+        add_file(source, "payments", [payment])
+    stream_account_activity(spark, source, output, pace=Pace(files_per_batch=1))
+    release = Release(spark, output)
+    # Nine batches were netted into one partition, and each since has written its own row only.
+    assert list(release.notes["account_activity_changes"].values()) == [len(QUARTER), 1, 1]
+
+    [flows] = run_sql(spark, output, "SELECT * FROM provider_merchant_flows", reports=REPORTS)
+    days = active_accounts(spark, open_inputs(spark, [output]))
+    for report, result in [(provider_merchant_flows, flows), (active_accounts, days)]:
+        assert_matches_sql(result.columns, result.collect(), source, plain_sql(report))

@@ -24,6 +24,7 @@ from tollbook.streaming.monitors import (
     stream_provider_health,
 )
 from tollbook.streaming.runner import Pace, read_stream
+from tollbook.streaming.sightings import stream_account_activity
 from tollbook.streaming.state import LATEST_IF_MARKED, Version, signed_changes
 from tollbook.streaming.stuck_payments import pending_rule, stream_stuck_pending
 from tollbook.streaming.totals import stream_merchant_balances, stream_tier_tracker
@@ -34,6 +35,7 @@ BY_PAYMENT = [
     stream_merchant_balances,
     stream_stuck_pending,
 ]
+FROM_LEDGER = [stream_monthly_kpis, stream_account_activity]
 RATES = {
     "subscriptions": [{}],
     "account_risk_profiles": [{}],
@@ -56,7 +58,7 @@ def for_each_stream(spark, scenario) -> None:
 @pytest.mark.parametrize("stream", SUBJECTS["Streams"], ids=lambda stream: stream.__name__)
 def test_a_stream_resumes_and_counts_every_row_once(spark, book, output, monkeypatch, stream):
     tables = awkward_book(seed=11)
-    feed = "payments" if stream is stream_monthly_kpis else "payment_attempts"
+    feed = "payments" if stream in FROM_LEDGER else "payment_attempts"
     rows = [{"payment_id": number} | row for number, row in enumerate(tables.pop(feed))]
     Random(0).shuffle(rows)
     source = book(**tables, **{feed: rows[0::3]})

@@ -48,7 +48,7 @@ from tollbook.plans.reports import (
     tariffs,
 )
 from tollbook.plans.revenue import changes, drivers, losses, profit, subscriptions
-from tollbook.streaming import margins, monitors, stuck_payments, totals
+from tollbook.streaming import margins, monitors, sightings, stuck_payments, totals
 
 Job = Callable[..., DataFrame]
 
@@ -187,6 +187,7 @@ SUBJECTS: dict[str, list[Job]] = {
         monitors.stream_payment_status,
         monitors.stream_monthly_kpis,
         monitors.stream_provider_health,
+        sightings.stream_account_activity,
         totals.stream_tier_tracker,
         totals.stream_merchant_balances,
         margins.stream_provider_margins,

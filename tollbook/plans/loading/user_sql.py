@@ -1,6 +1,7 @@
 """Running an analyst's own SQL files on the published tables, by name."""
 
 import re
+from collections import ChainMap
 from collections.abc import Mapping
 from importlib import resources
 from types import MappingProxyType
@@ -68,12 +69,13 @@ def run_sql(
     # Spark would otherwise expand `${...}` within quoted text.
     session.conf.set("spark.sql.variable.substitute", "false")
     queried = name_tables(session, folder)
+    tables = ChainMap(current_tables(queried), queried)
     with publishing(spark, output) as release:
         for name in list(filter(_RESULT.fullmatch, release)):
             release.drop(name)
         for statement in split_statements(script):
             try:
-                rows = sql_with_reports(session, statement.text, dict(parameters), queried, reports)
+                rows = sql_with_reports(session, statement.text, dict(parameters), tables, reports)
                 results.append(release.write(f"statement_{statement.number}", _storable(rows)))
             except (PySparkException, Py4JJavaError, TollbookError) as error:
                 failure = error

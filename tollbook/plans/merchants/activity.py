@@ -23,6 +23,13 @@ from tollbook.sources.tables import Source, has_table, read_table
 _PROVIDER, _DAY, _MONTH = "payment_system_id", "activity_date", "payment_month"
 
 
+def daily_bitmaps(payments: DataFrame) -> DataFrame:
+    """The merchants with a valid payment, as one bitmap per provider, day and block of ids."""
+    cell = named(**{_DAY: "CAST(created_at AS DATE)"}, block=block_of("account_id"))
+    valid = payments.where(f"{VALID} AND account_id IS NOT NULL")
+    return valid.groupBy(_PROVIDER, *cell).agg(*named(members=bitmap_of("account_id")))
+
+
 def publish_account_activity(
     spark: SparkSession, source: Source, output: str | None = None, *, months: Sequence[date] = ()
 ) -> DataFrame:
@@ -39,7 +46,7 @@ def publish_account_activity(
         if starts and ACCOUNT_ACTIVITY not in release:
             raise StorageError("publish the activity of all months before refreshing some")
         replaced = [start.isoformat() for start in starts] or None
-        bitmaps = _daily_bitmaps(payments)
+        bitmaps = daily_bitmaps(payments)
         stored = release.write_partitions(ACCOUNT_ACTIVITY, bitmaps, month_of(_DAY), replaced)
     blocks = _with_month(stored).groupBy(_MONTH, "block")
     blocks = blocks.agg(*named(bitmaps="count(*)", members=merged("members")))
@@ -82,13 +89,7 @@ def _activity(spark: SparkSession, source: Source) -> DataFrame:
     """The source's stored bitmaps, or else those of one scan of its ledger."""
     if has_table(spark, source, ACCOUNT_ACTIVITY):
         return read_table(spark, source, ACCOUNT_ACTIVITY)
-    return materialize(_daily_bitmaps(read_table(spark, source, "payments")), "activity")
-
-
-def _daily_bitmaps(payments: DataFrame) -> DataFrame:
-    cell = named(**{_DAY: "CAST(created_at AS DATE)"}, block=block_of("account_id"))
-    valid = payments.where(f"{VALID} AND account_id IS NOT NULL")
-    return valid.groupBy(_PROVIDER, *cell).agg(*named(members=bitmap_of("account_id")))
+    return materialize(daily_bitmaps(read_table(spark, source, "payments")), "activity")
 
 
 def _with_month(bitmaps: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tollbook.sources.account_ledger import by_account, open_account_ledger
 from tollbook.sources.files import Folder, read_text
 from tollbook.sources.releases import Release
 from tollbook.sources.tables import Source, conform, literal_table, read_table
+from tollbook.streaming.live_tables import current_tables
 
 
 def open_inputs(spark: SparkSession, paths: Sequence[str]) -> Source:
@@ -26,6 +27,7 @@ def open_inputs(spark: SparkSession, paths: Sequence[str]) -> Source:
         elif release := Release(spark, path):
             tables |= open_account_ledger(release)
             found = {table: release[table] for table in TABLES if table in release}
+            found |= current_tables(release)
         elif len(paths) == 1:
             return path
         else:

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tollbook.functions.columns import named
+from tollbook.model.schemas import ACCOUNT_ACTIVITY
+from tollbook.operators.bitmaps import merged
 from tollbook.operators.counting import Tally
 from tollbook.sources.releases import Draft, Release
 
@@ -71,14 +73,27 @@ def _cancel_out(entries: DataFrame) -> DataFrame:
     return rows.agg(*named(sign="tinyint(sum(sign))")).where("sign <> 0")
 
 
+def _merge_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    return bitmaps.groupBy(*bitmaps.drop("members").columns).agg(*named(members=merged("members")))
+
+
 PAYMENT_STATUS = LiveTable("payment_status", _latest_status)
 MERCHANT_BALANCES = LiveTable("merchant_balances", _add_up_balances)
 STUCK_PAYMENTS = LiveTable("stuck_payments", _cancel_out)
 WAITING_PAYMENTS = LiveTable("waiting_payments", _cancel_out)
 MARGIN_JOURNAL = LiveTable("margin_journal", lambda entries: entries)
+ACTIVITY_BITMAPS = LiveTable(ACCOUNT_ACTIVITY, _merge_bitmaps)
+
+_TABLES = [
+    PAYMENT_STATUS,
+    MERCHANT_BALANCES,
+    STUCK_PAYMENTS,
+    WAITING_PAYMENTS,
+    MARGIN_JOURNAL,
+    ACTIVITY_BITMAPS,
+]
 
 
 def current_tables(release: Release) -> dict[str, DataFrame]:
     """The live tables whose changes a release holds, by name."""
-    tables = PAYMENT_STATUS, MERCHANT_BALANCES, STUCK_PAYMENTS, WAITING_PAYMENTS, MARGIN_JOURNAL
-    return {table.name: table.read(release) for table in tables if table.changes in release}
+    return {table.name: table.read(release) for table in _TABLES if table.changes in release}
