@@ -65,8 +65,9 @@ def test_a_report_that_lacks_a_table_or_a_job_that_publishes_fails_its_statement
     assert set(Release(spark, output)) == {"statement_1", "statement_log"}
 
 
-def test_the_command_line_offers_the_reports(spark, ledger, tmp_path, output):
+def test_the_command_line_offers_the_reports(spark, ledger, tmp_path, output, caplog):
     (tmp_path / "active.sql").write_text("SELECT * FROM active_accounts")
     assert main(["sql", str(tmp_path / "active.sql"), "--input", ledger, "--output", output]) == 0
+    assert "NOT_FOUND" not in caplog.text
     expected = REPORTS["active_accounts"](spark, Release(spark, ledger))
     assert rows_of(Release(spark, output)["statement_1"]) == rows_of(expected)

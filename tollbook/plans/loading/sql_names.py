@@ -1,8 +1,11 @@
 """The library's formulas and reports by name, so that an analyst's SQL need not restate them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from logging import LogRecord
 
 from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.dates import month_of
@@ -13,6 +16,7 @@ from tollbook.sources.tables import Source
 
 Reports = Mapping[str, Callable[[SparkSession, Source], DataFrame]]
 
+_NOT_FOUND = "TABLE_OR_VIEW_NOT_FOUND"
 _FUNCTIONS = {
     f"is_valid_payment(status {TEXT}, is_deleted {FLAG})": VALID,
     f"month_of(moment {TIME})": month_of("moment"),
@@ -38,14 +42,30 @@ def sql_with_reports(
     unnamed = dict(reports)
     while True:
         try:
-            return spark.sql(statement, parameters)
+            with _missing_tables_unlogged():
+                return spark.sql(statement, parameters)
         except AnalysisException as error:
             if (name := _missing_table(error)) not in unnamed:
                 raise
         unnamed.pop(name)(spark, source).createTempView(name)
 
 
+@contextmanager
+def _missing_tables_unlogged() -> Iterator[None]:
+    """PySpark logs an error before raising it, which would make every report look like a fault."""
+
+    def is_other(record: LogRecord) -> bool:
+        return _NOT_FOUND not in record.getMessage()
+
+    logger = PySparkLogger.getLogger("SQLQueryContextLogger")
+    logger.addFilter(is_other)
+    try:
+        yield
+    finally:
+        logger.removeFilter(is_other)
+
+
 def _missing_table(error: AnalysisException) -> str | None:
-    if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+    if error.getCondition() != _NOT_FOUND:
         return None
     return error.getMessageParameters()["relationName"].strip("`").lower()
