@@ -10,6 +10,7 @@ from tollbook.catalog import REPORTS, plain_sql
 from tollbook.cli import main
 from tollbook.errors import StorageError
 from tollbook.model.schemas import ACCOUNT_ACTIVITY
+from tollbook.operators.activity import trailing_counts
 from tollbook.plans.loading.user_sql import run_sql
 from tollbook.plans.merchants.activity import (
     active_accounts,
@@ -70,6 +71,26 @@ def test_any_windows_equal_counting_sets_of_sparse_and_extreme_ids(spark, book):
     assert_matches_sql(flows.columns, flows.collect(), source, plain_sql(provider_merchant_flows))
 
 
+def test_trailing_counts_do_not_copy_the_bitmaps_for_each_window(spark):
+    def most_rows(step) -> int:
+        made, inputs = step.metrics().get("numOutputRows"), step.children()
+        below = (most_rows(inputs.apply(at)) for at in range(inputs.size()))
+        return max([made.get().value() if made.isDefined() else 0, *below])
+
+    session, blocks = spark.newSession(), 5000
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    bitmaps = session.range(blocks).selectExpr(
+        "id % 2 AS provider", "DATE '2024-01-01' AS day", "id AS block", "3L AS members"
+    )
+    counts = trailing_counts(bitmaps, "provider", "day", {"daily": 1, "weekly": 7, "monthly": 30})
+    assert sorted(map(tuple, counts.collect())) == [
+        (provider, date(2024, 1, day), blocks * (day <= 1), blocks * (day <= 7), blocks)
+        for provider in (0, 1)
+        for day in range(1, 31)
+    ]
+    assert most_rows(counts._jdf.queryExecution().executedPlan()) == blocks
+
+
 @pytest.mark.parametrize("windows", [[], [7, 0]])
 def test_a_window_without_days_is_refused(spark, empty, windows):
     with pytest.raises(ValueError, match="one day"):

@@ -32,27 +32,21 @@ def trailing_counts(
 ) -> DataFrame:
     """A column per window with the distinct members of its last so many days, that day included.
 
-    A group has a row for every day on which any count is positive. A block's count changes only
-    when one of its days enters or leaves a window, so only those days are looked at. The changes
-    add up across blocks, and a year's window shuffles no more than a week's.
+    A group has a row for every day on which any count is positive. A count changes only when a day
+    with members enters or leaves a window. Those changes are added up across blocks before they are
+    moved to their days, so the bitmaps are just sorted once, whatever the windows are. Several
+    bitmaps of one group, day and block count as their union.
     """
     if min(windows.values(), default=0) < 1:
         raise OptionError("a window must be at least one day long")
     delays = array(map(str, sorted({0, *windows.values()})))
-    events = derive(
-        derive(bitmaps.repartition(group, "block"), delay=f"explode({delays})"),
-        **{day: f"date_add({day}, delay)", "members": "IF(delay = 0, members, 0L)"},
-    )
-    events = events.groupBy(group, "block", day).agg(*named(members=merged("members")))
-
-    in_block = f"PARTITION BY {group}, block ORDER BY {day}"
-    counts = {
-        name: f"bit_count({merged('members')} OVER ({in_block} RANGE {days - 1} PRECEDING))"
+    events = derive(_turnover(bitmaps, group, day, windows), delay=f"explode({delays})")
+    changes = {
+        name: f"sum(CASE delay WHEN 0 THEN {name}_in WHEN {days} THEN -{name}_out ELSE 0 END)"
         for name, days in windows.items()
     }
-    changes = {name: f"{name} - lag({name}, 1, 0) OVER ({in_block})" for name in windows}
-    changed = derive(derive(events, **counts), **changes).groupBy(group, day)
-    changed = changed.agg(*named(**{name: f"sum({name})" for name in windows}))
+    changed = events.groupBy(group, *named(**{day: f"date_add({day}, delay)"}))
+    changed = changed.agg(*named(**changes))
 
     in_group = f"OVER (PARTITION BY {group} ORDER BY {day})"
     levels = {name: f"sum({name}) {in_group}" for name in windows}
@@ -62,6 +56,31 @@ def trailing_counts(
     return spans.select(group, *named(**{day: every_day}), *windows)
 
 
+def _turnover(bitmaps: DataFrame, group: str, day: str, windows: Mapping[str, int]) -> DataFrame:
+    """How many of a group's members on a day begin a stay in each window, and how many end one.
+
+    `<window>_in` were not seen in the window's length before that day, `<window>_out` not after it.
+    """
+    in_block = f"PARTITION BY {group}, block ORDER BY {day}"
+
+    def seen(first: str, last: str) -> str:
+        frame = f"{in_block} RANGE BETWEEN {first} AND {last}"
+        return f"coalesce({merged('members')} OVER ({frame}), 0L)"
+
+    nearby = {}
+    for name, days in windows.items():
+        nearby[f"{name}_in"] = seen(f"{days} PRECEDING", "1 PRECEDING")
+        nearby[f"{name}_out"] = seen("1 FOLLOWING", f"{days} FOLLOWING")
+    compared = derive(
+        bitmaps,
+        **nearby,
+        that_day=seen("CURRENT ROW", "CURRENT ROW"),
+        is_first_of_day=f"{day} IS DISTINCT FROM lag({day}) OVER ({in_block})",
+    )
+    counts = {name: count_of(f"that_day & ~{name}") for name in nearby}
+    return compared.where("is_first_of_day").groupBy(group, day).agg(*named(**counts))
+
+
 def monthly_flows(bitmaps: DataFrame, group: str, month: str, unit: str) -> DataFrame:
     """Each group's members in a month against the month before, in columns `<flow>_<unit>`.
 
