@@ -1,11 +1,13 @@
 """Arrival order, batching, stops and crashes do not change what a stream's table ends up as."""
 
+import gc
 import shutil
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime, timedelta
 from random import Random
 from time import monotonic, sleep
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -25,7 +27,7 @@ from tollbook.streaming.monitors import (
 )
 from tollbook.streaming.runner import Pace, read_stream
 from tollbook.streaming.sightings import stream_account_activity
-from tollbook.streaming.state import LATEST_IF_MARKED, Version, signed_changes
+from tollbook.streaming.state import IDS_PER_ROW, LATEST_IF_MARKED, Version, signed_changes
 from tollbook.streaming.stuck_payments import pending_rule, stream_stuck_pending
 from tollbook.streaming.totals import stream_merchant_balances, stream_tier_tracker
 
@@ -168,6 +170,30 @@ def test_a_flood_of_one_payment_is_thinned_out_before_the_shuffle(spark, book, o
     assert 30_000 < seen.value < 30_010
 
 
+@pytest.mark.parametrize("step", [1, IDS_PER_ROW], ids=["dense_ids", "sparse_ids"])
+def test_state_rows_without_an_outcome_do_not_pile_up_in_python(spark, book, output, step):
+    session, state_rows = spark.newSession(), 200
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+    ids = range(0, state_rows * IDS_PER_ROW, step)
+    source = book(payment_attempts=[{"payment_id": key} for key in ids])
+    held, signs = spark.sparkContext.accumulator(0), []
+
+    def decide(versions: list) -> list:
+        if versions[0].payment_id == ids[-1]:
+            gc.collect()
+            held.add(sum(type(item) is pd.DataFrame for item in gc.get_objects()))
+        return []
+
+    feed = read_stream(session, source, "payment_attempts", Pace())
+    rule = LATEST_IF_MARKED._replace(decide=decide)
+    writer = signed_changes(feed, rule, "true", "struct(status)").writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda batch, _: signs.extend(rows_of(batch, "sign")))
+    writer.trigger(availableNow=True).start(checkpointLocation=output).awaitTermination()
+    assert 0 < held.value < state_rows / 4
+    assert signs == [(0,)] * state_rows
+
+
 @given(st.dictionaries(st.integers(-40, 40), st.booleans()), st.integers(0, 12))
 def test_the_versions_that_the_pending_rule_drops_never_matter(arrivals, patience):
     rule, kept, everything = pending_rule(patience), [], []

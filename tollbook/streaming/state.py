@@ -31,6 +31,9 @@ IDS_PER_ROW = 64
 _USUAL_VERSIONS = 8
 _STATE = "ids ARRAY<BIGINT>, times ARRAY<BIGINT>, marks ARRAY<BOOLEAN>, facts ARRAY<STRING>"
 _CHANGES = {"payment_id": "BIGINT", "sign": "TINYINT", "outcome": "STRING", "clock": "BIGINT"}
+# No real change has an empty outcome.
+_FILLER = (0, 0, "", 0)
+_FEWEST_ROWS_PER_CALL = 16
 
 
 class Version(NamedTuple):
@@ -84,7 +87,7 @@ def signed_changes(feed: DataFrame, rule: Rule, marked: str, facts: str) -> Data
         _STATE,
         "update",
         GroupStateTimeout.NoTimeout,
-    )
+    ).where("outcome IS DISTINCT FROM ''")
     return derive(changes, outcome=f"from_json(outcome, '{kind}', map('mode', 'FAILFAST'))")
 
 
@@ -124,8 +127,9 @@ def _update(
         for payment_id, arrived in _by_payment(columns.values()).items():
             after[payment_id] = _kept(rule, after.get(payment_id, before[payment_id]) + arrived)
 
+    stored = list(chain.from_iterable((before | after).values()))
     if any(versions != before[payment_id] for payment_id, versions in after.items()):
-        state.update(tuple(map(list, zip(*chain.from_iterable((before | after).values())))))
+        state.update(tuple(map(list, zip(*stored))))
     clock = max(clocks)
     changes = [(min(after), 0, None, clock)]
     for payment_id, versions in after.items():
@@ -133,7 +137,17 @@ def _update(
         if old != new:
             signed = ((-1, old), (1, new))
             changes += [(payment_id, sign, f"[{facts}]", clock) for sign, facts in signed if facts]
-    yield pd.DataFrame(changes, columns=list(_CHANGES))
+    yield pd.DataFrame(_filled_up(changes, len(stored)), columns=list(_CHANGES))
+
+
+def _filled_up(changes: list[tuple], versions: int) -> list[tuple]:
+    """The changes with fillers, so that there is a row for each of a state row's versions.
+
+    A Python worker holds on to its state rows until it has an Arrow batch of output to send them
+    with. Where outcomes are rare, thousands would pile up. This way a batch carries no more state
+    than it has rows; the fillers are dropped as soon as they have left Python.
+    """
+    return changes + [_FILLER] * (max(versions, _FEWEST_ROWS_PER_CALL) - len(changes))
 
 
 def _outcome(rule: Rule, versions: list[Version]) -> str:
