@@ -54,6 +54,7 @@ def test_no_cross_join_python_or_forced_broadcast(
         ("data_quality_audit", 1),
         ("publish_gated_book", 1),
         ("export_model_csv", 1),
+        ("publish_kpi_packs", 7),
         ("reprice_observed_risk", 1),
         ("provider_loss_impact", 1),
         ("active_accounts", 1),

@@ -2,13 +2,16 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
 
+from tests.support.awkward import awkward_book
 from tests.support.results import rows_of, run_sql
 from tests.support.worked_book import BOOK
 from tollbook.catalog import JOBS, plain_sql
 from tollbook.errors import DataError
+from tollbook.model.schemas import MODEL
 from tollbook.plans.merchants.advice import tariff_break_even
 from tollbook.plans.merchants.lifecycle import split_account_periods
 from tollbook.plans.merchants.statements import merchant_monthly_statements
@@ -16,9 +19,11 @@ from tollbook.plans.providers.costing import graduated_provider_cost
 from tollbook.plans.quality.audits import dataset_expectations
 from tollbook.plans.reports.dashboard import dashboard_cube
 from tollbook.plans.reports.packs import PACKS, publish_kpi_packs
+from tollbook.plans.reports.summaries import summarize_ledger, with_shared_totals
 from tollbook.plans.revenue.changes import monthly_driver_tree, revenue_bridge
 from tollbook.plans.revenue.profit import CostAssumptions, platform_profit_and_loss
 from tollbook.sources.releases import Release
+from tollbook.sources.tables import read_model
 
 
 @pytest.mark.parametrize("data", ["awkward", "empty"])
@@ -35,6 +40,32 @@ def test_every_report_of_every_pack_is_published_whole(spark, request, output, d
         assert (row_count, volume_total) == (len(rows), sum(volumes) if volumes else None)
 
 
+@pytest.fixture
+def damaged(book):
+    """A book, damaged for the test, with nulls in every column of the ledger and repeated rows."""
+    random, tables = Random(5), awkward_book(seed=11)
+    payments = [
+        {"payment_id": number // 2} | row | {random.choice(list(MODEL["payments"])): None}
+        for number, row in enumerate(tables["payments"])
+    ]
+    repeated = ["accounts", "account_risk_profiles", "tariff_payment_conditions"]
+    tables |= {table: tables[table] + tables[table][:5] for table in repeated}
+    return book(**tables | {"payments": payments + payments[:50]})
+
+
+def test_a_report_in_a_pack_equals_the_report_alone(spark, damaged, output):
+    publish_kpi_packs(spark, damaged, output)
+    for name, published in Release(spark, output).items():
+        alone = JOBS[name](spark, damaged)
+        assert (published.dtypes, rows_of(published)) == (alone.dtypes, rows_of(alone)), name
+
+
+def test_shared_totals_leave_finer_groups_to_the_ledger(spark, damaged):
+    tables, by = read_model(spark, damaged), ["payment_month", "tariff_id"]
+    shared = summarize_ledger(spark, with_shared_totals(tables), by)
+    assert rows_of(shared) == rows_of(summarize_ledger(spark, tables, by))
+
+
 def test_a_failing_report_holds_back_its_whole_pack(spark, awkward, output, monkeypatch):
     def broken_report(spark, source):
         raise DataError("broken")

publish_kpi_packs: share ledger passes among the reports

Symptom: Publishing all packs scanned the ledger 13 times and read each report back to count it.
Evidence: On 1.69 million payments it read 26.5 million rows. Five count and volume reports and three customer reports each scanned the ledger for themselves, and the shared cells, keyed by account block, had 619,000 wide rows that six reports read again.
Fix: Add the ledger up once into small cells without accounts, narrow account bitmaps and per-account totals, and let the reports read those. Row counts and volumes are taken while each report is written. The reports are unchanged.
Effect: at 1 GB of input CPU 917 -> 580 s, shuffle 1.48 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.04 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 235 -> 105 MB; at 6 GB of input CPU 3526 -> 1731 s, shuffle 9.68 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 23.89 -> 12.14 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 470 -> 160 MB; with hot keys, at 1 GB of input CPU 878 -> 662 s, shuffle 1.38 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.03 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 218 -> 105 MB.

@@ -27,13 +27,18 @@ class Tally:
         return self._observation.get
 
 
-def count_conditions(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
-    """One row with a column per condition: the number of rows that meet it."""
-    return rows.agg(*_counters(conditions))
+def count_conditions(
+    rows: DataFrame, conditions: Mapping[str, str], weight: str | None = None
+) -> DataFrame:
+    """One row with a column per condition: the rows that meet it, each counted `weight` times."""
+    return rows.agg(*_counters(conditions, weight))
 
 
-def _counters(conditions: Mapping[str, str]) -> list[Column]:
-    return named(**{name: f"count_if({test})" for name, test in conditions.items()})
+def _counters(conditions: Mapping[str, str], weight: str | None = None) -> list[Column]:
+    def count(test: str) -> str:
+        return f"coalesce(sum(IF({test}, {weight}, 0)), 0)" if weight else f"count_if({test})"
+
+    return named(**{name: count(test) for name, test in conditions.items()})
 
 
 def as_rows(counts: DataFrame, label: str, value: str) -> DataFrame:

@@ -81,15 +81,14 @@ def _valid_sum(value: str) -> str:
 
 
 def roll_up(totals: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
-    """Add the rows of `payment_totals` up into coarser groups."""
-    return totals.groupBy(*by).agg(
-        *named(
-            **{name: f"coalesce(sum({name}), 0)" for name in _COUNTS},
-            **{name: total(f"sum({name})") for name in _MONEY_TOTALS},
-            **{name: unrounded(f"sum({name})") for name in _UNROUNDED_TOTALS},
-            **aggregates,
-        )
-    )
+    """Add the rows of `payment_totals`, with all of its totals or some, up into coarser groups."""
+    sums = {
+        **{name: f"coalesce(sum({name}), 0)" for name in _COUNTS},
+        **{name: total(f"sum({name})") for name in _MONEY_TOTALS},
+        **{name: unrounded(f"sum({name})") for name in _UNROUNDED_TOTALS},
+    }
+    present = {name: formula for name, formula in sums.items() if name in totals.columns}
+    return totals.groupBy(*by).agg(*named(**present, **aggregates))
 
 
 def payment_cells(payments: DataFrame, by: Sequence[str], distinct: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.errors import DataError
 from tollbook.functions.columns import derive, first_label
+from tollbook.model.rules import CONTRADICTIONS
 from tollbook.model.schemas import MODEL, RAW_PAYMENT
 from tollbook.operators.counting import Tally
 from tollbook.operators.numbering import next_free_id, with_row_numbers
@@ -19,7 +20,6 @@ from tollbook.plans.pricing.steps import (
     split_fees,
     subscription_terms,
 )
-from tollbook.plans.quality.reconciliation import CONTRADICTIONS
 from tollbook.sources.partitions import write_book_table
 from tollbook.sources.releases import publishing
 from tollbook.sources.scratch import materialize

@@ -6,12 +6,14 @@ from tollbook.functions.columns import named
 from tollbook.functions.money import rate_percent, total
 from tollbook.operators.months import with_previous_month
 from tollbook.operators.tiers import PROVIDER_MONTH, tiered_months
+from tollbook.plans.reports.summaries import payment_groups
 from tollbook.sources.tables import Source, read_table, read_tables
 
 
 def ledger_tiers(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger's provider-months that have valid payments and a tier."""
-    return tiered_months(*read_tables(spark, source, "payments", "payment_system_volume_tiers"))
+    payments, tiers = read_tables(spark, source, "payments", "payment_system_volume_tiers")
+    return tiered_months(payment_groups(source, payments), tiers)
 
 
 def provider_tier_history(spark: SparkSession, source: Source) -> DataFrame:

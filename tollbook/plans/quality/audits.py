@@ -10,6 +10,7 @@ from tollbook.functions.columns import named, union_all
 from tollbook.model.rules import breaks, value_rules
 from tollbook.model.schemas import MODEL
 from tollbook.operators.counting import as_rows, count_conditions, count_orphans, repeated_keys
+from tollbook.plans.reports.summaries import payment_groups
 from tollbook.sources.tables import Source, literal_table, read_model, read_table, read_tables
 
 _ACCOUNT_GAPS = {
@@ -92,9 +93,15 @@ class Expectations:
 
 def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows in every stored table, to confirm that a load is complete."""
+
+    def size(table: str, rows: DataFrame) -> DataFrame:
+        count = "count(*)"
+        if table == "payments":
+            rows, count = payment_groups(source, rows), "coalesce(sum(payment_count), 0)"
+        return rows.selectExpr(f"'{table}' AS table_name", f"{count} AS row_count")
+
     return union_all(
-        rows.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")
-        for table, rows in read_model(spark, source).items()
+        size(table, rows) for table, rows in read_model(spark, source).items()
     ).orderBy("table_name")
 
 

@@ -6,9 +6,9 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.columns import derive
+from tollbook.model.rules import CONTRADICTIONS
 from tollbook.operators.counting import Tally
 from tollbook.plans.quality.audits import Expectations
-from tollbook.plans.quality.reconciliation import CONTRADICTIONS
 from tollbook.session import run_concurrently
 from tollbook.sources.partitions import write_book_table
 from tollbook.sources.releases import Draft

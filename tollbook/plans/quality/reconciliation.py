@@ -4,36 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.columns import derive, first_label, named
 from tollbook.functions.money import cents, total
-from tollbook.model.rules import CARRIES_NO_MONEY, VALID, breaks, value_rules
-from tollbook.model.schemas import GENERATED, RATE
+from tollbook.model.rules import CONTRADICTIONS, MONEY_TOLERANCE, RATE_TOLERANCE, VALID
+from tollbook.model.schemas import RATE
 from tollbook.operators.counting import count_conditions
 from tollbook.operators.ranges import payments_in_ranges
 from tollbook.operators.sequences import Sequences, running_max
 from tollbook.operators.shards import shard_columns
 from tollbook.plans.pricing.steps import attach_client_rate, listed_rates, subscription_terms
+from tollbook.plans.reports.summaries import payment_groups
 from tollbook.sources.account_ledger import payments_by_account
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, read_table, read_tables
 
-# Stored values are rounded independently, so identities hold only to their last place.
-MONEY_TOLERANCE = "0.01"
-RATE_TOLERANCE = "0.000001"
-
-_NET_ERROR = "abs(merchant_net_amount + client_fee_amount - amount)"
-_MARGIN_ERROR = f"abs({GENERATED['platform_margin_rate']} - platform_margin_rate)"
-
-# The ways in which a payment can contradict the pricing formulas.
-CONTRADICTIONS = {
-    "invalid_fee_split_rows": breaks(value_rules("payments")["fee_split"]),
-    "invalid_merchant_net_rows": f"{VALID} AND {_NET_ERROR} > {MONEY_TOLERANCE}",
-    "invalid_margin_rate_rows": f"{_MARGIN_ERROR} > {RATE_TOLERANCE}",
-    "non_successful_rows_with_money": f"NOT {VALID} AND NOT {CARRIES_NO_MONEY}",
-}
-
 
 def formula_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """How many payments' stored fees, net or margin rate contradict the pricing formulas."""
-    return count_conditions(read_table(spark, source, "payments"), CONTRADICTIONS)
+    groups = payment_groups(source, read_table(spark, source, "payments"), **CONTRADICTIONS)
+    return count_conditions(groups, {name: name for name in CONTRADICTIONS}, "payment_count")
 
 
 def surcharge_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

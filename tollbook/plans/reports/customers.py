@@ -12,6 +12,7 @@ from tollbook.functions.money import percent, rate_percent, ratio, total
 from tollbook.model.rules import VALID
 from tollbook.operators.measures import FEES, payment_totals, roll_up, select_measures
 from tollbook.operators.usage import PROVIDER_RANK, primary_providers, provider_usage
+from tollbook.plans.reports.summaries import account_totals
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, read_tables
 
@@ -92,7 +93,7 @@ def top_customers_by_revenue(spark: SparkSession, source: Source, *, top: int =
         return totals.join(accounts, "account_id").join(profiles, "account_id")
 
     revenue = "platform_transaction_revenue"
-    is_leader = _is_leader(described(payment_totals(valid, ["account_id"])), revenue, top)
+    is_leader = _is_leader(described(account_totals(source, payments)), revenue, top)
     routes = payment_totals(
         valid.where(is_leader),
         ["account_id", "payment_system_id", "tariff_id"],
@@ -132,7 +133,7 @@ def top_customers_by_revenue(spark: SparkSession, source: Source, *, top: int =
 def segment_size_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Volume, revenue and margin by business segment and company size."""
     payments, accounts = read_tables(spark, source, "payments", "accounts")
-    merchants = payment_totals(payments.where(VALID), ["account_id"]).join(accounts, "account_id")
+    merchants = account_totals(source, payments).join(accounts, "account_id")
     group = ["business_segment", "company_size"]
     return select_measures(
         roll_up(merchants, group, transacting_accounts="count(*)"),
@@ -149,7 +150,7 @@ def segment_size_mix(spark: SparkSession, source: Source) -> DataFrame:
 def risk_level_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Profile averages and economics by risk level, with revenue split into surcharge and base."""
     payments, profiles = read_tables(spark, source, "payments", "account_risk_profiles")
-    traffic = payment_totals(payments.where(VALID), ["account_id"])
+    traffic = account_totals(source, payments)
     averages = {
         "average_risk_score": ratio("sum(risk_score)", "count(*)", 4, precision=7),
         "average_chargeback_rate_pct": percent("sum(chargeback_rate)", "count(*)", 3),

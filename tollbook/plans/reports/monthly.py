@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.columns import derive, named
 from tollbook.functions.money import percent, total
 from tollbook.operators.measures import FEES, select_measures, with_payment_month
-from tollbook.plans.reports.summaries import summarize_ledger
+from tollbook.plans.reports.summaries import payment_groups, summarize_ledger
 from tollbook.sources.tables import Source, read_table
 
 
@@ -38,8 +38,9 @@ def _to_date(measure: str) -> str:
 
 def monthly_status_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Share of each status among a month's undeleted payments."""
-    payments = with_payment_month(read_table(spark, source, "payments").where("NOT is_deleted"))
-    counts = payments.groupBy("payment_month", "status").agg(*named(payment_count="count(*)"))
+    groups = payment_groups(source, read_table(spark, source, "payments"))
+    statuses = with_payment_month(groups.where("NOT is_deleted")).groupBy("payment_month", "status")
+    counts = statuses.agg(*named(payment_count="sum(payment_count)"))
     month_total = "sum(payment_count) OVER (PARTITION BY payment_month)"
     shares = derive(counts, monthly_status_share_pct=percent("payment_count", month_total))
     return shares.orderBy("payment_month", F.desc("payment_count"), "status")

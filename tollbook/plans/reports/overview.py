@@ -7,7 +7,7 @@ from tollbook.functions.money import cents, percent
 from tollbook.model.rules import VALID
 from tollbook.operators.measures import DISTINCT_IDS, FEES, select_measures
 from tollbook.operators.selection import exact_median
-from tollbook.plans.reports.summaries import summarize_ledger
+from tollbook.plans.reports.summaries import payment_groups, summarize_ledger
 from tollbook.sources.tables import Source, read_table
 
 
@@ -32,7 +32,8 @@ def headline_kpis(spark: SparkSession, source: Source) -> DataFrame:
 def status_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Count and share of all payments by status and deletion flag."""
     payments = read_table(spark, source, "payments")
-    counts = payments.groupBy("status", "is_deleted").agg(*named(payment_count="count(*)"))
+    groups = payment_groups(source, payments)
+    counts = groups.groupBy("status", "is_deleted").agg(*named(payment_count="sum(payment_count)"))
     shares = derive(
         counts, share_of_all_payments_pct=percent("payment_count", "sum(payment_count) OVER ()")
     )

@@ -2,9 +2,10 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tollbook.errors import DataError
+from tollbook.functions.columns import named
 from tollbook.functions.money import TOTAL, total
 from tollbook.plans.providers.tier_reports import provider_tier_history
 from tollbook.plans.quality.audits import table_row_counts
@@ -69,6 +70,8 @@ def publish_kpi_packs(
 
 
 def _write(release: Draft, name: str, report: DataFrame) -> tuple[int, Decimal | None]:
-    """Write a report, and read back its row count and total volume."""
+    """Write a report. Its row count and total volume are taken by the tasks that write it."""
     volume = f"sum({_VOLUME})" if _VOLUME in report.columns else "NULL"
-    return tuple(release.write(name, report).selectExpr("count(*)", total(volume)).collect()[0])
+    written = Observation()
+    release.write(name, report.observe(written, *named(rows="count(*)", volume=total(volume))))
+    return written.get["rows"], written.get["volume"]

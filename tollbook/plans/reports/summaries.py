@@ -1,22 +1,54 @@
-"""Ledger summaries by month, provider and tariff, which several reports can share."""
+"""Ledger summaries by month, provider, tariff and account, which several reports can share."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbook.model.rules import VALID
-from tollbook.operators.measures import DISTINCT_IDS, payment_cells, summarize, with_payment_month
+from tollbook.functions.columns import derive, named, union_all
+from tollbook.model.rules import CONTRADICTIONS, VALID
+from tollbook.operators.bitmaps import bitmap_of, block_of
+from tollbook.operators.measures import payment_cells, payment_totals, summarize, with_payment_month
+from tollbook.session import side_by_side
 from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import Source, read_table
 
 _SHARED_CELLS = "shared_payment_cells"
-_GRAIN = ["payment_month", "payment_system_id", "tariff_id"]
+_SHARED_BITMAPS = "shared_account_bitmaps"
+_SHARED_ACCOUNTS = "shared_account_totals"
+
+_MONTH = ["payment_month"]
+_ROUTE = ["payment_system_id", "tariff_id"]
+_GRAIN = [*_MONTH, *_ROUTE, "status", "is_deleted", *CONTRADICTIONS]
 
 
 def with_shared_totals(book: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The same book, with its money and accounts added up once for all the reports to come."""
-    cells = payment_cells(with_payment_month(book["payments"]), _GRAIN, list(DISTINCT_IDS))
-    return {**book, _SHARED_CELLS: materialize(cells, "cells")}
+    """The same book, with its money and accounts added up once for all the reports to come.
+
+    The cells have no account in their key, so they stay few however many merchants there are.
+    """
+    payments = with_payment_month(book["payments"])
+    cells = payment_cells(derive(payments, **CONTRADICTIONS), _GRAIN, ["payment_systems_used"])
+    cells, bitmaps, accounts = side_by_side(
+        payments.sparkSession,
+        lambda: materialize(cells, "cells"),
+        lambda: materialize(_account_bitmaps(payments), "bitmaps"),
+        lambda: materialize(account_totals(book, payments), "accounts"),
+    )
+    return {**book, _SHARED_CELLS: cells, _SHARED_BITMAPS: bitmaps, _SHARED_ACCOUNTS: accounts}
+
+
+def _is_shared(source: Source) -> bool:
+    return isinstance(source, Mapping) and _SHARED_CELLS in source
+
+
+def _account_bitmaps(payments: DataFrame) -> DataFrame:
+    """The transacting accounts of each month, and apart from that of each provider and tariff."""
+    block = "transacting_accounts_block"
+    valid = derive(payments.where(VALID), **{block: block_of("account_id")})
+    sets = valid.groupingSets([[*_MONTH, block], [*_ROUTE, block]], *_MONTH, *_ROUTE, block)
+    return sets.agg(
+        *named(transacting_accounts=bitmap_of("account_id"), by_month="grouping(payment_month) = 0")
+    )
 
 
 def summarize_ledger(
@@ -28,12 +60,44 @@ def summarize_ledger(
 ) -> DataFrame:
     """Totals and distinct counts by any of `payment_month`, `payment_system_id` and `tariff_id`.
 
-    The ledger is scanned once. Only valid payments are read, and only their groups returned, unless
-    `all_attempts` is set.
+    The ledger is scanned once, unless shared totals cover the groups: months, or providers and
+    tariffs. Only valid payments are read, and only their groups returned, unless `all_attempts` is
+    set.
     """
-    if isinstance(source, Mapping) and _SHARED_CELLS in source:
+    by_month = set(by) <= set(_MONTH)
+    if _is_shared(source) and (by_month or set(by) <= set(_ROUTE)):
         cells = source[_SHARED_CELLS].where("true" if all_attempts else "successful_payments > 0")
+        if "transacting_accounts" in distinct:
+            cells = union_all([cells, source[_SHARED_BITMAPS].where(f"by_month = {by_month}")])
         return summarize(cells, by, distinct, are_finer=True)
     payments = with_payment_month(read_table(spark, source, "payments"))
     cells = payment_cells(payments if all_attempts else payments.where(VALID), by, distinct)
     return summarize(cells, by, distinct, are_finer=len(distinct) > 1)
+
+
+def payment_groups(source: Source, payments: DataFrame, **marks: str) -> DataFrame:
+    """The source's payments for counting and adding, a row standing for `payment_count` of them.
+
+    With shared totals, a row's payments are alike in the month of `created_at`, provider, tariff,
+    status, deletion flag and `marks`, which are among the `CONTRADICTIONS`; `amount` is their valid
+    volume. Otherwise each payment is a row of its own.
+    """
+    if not _is_shared(source):
+        return derive(payments, payment_count="1", **marks)
+    return source[_SHARED_CELLS].selectExpr(
+        "payment_month AS created_at",
+        *_ROUTE,
+        "status",
+        "is_deleted",
+        "gross_payment_volume AS amount",
+        "all_attempts AS payment_count",
+        *marks,
+    )
+
+
+def account_totals(source: Source, payments: DataFrame) -> DataFrame:
+    """The count, volume, fees and surcharges of the source's valid payments, per account."""
+    if _is_shared(source):
+        return source[_SHARED_ACCOUNTS]
+    totals = payment_totals(payments.where(VALID), ["account_id"])
+    return totals.drop("all_attempts", "merchant_net_volume", "listed_fees")
