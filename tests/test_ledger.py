@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support.results import rows_of
+from tests.support.results import in_order, rows_of
 from tests.support.tables import add_file
 from tests.support.worked_book import BOOK
 from tollbook.errors import DataError
@@ -108,6 +108,36 @@ def test_a_late_payment_that_crosses_a_tier_changes_the_reports(spark, book, out
     assert volumes == [(2, 400), (3, 1000), (4, Decimal("110.50"))]
 
 
+@pytest.mark.parametrize(
+    ("payments", "expected"),
+    [
+        ([], [(1, "inserted")]),
+        (
+            [{}, {}, {"payment_id": 1}, {"payment_id": None}, {"created_at": MARCH}],
+            [(1, "replaced"), (1, "replaced"), (2, "repriced"), (5, "kept"), (None, "repriced")],
+        ),
+    ],
+)
+def test_booking_actions_with_null_repeated_and_skipped_ids(spark, book, payments, expected):
+    source = book(
+        payments=payments,
+        payment_attempts=[
+            {"payment_id": 1},
+            {"payment_id": 2, "amount": "-1"},
+            {"payment_id": 3, "amount": "10"},
+            {"payment_id": 6},
+            {"payment_id": None},
+        ],
+        subscriptions=[{}],
+        account_risk_profiles=[{}],
+        tariff_payment_conditions=[{"client_fee_rate": "0.05"}],
+        payment_system_volume_tiers=TIERS,
+    )
+    added = [(3, "inserted"), (6, "inserted"), (None, "repriced")]
+    booked = book_feed_into_ledger(spark, source)
+    assert rows_of(booked, "payment_id", "booking_action") == in_order(expected + added)
+
+
 def test_a_stopped_restatement_finishes_the_remaining_months(spark, book, output, monkeypatch):
     source = book(
         payments=[{"created_at": month, "amount": "100"} for month in (JANUARY, FEBRUARY, MARCH)],

@@ -55,6 +55,7 @@ def test_no_cross_join_python_or_forced_broadcast(
         ("publish_gated_book", 1),
         ("export_model_csv", 1),
         ("publish_kpi_packs", 7),
+        ("book_feed_into_ledger", 4),
         ("reprice_observed_risk", 1),
         ("provider_loss_impact", 1),
         ("active_accounts", 1),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.errors import DataError
-from tollbook.functions.columns import derive, first_label
+from tollbook.functions.columns import derive, first_label, named
 from tollbook.model.rules import CONTRADICTIONS
 from tollbook.model.schemas import MODEL, RAW_PAYMENT
 from tollbook.operators.counting import Tally
@@ -55,14 +55,20 @@ def book_feed_into_ledger(
         spark, source, "subscriptions", "account_risk_profiles", "tariff_payment_conditions"
     )
     require_unique_rates(profiles, conditions)
-    # New pricing records get unused ids, so a row's id tells whether this run has priced it.
-    first_id = next_free_id(ledger, "monthly_pricing_id")
-    is_priced = f"monthly_pricing_id >= {first_id}"
 
     with publishing(spark, output) as release:
+        highest = _highest_ids(ledger)
+        next_payment_id = next_free_id(highest, "payment_id")
+        # New pricing records get unused ids, so a row's id tells whether this run has priced it.
+        first_id = next_free_id(highest, "monthly_pricing_id")
+        is_priced = f"monthly_pricing_id >= {first_id}"
+
         versions = with_pricing_month(current_versions(feed).select(*RAW_PAYMENT))
         versions = materialize(versions, "versions")
-        months, _ = restated_months(ledger, versions.where("amount IS NOT NULL"), tiers)
+        incoming = versions.where("amount IS NOT NULL")
+        months, _, already_booked = restated_months(
+            ledger, incoming, tiers, next_id=next_payment_id
+        )
         records = release.write("booked_monthly_pricing", _pricing_records(months, first_id))
         prices = records.where("volume_tier_id IS NOT NULL").select(*PROVIDER_MONTH, *_PRICE)
 
@@ -74,17 +80,22 @@ def book_feed_into_ledger(
         release.write("rejected_versions", rejected)
 
         accepted = assessed.where("reason IS NULL")
-        replaced, remaining = find_overlap(ledger, accepted)
-        actions = release.write("booked_versions", _actions(accepted, replaced))
+        actions = release.write("booked_versions", _actions(accepted, already_booked))
+        replacing = materialize(actions.where("booking_action = 'replaced'"), "replacing")
+        remaining = find_overlap(ledger, replacing, next_payment_id).kept
         rows = conform(split_fees(accepted), "payments").unionByName(_reprice(remaining, prices))
         faults = Tally({name: f"{is_priced} AND {test}" for name, test in CONTRADICTIONS.items()})
         booked = write_book_table(release, "payments", rows, faults.watch)
         if any(faults.counts.values()):
             raise DataError(f"the booked payments do not reconcile: {faults.counts}")
 
-    priced = booked.where(is_priced).join(actions, "payment_id", "left")
-    kept = derive(booked.where(f"NOT ({is_priced})"), booking_action="'kept'")
-    return kept.unionByName(priced.fillna({"booking_action": "repriced"}))
+    return _with_actions(booked, actions, is_priced, next_payment_id)
+
+
+def _highest_ids(ledger: DataFrame) -> DataFrame:
+    """One stored row with the highest payment id and pricing id, from a single scan."""
+    ids = named(payment_id="max(payment_id)", monthly_pricing_id="max(monthly_pricing_id)")
+    return materialize(ledger.agg(*ids), "highest-ids").coalesce(1)
 
 
 def _pricing_records(months: DataFrame, first_id: int) -> DataFrame:
@@ -95,11 +106,25 @@ def _pricing_records(months: DataFrame, first_id: int) -> DataFrame:
     return numbered.select("monthly_pricing_id", *touched.columns)
 
 
-def _actions(accepted: DataFrame, replaced: DataFrame) -> DataFrame:
-    known = replaced.selectExpr("payment_id", "'replaced' AS booking_action")
+def _actions(accepted: DataFrame, already_booked: DataFrame) -> DataFrame:
+    known = already_booked.selectExpr("payment_id", "'replaced' AS booking_action")
     return accepted.select("payment_id").join(known, "payment_id", "left").fillna("inserted")
 
 
+def _with_actions(
+    booked: DataFrame, actions: DataFrame, is_priced: str, next_payment_id: int
+) -> DataFrame:
+    """Add `booking_action`. Kept and new rows are told by their ids, and stay out of the join."""
+    is_new = f"payment_id >= {next_payment_id}"
+    evident = derive(
+        booked.where(f"NOT ({is_priced}) OR {is_new}"),
+        booking_action=f"IF({is_new}, 'inserted', 'kept')",
+    )
+    others = booked.where(f"{is_priced} AND (NOT ({is_new}) OR payment_id IS NULL)")
+    looked_up = others.join(actions.where(f"NOT ({is_new})"), "payment_id", "left")
+    return evident.unionByName(looked_up.fillna({"booking_action": "repriced"}))
+
+
 def _reprice(booked: DataFrame, prices: DataFrame) -> DataFrame:
     """Booked rows at their month's new price, or just as they were if it has none."""
     rows = derive(booked, as_booked=f"struct({', '.join(booked.columns)})").drop(*_PRICE)

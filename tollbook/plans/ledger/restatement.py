@@ -47,19 +47,24 @@ def restate_touched_months(
 
 
 def restated_months(
-    ledger: DataFrame, incoming: DataFrame, tiers: DataFrame, earlier: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The provider-months around the incoming versions, and their raw payments after the change.
+    ledger: DataFrame,
+    incoming: DataFrame,
+    tiers: DataFrame,
+    earlier: DataFrame | None = None,
+    next_id: int | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The provider-months around a change, their raw payments after it, and the rows it replaces.
 
     The months that a version arrives in or leaves are marked `is_touched`. Those that were restated
-    `earlier` are included even if their last payment has since moved elsewhere.
+    `earlier` are included even if their last payment has since moved elsewhere. The replaced rows
+    are stored, so using them does not read the ledger again. `next_id` is that of `find_overlap`.
     """
     earlier = (incoming.where("false") if earlier is None else earlier).select(*PROVIDER_MONTH)
-    replaced, kept = find_overlap(with_pricing_month(ledger), incoming)
+    replaced, kept = find_overlap(with_pricing_month(ledger), incoming, next_id)
     replaced = materialize(replaced, "replaced")
     kept = kept.where(_within("created_at", _calendar(union_all([incoming, replaced, earlier]))))
     months = materialize(_compare_months(incoming, replaced, kept, earlier, tiers), "months")
-    return months, kept.select(*incoming.columns).unionByName(incoming)
+    return months, kept.select(*incoming.columns).unionByName(incoming), replaced
 
 
 def _restate(spark: SparkSession, source: Source, output: str, months_per_step: int) -> DataFrame:
@@ -69,7 +74,7 @@ def _restate(spark: SparkSession, source: Source, output: str, months_per_step:
     versions = current_versions(feed).where("amount IS NOT NULL").select(*RAW_PAYMENT)
     incoming = materialize(with_pricing_month(versions), "incoming")
     stored = Release(spark, output)
-    months, restated = restated_months(ledger, incoming, tiers, stored.get(PRICING))
+    months, restated, _ = restated_months(ledger, incoming, tiers, stored.get(PRICING))
 
     pending = _pending(months, stored)
     for step in batched(_calendar(pending), months_per_step):

@@ -26,13 +26,16 @@ class Overlap(NamedTuple):
     kept: DataFrame
 
 
-def find_overlap(ledger: DataFrame, incoming: DataFrame) -> Overlap:
+def find_overlap(ledger: DataFrame, incoming: DataFrame, next_id: int | None = None) -> Overlap:
     """Divide the ledger by the ids of `incoming`, which has one row per payment.
 
     Most of a feed is newer than every booked id. The ids that remain are usually few enough to
-    broadcast, and then the ledger is not shuffled at all.
+    broadcast, and then the ledger is not shuffled at all. Giving `next_id`, the ledger's next free
+    payment id, saves the scan that finds it.
     """
-    could_be_booked = incoming.where(f"payment_id < {next_free_id(ledger, 'payment_id')}")
+    if next_id is None:
+        next_id = next_free_id(ledger, "payment_id")
+    could_be_booked = incoming.where(f"payment_id < {next_id}")
     ids = broadcast_if_small(could_be_booked.select("payment_id"))
     nearby = ledger.where(within_id_range(could_be_booked, "payment_id"))
     return Overlap(
